@@ -1,0 +1,46 @@
+"""Small JSON records of a job's progress, kept on the same file system as its tables."""
+
+from __future__ import annotations
+
+import json
+from contextlib import closing
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+@dataclass(frozen=True)
+class Note:
+    """One JSON value in one file."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, value: Any) -> None:
+        files, location = _locate(self.spark, self.path)
+        with closing(files.create(location, True)) as stream:
+            stream.write(json.dumps(value).encode())
+
+    def read(self) -> Any:
+        """The value, or None if the note was never written or its writer was cut off."""
+        files, location = _locate(self.spark, self.path)
+        if not files.exists(location):
+            return None
+        with closing(files.open(location)) as stream:
+            content = bytes(stream.readAllBytes())
+        try:
+            return json.loads(content)
+        except json.JSONDecodeError:
+            return None
