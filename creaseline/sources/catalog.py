@@ -86,12 +86,17 @@ class Namespace:
             catalog.recoverPartitions(name)
         return True
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is stored now, whichever session or stream wrote it."""
+    def find(self, table: str) -> str:
+        """The catalog name of a table that must exist."""
         if not self.has(table):
             raise LookupError(f"Table {self.qualified(table)} has not been published")
-        self.spark.catalog.refreshTable(self.qualified(table))
-        return self.spark.table(self.qualified(table))
+        return self.qualified(table)
+
+    def read(self, table: str) -> DataFrame:
+        """The table as it is stored now, whichever session or stream wrote it."""
+        name = self.find(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Create the table or replace it, rows and schema."""
