@@ -9,9 +9,10 @@ from creaseline.feeds.messages import BALLS, MATCHES
 from creaseline.feeds.season_totals import SeasonTotals
 from creaseline.functions.labels import flag
 from creaseline.functions.measures import total
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.tally import tally
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.scratch import materialize
+from creaseline.sources.scratch import checkpoint
 
 
 def batter_season_totals(target: Namespace) -> SeasonTotals:
@@ -43,8 +44,7 @@ def update_batter_seasons(
     totals = batter_season_totals(target)
     totals.start_from(batting_shares(deliveries, matches))
 
-    mentioned = ball_feed.select("match_id").union(match_feed.select("id"))
-    touched = materialize(mentioned.distinct())
-    balls_now = BALLS.apply(deliveries.join(touched, "match_id", "left_semi"), ball_feed)
-    matches_now = MATCHES.apply(matches.join(touched.toDF("id"), "id", "left_semi"), match_feed)
-    return totals.restate(touched, batting_shares(balls_now, matches_now))
+    mentioned = checkpoint(ball_feed.select("match_id").union(match_feed.select("id")).distinct())
+    touched = Lookup(mentioned, ["match_id"])
+    balls_now = BALLS.apply(touched.join(deliveries, "left_semi"), ball_feed)
+    return totals.restate(touched, batting_shares(balls_now, MATCHES.apply(matches, match_feed)))

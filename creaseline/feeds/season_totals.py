@@ -7,81 +7,85 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.relational import aggregate, join_null_safe, named, sums, union_all
+from creaseline.operators.lookup import Lookup
+from creaseline.operators.relational import (
+    aggregate,
+    cached,
+    join_null_safe,
+    named,
+    sums,
+    union_all,
+)
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.partitioned import season_table
-from creaseline.sources.scratch import materialize
 
 
 class SeasonTotals:
     """The table `name` of `measures` summed by season and `keys`, null being a group.
 
-    Beside it, `<name>_by_match` holds each match's share of each group. Shares are frames of
-    `match_id`, `season`, the keys and the measures, none of the measures null.
+    Beside it, `<name>_by_match` holds each match's share of each group, and `<name>_changes` what
+    the last update did. Shares are frames of `match_id`, `season`, the keys and non-null measures.
     """
 
     def __init__(self, target: Namespace, name: str, keys: Sequence[str], measures: Sequence[str]):
-        self._group = ["season", *keys]
-        self._measures = list(measures)
+        self._target, self._name = target, name
+        self._group, self._measures = ["season", *keys], list(measures)
         self._totals = season_table(target, name)
         self._shares = season_table(target, f"{name}_by_match")
 
     def start_from(self, shares: DataFrame) -> None:
         """Store these shares and their totals, unless the tables exist already."""
         self._shares.create_if_missing(shares)
-        self._totals.create_if_missing(self._summed(self._shares.read()))
+        self._totals.create_if_missing(
+            aggregate(self._shares.read(), self._group, **sums(*self._measures))
+        )
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
-    def restate(self, match_ids: DataFrame, shares: DataFrame) -> DataFrame:
+    def restate(self, matches: Lookup, shares: DataFrame) -> DataFrame:
         """Replace all shares of the given matches, and update the groups that they had or have.
 
         Returns each group whose totals differ with its `change` ('insert', 'update' or 'delete')
         and its measures as `old_<measure>` and `new_<measure>`. The totals are written before the
         shares: after a stop in between, the old shares still tell a rerun which groups to visit.
         """
-        shares = materialize(shares)
-        outdated = self._shares.read().join(match_ids, "match_id", "left_semi")
-        groups = materialize(union_all([outdated, shares]).select(self._group).distinct())
-        seasons = self._totals.partitions_of(groups)
 
         def restated(stored: DataFrame) -> DataFrame:
-            return stored.join(match_ids, "match_id", "left_anti").unionByName(shares)
+            return matches.join(stored, "left_anti").unionByName(shares)
+
+        outdated = matches.join(self._shares.read(), "left_semi")
+        affected = union_all([outdated, shares]).select(self._group).distinct()
+        with cached(shares), cached(affected):
+            seasons = self._totals.partitions_of(affected)
+            old, new = (
+                join_null_safe(rows, affected, self._group, "left_semi")
+                for rows in (self._totals.read(seasons), restated(self._shares.read(seasons)))
+            )
+            changes = self._target.publish(f"{self._name}_changes", self._differences(old, new))
+            self._update_totals(changes)
+            self._shares.rewrite(seasons, restated)
+        return changes
 
-        def in_groups(rows: DataFrame) -> DataFrame:
-            return join_null_safe(rows, groups, self._group, "left_semi")
+    def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The groups whose measures add up differently in the two frames."""
+        before, after = ({f"{state}_{m}": m for m in self._measures} for state in ("old", "new"))
+        both = [old.select(*self._group, *named(before)), new.select(*self._group, *named(after))]
+        groups = aggregate(union_all(both), self._group, **sums(*before, *after))
+        change = (
+            F.when(F.coalesce(*before).isNull(), "insert")
+            .when(F.coalesce(*after).isNull(), "delete")
+            .otherwise("update")
+        )
+        differing = groups.where(~F.array(*before).eqNullSafe(F.array(*after)))
+        return differing.select(*self._group, change.alias("change"), *before, *after)
 
-        old = in_groups(self._totals.read(seasons))
-        new = self._summed(in_groups(restated(self._shares.read(seasons))))
-        changes = materialize(self._differences(old, new))
+    def _update_totals(self, changes: DataFrame) -> None:
+        current = changes.where(F.col("change") != "delete").select(
+            *self._group, *named({name: f"new_{name}" for name in self._measures})
+        )
 
         def updated(stored: DataFrame) -> DataFrame:
-            current = changes.where(F.col("new").isNotNull()).select(*self._group, "new.*")
             return join_null_safe(stored, changes, self._group, "left_anti").unionByName(current)
 
         self._totals.rewrite(self._totals.partitions_of(changes), updated)
-        self._shares.rewrite(seasons, restated)
-        return self._report(changes)
-
-    def _summed(self, shares: DataFrame) -> DataFrame:
-        return aggregate(shares, self._group, **sums(*self._measures))
-
-    def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        states = union_all(
-            totals.select(*self._group, F.struct(*self._measures).alias(state))
-            for state, totals in [("old", old), ("new", new)]
-        )
-        paired = aggregate(states, self._group, old=F.max("old"), new=F.max("new"))
-        return paired.where(~F.col("old").eqNullSafe(F.col("new")))
-
-    def _report(self, changes: DataFrame) -> DataFrame:
-        change = (
-            F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-        )
-        measures = {
-            f"{state}_{name}": f"{state}.{name}"
-            for state in ("old", "new")
-            for name in self._measures
-        }
-        return changes.select(*self._group, *named({"change": change, **measures}))

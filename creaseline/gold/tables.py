@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from creaseline.gold import batting, bowling, results, scoring
-from creaseline.operators.relational import cached
-from creaseline.operators.tally import SharedTallies, Tally
+from creaseline.operators.tally import Tally, attach_together
 
 
 @dataclass(frozen=True)
@@ -41,26 +40,22 @@ GOLD_TABLES = {
 }
 
 
-@contextmanager
 def gold_frames(
-    deliveries: DataFrame, matches: DataFrame, names: Sequence[str] = tuple(GOLD_TABLES)
-) -> Iterator[dict[str, DataFrame]]:
-    """The named gold tables as frames, to be written inside the block.
-
-    The match columns are attached once for all ball-level tables. What is cached for them is
-    the tallies, about a sixth as many rows as there are balls.
+    deliveries: DataFrame,
+    matches: DataFrame,
+    names: Iterable[str],
+    store: Callable[[DataFrame], DataFrame],
+) -> dict[str, DataFrame]:
+    """The named gold tables, with the match columns attached once for all ball-level ones.
+
+    `store` writes or caches their shared input. That is the tallies, which have about a fifth
+    as many rows as there are balls.
     """
     tables = {name: GOLD_TABLES[name] for name in names}
-    ball_level = [table for table in tables.values() if table.tally]
-    shared = None
-    if ball_level:
-        counters = dict.fromkeys(table.tally for table in ball_level)
-        columns = dict.fromkeys(column for table in ball_level for column in table.by)
-        tallies = {count.__name__: count(deliveries) for count in counters}
-        shared = SharedTallies(tallies, matches, *columns)
-
-    def source(table: GoldTable) -> DataFrame:
-        return shared.by(table.tally.__name__, *table.by) if table.tally else matches
-
-    with cached(shared.rows) if shared else nullcontext():
-        yield {name: table.derive(source(table)) for name, table in tables.items()}
+    tallied = cache(lambda count: count(deliveries))
+    wanted = {name: (tallied(t.tally), t.by) for name, t in tables.items() if t.tally}
+    attached = attach_together(wanted.values(), matches, store)
+    return {
+        name: table.derive(attached[wanted[name]] if table.tally else matches)
+        for name, table in tables.items()
+    }

@@ -1,7 +1,7 @@
 """Loading comma-separated lines against a declared schema, one record per line.
 
-Spark's CSV reader forgives stray quotes and padded numbers, and would load such a line as a wrong
-record. Lines are therefore checked and split with patterns, each on its own.
+Spark's CSV parser forgives stray quotes and drops some control characters, and would load such a
+line as a wrong record. Lines are therefore checked and split with patterns, each on its own.
 """
 
 from __future__ import annotations
@@ -27,19 +27,20 @@ def _is_integer(field: StructField) -> bool:
     return isinstance(field.dataType, IntegralType)
 
 
-def _fields(schema: StructType) -> Column:
-    """The fields of a line that has the schema's shape, still in their quotes; otherwise null."""
-    line = F.col("line")
-    shape = ",".join(_INTEGER_FIELD if _is_integer(field) else _TEXT_FIELD for field in schema)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"), 1)
-    return F.when(line.rlike(rf"\A{shape}\z"), fields)
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
 
+def _fields(schema: StructType) -> Column:
+    """The texts of a line that has the schema's shape, with null for empty ones; otherwise null."""
+    line = F.col("line")
+    shape = ",".join(_INTEGER_FIELD if _is_integer(field) else _TEXT_FIELD for field in schema)
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"), 1)
+    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.when(line.rlike(rf"\A{shape}\z"), F.transform(fields, _unquoted))
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Every line but blanks and headers, with its typed fields and whether it `is_valid`.
 
@@ -50,7 +51,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     # Passing the fields through a generator has the patterns run once per line. As a plain column
     # they would be copied into every use of a field in the filters that follow.
     split = records.select("*", F.explode(F.array(_fields(schema))).alias("_fields"))
-    texts = {name: _unquoted(F.get("_fields", index)) for index, name in enumerate(schema.names)}
+    texts = {name: F.get("_fields", index) for index, name in enumerate(schema.names)}
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
     in_range = [
         texts[field.name].isNull() | values[field.name].isNotNull()

@@ -23,8 +23,9 @@ from creaseline.functions.parsing import overs_as_balls, plain_count
 from creaseline.models.forecasts import chase_is_open, chase_model
 from creaseline.models.linear import LinearModel
 from creaseline.operators.relational import aggregate, each_of, named
+from creaseline.quality.duplicates import one_row_per_ball
 from creaseline.schemas import BALL_KEY
-from creaseline.silver.records import placed_balls, unique_matches, with_running_score
+from creaseline.silver.records import unique_matches, with_running_score
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.scratch import materialize
 
@@ -51,11 +52,8 @@ def _plays(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         "wickets": flag(F.col("is_wicket") == 1),
         "legal_balls": flag(is_legal()),
     }
-    balls = aggregate(
-        placed_balls(deliveries).where(F.col("inning").isin(1, 2)),
-        BALL_KEY,
-        version=F.max(F.struct(*named(outcome), "batter", "bowler")),
-    ).select(*BALL_KEY, "version.*")
+    main_innings = one_row_per_ball(deliveries.where(F.col("inning").isin(1, 2)))
+    balls = main_innings.select(*BALL_KEY, "batter", "bowler", *named(outcome))
     plays = balls.join(fixtures.dropna(subset=list(terms)), "match_id")
     return with_running_score(plays, "over", "ball").drop("over", "ball")
 

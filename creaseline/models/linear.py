@@ -10,8 +10,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.relational import named
+from creaseline.operators.relational import aggregate, named
 from creaseline.sources.catalog import Namespace
+from creaseline.sources.scratch import checkpoint_with
 
 # Just enough shrinkage to keep a fit finite on a handful of matches.
 _SHRINKAGE = 1e-4
@@ -41,15 +42,21 @@ class LinearModel:
         return 1 / (1 + F.exp(-score)) if self.binary else score
 
     def _fit(self, rows: DataFrame) -> list[float]:
-        lowest, highest = rows.agg(F.min(self.label), F.max(self.label)).first()
-        if lowest == highest:
-            return [self._constant(lowest)] + [0.0] * len(self.features)
-        vector = F.array(*[feature.cast("double") for feature in self.features.values()])
+        # Positions recur from match to match, so the solver passes over each only once, weighted.
+        inputs = F.array(*[feature.cast("double") for feature in self.features.values()])
+        examples, labels = checkpoint_with(
+            aggregate(rows, [self.label, inputs.alias("inputs")], times=F.count("*")),
+            lowest=F.min(self.label),
+            highest=F.max(self.label),
+        )
+        if labels["lowest"] == labels["highest"]:
+            return [self._constant(labels["lowest"])] + [0.0] * len(self.features)
         fitted = GeneralizedLinearRegression(
             family="binomial" if self.binary else "gaussian",
             labelCol=self.label,
+            weightCol="times",
             regParam=_SHRINKAGE,
-        ).fit(rows.select(self.label, array_to_vector(vector).alias("features")))
+        ).fit(examples.withColumn("features", array_to_vector("inputs")))
         return [fitted.intercept, *fitted.coefficients]
 
     def _constant(self, only_label: float | None) -> float:

@@ -9,16 +9,26 @@ match row get null match columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.relational import aggregate, sums, union_all
+from creaseline.operators.relational import aggregate, union_all
 
 
-@dataclass(frozen=True)
+def _match_records(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The different values of some match columns per id, with the number of rows that have them."""
+    return aggregate(matches, [F.col("id").alias("match_id"), *columns], _records=F.count("*"))
+
+
+def _weighted(joined: DataFrame, totals: Sequence[str]) -> DataFrame:
+    weight = F.coalesce("_records", F.lit(1))
+    return joined.withColumns({name: F.col(name) * weight for name in totals}).drop("_records")
+
+
+@dataclass(frozen=True, eq=False)
 class Tally:
     """Balls summed up within each match. `totals` are the columns that grow if balls repeat."""
 
@@ -27,14 +37,8 @@ class Tally:
 
     def by(self, matches: DataFrame, *columns: str) -> DataFrame:
         """The tally with match columns: one row for each of their values that its match has."""
-        match_id = F.col("id").alias("match_id")
-        records = aggregate(matches, [match_id, *columns], _records=F.count("*"))
-        weight = F.coalesce("_records", F.lit(1))
-        return (
-            self.rows.join(records, "match_id", "left")
-            .withColumns({name: F.col(name) * weight for name in self.totals})
-            .drop("_records")
-        )
+        joined = self.rows.join(_match_records(matches, columns), "match_id", "left")
+        return _weighted(joined, self.totals)
 
 
 def tally(
@@ -52,18 +56,27 @@ def tally(
     return Tally(rows, tuple(totals))
 
 
-class SharedTallies:
-    """Several tallies that meet the matches in a single join; cache `rows` to run it once."""
+# A tally with the match columns that it is wanted by.
+Breakdown = tuple[Tally, tuple[str, ...]]
+
+
+def attach_together(
+    breakdowns: Iterable[Breakdown], matches: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> dict[Breakdown, DataFrame]:
+    """What `Tally.by` gives for each breakdown, from one join whose result `store` keeps."""
+    parts = list(dict.fromkeys(breakdowns))
+    if not parts:
+        return {}
+
+    def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+        return union_all(rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(frames))
+
+    tallies = stacked(part.rows for part, _ in parts)
+    records = stacked(_match_records(matches, columns) for _, columns in parts)
+    joined = store(tallies.join(records, ["_part", "match_id"], "left"))
 
-    def __init__(self, tallies: Mapping[str, Tally], matches: DataFrame, *columns: str):
-        self._tallies = tallies
-        stacked = union_all(t.rows.withColumn("_tally", F.lit(name)) for name, t in tallies.items())
-        totals = dict.fromkeys(name for t in tallies.values() for name in t.totals)
-        self.rows = Tally(stacked, tuple(totals)).by(matches, *columns)
+    def unstacked(number: int, part: Tally, columns: Sequence[str]) -> DataFrame:
+        own_rows = joined.where(F.col("_part") == number)
+        return _weighted(own_rows, part.totals).select(*part.rows.columns, *columns)
 
-    def by(self, name: str, *columns: str) -> DataFrame:
-        """What `Tally.by` gives for the named tally and some of the shared match columns."""
-        wanted = self._tallies[name]
-        keys = [column for column in wanted.rows.columns if column not in wanted.totals]
-        own_rows = self.rows.where(F.col("_tally") == name)
-        return aggregate(own_rows, [*keys, *columns], **sums(*wanted.totals))
+    return {breakdown: unstacked(n, *breakdown) for n, breakdown in enumerate(parts)}

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.gold.tables import GOLD_TABLES, gold_frames
+from creaseline.operators.relational import cached
 from creaseline.plans.audit import audit_tables, control_totals
 from creaseline.plans.export import export_by_season
 from creaseline.plans.refresh import LAYER_TABLES, Refresh, run_refresh
@@ -67,7 +70,9 @@ def publish_ball_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven ball-level gold tables from one cached input, and audit them."""
     target = Namespace.scratch(spark)
     names = [name for name, table in GOLD_TABLES.items() if table.tally]
-    with gold_frames(*silver_frames(RawTables(spark, data_dir)), names) as frames:
+    silver = silver_frames(RawTables(spark, data_dir))
+    with ExitStack() as held:
+        frames = gold_frames(*silver, names, lambda shared: held.enter_context(cached(shared)))
         target.replace_all(frames)
     return audit_tables(target, names).drop("column_count")
 

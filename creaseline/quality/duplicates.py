@@ -5,46 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.relational import aggregate, all_of
+from creaseline.operators.relational import aggregate, all_of, union_all
 from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES
-from creaseline.silver.records import BALL_DETAILS, placed_balls
+from creaseline.silver.records import BALL_DETAILS, split_by_repeats
 from creaseline.sources.catalog import Namespace
+from creaseline.sources.scratch import materialize
 
 
-def winning_versions(deliveries: DataFrame) -> DataFrame:
-    """The most frequent version of each ball, with the key's numbers of `copies` and `versions`.
-
-    Ties go to the smallest version, column by column with nulls last. Both steps are aggregates,
-    so the copies of a hot ball collapse before they are shuffled.
-    """
-    versions = aggregate(placed_balls(deliveries), BRONZE_DELIVERIES.names, copies=F.count("*"))
+def _winning_versions(balls: DataFrame) -> DataFrame:
+    """Both steps are aggregates, so the copies of a hot ball collapse before they are shuffled."""
+    versions = aggregate(balls, BRONZE_DELIVERIES.names, copies=F.count("*"))
     nulls_last = [part for name in BALL_DETAILS for part in (F.isnull(name), name)]
-    balls = aggregate(
+    winners = aggregate(
         versions,
         BALL_KEY,
         kept=F.min(F.struct(-F.col("copies"), *nulls_last)),
         copies=F.sum("copies"),
         versions=F.count("*"),
     )
-    columns = [name if name in BALL_KEY else f"kept.{name}" for name in BRONZE_DELIVERIES.names]
-    return balls.select(*columns, "copies", "versions")
+    details = [f"kept.{name}" for name in BALL_DETAILS]
+    return winners.select(*BALL_KEY, *details, "copies", "versions")
+
+
+def one_row_per_ball(deliveries: DataFrame) -> DataFrame:
+    """The most frequent version of each ball, with the key's numbers of `copies` and `versions`.
+
+    Ties go to the smallest version, column by column with nulls last.
+    """
+    alone, others = split_by_repeats(deliveries.select(BRONZE_DELIVERIES.names))
+    once = F.lit(1).cast("long")
+    return union_all([alone.withColumns({"copies": once, "versions": once}), _winning_versions(others)])
 
 
 def set_aside(deliveries: DataFrame, kept: DataFrame) -> DataFrame:
     """The raw rows that no kept ball stands for, each with its `reason`."""
     details = F.struct(*BALL_DETAILS)
     contested = kept.where(F.col("versions") > 1).select(*BALL_KEY, details.alias("kept"))
-    losers = deliveries.join(contested, list(BALL_KEY)).where(details != F.col("kept"))
-    unplaced = deliveries.where(~all_of(F.col(name).isNotNull() for name in BALL_KEY))
-
-    def labelled(rows: DataFrame, reason: str) -> DataFrame:
-        return rows.select(*BRONZE_DELIVERIES.names, F.lit(reason).alias("reason"))
-
-    return labelled(losers, "losing_version").unionByName(labelled(unplaced, "missing_key"))
+    # Written out, so that the join is planned for how few of the balls are contested.
+    rivals = deliveries.join(materialize(contested), list(BALL_KEY))
+    reasons = {
+        "losing_version": rivals.where(details != F.col("kept")),
+        "missing_key": deliveries.where(~all_of(F.isnotnull(name) for name in BALL_KEY)),
+    }
+    return union_all(
+        rows.select(*deliveries.columns, F.lit(reason).alias("reason"))
+        for reason, rows in reasons.items()
+    )
 
 
 def deduplicate(deliveries: DataFrame, target: Namespace, table: str = "deliveries") -> DataFrame:
     """Publish the kept balls as `table` and the rest as `<table>_set_aside`; return the former."""
-    kept = target.publish(table, winning_versions(deliveries))
+    kept = target.publish(table, one_row_per_ball(deliveries))
     target.replace(f"{table}_set_aside", set_aside(deliveries, kept))
     return kept

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from creaseline.functions.labels import flag, holds
 from creaseline.functions.laws import WICKETS_PER_INNINGS, WON_RESULTS
 from creaseline.functions.parsing import is_present, iso_date, number
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, all_of
 from creaseline.schemas import BALL_KEY
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.scratch import materialize
 
 EXTRAS_TYPES = ("wides", "noballs", "legbyes", "byes", "penalty")
 TOSS_DECISIONS = ("bat", "field")
@@ -31,14 +31,10 @@ def _failed_rules(requirements: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *broken).alias("failed_rules")
 
 
-def _rows_per_id(matches: DataFrame, key: str) -> DataFrame:
-    """How many match rows each id has.
-
-    The counts are written out first. Spark then knows their true size, and can split a hot id
-    in the join that follows, which it will not do while one side is a live aggregate.
-    """
-    known = matches.dropna(subset=["id"])
-    return materialize(aggregate(known, [F.col("id").alias(key)], _match_rows=F.count("*")))
+def _with_match_rows(rows: DataFrame, key: str, matches: DataFrame) -> DataFrame:
+    """Add the number of match rows whose id equals `key`, or null if there are none."""
+    counts = aggregate(matches, [F.col("id").alias(key)], _match_rows=F.count("*"))
+    return Lookup(counts, [key]).join(rows, "left")
 
 
 def check_matches(matches: DataFrame) -> DataFrame:
@@ -57,7 +53,7 @@ def check_matches(matches: DataFrame) -> DataFrame:
         "bad_winner": not_won | F.col("winner").isin(*teams),
         "bad_margin": not_won | ((margin >= 1) & attainable),
     }
-    counted = matches.join(_rows_per_id(matches, "id"), "id", "left")
+    counted = _with_match_rows(matches, "id", matches)
     return counted.select(*matches.columns, _failed_rules(requirements))
 
 
@@ -75,7 +71,7 @@ def check_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         "bad_wicket": F.col("is_wicket") == flag(is_present("player_dismissed")),
         "no_match": _filled(["_match_rows"]),
     }
-    matched = deliveries.join(_rows_per_id(matches, "match_id"), "match_id", "left")
+    matched = _with_match_rows(deliveries, "match_id", matches)
     return matched.select(*deliveries.columns, _failed_rules(requirements))
 
 

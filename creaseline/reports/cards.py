@@ -23,7 +23,8 @@ def _time_at_crease(deliveries: DataFrame) -> DataFrame:
     """Per innings and player at either end: runs, balls faced and a sortable `arrival`."""
     balls = distinct_balls(deliveries, "batter", "non_striker", "batsman_runs", faced=is_faced())
     # Over and ball as one number keep the aggregate over all balls a hashed one.
-    place = F.shiftleft(F.col("over").cast("long"), 32) + (F.col("ball").cast("long") + 2**31)
+    over, ball = F.col("over").cast("long"), F.col("ball").cast("long")
+    place = F.shiftleft(over, 32).bitwiseOR(ball + 2**31)
     ends = aggregate(
         balls,
         [*INNINGS_KEY, "batter", "non_striker"],

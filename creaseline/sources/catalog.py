@@ -17,7 +17,7 @@ from creaseline.sources.notes import Note, file_exists
 from creaseline.sources.scratch import fresh_name, shared_folder
 
 DEFAULT_FORMAT = "parquet"
-CONCURRENT_WRITES = 8
+CONCURRENT_WRITES = 12
 
 
 class Namespace:

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from creaseline.functions.laws import striker_out
 from creaseline.functions.measures import total, total_if
 from creaseline.functions.ratios import percent
-from creaseline.operators.relational import aggregate, join_null_safe
+from creaseline.operators.lookup import Lookup
+from creaseline.operators.relational import aggregate, cached, join_null_safe
 from creaseline.silver.cleaning import clean_deliveries
 from creaseline.sources.partitioned import season_table
 from creaseline.streaming.sinks import StreamTarget, no_rows_of
 
-# Spark does not split hot join keys in a stateful stream, so each match is spread this many ways.
-JOIN_SALTS = 16
+# Adaptive execution is off in a stateful stream, so the salts alone have to spread a hot match.
+JOIN_SALTS = 32
 
 
 def append_silver_deliveries(balls: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -26,9 +27,7 @@ def append_silver_deliveries(balls: DataFrame, target: StreamTarget) -> Streamin
 def _with_season(balls: DataFrame, matches: DataFrame) -> DataFrame:
     """Streamed balls with each `season` their match has, and its number of rows as `weight`."""
     seasons = aggregate(matches, [F.col("id").alias("match_id"), "season"], weight=F.count("*"))
-    copies = seasons.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    salted = balls.withColumn("salt", F.pmod(F.hash(*balls.columns), F.lit(JOIN_SALTS)))
-    return salted.join(copies, ["match_id", "salt"], "left").fillna({"weight": 1})
+    return Lookup(seasons, ["match_id"], JOIN_SALTS).join(balls, "left").fillna({"weight": 1})
 
 
 def keep_batter_leaderboard(
@@ -58,9 +57,10 @@ def keep_batter_leaderboard(
     leaderboard.create_if_missing(no_rows_of(totals))
 
     def upsert(changed: DataFrame) -> None:
-        leaderboard.rewrite(
-            leaderboard.partitions_of(changed),
-            lambda stored: join_null_safe(stored, changed, keys, "left_anti").unionByName(changed),
-        )
+        def updated(stored: DataFrame) -> DataFrame:
+            return join_null_safe(stored, changed, keys, "left_anti").unionByName(changed)
+
+        with cached(changed):
+            leaderboard.rewrite(leaderboard.partitions_of(changed), updated)
 
     return target.each_batch(totals, upsert)

@@ -14,7 +14,7 @@ from creaseline.operators.relational import union_all
 from creaseline.schemas import BALL_KEY
 from creaseline.silver.cleaning import clean_matches
 from creaseline.streaming import live
-from creaseline.streaming.journal import Journal, keep_per_match
+from creaseline.streaming.journal import Touched, append_once, follow_matches, keep_per_match
 from creaseline.streaming.sinks import StreamTarget, no_rows_of
 
 LATE_AFTER_MICROS = 60 * 1_000_000
@@ -30,7 +30,7 @@ def append_distinct_messages(ball_feed: DataFrame, target: StreamTarget) -> Stre
     delay = F.unix_micros("sent_at") - F.unix_micros("event_time")
     is_late = (delay > LATE_AFTER_MICROS).alias("is_late")
     messages = ball_feed.select(*_HEADER, *BALL_KEY, "total_runs", is_late)
-    return target.each_batch(messages, Journal(target.by_match(), messages).record)
+    return append_once(messages, target)
 
 
 def keep_scoreboard(ball_feed: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -70,13 +70,10 @@ def _standing_results(messages: DataFrame) -> DataFrame:
 def keep_standings(match_feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the standings current, taking back results that are overturned or withdrawn."""
     messages = match_feed.drop("sent_at").withColumn("match_id", F.col("id"))
-    journal = Journal(target.by_match("_journal"), messages)
     standings = SeasonTotals(target.namespace, target.table, ["team"], [*RECORD_COLUMNS, "points"])
     standings.start_from(_standing_results(no_rows_of(messages)))
 
-    def update(batch: DataFrame) -> None:
-        touched = journal.record(batch)
-        match_ids = batch.select("match_id").distinct()
-        standings.restate(match_ids, _standing_results(journal.about(match_ids, touched)))
+    def update(touched: Touched) -> None:
+        standings.restate(touched.matches, _standing_results(touched.messages))
 
-    return target.each_batch(messages, update)
+    return follow_matches(messages, update, target)

@@ -9,10 +9,13 @@ that holds its own matches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from creaseline.operators.lookup import Lookup
+from creaseline.operators.relational import cached
 from creaseline.sources.partitioned import PartitionedTable, Partitions
 from creaseline.streaming.sinks import StreamTarget, no_rows_of
 
@@ -20,22 +23,44 @@ from creaseline.streaming.sinks import StreamTarget, no_rows_of
 _IDENTITY = ["event_id", "op"]
 
 
-class Journal:
-    """Messages with a `match_id`, each stored once."""
+@dataclass(frozen=True)
+class Touched:
+    """The `matches` that a batch mentions, their `partitions`, and all their `messages` so far."""
 
-    def __init__(self, table: PartitionedTable, messages: DataFrame):
-        self._table = table
-        table.create_if_missing(no_rows_of(messages))
+    matches: Lookup
+    partitions: Partitions
+    messages: DataFrame
 
-    def record(self, batch: DataFrame) -> Partitions:
-        """Add the batch's unseen messages, and return the partitions that the batch falls in."""
-        touched = self._table.partitions_of(batch)
-        self._table.append(batch.distinct().join(self._table.read(touched), _IDENTITY, "left_anti"))
-        return touched
 
-    def about(self, match_ids: DataFrame, partitions: Partitions) -> DataFrame:
-        """All messages so far about these matches."""
-        return self._table.read(partitions).join(match_ids, "match_id", "left_semi")
+def _add_unseen(journal: PartitionedTable, batch: DataFrame, partitions: Partitions) -> None:
+    journal.append(batch.distinct().join(journal.read(partitions), _IDENTITY, "left_anti"))
+
+
+def append_once(messages: DataFrame, target: StreamTarget) -> StreamingQuery:
+    """Append every distinct message, each with a `match_id`, to the target table."""
+    journal = target.by_match()
+    journal.create_if_missing(no_rows_of(messages))
+    return target.each_batch(
+        messages, lambda batch: _add_unseen(journal, batch, journal.partitions_of(batch))
+    )
+
+
+def follow_matches(
+    messages: DataFrame, update: Callable[[Touched], None], target: StreamTarget
+) -> StreamingQuery:
+    """Record each batch in `<table>_journal`, then call `update` for the matches it mentions."""
+    journal = target.by_match("_journal")
+    journal.create_if_missing(no_rows_of(messages))
+
+    def take_in(batch: DataFrame) -> None:
+        with cached(batch.select("match_id").distinct()) as match_ids:
+            partitions = journal.partitions_of(match_ids)
+            _add_unseen(journal, batch, partitions)
+            matches = Lookup(match_ids, ["match_id"])
+            so_far = matches.join(journal.read(partitions), "left_semi")
+            update(Touched(matches, partitions, so_far))
+
+    return target.each_batch(messages, take_in)
 
 
 def keep_per_match(
@@ -46,16 +71,14 @@ def keep_per_match(
     `derive` must treat each match on its own. It is rerun only for the matches in a batch, whose
     stored rows it replaces, so late, repeated and replayed messages all lead to the same table.
     """
-    journal, table = Journal(target.by_match("_journal"), messages), target.by_match()
+    table = target.by_match()
     table.create_if_missing(derive(no_rows_of(messages)))
 
-    def update(batch: DataFrame) -> None:
-        touched = journal.record(batch)
-        match_ids = batch.select("match_id").distinct()
-        current = derive(journal.about(match_ids, touched))
+    def update(touched: Touched) -> None:
+        current = derive(touched.messages)
         table.rewrite(
-            touched,
-            lambda stored: stored.join(match_ids, "match_id", "left_anti").unionByName(current),
+            touched.partitions,
+            lambda stored: touched.matches.join(stored, "left_anti").unionByName(current),
         )
 
-    return target.each_batch(messages, update)
+    return follow_matches(messages, update, target)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from creaseline.operators.relational import cached
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.partitioned import MatchBuckets, PartitionedTable
 
@@ -41,12 +40,8 @@ class StreamTarget:
 
     def each_batch(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch of new or updated rows to `write`, which may be given one again."""
-
-        def write_batch(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
-                write(batch)
-
-        return self._writer(rows).outputMode("update").foreachBatch(write_batch).start()
+        writer = self._writer(rows).outputMode("update")
+        return writer.foreachBatch(lambda batch, _batch_id: write(batch)).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         checkpoint = self.namespace.folder(f"_checkpoints/{self.table}")
@@ -59,4 +54,4 @@ class StreamTarget:
 def no_rows_of(stream: DataFrame) -> DataFrame:
     """An empty batch frame with a stream's columns, for creating tables before the first batch."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-    return stream.sparkSession.range(0).select(nulls)
+    return stream.sparkSession.range(1).select(nulls).limit(0)

@@ -34,7 +34,7 @@ def test_a_stopped_merge_can_be_run_again_any_number_of_times(namespace, awkward
         table.merge(awkward.read("match_feed"))
         return table.read()
 
-    with stopped_at(PartitionedTable, "overwrite"):
+    with stopped_at(PartitionedTable, "_swap_in"):
         merge()
     for _ in range(2):
         forget_tables(namespace)

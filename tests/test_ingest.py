@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,23 @@ def test_lines_are_parsed_strictly_and_independently(spark, schema):
     assert_rows(parsed.where("is_valid"), "number name", list(VALID.values()))
 
 
+def test_any_text_survives_being_written_as_a_field(spark):
+    rng = random.Random(3)
+    alphabet = '"",,a \t\r\n\0\\#\'\ufeff\uffff😀'
+    records = [
+        tuple("".join(rng.choices(alphabet, k=rng.randint(1, 4))) for _ in range(3))
+        for _ in range(3000)
+    ]
+
+    def written(text):
+        needs_quotes = '"' in text or "," in text or rng.random() < 0.3
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    texts = lines(spark, [",".join(map(written, record)) for record in records])
+    parsed = parse_lines(texts, StructType.fromDDL("a string, b string, c string"))
+    assert_rows(parsed.where("is_valid"), "a b c", records)
+
+
 def test_loading_again_adds_only_what_a_stop_left_out(spark, namespace, schema):
     first = lines(spark, ["1,a", "1,a", "oops"], file_name="monday.csv")
     with stopped_at(Namespace, "append", lambda _, table, rows: table == "players_rejected"):

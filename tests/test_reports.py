@@ -35,6 +35,14 @@ def test_a_batter_run_out_without_facing_is_on_the_card(spark):
     )
 
 
+def test_the_batting_order_holds_for_any_over_and_ball_numbers(spark):
+    low, high = -(2**31), 2**31 - 1
+    places = [(low, low), (low, high), (0, -1), (high, low), (high, high)]
+    played = [ball(*place, batter=f"{9 - n}", non_striker=None) for n, place in enumerate(places)]
+    card = cards.batting_cards(balls(spark, *played))
+    assert_rows(card, "position player", list(enumerate("98765", start=1)))
+
+
 def test_a_spell_ends_when_the_bowler_misses_a_turn(spark):
     spells = innings.bowling_spells(balls(spark, *[ball(over) for over in (1, 3, 5, 8, 10)]))
     assert_rows(spells, "spell first_over last_over overs", [(1, 1, 5, 3), (2, 8, 10, 2)])

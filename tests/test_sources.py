@@ -66,10 +66,12 @@ def test_a_rewrite_leaves_other_partitions_alone_and_removes_emptied_ones(namesp
 
 
 def test_a_rewrite_cut_off_in_the_swap_loses_nothing(namespace, seasons):
-    overwrite = PartitionedTable.overwrite
-    with stopped_at(
-        PartitionedTable, "overwrite", damage=lambda t, keys, rows: overwrite(t, keys, rows.limit(0))
-    ):
+    swap_in = PartitionedTable._swap_in
+
+    def remove_without_replacing(table, partitions, rows):
+        swap_in(table, partitions, rows.limit(0))
+
+    with stopped_at(PartitionedTable, "_swap_in", damage=remove_without_replacing):
         seasons.rewrite(["s2016"], lambda stored: stored.withColumn("id", F.col("id") + 10))
     forget_tables(namespace)
     assert_rows(seasons.read(), "id", [(10,), (1,), (2,), (3,)])
