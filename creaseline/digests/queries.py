@@ -232,7 +232,7 @@ def averages_by_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fielders_named(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each kind of dismissal, how many of its balls are numbered and how many name a fielder."""
+    """For each kind of dismissal, how many balls are numbered and how many name a fielder."""
     counts = {"balls": F.count("ball"), "with_fielder": F.count("fielder")}
     return aggregate(RawTables(spark, data_dir).deliveries, ["dismissal_kind"], **counts)
 

@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.feeds.messages import MATCHES
 from creaseline.gold.results import standings
+from creaseline.operators.relational import union_all
 from creaseline.silver.cleaning import clean_matches
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.partitioned import season_table
 
 
-def _standings(raw_matches: DataFrame, rewritten: bool) -> DataFrame:
-    return standings(clean_matches(raw_matches)).withColumn("rewritten", F.lit(rewritten))
+def _standings(raw_matches: DataFrame, rewritten: Column) -> DataFrame:
+    return standings(clean_matches(raw_matches)).withColumn("rewritten", rewritten)
 
 
 def backfill_standings(target: Namespace, matches: DataFrame, messages: DataFrame) -> DataFrame:
     """Replace the seasons that the messages take a match from or add one to; return all seasons.
 
-    The table starts from the raw matches on the first run. Files of other seasons stay as they
-    are, and a season left without matches is removed.
+    The table starts from the raw matches on the first run, and `messages` is the whole feed since
+    those. Files of other seasons stay as they are, and a season left without matches is removed.
     """
     table = season_table(target, "standings")
-    table.create_if_missing(_standings(matches, rewritten=False))
+    table.create_if_missing(_standings(matches, rewritten=F.lit(False)))
 
-    removed = matches.join(messages.select("id").distinct(), "id", "left_semi").select("season")
-    added = MATCHES.standing(messages).select("season")
-    seasons = table.partitions_of(removed.union(added))
+    removed = matches.join(messages.select("id").distinct(), "id", "left_semi")
+    touched = table.partitions_of(union_all([removed, MATCHES.standing(messages)]))
+    # An earlier run may have added a match to a season that a later message took it out of.
+    seasons = sorted({*touched, *table.partitions_of(table.read().where("rewritten"))})
     corrected = MATCHES.apply(matches, messages).where(table.value.isin(seasons))
-    table.rewrite(seasons, lambda _: _standings(corrected, rewritten=True))
+    table.rewrite(seasons, lambda _: _standings(corrected, rewritten=table.value.isin(touched)))
     return table.read()

@@ -8,16 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.lookup import Lookup
-from creaseline.operators.relational import (
-    aggregate,
-    cached,
-    join_null_safe,
-    named,
-    sums,
-    union_all,
-)
+from creaseline.operators.relational import aggregate, join_null_safe, named, sums, union_all
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.partitioned import season_table
+from creaseline.sources.scratch import cached
 
 
 class SeasonTotals:

@@ -21,7 +21,8 @@ def _observed_moves(deliveries: DataFrame) -> DataFrame:
     used = (F.col("inning") == 1) & F.col("over").between(0, OVERS_PER_INNINGS)
     overs = with_running_score(scoring_totals(deliveries.where(used), OVER_KEY), "over")
     over, down_after = F.col("over"), F.col("wickets_down")
-    move = {"state": _state(over, down_after - F.col("wickets")), "next": _state(over + 1, down_after)}
+    down_before = down_after - F.col("wickets")
+    move = {"state": _state(over, down_before), "next": _state(over + 1, down_after)}
     return aggregate(overs, named(move), times=F.count("*"), runs=F.sum("runs"))
 
 

@@ -22,7 +22,7 @@ from creaseline.functions.measures import total_if
 from creaseline.functions.parsing import overs_as_balls, plain_count
 from creaseline.models.forecasts import chase_is_open, chase_model
 from creaseline.models.linear import LinearModel
-from creaseline.operators.relational import aggregate, each_of, named
+from creaseline.operators.relational import aggregate, each_of, named, union_all
 from creaseline.quality.duplicates import one_row_per_ball
 from creaseline.schemas import BALL_KEY
 from creaseline.silver.records import unique_matches, with_running_score
@@ -79,19 +79,35 @@ def _chase_terms(position: Position) -> Position:
     return F.col("target") - score, F.col("allowance") - gone, down
 
 
-def _batting_chance(position: Position, store: Namespace) -> Column:
-    """The batting side's chance. A chase that is over is won, lost, or tied and so even."""
+def _setting_chance(position: Position, store: Namespace) -> Column:
+    return _setting_model(position).prediction(store)
+
+
+def _chasing_chance(position: Position, store: Namespace) -> Column:
+    """A chase that is over is won, lost, or tied and so even."""
     chase = _chase_terms(position)
     needed = chase[0]
     return (
-        F.when(F.col("inning") == 1, _setting_model(position).prediction(store))
-        .when(chase_is_open(*chase), chase_model(*chase).prediction(store))
+        F.when(chase_is_open(*chase), chase_model(*chase).prediction(store))
         .when(needed <= 0, 1.0)
         .when(needed == 1, 0.5)
         .otherwise(0.0)
     )
 
 
+def _duel_swings(plays: DataFrame, store: Namespace) -> DataFrame:
+    """Per match, batter and bowler: their balls, and how far those moved the batting side."""
+    return union_all(
+        aggregate(
+            plays.where(F.col("inning") == inning).dropna(subset=["batter", "bowler"]),
+            ["season", "match_id", "batter", "bowler"],
+            balls=F.count("*"),
+            swing=F.sum(chance(_after(), store)) - F.sum(chance(_before(), store)),
+        )
+        for inning, chance in [(1, _setting_chance), (2, _chasing_chance)]
+    )
+
+
 def _train(plays: DataFrame, store: Namespace) -> None:
     """Fit both models on the positions at the ends of overs, in matches that were won outright."""
     ends_over = (F.col("legal_balls") == 1) & (F.col("balls_gone") % BALLS_PER_OVER == 0)
@@ -109,20 +125,18 @@ def win_impact(deliveries: DataFrame, matches: DataFrame, store: Namespace) -> D
     """Per season and player: matches, balls, and wins added with the bat, the ball and in all."""
     plays = materialize(_plays(deliveries, matches))
     _train(plays, store)
-    swing = _batting_chance(_after(), store) - _batting_chance(_before(), store)
     credits = each_of(
         {"player": "batter", "batting": F.lit(True), "impact": "swing"},
         {"player": "bowler", "batting": F.lit(False), "impact": -F.col("swing")},
     )
-    named_plays = plays.dropna(subset=["batter", "bowler"]).withColumn("swing", swing)
     batting = F.col("batting")
     seasons = aggregate(
-        named_plays.select("season", "match_id", credits),
+        _duel_swings(plays, store).select("season", "match_id", "balls", credits),
         ["season", "player"],
         matches=F.count_distinct("match_id"),
-        balls_batted=F.count_if(batting),
+        balls_batted=total_if(batting, "balls"),
         batting_impact=total_if(batting, "impact"),
-        balls_bowled=F.count_if(~batting),
+        balls_bowled=total_if(~batting, "balls"),
         bowling_impact=total_if(~batting, "impact"),
     )
     return seasons.withColumn("total_impact", F.col("batting_impact") + F.col("bowling_impact"))

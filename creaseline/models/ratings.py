@@ -56,7 +56,8 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     history = [_rate_year(nobody, nobody.select("team", F.lit(STARTING_RATING)))]
     for year in sorted(seen["years"] or []):
         ratings = history[-1].select("team", "rating_after")
-        history.append(materialize(_rate_year(pairings.where(F.col("match_year") == year), ratings)))
+        played = pairings.where(F.col("match_year") == year)
+        history.append(materialize(_rate_year(played, ratings)))
     return union_all(history).dropna(subset=["match_year"])
 
 

@@ -17,7 +17,8 @@ def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours comes first in a hashed order."""
     ballots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    votes = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ballots).alias("vote"))
+    ends = F.explode(F.array("a", "b"))
+    votes = edges.select(ends.alias("node"), F.least(*ballots).alias("vote"))
     return aggregate(votes, ["node"], component=F.min("vote")["node"])
 
 

@@ -1,36 +1,50 @@
-"""Passing values along weighted links, again and again: a sparse matrix times a vector."""
+"""Passing values along weighted links, again and again: a sparse matrix times a vector.
+
+Links are numbered, partitioned and cached once, so an iteration shuffles only values per node.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A node with more outgoing links than this has them spread over several tasks.
-LINKS_PER_SHARD = 50_000
-
-
-def shard_count(links: Column) -> Column:
-    """The number of shards for a node with this many outgoing links."""
-    return (F.floor(links / LINKS_PER_SHARD) + 1).cast("int")
-
-
-def shard_links(links: DataFrame, shards: Column | str = "source_shards") -> DataFrame:
-    """Lay out links (`source`, `target`, `weight`) for `send`, given each source's shard count.
-
-    Once cached, the result stays where it is: an iteration shuffles only the nodes' values.
-    """
-    shard = F.pmod(F.hash("target"), shards)
-    return links.withColumn("shard", shard).repartition("source", "shard")
+from creaseline.functions.measures import total
+from creaseline.operators.relational import aggregate, named, union_all
 
+# A node with more outgoing links than this has them spread over several tasks.
+LINKS_PER_SHARD = 20_000
+
+
+def numbered(nodes: DataFrame) -> DataFrame:
+    """Give each `node` an `id`, and `shards` for its number of `links`. Store the result."""
+    shards = (F.floor(F.col("links") / LINKS_PER_SHARD) + 1).cast("int")
+    ids = F.monotonically_increasing_id()
+    return nodes.withColumns({"id": ids, "shards": shards}).drop("links")
+
+
+def lay_out(links: DataFrame, senders: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Prepare links (`source`, `target`, `weight`) between numbered nodes for `propagate`."""
+    sources = senders.select(named({"source": "node", "sender": "id", "shards": "shards"}))
+    targets = receivers.select(named({"target": "node", "id": "id"}))
+    shard = F.pmod(F.hash("id"), "shards").alias("shard")
+    # Cached partitions are not coalesced, so a small graph is not given more than it can fill.
+    most = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        links.join(sources, "source")
+        .join(targets, "target")
+        .select("sender", shard, "id", "weight")
+        .repartition(min(most, links.count() // LINKS_PER_SHARD + 1), "sender", "shard")
+    )
 
-def send(links: DataFrame, nodes: DataFrame, value: Column | str) -> DataFrame:
-    """Each link with the `amount` it delivers: its weight times `value` at its source.
 
-    `nodes` has the columns `node` and `shards`; a node's value is copied to each of its shards.
-    """
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    copies = nodes.withColumn("_value", F.col(value) if isinstance(value, str) else value).select(
-        F.col("node").alias("source"), shard.alias("shard"), "_value"
-    )
-    delivered = links.join(copies.hint("shuffle_hash"), ["source", "shard"])
-    return delivered.withColumn("amount", F.col("weight") * F.col("_value"))
+def propagate(
+    links: DataFrame, senders: DataFrame, value: Column, receivers: DataFrame
+) -> DataFrame:
+    """The receivers with the sum, as `received`, of weight times the sender's `value`."""
+    sent = senders.select(F.col("id").alias("sender"), "shards", value.alias("value"))
+    copies = sent.selectExpr("sender", "explode(sequence(0, shards - 1)) AS shard", "value")
+    delivered = links.join(copies.hint("shuffle_hash"), ["sender", "shard"])
+    amounts = delivered.selectExpr("id", "weight * value AS received")
+    # A union rather than a join brings the receivers' own columns along in the same shuffle.
+    own = {name: F.max(name) for name in receivers.columns if name != "id"}
+    return aggregate(union_all([receivers, amounts]), ["id"], **own, received=total("received"))

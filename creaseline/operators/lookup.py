@@ -7,29 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Entries are a key and a few small values, so this many make a broadcast of some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+from creaseline.functions.measures import total
+
+BROADCAST_BYTES = 64 * 2**20
+# What a row takes up in a hash table beside its values.
+_ROW_OVERHEAD = 48
+
+
+def _fits_a_broadcast(entries: DataFrame) -> bool:
+    if entries.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = F.octet_length(F.struct(*entries.columns).cast("string")) + _ROW_OVERHEAD
+    return entries.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES
 
 
 class Lookup:
-    """Narrow `entries` to be joined on `keys`. They are counted here, so store costly ones first.
+    """`entries` to be joined on `keys`. They are measured here, so store costly ones first.
 
-    Few entries are broadcast, unless the session has broadcasts turned off. Otherwise each key is
-    spread `salts` ways. That also shuffles both sides afresh, without which adaptive execution
+    Small entries are broadcast, unless the session has broadcasts turned off. Otherwise each key
+    is spread `salts` ways. That also shuffles both sides afresh, without which adaptive execution
     would not split a key that is still too large.
     """
 
     def __init__(self, entries: DataFrame, keys: Sequence[str], salts: int = 4):
         self._entries, self._keys, self._salts = entries, list(keys), salts
-        threshold = entries.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        self.is_small = not threshold.startswith("-") and entries.count() <= BROADCAST_ROWS
+        self.is_small = _fits_a_broadcast(entries)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """A left, semi or anti join of the rows to the entries, keeping the rows' column order."""
+        """An inner, left, semi or anti join of the rows to the entries, rows' columns first."""
         if self.is_small:
             joined = rows.join(F.broadcast(self._entries), self._keys, how)
         else:
-            salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(self._salts)))
+            # Unlike a hash, this parts identical rows. Unlike a random salt, it survives a retry.
+            salted = rows.withColumn("_salt", F.spark_partition_id() % self._salts)
             copies = self._entries.withColumn("_salt", F.explode(F.lit([*range(self._salts)])))
             joined = salted.join(copies.hint("merge"), [*self._keys, "_salt"], how)
         found = [name for name in joined.columns if name not in {*rows.columns, "_salt"}]

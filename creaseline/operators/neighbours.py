@@ -15,8 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, named
-from creaseline.sources.scratch import checkpoint_with
+from creaseline.sources.scratch import checkpoint, checkpoint_with
 
 GRID_AXES = ("x", "y", "z")
 # Grid cells are 2^-level wide. Three axes at the finest level fill the bits of a long.
@@ -97,9 +98,8 @@ def nearest_neighbours(
     `axes` are three coordinates between 0 and 1 for the grid, none of which may differ between
     two rows by more than their distance. `rows` is read twice, so store it first if it is costly.
     """
-    located = rows.select(
-        named({"name": key, "point": F.struct(*features), **dict(zip(GRID_AXES, axes, strict=True))})
-    )
+    on_grid = dict(zip(GRID_AXES, axes, strict=True))
+    located = rows.select(named({"name": key, "point": F.struct(*features), **on_grid}))
     # Rows at the same point are interchangeable as neighbours, so k + 1 of them serve everyone.
     points, grid = checkpoint_with(
         _with_radius(_first(located, ["name"], k + 1, "copy"), features, k),
@@ -112,6 +112,10 @@ def nearest_neighbours(
         nearest=F.sort_array(F.collect_list(F.struct("distance", "neighbour"))),
     )
     others = F.slice(F.filter("nearest", lambda entry: entry["neighbour"] != F.col("name")), 1, k)
-    listed = located.join(shortlists, "point").select("name", F.posexplode(others))
-    position = F.col("pos") + 1
-    return listed.select(*named({key: "name", "position": position}), "col.neighbour", "col.distance")
+    return (
+        Lookup(checkpoint(shortlists), ["point"])
+        .join(located, "inner")
+        .select("name", F.posexplode(others))
+        .select("name", F.col("pos") + 1, "col.neighbour", "col.distance")
+        .toDF(key, "position", "neighbour", "distance")
+    )

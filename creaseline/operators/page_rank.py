@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.measures import total, total_if
-from creaseline.operators.links import send, shard_count, shard_links
-from creaseline.operators.relational import aggregate, cached, each_of, union_all
-from creaseline.sources.scratch import checkpoint, checkpoint_with
+from creaseline.functions.measures import total_if
+from creaseline.operators.links import lay_out, numbered, propagate
+from creaseline.operators.relational import aggregate, each_of, sums
+from creaseline.sources.scratch import cached, checkpoint, checkpoint_with
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -25,35 +25,19 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         )
     )
     is_sink = F.col("outgoing") == 0
-    nodes, counts = checkpoint_with(
-        aggregate(
-            ends,
-            ["node"],
-            incoming=F.sum("incoming"),
-            outgoing=F.sum("outgoing"),
-            shards=shard_count(F.count_if(~is_sink)),
-        ),
-        nodes=F.count("*"),
-        sinks=F.count_if(is_sink),
-    )
-    size = counts["nodes"]
+    degrees = aggregate(ends, ["node"], **sums("incoming", "outgoing"), links=F.count_if(~is_sink))
+    nodes, census = checkpoint_with(numbered(degrees), all=F.count("*"), sinks=F.count_if(is_sink))
+    result, size = ["node", "incoming", "outgoing", "score"], census["all"]
     if not size:
-        return nodes.drop("shards").withColumn("score", F.lit(0.0))
+        return nodes.withColumn("score", F.lit(0.0)).select(result)
 
-    senders = nodes.select(F.col("node").alias("source"), "outgoing", "shards")
-    shares = links.where(F.col("weight") > 0).join(senders, "source")
-    shares = shares.withColumn("weight", F.col("weight") / F.col("outgoing"))
-    scores, unclaimed = nodes.withColumn("score", F.lit(1 / size)), counts["sinks"] / size
-    with cached(shard_links(shares, "shards").drop("outgoing", "shards")) as shares:
+    unnamed = nodes.select("id", "shards", "outgoing")
+    scores, unclaimed = unnamed.withColumn("score", F.lit(1 / size)), census["sinks"] / size
+    per_weight, held_by_sinks = F.try_divide("score", "outgoing"), total_if(is_sink, "score")
+    with cached(lay_out(links.where(F.col("weight") > 0), nodes, nodes)) as routes:
         for _ in range(iterations):
-            received = send(shares, scores, "score").select(F.col("target").alias("node"), "amount")
-            floor = (1 - damping + damping * unclaimed) / size
-            updated = aggregate(
-                union_all([nodes, received]),
-                ["node"],
-                **{name: F.max(name) for name in ("incoming", "outgoing", "shards")},
-                score=floor + damping * total("amount"),
-            )
-            scores, held = checkpoint_with(updated, by_sinks=total_if(is_sink, "score"))
+            score = (1 - damping + damping * unclaimed) / size + damping * F.col("received")
+            updated = propagate(routes, scores, per_weight, unnamed).withColumn("score", score)
+            scores, held = checkpoint_with(updated.drop("received"), by_sinks=held_by_sinks)
             unclaimed = held["by_sinks"]
-    return scores.drop("shards")
+    return nodes.join(scores.select("id", "score"), "id").select(result)

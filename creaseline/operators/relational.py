@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,13 +63,3 @@ def leaders(rows: DataFrame, group: str, order: Sequence[Column], places: int) -
     """
     position = F.rank().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= places)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the actions inside the block, and release it however the block ends."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,39 +7,63 @@ conjugate gradients in the form of Chronopoulos and Gear (1989), which needs one
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.measures import total
-from creaseline.operators.links import send, shard_count, shard_links
-from creaseline.operators.relational import aggregate, cached, named, union_all
-from creaseline.sources.scratch import checkpoint, checkpoint_with
+from creaseline.operators.links import lay_out, numbered, propagate
+from creaseline.operators.relational import aggregate, named, union_all
+from creaseline.sources.scratch import cached, checkpoint, checkpoint_with
+
+MOST_STEPS = 1000
+
+
+def _conjugate_gradients(
+    start: DataFrame, coupling: Callable[[DataFrame, Column], DataFrame], largest_residual: float
+) -> DataFrame:
+    """Solve (diagonal - coupling) * effect = residual, and return `start` with that `effect`.
 
-MOST_STEPS = 500
+    `coupling(state, vector)` adds the product of the coupling matrix and a vector as `received`.
+    """
+    residual = F.col("residual")
+    scaled, product = residual / F.col("diagonal"), residual - F.col("received")
+    progress = {
+        "energy": F.sum(residual * scaled),
+        "curvature": F.sum(product * scaled),
+        "largest": F.max(F.abs(residual)),
+    }
+    state = start.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0)))
+    last_energy, stride = float("inf"), 1.0
+    for _ in range(MOST_STEPS):
+        state, now = checkpoint_with(coupling(state, scaled), **progress)
+        if (now["largest"] or 0) <= largest_residual:
+            return state.select(*start.columns, "effect")
+        energy = now["energy"]
+        momentum, last_energy = energy / last_energy, energy
+        stride = energy / (now["curvature"] - momentum * energy / stride)
+        direction = scaled + momentum * F.col("direction")
+        image = product + momentum * F.col("image")
+        stepped = {
+            "direction": direction,
+            "image": image,
+            "effect": F.col("effect") + stride * direction,
+            "residual": residual - stride * image,
+        }
+        state = state.withColumns(stepped).drop("received")
+    raise ArithmeticError(f"The effects did not settle in {MOST_STEPS} steps")
 
 
 def _levels(cells: DataFrame, factor: str, penalty: float) -> DataFrame:
     """A factor's levels, with their diagonal and right-hand side in the normal equations."""
-    return aggregate(
+    levels = aggregate(
         cells,
         [F.col(factor).alias("node")],
         diagonal=F.sum("observations") + penalty,
         excess=F.sum("excess"),
-        shards=shard_count(F.count("*")),
+        links=F.count("*"),
     )
-
-
-def _links(cells: DataFrame, source: str, target: str, levels: DataFrame) -> DataFrame:
-    links = cells.select(named({"source": source, "target": target, "weight": "observations"}))
-    sharded = links.join(levels.select(F.col("node").alias("source"), "shards"), "source")
-    return shard_links(sharded, "shards").drop("shards")
-
-
-def _receive(levels: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The levels with the total `amount` that was sent to each."""
-    amounts = deliveries.select(F.col("target").alias("node"), "amount")
-    own = {name: F.max(name) for name in levels.columns if name != "node"}
-    return aggregate(union_all([levels, amounts]), ["node"], **own, amount=total("amount"))
+    return checkpoint(numbered(levels))
 
 
 def crossed_effects(
@@ -51,55 +75,30 @@ def crossed_effects(
     of their values as `excess`; it is read several times. Every effect is within `tolerance` of
     the exact minimum, because no error can exceed the largest residual divided by the penalty.
     """
-    rows, columns = (checkpoint(_levels(cells, factor, penalty)) for factor in (row, column))
-    with (
-        cached(_links(cells, row, column, rows)) as forth,
-        cached(_links(cells, column, row, columns)) as back,
-    ):
-
-        def echo(state: DataFrame, from_columns: DataFrame, value: Column) -> DataFrame:
-            return _receive(state, send(back, from_columns, value / F.col("diagonal")))
-
-        zero, residual = F.lit(0.0), F.col("residual")
-        state = echo(rows, columns, F.col("excess")).select(
-            *["node", "shards", "diagonal"],
-            (F.col("excess") - F.col("amount")).alias("residual"),
-            *named({"effect": zero, "direction": zero, "image": zero}),
+    levels = {factor: _levels(cells, factor, penalty) for factor in (row, column)}
+    rows, columns = levels[row].drop("node"), levels[column].drop("node")
+
+    def routes(source: str, target: str) -> DataFrame:
+        links = cells.select(named({"source": source, "target": target, "weight": "observations"}))
+        return lay_out(links, levels[source], levels[target])
+
+    excess, received, diagonal = F.col("excess"), F.col("received"), F.col("diagonal")
+    with cached(routes(row, column)) as forth, cached(routes(column, row)) as back:
+
+        def through_columns(state: DataFrame, vector: Column) -> DataFrame:
+            heard = propagate(forth, state, vector, columns)
+            return propagate(back, heard, received / diagonal, state)
+
+        start = propagate(back, columns, excess / diagonal, rows).select(
+            "id", "shards", "diagonal", (excess - received).alias("residual")
         )
-        scaled = residual / F.col("diagonal")
-        product = residual - F.col("amount")
-        last_energy = stride = None
-        for _ in range(MOST_STEPS):
-            heard = _receive(columns, send(forth, state, scaled))
-            state, sums = checkpoint_with(
-                echo(state, heard, F.col("amount")),
-                energy=F.sum(residual * scaled),
-                curvature=F.sum(product * scaled),
-                largest=F.max(F.abs(residual)),
-            )
-            if (sums["largest"] or 0) <= tolerance * penalty:
-                break
-            energy, curvature = sums["energy"], sums["curvature"]
-            momentum = energy / last_energy if last_energy else 0.0
-            stride = energy / (curvature - (momentum * energy / stride if stride else 0.0))
-            last_energy = energy
-            direction = scaled + momentum * F.col("direction")
-            image = product + momentum * F.col("image")
-            stepped = {
-                "direction": direction,
-                "image": image,
-                "effect": F.col("effect") + stride * direction,
-                "residual": residual - stride * image,
-            }
-            state = state.withColumns(stepped).drop("amount")
-        else:
-            raise ArithmeticError(f"The effects did not settle in {MOST_STEPS} steps")
-
-        unexplained = (F.col("excess") - F.col("amount")) / F.col("diagonal")
-        opposite = _receive(columns, send(forth, state, "effect")).withColumn("effect", unexplained)
-        return checkpoint(
-            union_all(
-                solved.select(F.lit(factor).alias("factor"), F.col("node").alias("level"), "effect")
-                for factor, solved in [(row, state), (column, opposite)]
-            )
+        row_effects = _conjugate_gradients(start, through_columns, tolerance * penalty)
+        explained = checkpoint(propagate(forth, row_effects, F.col("effect"), columns))
+        column_effects = explained.withColumn("effect", (excess - received) / diagonal)
+
+    return union_all(
+        solved.join(levels[factor].select("id", "node"), "id").select(
+            named({"factor": F.lit(factor), "level": "node", "effect": "effect"})
         )
+        for factor, solved in [(row, row_effects), (column, column_effects)]
+    )

@@ -7,7 +7,6 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.gold.tables import GOLD_TABLES, gold_frames
-from creaseline.operators.relational import cached
 from creaseline.plans.audit import audit_tables, control_totals
 from creaseline.plans.export import export_by_season
 from creaseline.plans.refresh import LAYER_TABLES, Refresh, run_refresh
@@ -15,6 +14,7 @@ from creaseline.schemas import RAW_TABLES
 from creaseline.silver.cleaning import MATCH_FILLS, clean_matches, enrich_deliveries, silver_frames
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.raw import RawTables
+from creaseline.sources.scratch import cached
 
 
 def _with_bronze(spark: SparkSession, data_dir: str) -> tuple[Namespace, list[str]]:

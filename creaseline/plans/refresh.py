@@ -46,9 +46,13 @@ class Refresh:
     def publish_gold(self, tables: Iterable[str] = LAYER_TABLES["gold"]) -> None:
         """Replace gold tables, by default all, from the stored silver tables."""
         silver = self.layers["silver"]
-        deliveries, matches = silver.read("deliveries"), silver.read("matches")
-        store = partial(self._target.publish, "ball_tallies")
-        self._publish("gold", gold_frames(deliveries, matches, self._missing("gold", tables), store))
+        frames = gold_frames(
+            silver.read("deliveries"),
+            silver.read("matches"),
+            self._missing("gold", tables),
+            store=partial(self._target.publish, "ball_tallies"),
+        )
+        self._publish("gold", frames)
 
     def report(self) -> DataFrame:
         """Every table's stored `row_count`, and the `attempt` of this run that published it."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,29 +14,29 @@ from creaseline.sources.catalog import Namespace
 from creaseline.sources.scratch import materialize
 
 
-def _winning_versions(balls: DataFrame) -> DataFrame:
-    """Both steps are aggregates, so the copies of a hot ball collapse before they are shuffled."""
-    versions = aggregate(balls, BRONZE_DELIVERIES.names, copies=F.count("*"))
-    nulls_last = [part for name in BALL_DETAILS for part in (F.isnull(name), name)]
+def winning_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The most frequent version of each key, with the key's numbers of `copies` and `versions`.
+
+    Ties go to the smallest version, column by column with nulls last. Both steps are aggregates,
+    so the copies of a hot key collapse before they are shuffled.
+    """
+    details = [name for name in rows.columns if name not in key]
+    nulls_last = [part for name in details for part in (F.isnull(name), name)]
     winners = aggregate(
-        versions,
-        BALL_KEY,
+        aggregate(rows, rows.columns, copies=F.count("*")),
+        key,
         kept=F.min(F.struct(-F.col("copies"), *nulls_last)),
         copies=F.sum("copies"),
         versions=F.count("*"),
     )
-    details = [f"kept.{name}" for name in BALL_DETAILS]
-    return winners.select(*BALL_KEY, *details, "copies", "versions")
+    return winners.select(*key, *[f"kept.{name}" for name in details], "copies", "versions")
 
 
 def one_row_per_ball(deliveries: DataFrame) -> DataFrame:
-    """The most frequent version of each ball, with the key's numbers of `copies` and `versions`.
-
-    Ties go to the smallest version, column by column with nulls last.
-    """
+    """The winning version of every ball whose key is complete."""
     alone, others = split_by_repeats(deliveries.select(BRONZE_DELIVERIES.names))
-    once = F.lit(1).cast("long")
-    return union_all([alone.withColumns({"copies": once, "versions": once}), _winning_versions(others)])
+    once = dict.fromkeys(["copies", "versions"], F.lit(1).cast("long"))
+    return union_all([alone.withColumns(once), winning_versions(others, BALL_KEY)])
 
 
 def set_aside(deliveries: DataFrame, kept: DataFrame) -> DataFrame:

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.operators.relational import union_all
-from creaseline.quality import consistency, duplicates, players, profile, validation, venues
+from creaseline.quality import (
+    consistency,
+    curation,
+    duplicates,
+    players,
+    profile,
+    validation,
+    venues,
+)
 from creaseline.schemas import BALL_KEY
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.raw import RawTables
@@ -64,3 +72,15 @@ def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player one identity across misspelt, recased and repunctuated names."""
     raw = RawTables(spark, data_dir)
     return players.resolve_players(raw.deliveries, raw.matches)
+
+
+def curated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze matches repaired: one row per id, one name per ground and no placeholders."""
+    return curation.curate_matches(RawTables(spark, data_dir).matches)
+
+
+def curated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze balls repaired: one row per ball, one name per player and overs from 1."""
+    raw = RawTables(spark, data_dir)
+    identities = players.resolve_players(raw.deliveries, raw.matches)
+    return curation.curate_deliveries(raw.deliveries, identities)

@@ -32,10 +32,10 @@ def _time_at_crease(deliveries: DataFrame) -> DataFrame:
         runs=total("batsman_runs"),
         balls_faced=F.count_if("faced"),
     )
-    players = ends.select("*", F.posexplode(F.array("batter", "non_striker")).alias("end", "player"))
+    either = F.posexplode(F.array("batter", "non_striker")).alias("end", "player")
     on_strike = F.col("end") == 0
     return aggregate(
-        players.dropna(subset=["player"]),
+        ends.select("*", either).dropna(subset=["player"]),
         [*INNINGS_KEY, "player"],
         arrival=F.min(F.struct("place", "end")),
         runs=total_if(on_strike, "runs"),

@@ -46,7 +46,8 @@ def score_percentiles(
     deliveries: DataFrame, matches: DataFrame, percentiles: Sequence[int] = (50, 75, 90, 99)
 ) -> DataFrame:
     """Percentiles of each season's individual scores, from a quantile summary per season."""
-    knocks = tally(deliveries, ["inning", "batting_team", "batter"], {"runs": total("batsman_runs")})
+    scores = {"runs": total("batsman_runs")}
+    knocks = tally(deliveries, ["inning", "batting_team", "batter"], scores)
     seasons = aggregate(
         knocks.by(matches, "season"),
         ["season"],

@@ -13,6 +13,7 @@ from creaseline.functions.labels import flag
 from creaseline.functions.laws import is_bowler_wicket
 from creaseline.functions.parsing import overs_as_balls, plain_count
 from creaseline.functions.ratios import exact_per_over
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, named, sums
 from creaseline.schemas import BALL_KEY, INNINGS_KEY, OVER_KEY
 from creaseline.silver.records import (
@@ -21,6 +22,7 @@ from creaseline.silver.records import (
     unique_matches,
     with_running_score,
 )
+from creaseline.sources.scratch import checkpoint
 
 HAT_TRICK = 3
 # Bowlers take alternate overs, so within a spell their over numbers rise by two.
@@ -89,11 +91,12 @@ def fall_of_wickets(deliveries: DataFrame) -> DataFrame:
 
 def hat_tricks(deliveries: DataFrame) -> DataFrame:
     """Every run of three or more wickets with a bowler's consecutive deliveries in an innings."""
-    rows = placed_balls(deliveries)
+    delivery = [*BALL_KEY, "bowler"]
+    rows = placed_balls(deliveries).select(*delivery, is_bowler_wicket().alias("struck"))
     # Only bowlers with three wickets in the innings need to be followed ball by ball.
-    hauls = aggregate(rows.where(is_bowler_wicket()), _BOWLER_INNINGS, haul=F.count("*"))
-    contenders = rows.join(hauls.where(F.col("haul") >= HAT_TRICK), _BOWLER_INNINGS, "left_semi")
-    balls = aggregate(contenders, [*BALL_KEY, "bowler"], struck=F.bool_or(is_bowler_wicket()))
+    hauls = aggregate(rows.where("struck"), _BOWLER_INNINGS, haul=F.count("*"))
+    contenders = Lookup(checkpoint(hauls.where(F.col("haul") >= HAT_TRICK)), _BOWLER_INNINGS)
+    balls = aggregate(contenders.join(rows, "left_semi"), delivery, struck=F.bool_or("struck"))
 
     in_order = Window.partitionBy(*_BOWLER_INNINGS).orderBy("over", "ball")
     marked = balls.withColumn("misses", F.count_if(~F.col("struck")).over(in_order))

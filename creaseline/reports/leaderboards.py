@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.laws import FIFTY, HUNDRED, is_faced
-from creaseline.functions.measures import earliest, total, total_if
+from creaseline.functions.measures import earliest, total
 from creaseline.functions.ratios import per_over, percent
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, leaders, named, sums
 from creaseline.operators.tally import tally
 from creaseline.schemas import BALL_KEY, INNINGS_KEY
@@ -64,11 +65,12 @@ def _milestones_reached(deliveries: DataFrame) -> DataFrame:
     """The ball on which each fifty and hundred came up, and the balls faced by then."""
     knock = [*INNINGS_KEY, "batter"]
     # Few innings come near fifty, and only those need to be followed ball by ball.
-    scoring = F.col("batsman_runs") > 0
-    ceilings = aggregate(deliveries, knock, ceiling=total_if(scoring, "batsman_runs"))
-    contenders = deliveries.join(ceilings.where(F.col("ceiling") >= FIFTY), knock, "left_semi")
+    scoring_shots = deliveries.where(F.col("batsman_runs") > 0)
+    ceilings = aggregate(scoring_shots, knock, ceiling=F.sum("batsman_runs"))
+    contenders = Lookup(checkpoint(ceilings.where(F.col("ceiling") >= FIFTY)), knock)
+    rows = distinct_balls(deliveries, "batter", "batsman_runs", faced=is_faced())
     balls = aggregate(
-        distinct_balls(contenders, "batter", "batsman_runs", faced=is_faced()),
+        contenders.join(rows, "left_semi"),
         [*BALL_KEY, "batter"],
         runs=total("batsman_runs"),
         faced=F.count_if("faced"),

@@ -15,7 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A ball takes about five bytes of Parquet, so a few megabytes are already worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Write a few partition folders side by side rather than sorting the rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

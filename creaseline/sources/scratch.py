@@ -1,15 +1,18 @@
-"""Working storage that outlives any one executor."""
+"""Keeping intermediate results in ways that survive the loss of an executor."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,3 +58,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{shared_folder(spark)}/{fresh_name()}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the actions inside the block, and release it however the block ends."""
+    # By default a cached plan has neither its small partitions merged nor its skewed ones split.
+    conf = rows.sparkSession.conf
+    setting = conf.get(_ADAPT_CACHED_PLANS)
+    conf.set(_ADAPT_CACHED_PLANS, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_ADAPT_CACHED_PLANS, setting)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -58,6 +58,14 @@ def empty(spark, tmp_path_factory):
     return RawTables(spark, write_tables(tmp_path_factory.mktemp("empty"), **tables))
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan every join as it would be planned for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def namespace(spark):
     return Namespace.scratch(spark)

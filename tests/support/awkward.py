@@ -17,7 +17,7 @@ SEASONS = ["2016", "2020/21"] * 6 + ["", " 2016", "x=1%2F:", "X", "x", "été"]
 TEAMS = ["A", "B", "C"] * 4 + ["a", "", "No Result"]
 # The last two sort one way by code point and the other way as UTF-16.
 PLAYERS = ["p", "q", "r"] * 4 + ["p_q", "q_r", "P", "p ", "", "NA", "not_out", "é", "ｚ", "😀"]
-VENUES = ["Oval", "Oval, Town", " oval ", "O.val", "Ovál", "OVÁL", "Old  Park", "old\tpark", ",", ""]
+VENUES = ["Oval", "Oval, Town", " oval ", "O.val", "Ovál", "OVÁL", "A  Park", "a\tpark", ",", ""]
 DATES = [f"20{year}-0{month}-1{day}" for year in (16, 22, 23) for month in (4, 5) for day in (0, 1)]
 ODD_DATES = [
     " 2016-04-10 ",
@@ -31,7 +31,8 @@ ODD_DATES = [
     "NA",
 ]
 NUMBERS = ["5", "10", "11", "9.2", "20", "160", "163.0", " 201 "]
-ODD_NUMBERS = ["0", "-3", ".5", "7.", "1e2", "1e999", "3000000000", "12d", "NaN", "12 runs", "NA", ""]
+ODD_NUMBERS = ["0", "-3", ".5", "7.", "1e2", "1e999", "3000000000"]
+NOT_NUMBERS = ["12d", "NaN", "12 runs", "NA", ""]
 EXTRAS = [None] * 12 + ["wides", "noballs", "byes", "legbyes", "Wides", "none", ""]
 KINDS = [*BOWLER_DISMISSALS, "run out", "NA", None]
 MINUTES = [0, 4.99, 5, 10, 20, 30.001, 55, 60, 70, 479, 480, 485, 600, 5000]
@@ -43,7 +44,7 @@ def _holed(rng, row, share, keep=()):
 
 def _match(rng, id):
     teams = rng.choice(TEAMS), rng.choice(TEAMS)
-    numbers = NUMBERS * 4 + ODD_NUMBERS
+    numbers = NUMBERS * 4 + ODD_NUMBERS + NOT_NUMBERS
     return {
         "id": id,
         "season": rng.choice(SEASONS),
@@ -120,7 +121,8 @@ def _lines(rng, records, schema):
     damaged = []
     for line in sound:
         at = rng.choice([0, len(line), rng.randrange(len(line))])
-        damaged.append(line[:at] + rng.choice(['"', '""', ",", " ", "+", "9", "\r", "٣"]) + line[at:])
+        stray = rng.choice(['"', '""', ",", " ", "+", "9", "\r", "٣"])
+        damaged.append(line[:at] + stray + line[at:])
     junk = ["", " ", ",".join(schema.names), "," * (len(schema) - 1), '"' + 'x""' * 20000]
     return file_lines(junk + sound + damaged + junk + sound[:3])
 
@@ -133,7 +135,8 @@ def awkward_tables(seed=1):
     stored_matches += [row | {"venue": "Elsewhere"} for row in stored_matches[4:7]]
     stored_matches += [row | {"season": "1999"} for row in stored_matches[6:9]]
     stored_balls = [_holed(rng, row, 0.03) for row in balls + balls[:300]]
-    match_news = rng.choices(matches[:20], k=60) + [_match(rng, rng.randrange(60)) for _ in range(60)]
+    match_news = rng.choices(matches[:20], k=60)
+    match_news += [_match(rng, rng.randrange(60)) for _ in range(60)]
     ball_news = rng.choices(balls[:150], k=300) + [_ball(rng) for _ in range(300)]
     return {
         "bronze_matches": _with_repeats(rng, stored_matches, 0.2),

@@ -73,3 +73,7 @@ def test_a_backfill_touches_only_the_seasons_concerned(spark, namespace):
         "season_folder=s2016"
     ]
     assert len(after) == 2
+
+    news.append(message(3, "delete", {"id": 2018}))
+    standings = backfill_standings(namespace, stored, frame(spark, "match_feed", news))
+    assert_rows(standings, "season team", [("2016", "A"), ("2016", "B")])

@@ -55,7 +55,8 @@ def test_dismissal_columns_describe_the_first_ball_in_any_row_order(gold, played
 def test_bowlers_get_every_run_and_wicket(gold):
     assert_rows(
         gold("bowling_scorecard"),
-        "bowler runs_conceded wickets dot_runs overs_bowled_raw overs_bowled economy_rate bowling_sr",
+        "bowler runs_conceded wickets dot_runs overs_bowled_raw overs_bowled "
+        "economy_rate bowling_sr",
         [("b1", 7, 2, 4, 3, 0.8, 8.4, 2.5), ("b2", 12, 1, 5, 3, 0.5, 24.0, 3.0)],
     )
 

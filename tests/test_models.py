@@ -97,9 +97,9 @@ def test_circuits_follow_links_past_missing_names(spark):
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
 def test_run_expectancy_equals_the_recursion(request, tables):
     deliveries = request.getfixturevalue(tables).deliveries
-    used = deliveries.where("inning = 1 AND over BETWEEN 0 AND 20").dropna(subset=["match_id", "ball"])
+    used = deliveries.where("inning = 1 AND over BETWEEN 0 AND 20")
     overs = defaultdict(Counter)
-    for row in set(used.collect()):
+    for row in set(used.dropna(subset=["match_id", "ball"]).collect()):
         overs[row.match_id, row.over].update(runs=row.total_runs or 0, fell=row.is_wicket or 0)
     down, seen = Counter(), defaultdict(list)
     for (match_id, over), figures in sorted(overs.items()):

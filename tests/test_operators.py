@@ -43,11 +43,9 @@ def test_blocked_windows_equal_plain_ones(spark, rng, block_width):
         after=strict.following("v"),
     )
     window = Window.partitionBy("key").orderBy("day", "n")
-    plain = rows.select(
-        "*",
-        F.rank().over(Window.partitionBy("key").orderBy("day")),
-        *[function.over(window) for function in (F.sum("v"), F.row_number(), F.lag("v"), F.lead("v"))],
-    )
+    rank = F.rank().over(Window.partitionBy("key").orderBy("day"))
+    others = F.sum("v"), F.row_number(), F.lag("v"), F.lead("v")
+    plain = rows.select("*", rank, *[function.over(window) for function in others])
     assert rows_of(blocked) == rows_of(plain)
 
 
@@ -66,8 +64,8 @@ def test_page_rank_equals_power_iteration(spark, rng, small_shards):
     weights = np.zeros((size, size))
     for source, target, weight in edges:
         weights[source, target] += weight
-    shares = np.array([row / row.sum() if row.any() else np.full(size, 1 / size) for row in weights])
-    scores = np.full(size, 1 / size)
+    scores = even = np.full(size, 1 / size)
+    shares = np.array([row / row.sum() if row.any() else even for row in weights])
     for _ in range(7):
         scores = 0.15 / size + 0.85 * scores @ shares
 

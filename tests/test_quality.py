@@ -1,8 +1,10 @@
 from pyspark.sql import functions as F
 
+from creaseline.quality.curation import curate_deliveries, curate_matches
 from creaseline.quality.duplicates import deduplicate
 from creaseline.quality.players import resolve_players
 from creaseline.quality.validation import check_deliveries, check_matches, quarantine
+from creaseline.sources.scratch import materialize
 from tests.support.compare import assert_rows, rows_of
 from tests.support.rows import ball, balls, match, matches
 
@@ -80,9 +82,36 @@ def test_misspellings_planted_in_the_samples_are_traced_back(medium):
     )
 
     def identities(deliveries):
-        return dict(resolve_players(deliveries, medium.matches).select("name", "player_id").collect())
+        resolved = resolve_players(deliveries, medium.matches)
+        return dict(resolved.select("name", "player_id").collect())
 
     before, after = identities(medium.deliveries), identities(damaged)
     traced = [after[wrong] == before[right] for wrong, right in planted.items()]
     assert len(traced) >= 8 and sum(traced) >= 0.9 * len(traced)
     assert all(after[name] == before[name] for name in before.keys() - planted.values())
+
+
+def test_curated_matches_have_one_row_and_one_spelling(spark):
+    sloppy = match(2, venue="ground, Town", toss_decision=" Bat", super_over="n", method="NA")
+    rows = [match(1), match(1), match(1, season="1999"), sloppy, match(None)]
+    expected = matches(spark, match(1), match(2))
+    assert rows_of(curate_matches(matches(spark, *rows))) == rows_of(expected)
+
+
+def test_curation_undoes_damage_done_to_curated_balls(small):
+    def curated(deliveries):
+        return curate_deliveries(deliveries, resolve_players(deliveries, small.matches))
+
+    sound = materialize(curated(small.deliveries))
+    # One match is counted from over 0, recased, given placeholders and loaded twice, on purpose.
+    chosen = F.col("match_id") == sound.agg(F.min("match_id")).first()[0]
+    damage = {
+        "over": F.col("over") - 1,
+        "non_striker": F.when(F.col("ball") == 1, F.lower("non_striker")).otherwise(
+            F.col("non_striker")
+        ),
+        "extras_type": F.upper("extras_type"),
+        "fielder": F.coalesce("fielder", F.lit("NA")),
+    }
+    damaged = sound.where(chosen).withColumns(damage)
+    assert rows_of(curated(sound.where(~chosen).union(damaged).union(damaged))) == rows_of(sound)

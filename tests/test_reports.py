@@ -31,7 +31,11 @@ def test_a_batter_run_out_without_facing_is_on_the_card(spark):
     assert_rows(
         cards.batting_cards(balls(spark, *played)),
         "position player balls_faced how_out dismissed_by",
-        [(1, "a1", 2, "bowled", "b1"), (2, "a2", 0, "run out", None), (3, "a0", 0, "not_out", None)],
+        [
+            (1, "a1", 2, "bowled", "b1"),
+            (2, "a2", 0, "run out", None),
+            (3, "a0", 0, "not_out", None),
+        ],
     )
 
 

@@ -5,10 +5,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from creaseline.operators.relational import cached
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.partitioned import MatchBuckets, PartitionedTable, season_table
-from creaseline.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from creaseline.sources.scratch import CHECKPOINT_SETTING, cached, materialize, shared_folder
 from tests.support.compare import assert_rows, stored_files
 from tests.support.faults import forget_tables, stopped_at
 from tests.support.rows import match, matches
