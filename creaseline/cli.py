@@ -71,7 +71,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run a command and show the first rows of its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:28} {query.__doc__}")
+        print("\n".join(f"{name:28} {query.__doc__}" for name, query in all_queries().items()))
     else:
         args.job(build_session(), args).show(truncate=False)

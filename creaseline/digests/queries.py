@@ -10,6 +10,7 @@ from creaseline.functions import labels, laws, ratios
 from creaseline.functions.measures import earliest, total_if
 from creaseline.functions.parsing import overs_as_balls, plain_count
 from creaseline.gold import batting, results
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, conform, named, sums
 from creaseline.schemas import BALL_KEY, INNINGS_KEY
 from creaseline.silver import cleaning
@@ -161,7 +162,7 @@ def scores_against_season_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batter's innings beside their highest score of that season."""
     tally = batting.batting_tally(_balls(spark, data_dir))
     innings, keys = tally.by(_matches(spark, data_dir), "season"), ["season", "batter"]
-    compared = innings.join(batting.batter_milestones(innings), keys, "left")
+    compared = Lookup(batting.batter_milestones(innings), keys).join(innings, "left")
     return compared.select(*keys, *INNINGS_KEY, "runs_scored", "highest_score")
 
 

@@ -12,7 +12,6 @@ from creaseline.functions.measures import total
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.tally import tally
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.scratch import checkpoint
 
 
 def batter_season_totals(target: Namespace) -> SeasonTotals:
@@ -44,7 +43,7 @@ def update_batter_seasons(
     totals = batter_season_totals(target)
     totals.start_from(batting_shares(deliveries, matches))
 
-    mentioned = checkpoint(ball_feed.select("match_id").union(match_feed.select("id")).distinct())
+    mentioned = ball_feed.select("match_id").union(match_feed.select("id")).distinct()
     touched = Lookup(mentioned, ["match_id"])
     balls_now = BALLS.apply(touched.join(deliveries, "left_semi"), ball_feed)
     return totals.restate(touched, batting_shares(balls_now, MATCHES.apply(matches, match_feed)))

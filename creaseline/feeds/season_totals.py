@@ -35,6 +35,7 @@ class SeasonTotals:
         )
 
     def read(self) -> DataFrame:
+        """The stored totals."""
         return self._totals.read()
 
     def restate(self, matches: Lookup, shares: DataFrame) -> DataFrame:

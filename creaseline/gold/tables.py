@@ -48,14 +48,14 @@ def gold_frames(
 ) -> dict[str, DataFrame]:
     """The named gold tables, with the match columns attached once for all ball-level ones.
 
-    `store` writes or caches their shared input. That is the tallies, which have about a fifth
-    as many rows as there are balls.
+    `store` writes or caches their shared input: the tallies, with about a fifth as many rows as
+    there are balls. That input is the same whichever tables are named, so it can be used again.
     """
     tables = {name: GOLD_TABLES[name] for name in names}
-    tallied = cache(lambda count: count(deliveries))
-    wanted = {name: (tallied(t.tally), t.by) for name, t in tables.items() if t.tally}
-    attached = attach_together(wanted.values(), matches, store)
-    return {
-        name: table.derive(attached[wanted[name]] if table.tally else matches)
-        for name, table in tables.items()
-    }
+    inputs = {}
+    if any(table.tally for table in tables.values()):
+        tallied = cache(lambda count: count(deliveries))
+        parts = {name: (tallied(t.tally), t.by) for name, t in GOLD_TABLES.items() if t.tally}
+        attached = attach_together(parts.values(), matches, store)
+        inputs = {name: attached[part] for name, part in parts.items()}
+    return {name: table.derive(inputs.get(name, matches)) for name, table in tables.items()}

@@ -7,31 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions.measures import total
+from creaseline.sources.scratch import checkpoint_with
 
 BROADCAST_BYTES = 64 * 2**20
 # What a row takes up in a hash table beside its values.
 _ROW_OVERHEAD = 48
 
 
-def _fits_a_broadcast(entries: DataFrame) -> bool:
-    if entries.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    row_bytes = F.octet_length(F.struct(*entries.columns).cast("string")) + _ROW_OVERHEAD
-    return entries.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES
-
-
 class Lookup:
-    """`entries` to be joined on `keys`. They are measured here, so store costly ones first.
+    """`entries` to be joined on `keys`; unless `keep` is off, they are checkpointed here.
 
-    Small entries are broadcast, unless the session has broadcasts turned off. Otherwise each key
-    is spread `salts` ways. That also shuffles both sides afresh, without which adaptive execution
-    would not split a key that is still too large.
+    The entries are measured, and broadcast if they are small and the session allows broadcasts.
+    Otherwise each key is spread `salts` ways. That also shuffles both sides afresh, without which
+    adaptive execution would not split a key that is still too large.
     """
 
-    def __init__(self, entries: DataFrame, keys: Sequence[str], salts: int = 4):
+    def __init__(self, entries: DataFrame, keys: Sequence[str], salts: int = 4, keep: bool = True):
+        size = F.sum(F.octet_length(F.struct(*entries.columns).cast("string")) + _ROW_OVERHEAD)
+        if keep:
+            entries, measured = checkpoint_with(entries, size=size)
+        else:
+            measured = entries.agg(size.alias("size")).first()
+        threshold = entries.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES and not threshold.startswith("-")
         self._entries, self._keys, self._salts = entries, list(keys), salts
-        self.is_small = _fits_a_broadcast(entries)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join of the rows to the entries, rows' columns first."""

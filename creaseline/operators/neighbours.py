@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, named
-from creaseline.sources.scratch import checkpoint, checkpoint_with
+from creaseline.sources.scratch import checkpoint_with
 
 GRID_AXES = ("x", "y", "z")
 # Grid cells are 2^-level wide. Three axes at the finest level fill the bits of a long.
@@ -113,7 +113,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("nearest", lambda entry: entry["neighbour"] != F.col("name")), 1, k)
     return (
-        Lookup(checkpoint(shortlists), ["point"])
+        Lookup(shortlists, ["point"])
         .join(located, "inner")
         .select("name", F.posexplode(others))
         .select("name", F.col("pos") + 1, "col.neighbour", "col.distance")

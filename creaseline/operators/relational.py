@@ -36,7 +36,8 @@ def sums(*names: str) -> dict[str, Column]:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; values that do not fit become null."""
-    return rows.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+    casts = [f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return rows.selectExpr(*casts)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -65,8 +65,6 @@ def attach_together(
 ) -> dict[Breakdown, DataFrame]:
     """What `Tally.by` gives for each breakdown, from one join whose result `store` keeps."""
     parts = list(dict.fromkeys(breakdowns))
-    if not parts:
-        return {}
 
     def stacked(frames: Iterable[DataFrame]) -> DataFrame:
         return union_all(rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(frames))

@@ -33,15 +33,14 @@ def _with_silver(spark: SparkSession, data_dir: str) -> Refresh:
 
 def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both silver tables and report their stored rows and columns."""
-    silver = _with_silver(spark, data_dir).layers["silver"]
-    return audit_tables(silver, LAYER_TABLES["silver"])
+    return audit_tables(_with_silver(spark, data_dir).silver, LAYER_TABLES["silver"])
 
 
 def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the eleven gold tables from stored silver tables and report their row counts."""
     refresh = _with_silver(spark, data_dir)
     refresh.publish_gold()
-    return audit_tables(refresh.layers["gold"], LAYER_TABLES["gold"]).drop("column_count")
+    return audit_tables(refresh.gold, LAYER_TABLES["gold"]).drop("column_count")
 
 
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def gold_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both layers and check a total of every gold table against silver."""
     refresh = _with_silver(spark, data_dir)
     refresh.publish_gold()
-    return control_totals(**refresh.layers)
+    return control_totals(refresh.silver, refresh.gold)
 
 
 def publish_ball_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from creaseline.operators.relational import union_all
 from creaseline.plans.audit import audit_tables
 from creaseline.silver.cleaning import clean_deliveries, clean_matches
 from creaseline.sources.catalog import DEFAULT_FORMAT, Namespace, run_together
-from creaseline.sources.notes import Note
+from creaseline.sources.files import Note
 
 LAYER_TABLES = {"silver": ("matches", "deliveries"), "gold": tuple(GOLD_TABLES)}
 
@@ -25,11 +25,13 @@ class Refresh:
     A note is stored for a table only after its write has committed, so a half-written table is
     never taken for finished. With `resume`, this start belongs to the last run and skips what
     that run has noted. Otherwise it begins a new run, for which earlier notes do not count.
+    The costly input of the gold tables is a step of its own, kept as `<target>.ball_tallies`.
     """
 
     def __init__(self, target: Namespace, resume: bool = False):
+        self.silver, self.gold = target.layer("silver"), target.layer("gold")
         self._target = target
-        self.layers = {layer: target.layer(layer) for layer in LAYER_TABLES}
+        self._layers = {"silver": self.silver, "work": target, "gold": self.gold}
         last = target.note("refresh").read() if resume else None
         last = last or {"run": uuid.uuid4().hex, "attempt": 0}
         self._start = {"run": last["run"], "attempt": last["attempt"] + 1}
@@ -41,23 +43,23 @@ class Refresh:
             "matches": clean_matches(spark.table(bronze_matches)),
             "deliveries": clean_deliveries(spark.table(bronze_deliveries)),
         }
-        self._publish("silver", {name: frames[name] for name in self._missing("silver", frames)})
+        self._publish("silver", frames)
 
     def publish_gold(self, tables: Iterable[str] = LAYER_TABLES["gold"]) -> None:
         """Replace gold tables, by default all, from the stored silver tables."""
-        silver = self.layers["silver"]
-        frames = gold_frames(
-            silver.read("deliveries"),
-            silver.read("matches"),
-            self._missing("gold", tables),
-            store=partial(self._target.publish, "ball_tallies"),
-        )
-        self._publish("gold", frames)
+
+        def store(tallies: DataFrame) -> DataFrame:
+            self._publish("work", {"ball_tallies": tallies})
+            return self._target.read("ball_tallies")
+
+        deliveries, matches = self.silver.read("deliveries"), self.silver.read("matches")
+        missing = self._missing("gold", tables)
+        self._publish("gold", gold_frames(deliveries, matches, missing, store))
 
     def report(self) -> DataFrame:
         """Every table's stored `row_count`, and the `attempt` of this run that published it."""
         return union_all(
-            audit_tables(self.layers[layer], [table]).select(
+            audit_tables(self._layers[layer], [table]).select(
                 F.lit(layer).alias("layer"),
                 "table_name",
                 "row_count",
@@ -69,15 +71,15 @@ class Refresh:
 
     def _publish(self, layer: str, frames: Mapping[str, DataFrame]) -> None:
         def write(table: str) -> None:
-            self.layers[layer].replace(table, frames[table])
+            self._layers[layer].replace(table, frames[table])
             self._note(layer, table).write(self._start)
 
-        if frames:
+        if missing := self._missing(layer, frames):
             self._target.note("refresh").write(self._start)
-            run_together(self._target.spark, [partial(write, table) for table in frames])
+            run_together(self._target.spark, [partial(write, table) for table in missing])
 
     def _missing(self, layer: str, tables: Iterable[str]) -> list[str]:
-        stored = self.layers[layer]
+        stored = self._layers[layer]
         return [t for t in tables if not (self._published_by(layer, t) and stored.has(t))]
 
     def _published_by(self, layer: str, table: str) -> int | None:

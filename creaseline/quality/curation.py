@@ -19,7 +19,6 @@ from creaseline.quality.duplicates import one_row_per_ball, winning_versions
 from creaseline.quality.players import ROLE_TEAMS
 from creaseline.quality.venues import venue_variants
 from creaseline.schemas import BRONZE_DELIVERIES, BRONZE_MATCHES
-from creaseline.sources.scratch import checkpoint
 
 
 def _tidied(rows: DataFrame, categories: Iterable[str]) -> DataFrame:
@@ -30,8 +29,7 @@ def _tidied(rows: DataFrame, categories: Iterable[str]) -> DataFrame:
 
 def _respelt(rows: DataFrame, columns: Iterable[str], spellings: DataFrame) -> DataFrame:
     """Replace the spellings in the first column of `spellings` by those in its second."""
-    changes = checkpoint(spellings.toDF("_wrong", "_right").where("_wrong <> _right"))
-    corrections = Lookup(changes, ["_wrong"])
+    corrections = Lookup(spellings.toDF("_wrong", "_right").where("_wrong <> _right"), ["_wrong"])
     for name in columns:
         found = corrections.join(rows.withColumn("_wrong", F.col(name)), "left")
         rows = found.withColumn(name, F.coalesce("_right", name)).drop("_wrong", "_right")
@@ -42,7 +40,7 @@ def _overs_from_one(balls: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Renumber the matches that have an over 0 and no over 20, as they were counted from zero."""
     counted_from_zero = (F.min("over") == 0) & (F.max("over") < OVERS_PER_INNINGS)
     shifts = aggregate(deliveries, ["match_id"], _shift=flag(counted_from_zero))
-    shifted = Lookup(checkpoint(shifts.where("_shift = 1")), ["match_id"]).join(balls, "left")
+    shifted = Lookup(shifts.where("_shift = 1"), ["match_id"]).join(balls, "left")
     return shifted.withColumn("over", F.col("over") + F.zeroifnull("_shift")).drop("_shift")
 
 

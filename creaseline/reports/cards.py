@@ -46,8 +46,9 @@ def _time_at_crease(deliveries: DataFrame) -> DataFrame:
 def batting_cards(deliveries: DataFrame) -> DataFrame:
     """Everyone who came in to bat, in order, with their last recorded dismissal at either end."""
     card = [*INNINGS_KEY, "player"]
+    wickets = placed_balls(deliveries).dropna(subset=["player_dismissed"])
     dismissals = aggregate(
-        placed_balls(deliveries).withColumnRenamed("player_dismissed", "player"),
+        wickets.withColumnRenamed("player_dismissed", "player"),
         card,
         out=F.max(F.struct("over", "ball", "dismissal_kind", "bowler")),
     )

@@ -22,7 +22,6 @@ from creaseline.silver.records import (
     unique_matches,
     with_running_score,
 )
-from creaseline.sources.scratch import checkpoint
 
 HAT_TRICK = 3
 # Bowlers take alternate overs, so within a spell their over numbers rise by two.
@@ -95,7 +94,7 @@ def hat_tricks(deliveries: DataFrame) -> DataFrame:
     rows = placed_balls(deliveries).select(*delivery, is_bowler_wicket().alias("struck"))
     # Only bowlers with three wickets in the innings need to be followed ball by ball.
     hauls = aggregate(rows.where("struck"), _BOWLER_INNINGS, haul=F.count("*"))
-    contenders = Lookup(checkpoint(hauls.where(F.col("haul") >= HAT_TRICK)), _BOWLER_INNINGS)
+    contenders = Lookup(hauls.where(F.col("haul") >= HAT_TRICK), _BOWLER_INNINGS)
     balls = aggregate(contenders.join(rows, "left_semi"), delivery, struck=F.bool_or("struck"))
 
     in_order = Window.partitionBy(*_BOWLER_INNINGS).orderBy("over", "ball")

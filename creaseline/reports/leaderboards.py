@@ -67,7 +67,7 @@ def _milestones_reached(deliveries: DataFrame) -> DataFrame:
     # Few innings come near fifty, and only those need to be followed ball by ball.
     scoring_shots = deliveries.where(F.col("batsman_runs") > 0)
     ceilings = aggregate(scoring_shots, knock, ceiling=F.sum("batsman_runs"))
-    contenders = Lookup(checkpoint(ceilings.where(F.col("ceiling") >= FIFTY)), knock)
+    contenders = Lookup(ceilings.where(F.col("ceiling") >= FIFTY), knock)
     rows = distinct_balls(deliveries, "batter", "batsman_runs", faced=is_faced())
     balls = aggregate(
         contenders.join(rows, "left_semi"),

@@ -17,7 +17,6 @@ from creaseline.functions.parsing import iso_date
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, named
 from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, BRONZE_MATCHES, INNINGS_KEY, OVER_KEY
-from creaseline.sources.scratch import checkpoint
 
 MATCH_DETAILS = tuple(name for name in BRONZE_MATCHES.names if name != "id")
 BALL_DETAILS = tuple(name for name in BRONZE_DELIVERIES.names if name not in BALL_KEY)
@@ -28,7 +27,8 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
     Spark's hash skips nulls, so which columns are null is hashed as well.
     """
-    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
+    return F.expr(f"xxhash64({parts})")
 
 
 def unique_matches(matches: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def split_by_repeats(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     balls = placed_balls(deliveries)
     numbers_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ball)")))
     overs = aggregate(balls, OVER_KEY, repeats=F.count("*") > numbers_seen)
-    suspects = Lookup(checkpoint(overs.where("repeats").drop("repeats")), OVER_KEY)
+    suspects = Lookup(overs.where("repeats").drop("repeats"), OVER_KEY)
     if not suspects.is_small:
         return balls.limit(0), balls
     return suspects.join(balls, "left_anti"), suspects.join(balls, "left_semi")

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creaseline.sources.notes import Note, file_exists
+from creaseline.sources.files import Note, absolute, file_exists
 from creaseline.sources.scratch import fresh_name, shared_folder
 
 DEFAULT_FORMAT = "parquet"
@@ -37,8 +37,11 @@ class Namespace:
     ):
         if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
             raise ValueError(f"Not a namespace name: {name!r}")
-        placement = "LOCATION :location" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {placement}", {"location": str(location)})
+        create = f"CREATE SCHEMA IF NOT EXISTS {name}"
+        if location:
+            spark.sql(f"{create} LOCATION :location", {"location": absolute(spark, location)})
+        else:
+            spark.sql(create)
         self.spark = spark
         self.name = name
         self.location = unquote(spark.catalog.getDatabase(name).locationUri).rstrip("/")

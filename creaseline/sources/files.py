@@ -1,4 +1,4 @@
-"""Small JSON records of a job's progress, kept on the same file system as its tables."""
+"""Paths on the tables' file system, and small JSON notes of a job's progress kept there."""
 
 from __future__ import annotations
 
@@ -16,7 +16,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, resolved as Spark's readers and writers would resolve it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
     files, location = _locate(spark, path)
     return files.exists(location)
 

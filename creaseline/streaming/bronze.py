@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,6 @@ from creaseline.functions.ratios import percent
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, join_null_safe
 from creaseline.silver.cleaning import clean_deliveries
-from creaseline.sources.partitioned import season_table
 from creaseline.sources.scratch import cached
 from creaseline.streaming.sinks import StreamTarget, no_rows_of
 
@@ -36,11 +35,11 @@ def keep_batter_leaderboard(
 ) -> StreamingQuery:
     """Keep batting totals per season and batter current.
 
-    The running totals are the stream's state, one entry per leaderboard row. Each batch emits
-    the rows that it changed, and only their seasons are rewritten.
+    The matches are read once, at the start. The running totals are the stream's state, one entry
+    per leaderboard row. Each batch emits the rows it changed, and only their seasons are rewritten.
     """
     off_the_bat = F.col("batsman_runs")
-    counted: dict[str, Column] = {
+    counted = {
         "balls_faced": F.col("ball").isNotNull(),
         "fours": off_the_bat == 4,
         "sixes": off_the_bat == 6,
@@ -54,10 +53,10 @@ def keep_batter_leaderboard(
         **{name: total_if(condition, "weight") for name, condition in counted.items()},
     ).withColumn("strike_rate", percent("runs_scored", "balls_faced"))
 
-    leaderboard = season_table(target.namespace, target.table)
+    leaderboard = target.by_season()
     leaderboard.create_if_missing(no_rows_of(totals))
 
-    def upsert(changed: DataFrame) -> None:
+    def upsert(changed: DataFrame, _number: int) -> None:
         def updated(stored: DataFrame) -> DataFrame:
             return join_null_safe(stored, changed, keys, "left_anti").unionByName(changed)
 

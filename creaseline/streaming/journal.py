@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.operators.lookup import Lookup
-from creaseline.sources.partitioned import PartitionedTable, Partitions
+from creaseline.sources.partitioned import Partitions
 from creaseline.sources.scratch import cached
 from creaseline.streaming.sinks import StreamTarget, no_rows_of
 
 # Each feed numbers its own messages, so in a journal of two feeds `op` tells equal ids apart.
 _IDENTITY = ["event_id", "op"]
+# Every batch adds a file to the partitions in play, so from time to time these are merged.
+BATCHES_PER_COMPACTION = 50
 
 
 @dataclass(frozen=True)
@@ -32,17 +34,15 @@ class Touched:
     messages: DataFrame
 
 
-def _add_unseen(journal: PartitionedTable, batch: DataFrame, partitions: Partitions) -> None:
-    journal.append(batch.distinct().join(journal.read(partitions), _IDENTITY, "left_anti"))
-
-
 def append_once(messages: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append every distinct message, each with a `match_id`, to the target table."""
-    journal = target.by_match()
-    journal.create_if_missing(no_rows_of(messages))
-    return target.each_batch(
-        messages, lambda batch: _add_unseen(journal, batch, journal.partitions_of(batch))
-    )
+    table = target.by_match()
+    table.create_if_missing(no_rows_of(messages))
+
+    def take_in(batch: DataFrame, _number: int) -> None:
+        table.append_unseen(table.partitions_of(batch), batch.distinct(), _IDENTITY)
+
+    return target.each_batch(messages, take_in)
 
 
 def follow_matches(
@@ -52,13 +52,15 @@ def follow_matches(
     journal = target.by_match("_journal")
     journal.create_if_missing(no_rows_of(messages))
 
-    def take_in(batch: DataFrame) -> None:
+    def take_in(batch: DataFrame, number: int) -> None:
         with cached(batch.select("match_id").distinct()) as match_ids:
             partitions = journal.partitions_of(match_ids)
-            _add_unseen(journal, batch, partitions)
-            matches = Lookup(match_ids, ["match_id"])
+            journal.append_unseen(partitions, batch.distinct(), _IDENTITY)
+            matches = Lookup(match_ids, ["match_id"], keep=False)
             so_far = matches.join(journal.read(partitions), "left_semi")
             update(Touched(matches, partitions, so_far))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            journal.rewrite(partitions, lambda stored: stored)
 
     return target.each_batch(messages, take_in)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.partitioned import season_table
 from creaseline.sources.raw import RawTables
 from creaseline.streaming import bronze, feeds
 from creaseline.streaming.sinks import StreamTarget
@@ -32,7 +31,7 @@ def stream_batter_season_totals(spark: SparkSession, data_dir: str) -> DataFrame
     raw = RawTables(spark, data_dir)
     balls = raw.stream("bronze_deliveries")
     target = _catch_up(bronze.keep_batter_leaderboard, "leaderboard", balls, raw.matches)
-    return season_table(target.namespace, target.table).read()
+    return target.by_season().read()
 
 
 def stream_dedupe_ball_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +68,4 @@ def stream_balls_with_toss(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the standings current, taking back results that are overturned or withdrawn."""
     feed = RawTables(spark, data_dir).stream("match_feed")
-    target = _catch_up(feeds.keep_standings, "standings", feed)
-    return season_table(target.namespace, target.table).read()
+    return _catch_up(feeds.keep_standings, "standings", feed).by_season().read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.partitioned import MatchBuckets, PartitionedTable
+from creaseline.sources.partitioned import MatchBuckets, PartitionedTable, season_table
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,10 @@ class StreamTarget:
         """The table, or a helper table named after it, partitioned by match."""
         return self.buckets.table(self.namespace, self.table + suffix)
 
+    def by_season(self) -> PartitionedTable:
+        """The table, partitioned by season."""
+        return season_table(self.namespace, self.table)
+
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append a stream's rows exactly once."""
         return self._writer(rows).toTable(
@@ -38,10 +42,11 @@ class StreamTarget:
             path=self.namespace.folder(self.table),
         )
 
-    def each_batch(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand each batch of new or updated rows to `write`, which may be given one again."""
-        writer = self._writer(rows).outputMode("update")
-        return writer.foreachBatch(lambda batch, _batch_id: write(batch)).start()
+    def each_batch(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand each numbered batch of new or updated rows to `write`; a stop may repeat one."""
+        return self._writer(rows).outputMode("update").foreachBatch(write).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         checkpoint = self.namespace.folder(f"_checkpoints/{self.table}")

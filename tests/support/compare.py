@@ -44,7 +44,7 @@ def assert_meets_definition(frame, query, folder):
     """The frame has the columns, types and rows that the query's SQL gives for the folder."""
     actual, expected = _without_zones(frame.toArrow()), run_sql(folder, sql_definition(query))
     assert actual.schema == expected.schema
-    assert _bag(actual) == _bag(expected)
+    assert _bag(actual) == _bag(expected), f"rows differ on {folder}"
 
 
 def stored_files(folder):

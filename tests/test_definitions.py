@@ -1,9 +1,12 @@
 """Every query against its SQL definition, on sample, hostile and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from creaseline.definitions import sql_definition
 from creaseline.registry import all_queries
+from creaseline.sources.catalog import run_together
 from tests.support.compare import assert_meets_definition
 
 QUERIES = all_queries()
@@ -11,14 +14,15 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 UNDEFINED = [name for name in QUERIES if name not in DEFINED]
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_meets_its_definition(spark, request, name, tables):
-    query, folder = QUERIES[name], request.getfixturevalue(tables).folder
-    assert_meets_definition(query(spark, folder), query, folder)
+def test_query_meets_its_definition(spark, small, awkward, empty, name):
+    def check(raw):
+        assert_meets_definition(QUERIES[name](spark, raw.folder), QUERIES[name], raw.folder)
+
+    run_together(spark, [partial(check, raw) for raw in (small, awkward, empty)])
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_estimate_or_model_copes_with_empty_tables(spark, empty, name):
+def test_query_without_a_definition_copes_with_empty_tables(spark, empty, name):
     overall_rows = 1 if name == "approx_season_participants" else 0
     assert len(QUERIES[name](spark, empty.folder).collect()) == overall_rows
