@@ -90,7 +90,8 @@ def batter_season_stats(innings: DataFrame) -> DataFrame:
         "strike_rate": percent("runs_scored", "balls_faced"),
     }
     counts = ["fifties", "hundreds", "ducks"]
-    return across_teams(seasons.withColumns(rates), "batter", "highest_score", counts)
+    rated = seasons.withColumns(rates)
+    return across_teams(rated, "batter", "batting_team", "highest_score", counts)
 
 
 def partnership_tally(deliveries: DataFrame) -> Tally:

@@ -85,4 +85,5 @@ def bowler_season_stats(innings: DataFrame) -> DataFrame:
         **_milestones(),
     )
     counts = ["five_wicket_hauls", "three_wicket_hauls"]
-    return across_teams(seasons.withColumns(_rates()), "bowler", "best_bowling_wickets", counts)
+    rated = seasons.withColumns(_rates())
+    return across_teams(rated, "bowler", "bowling_team", "best_bowling_wickets", counts)

@@ -17,14 +17,16 @@ def boundary_counts() -> dict[str, Column]:
     return {"fours": F.sum("is_four"), "sixes": F.sum("is_six")}
 
 
-def across_teams(seasons: DataFrame, player: str, best: str, counts: Sequence[str]) -> DataFrame:
+def across_teams(
+    seasons: DataFrame, player: str, team: str, best: str, counts: Sequence[str]
+) -> DataFrame:
     """Widen per-team milestones to the player's whole season and move them to the end.
 
     A player with two teams gets the same milestones on both rows. Rows without a season or a
-    player belong to nobody's season, so theirs are null.
+    player belong to nobody's season, so theirs are null, and they are not gathered in one window.
     """
-    season = Window.partitionBy("season", player)
     known = F.col("season").isNotNull() & F.col(player).isNotNull()
+    season = Window.partitionBy("season", player, F.when(~known, F.col(team)))
     combined = {best: F.max(best), **{name: F.sum(name) for name in counts}}
     widened = {name: F.when(known, value.over(season)) for name, value in combined.items()}
     per_team = [name for name in seasons.columns if name not in widened]

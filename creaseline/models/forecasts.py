@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.labels import flag
-from creaseline.functions.laws import FINISHED_RESULTS, WICKETS_PER_INNINGS, WON_RESULTS
+from creaseline.functions.laws import (
+    BALLS_PER_INNINGS,
+    FINISHED_RESULTS,
+    WICKETS_PER_INNINGS,
+    WON_RESULTS,
+)
 from creaseline.functions.measures import total, total_if
 from creaseline.models.linear import LinearModel
-from creaseline.operators.relational import aggregate, each_of
+from creaseline.operators.relational import aggregate, all_of, each_of
 from creaseline.reports.innings import chase_states
 from creaseline.silver.records import dated_matches, decided_matches, distinct_balls
 from creaseline.sources.catalog import Namespace
@@ -19,6 +24,7 @@ from creaseline.sources.scratch import checkpoint
 
 TEST_FROM = datetime.date(2023, 1, 1)
 HALFWAY_OVER = 10
+MOST_RUNS_PER_BALL = 6
 # A team's record is read as if it began with this many wins and as many defeats.
 PRIOR_WINS = 10
 
@@ -27,10 +33,12 @@ def _split(test_from: datetime.date) -> Column:
     return F.when(F.col("date") < test_from, "train").otherwise("test").alias("split")
 
 
-def _forecast(model: LinearModel, examples: DataFrame, store: Namespace, name: str) -> DataFrame:
-    """Train on the 'train' examples, then score all of them with the stored model."""
+def _forecast(
+    model: LinearModel, examples: DataFrame, store: Namespace, name: str, *usable: Column
+) -> DataFrame:
+    """Train on the 'train' examples that are `usable`, then score all with the stored model."""
     examples = checkpoint(examples)
-    model.train(examples.where(F.col("split") == "train"), store)
+    model.train(examples.where(all_of([F.col("split") == "train", *usable])), store)
     return examples.withColumn(name, model.prediction(store))
 
 
@@ -38,12 +46,13 @@ def chase_model(needed: Column, balls: Column, wickets_down: Column) -> LinearMo
     """The chance of `chase_won` while runs are needed and balls and wickets are left.
 
     The runs still to come spread with the root of the balls left, so the gap between supply and
-    demand is measured in that unit.
+    demand is measured in that unit. Inputs are held to what the game allows, so that one mistyped
+    target cannot pull the whole fit.
     """
-    spread = F.sqrt(balls)
-    in_hand = F.sqrt(WICKETS_PER_INNINGS - wickets_down)
+    spread = F.sqrt(F.least(balls, F.lit(BALLS_PER_INNINGS)))
+    in_hand = F.sqrt(WICKETS_PER_INNINGS - F.greatest(wickets_down, F.lit(0)))
     features = {
-        "demand": needed / spread,
+        "demand": F.least(needed / spread, MOST_RUNS_PER_BALL * spread),
         "supply": spread,
         "wickets_in_hand": in_hand,
         "supply_with_wickets": spread * in_hand,
@@ -52,6 +61,7 @@ def chase_model(needed: Column, balls: Column, wickets_down: Column) -> LinearMo
 
 
 def chase_is_open(needed: Column, balls: Column, wickets_down: Column) -> Column:
+    """Whether a chase is neither won nor lost yet."""
     return (needed > 0) & (balls > 0) & (wickets_down < WICKETS_PER_INNINGS)
 
 
@@ -92,7 +102,8 @@ def first_innings_forecast(
     features = {"runs": runs, "wickets": wickets, "collapse": wickets * wickets}
     model = LinearModel("first_innings_model", "final_runs", features, binary=False)
     examples = examples.select("match_id", *figures, _split(test_from))
-    return _forecast(model, examples, store, "predicted_runs")
+    possible = F.col("final_runs").between(0, MOST_RUNS_PER_BALL * BALLS_PER_INNINGS)
+    return _forecast(model, examples, store, "predicted_runs", possible)
 
 
 def _strength_by_day(games: DataFrame) -> DataFrame:

@@ -64,3 +64,8 @@ def leaders(rows: DataFrame, group: str, order: Sequence[Column], places: int) -
     """
     position = F.rank().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= places)
+
+
+def rank_from_counts(count: str, group: str, order: Column) -> Column:
+    """On a histogram with one row per value: the rank that value's rows would share."""
+    return F.sum(count).over(Window.partitionBy(group).orderBy(order)) - F.col(count) + 1

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from creaseline.functions.labels import holds
 from creaseline.functions.parsing import is_present
 from creaseline.functions.text import without_accents
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, each_of
-from creaseline.operators.tally import tally
 from creaseline.sources.scratch import materialize
 
 # The columns that name a player, and the column that names that player's team.
@@ -47,10 +47,10 @@ def _careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Per spelling and team: its key, mentions, matches and first and last season."""
     roles = [{"name": role, "team": team} for role, team in ROLE_TEAMS.items()]
     mentions = deliveries.select("match_id", each_of(*roles)).where(is_present("name"))
-    per_match = tally(mentions, ["name", "team"], {"mentions": F.count("*")}).rows
+    per_match = aggregate(mentions, ["match_id", "name", "team"], mentions=F.count("*"))
     seasons = aggregate(matches, [F.col("id").alias("match_id")], season=F.min("season"))
     careers = aggregate(
-        per_match.join(seasons, "match_id", "left"),
+        Lookup(seasons, ["match_id"]).join(per_match, "left"),
         ["name", "team"],
         mentions=F.sum("mentions"),
         matches=F.count("*"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.laws import (
@@ -14,9 +14,11 @@ from creaseline.functions.laws import (
 )
 from creaseline.functions.measures import total, total_if
 from creaseline.functions.ratios import exact_per_over, scorers_overs
-from creaseline.operators.relational import aggregate, sums
+from creaseline.operators.blocked_window import BlockedWindow
+from creaseline.operators.relational import aggregate, named, sums
 from creaseline.schemas import INNINGS_KEY, OVER_KEY
 from creaseline.silver.records import distinct_balls, placed_balls
+from creaseline.sources.scratch import checkpoint
 
 
 def _time_at_crease(deliveries: DataFrame) -> DataFrame:
@@ -52,20 +54,17 @@ def batting_cards(deliveries: DataFrame) -> DataFrame:
         card,
         out=F.max(F.struct("over", "ball", "dismissal_kind", "bowler")),
     )
-    batting_order = Window.partitionBy(*INNINGS_KEY).orderBy("arrival", "player")
-    how_out = F.when(F.isnull("out"), "not_out").otherwise(F.col("out.dismissal_kind"))
-    bowler = F.when(credited_to_bowler("out.dismissal_kind"), F.col("out.bowler"))
+    outcome = {
+        "how_out": F.when(F.isnull("out"), "not_out").otherwise(F.col("out.dismissal_kind")),
+        "dismissed_by": F.when(credited_to_bowler("out.dismissal_kind"), F.col("out.bowler")),
+    }
+    # In blocks, because a placeholder id can put any number of players into one innings.
+    block = F.struct("arrival", F.substring("player", 1, 2))
+    order = BlockedWindow(INNINGS_KEY, ["arrival", "player"], block)
     return (
-        _time_at_crease(deliveries)
+        order.apply(checkpoint(_time_at_crease(deliveries)), position=order.row_number())
         .join(dismissals, card, "left")
-        .select(
-            *card,
-            F.row_number().over(batting_order).alias("position"),
-            "runs",
-            "balls_faced",
-            how_out.alias("how_out"),
-            bowler.alias("dismissed_by"),
-        )
+        .select(*card, F.col("position").cast("int"), "runs", "balls_faced", *named(outcome))
     )
 
 

@@ -9,7 +9,7 @@ from creaseline.functions.laws import FIFTY, HUNDRED, is_faced
 from creaseline.functions.measures import earliest, total
 from creaseline.functions.ratios import per_over, percent
 from creaseline.operators.lookup import Lookup
-from creaseline.operators.relational import aggregate, leaders, named, sums
+from creaseline.operators.relational import aggregate, leaders, named, rank_from_counts, sums
 from creaseline.operators.tally import tally
 from creaseline.schemas import BALL_KEY, INNINGS_KEY
 from creaseline.silver.records import distinct_balls
@@ -93,8 +93,7 @@ def fastest_milestones(deliveries: DataFrame) -> DataFrame:
     """
     reached = checkpoint(_milestones_reached(deliveries))
     pace = ["milestone", "balls_taken"]
-    as_fast = F.sum("times").over(Window.partitionBy("milestone").orderBy("balls_taken"))
-    positions = aggregate(reached, pace, times=F.count("*")).select(
-        *pace, (as_fast - F.col("times") + 1).alias("position")
+    positions = aggregate(reached, pace, times=F.count("*")).withColumn(
+        "position", rank_from_counts("times", "milestone", F.asc("balls_taken"))
     )
     return reached.join(positions, pace).select(*reached.columns, "position")

@@ -110,6 +110,7 @@ class Namespace:
             partitionBy=partition_by,
             path=self.folder(table),
             overwriteSchema=True,
+            partitionOverwriteMode="static",
         )
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:

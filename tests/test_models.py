@@ -171,6 +171,20 @@ def test_first_innings_forecasts_beat_the_mean(namespace, medium):
     assert math.sqrt(error_ratio(scored, "final_runs", "predicted_runs")) <= 0.85
 
 
+def test_one_absurd_training_match_does_not_spoil_the_forecasts(namespace, medium):
+    # One early chase is given an impossible target and impossible runs, on purpose.
+    spoilt = medium.matches.where("date LIKE '2016%' AND result = 'wickets'").first().id
+    target = F.when(F.col("id") == spoilt, "999999999").otherwise(F.col("target_runs"))
+    runs = F.when(F.expr(f"match_id = {spoilt} AND over = 12"), 10**6)
+    deliveries = medium.deliveries.withColumn("total_runs", F.coalesce(runs, "total_runs"))
+    inputs = deliveries, medium.matches.withColumn("target_runs", target), namespace
+
+    chases = forecasts.chase_win_probability(*inputs)
+    assert error_ratio(chases, "chase_won", "win_probability") <= 0.75
+    totals = forecasts.first_innings_forecast(*inputs)
+    assert math.sqrt(error_ratio(totals, "final_runs", "predicted_runs")) <= 0.85
+
+
 def test_winner_forecasts_beat_a_coin_and_ignore_their_own_result(namespace, large):
     scored = forecasts.match_winner_forecast(large.matches, namespace).toPandas()
     test = scored[scored.split == "test"]

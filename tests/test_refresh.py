@@ -63,11 +63,14 @@ def test_gold_does_not_start_until_silver_is_stored(namespace, small):
     assert not stored_files(namespace.folder("gold"))
 
 
-@pytest.mark.parametrize("season", ["2016", "2020/21"])
-def test_an_export_replaces_the_last_and_keeps_season_labels(spark, namespace, season):
+@pytest.mark.parametrize(("season", "mode"), [("2016", "static"), ("2020/21", "dynamic")])
+def test_an_export_replaces_the_last_and_keeps_season_labels(spark, namespace, season, mode):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+
     def export(*seasons):
-        known = clean_matches(matches(spark, *[match(season=label) for label in seasons]))
-        played = clean_deliveries(balls(spark, ball(runs=4)))
+        known = clean_matches(matches(session, *[match(season=label) for label in seasons]))
+        played = clean_deliveries(balls(session, ball(runs=4)))
         return export_by_season(enrich_deliveries(played, known), namespace)
 
     assert_rows(export("1999", "", None), "season row_count", [("1999", 1), (None, 2)])
