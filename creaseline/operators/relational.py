@@ -40,6 +40,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def no_rows_of(rows: DataFrame) -> DataFrame:
+    """An empty batch frame with the columns of a table or stream, which does not read from it."""
+    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in rows.dtypes]
+    return rows.sparkSession.range(1).selectExpr(*nulls).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name and filling missing ones with null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -13,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creaseline.operators.relational import no_rows_of
 from creaseline.sources.files import Note, absolute, file_exists
 from creaseline.sources.scratch import fresh_name, shared_folder
 
@@ -122,12 +124,34 @@ class Namespace:
         self.replace(table, rows)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to the table, creating it if it is missing."""
         if self.has(table):
-            rows.select(self.read(table).columns).write.insertInto(self.qualified(table))
+            self._write_into(table, rows.to(self.read(table).schema), "append", partition_by)
         else:
-            self.replace(table, rows)
+            self.replace(table, rows, partition_by)
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace just those partitions of an existing table that the rows fall in."""
+        self._write_into(table, rows, "overwrite", partition_by)
+
+    def drop_partition(self, table: str, partition_by: str, value: int | str) -> None:
+        """Remove a partition with its rows. Dropping it from the catalog alone would leave them."""
+        name, partition = self.find(table), f"PARTITION ({partition_by} = :value)"
+        nothing = no_rows_of(self.read(table).drop(partition_by))
+        insert = f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{nothing}}"
+        self.spark.sql(insert, {"value": value}, nothing=nothing)
+        self.spark.sql(f"ALTER TABLE {name} DROP {partition}", {"value": value})
+
+    def _write_into(self, table: str, rows: DataFrame, mode: str, partition_by: str | None) -> None:
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Under the default id, the committer would also publish what a killed job left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        rows.write.save(self.folder(table), self.table_format, mode, partition_by, **options)
+        if partition_by and self.has(table):
+            self.spark.catalog.recoverPartitions(self.qualified(table))
 
 
 def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:

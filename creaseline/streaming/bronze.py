@@ -10,10 +10,10 @@ from creaseline.functions.laws import striker_out
 from creaseline.functions.measures import total, total_if
 from creaseline.functions.ratios import percent
 from creaseline.operators.lookup import Lookup
-from creaseline.operators.relational import aggregate, join_null_safe
+from creaseline.operators.relational import aggregate, join_null_safe, no_rows_of
 from creaseline.silver.cleaning import clean_deliveries
 from creaseline.sources.scratch import cached
-from creaseline.streaming.sinks import StreamTarget, no_rows_of
+from creaseline.streaming.sinks import StreamTarget
 
 # Adaptive execution is off in a stateful stream, so the salts alone have to spread a hot match.
 JOIN_SALTS = 32

@@ -10,12 +10,12 @@ from creaseline.feeds.messages import MATCHES
 from creaseline.feeds.season_totals import SeasonTotals
 from creaseline.functions.laws import league_points
 from creaseline.gold.results import RECORD_COLUMNS, team_results
-from creaseline.operators.relational import union_all
+from creaseline.operators.relational import no_rows_of, union_all
 from creaseline.schemas import BALL_KEY
 from creaseline.silver.cleaning import clean_matches
 from creaseline.streaming import live
 from creaseline.streaming.journal import Touched, append_once, follow_matches, keep_per_match
-from creaseline.streaming.sinks import StreamTarget, no_rows_of
+from creaseline.streaming.sinks import StreamTarget
 
 LATE_AFTER_MICROS = 60 * 1_000_000
 _HEADER = ("event_id", "event_time", "op")

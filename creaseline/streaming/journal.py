@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.operators.lookup import Lookup
+from creaseline.operators.relational import no_rows_of
 from creaseline.sources.partitioned import Partitions
 from creaseline.sources.scratch import cached
-from creaseline.streaming.sinks import StreamTarget, no_rows_of
+from creaseline.streaming.sinks import StreamTarget
 
 # Each feed numbers its own messages, so in a journal of two feeds `op` tells equal ids apart.
 _IDENTITY = ["event_id", "op"]

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creaseline.sources.catalog import Namespace
@@ -54,9 +53,3 @@ class StreamTarget:
         if self.interval:
             return writer.trigger(processingTime=self.interval)
         return writer.trigger(availableNow=True)
-
-
-def no_rows_of(stream: DataFrame) -> DataFrame:
-    """An empty batch frame with a stream's columns, for creating tables before the first batch."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-    return stream.sparkSession.range(1).select(nulls).limit(0)

@@ -42,6 +42,13 @@ def test_a_folder_without_a_finished_write_is_not_a_table(spark, namespace):
     assert namespace.publish("numbers", spark.range(5)).count() == 5
 
 
+def test_an_append_does_not_adopt_the_output_of_a_killed_one(spark, namespace):
+    namespace.append("numbers", spark.range(2))
+    spark.range(2, 4).write.parquet(namespace.folder("numbers/_temporary/0/task_killed"))
+    namespace.append("numbers", spark.range(2, 4))
+    assert_rows(namespace.read("numbers"), "id", [(0,), (1,), (2,), (3,)])
+
+
 def test_a_note_that_was_cut_off_reads_as_missing(namespace):
     namespace.note("whole").write({"season": "été"})
     cut_off = namespace.note("cut_off")
