@@ -22,4 +22,5 @@ def _base_letters() -> dict[str, str]:
 def without_accents(text: Column) -> Column:
     """Lower-case text with its accented Latin letters reduced to their base letters."""
     bases = _base_letters()
-    return F.translate(text, "".join(bases), "".join(bases.values()))
+    unmarked = F.regexp_replace(text, r"[\u0300-\u036f]", "")
+    return F.translate(unmarked, "".join(bases), "".join(bases.values()))

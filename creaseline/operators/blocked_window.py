@@ -20,7 +20,7 @@ TRAILING_CHUNK = 4096
 
 @dataclass(frozen=True, eq=False)
 class BlockedFunction:
-    """A window function in three parts; see `BlockedWindow` for the ones there are."""
+    """A block's `summary`, what other blocks `carry` into it, and how its rows `finish` that."""
 
     summary: Column
     carry: Callable[[Column], Column]
@@ -55,9 +55,11 @@ class BlockedWindow:
         return self._offset(F.sum(value), F.sum(value).over(so_far))
 
     def row_number(self) -> BlockedFunction:
+        """The row's place from 1, as a long."""
         return self._offset(F.count("*"), F.row_number().over(self._within))
 
     def rank(self) -> BlockedFunction:
+        """One more than the number of rows strictly before, as a long."""
         return self._offset(F.count("*"), F.rank().over(self._within))
 
     def previous(self, value: Column | str) -> BlockedFunction:

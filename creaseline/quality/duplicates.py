@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, all_of, union_all
 from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES
 from creaseline.silver.records import BALL_DETAILS, split_by_repeats
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.scratch import materialize
 
 
 def winning_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,8 +43,7 @@ def set_aside(deliveries: DataFrame, kept: DataFrame) -> DataFrame:
     """The raw rows that no kept ball stands for, each with its `reason`."""
     details = F.struct(*BALL_DETAILS)
     contested = kept.where(F.col("versions") > 1).select(*BALL_KEY, details.alias("kept"))
-    # Written out, so that the join is planned for how few of the balls are contested.
-    rivals = deliveries.join(materialize(contested), list(BALL_KEY))
+    rivals = Lookup(contested, BALL_KEY).join(deliveries, "inner")
     reasons = {
         "losing_version": rivals.where(details != F.col("kept")),
         "missing_key": deliveries.where(~all_of(F.isnotnull(name) for name in BALL_KEY)),

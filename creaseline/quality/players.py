@@ -1,9 +1,9 @@
 """One identity per player across the spellings that scorers have used.
 
-Spellings that differ only in case, accents, spacing or punctuation share a key, and so a player.
+Spellings that differ only in case, spacing or punctuation share a key, and so a player.
 A key is further taken for a slip of the pen, and joins a better known key, when all of this holds:
 
-* one letter of the surname was added, dropped, changed or swapped with its neighbour;
+* accents aside, at most one letter of the surname was added, dropped, changed or swapped;
 * both played for the same team, the slip only within the seasons of the other;
 * the other appears in several times as many matches;
 * the two never stand in different roles on the same ball, as two people would.
@@ -35,11 +35,11 @@ TIMES_BETTER_KNOWN = 3
 
 
 def name_key(name: str) -> Column:
-    """A name as '<initials> <surname>' in bare lower-case letters: 'M.N. Néth' gives 'mn neth'."""
+    """A name as '<initials> <surname>' in lower-case letters: 'M.N. Néth' gives 'mn néth'."""
     spaced = F.regexp_replace(F.lower(F.upper(name)), r"[\s\p{Z}.,_]+", " ")
-    bare = F.trim(F.regexp_replace(without_accents(spaced), r"[^\p{L}\p{N} ]", ""))
+    words = F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{M}\p{N} ]", ""))
     # Only the last space stays, so 'm n neth' and 'mn neth' agree.
-    key = F.regexp_replace(bare, " (?=.* )", "")
+    key = F.regexp_replace(words, " (?=.* )", "")
     return F.coalesce(F.nullif(key, F.lit("")), F.col(name))
 
 
@@ -60,12 +60,12 @@ def _careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return careers.withColumn("key", name_key("name"))
 
 
-def _one_slip_apart(first: str, second: str) -> Column:
-    """Whether two keys that agree after dropping a letter differ by a single slip."""
+def _within_one_slip(first: str, second: str) -> Column:
+    """Whether two keys that agree after dropping a letter differ by one slip at most."""
     letters = [F.split(key, "") for key in (first, second)]
     differences = F.size(F.filter(F.zip_with(*letters, lambda a, b: a != b), lambda d: d))
     swapped = (F.array_sort(letters[0]) == F.array_sort(letters[1])) & (differences == 2)
-    return (F.levenshtein(first, second, 1) == 1) | swapped
+    return (F.levenshtein(first, second, 1) >= 0) | swapped
 
 
 def _likely_slips(careers: DataFrame) -> DataFrame:
@@ -81,22 +81,23 @@ def _likely_slips(careers: DataFrame) -> DataFrame:
         matches=F.sum("matches"),
         first_season=F.min("first_season"),
         last_season=F.max("last_season"),
-    )
-    length, surname = F.length("key"), F.length(F.substring_index("key", " ", -1))
+    ).withColumn("bare", without_accents(F.col("key")))
+    length, surname = F.length("bare"), F.length(F.substring_index("bare", " ", -1))
     forms = F.transform(
-        F.sequence(length - surname + 1, length + 1), lambda at: F.overlay("key", F.lit(""), at, 1)
+        F.sequence(length - surname + 1, length + 1), lambda at: F.overlay("bare", F.lit(""), at, 1)
     )
     shortened = spells.where(surname >= SHORTEST_SURNAME).withColumn(
         "form", F.explode(F.array_distinct(forms))
     )
-    evidence = F.struct("matches", "key", "first_season", "last_season")
+    evidence = F.struct("matches", "key", "bare", "first_season", "last_season")
     elected = aggregate(shortened, ["team", "form"], best=F.max(evidence), keys=F.count("*"))
     outside = (F.col("first_season") < F.col("best.first_season")) | (
         F.col("last_season") > F.col("best.last_season")
     )
     return (
         shortened.join(elected.where(F.col("keys") > 1), ["team", "form"])
-        .where(_one_slip_apart("key", "best.key") & ~holds(outside))
+        .where("key <> best.key")
+        .where(_within_one_slip("bare", "best.bare") & ~holds(outside))
         .select("key", F.col("best.key").alias("target"))
     )
 

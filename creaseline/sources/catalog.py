@@ -60,12 +60,15 @@ class Namespace:
         return Namespace(self.spark, f"{self.name}_{layer}", self.folder(layer), self.table_format)
 
     def qualified(self, table: str) -> str:
+        """A table's name in the catalog."""
         return f"{self.name}.{table}"
 
     def folder(self, table: str) -> str:
+        """Where a table's files lie."""
         return f"{self.location}/{table}"
 
     def note(self, name: str) -> Note:
+        """A note of progress, stored beside the tables."""
         return Note(self.spark, self.folder(f"_notes/{name}.json"))
 
     def register(self, table: str, path: str, schema: StructType | None = None) -> str:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.schemas import RAW_TABLES
 
+# A backlog is worked off in batches of about this size, so that a stop costs only one of them.
+BYTES_PER_BATCH = 128 * 2**30
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -29,6 +32,7 @@ class RawTables:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        """The table as it is now."""
         return self.spark.read.schema(RAW_TABLES[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,6 +40,8 @@ class RawTables:
         reader = self.spark.readStream.schema(RAW_TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A file stream takes a plain path for a directory. A pattern also matches a single file.
         literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path(table))
         return reader.parquet(literal.removesuffix("parquet") + "{parquet}")

@@ -47,11 +47,12 @@ def test_the_commonest_version_is_kept_and_the_rest_set_aside(spark, namespace):
 def test_spellings_are_joined_only_where_the_evidence_allows(spark):
     # Names and their misspellings are made up for the test.
     regular = "MN O'Neskéth"
-    same = ["M.N. O'Neskéth", " MN  ONESKETH", "M N O’Neskéth"]
-    slips = ["MN O'Neskétth", "MN O'Nekéth", "MN O'Nsekéth", "MN O'Neskath"]
+    same = ["M.N. O'Neskéth", " MN  ONESKÉTH", "M N O’Neskéth"]
+    slips = ["MN O'Neskétth", "MN O'Nekéth", "MN O'Nsekéth", "MN O'Neskath", "MN O'Nesketh"]
     others = {
         "MK O'Neskéth": {},
         "MN O'Neskith": {"batting_team": "C"},
+        "MN O'Néskéth": {"batting_team": "D"},
         "MN O'Neskoth": {"match_id": 99},
         "MN O'Neskuth": {"non_striker": regular},
         "MN O'Nskéthe": {},
