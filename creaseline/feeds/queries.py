@@ -10,13 +10,15 @@ from creaseline.feeds.history import match_versions
 from creaseline.feeds.merge import MergedTable
 from creaseline.feeds.messages import BALLS, MATCHES
 from creaseline.sources.catalog import Namespace
+from creaseline.sources.partitioned import MatchBuckets
 from creaseline.sources.raw import RawTables
 
 
 def merge_match_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bronze matches and merge new, corrected and withdrawn records into them."""
     raw = RawTables(spark, data_dir)
-    table = MergedTable(Namespace.scratch(spark), "matches", MATCHES)
+    # A match is one row here rather than hundreds, so fewer partitions will do.
+    table = MergedTable(Namespace.scratch(spark), "matches", MATCHES, MatchBuckets(count=16))
     table.start_from(raw.matches)
     table.merge(raw.read("match_feed"))
     return table.read()
