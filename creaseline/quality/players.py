@@ -6,7 +6,7 @@ A key is further taken for a slip of the pen, and joins a better known key, when
 * accents aside, at most one letter of the surname was added, dropped, changed or swapped;
 * both played for the same team, the slip only within the seasons of the other;
 * the other appears in several times as many matches;
-* the two never stand in different roles on the same ball, as two people would.
+* the two never batted together or took a wicket together, as two people could.
 """
 
 from __future__ import annotations
@@ -65,6 +65,7 @@ def _within_one_slip(first: str, second: str) -> Column:
     letters = [F.split(key, "") for key in (first, second)]
     differences = F.size(F.filter(F.zip_with(*letters, lambda a, b: a != b), lambda d: d))
     swapped = (F.array_sort(letters[0]) == F.array_sort(letters[1])) & (differences == 2)
+    # Beyond its threshold, the edit distance is given as -1.
     return (F.levenshtein(first, second, 1) >= 0) | swapped
 
 
