@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.sources.scratch import materialize
+from creaseline.sources.scratch import fresh_name, materialize, shared_folder
 
 GRAM_LENGTHS = (3, 4, 5)
 FEATURES = 2**16
@@ -101,7 +101,10 @@ def train_url_model(
         return UrlModel(None, share)
     labelled = _parsed(sample).withColumn("label", F.col("row.blocked").cast("double"))
     regression = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False)
-    return UrlModel(regression.fit(_with_features(labelled)), share)
+    # A stored copy has no training summary, which refers to the session and may not serialise.
+    folder = f"{shared_folder(examples.sparkSession)}/{fresh_name()}"
+    regression.fit(_with_features(labelled)).save(folder)
+    return UrlModel(LogisticRegressionModel.load(folder), share)
 
 
 def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
