@@ -94,10 +94,8 @@ _FEATURES = _GRAMS + len(SCRIPTS)
 # In nats: the most that one word's spelling counts against a language, and what its script does.
 _WORST_SPELLING, _WRONG_SCRIPT = -6.0, -1000.0
 _SMOOTHING = 0.01
-_RESULT = (
-    "doc_id long, lang_pred string, score double,"
-    " spans array<struct<start: long, end: long, lang: string>>"
-)
+_SPANS = "array<struct<start: long, end: long, lang: string>>"
+_RESULT = f"doc_id long, lang_pred string, score double, spans {_SPANS}"
 
 
 class _Spellings:
@@ -185,8 +183,8 @@ class LanguageModel:
         """
         texts = ids_and_texts(docs)
         if not self.languages:
-            nothing = F.lit(UNDETERMINED), F.lit(0.0), F.array()
-            return texts.select(F.struct("doc_id", *nothing).cast(_RESULT).alias("r")).select("r.*")
+            nothing = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+            return texts.select("doc_id").withColumns({**nothing, "spans": F.array().cast(_SPANS)})
         # A batch holds a score per word and language.
         slice_bytes = 2**25 // max(len(self.languages), 8)
         return map_slices(texts, partial(self._label, switch_penalty), _RESULT, slice_bytes)
