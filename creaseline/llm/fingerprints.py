@@ -75,13 +75,17 @@ def _extended(
     rows: DataFrame, sources: Mapping[str, str], kind: str, make: Callable[[pa.Array], object]
 ) -> DataFrame:
     """The rows with a new column of type `kind` made from each source column."""
+    # By position, as not every name can be passed to a task.
+    places = {name: rows.columns.index(source) for name, source in sources.items()}
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    added = [StructField(f"new_{place}", DataType.fromDDL(kind)) for place in range(len(places))]
+    schema = StructType([*numbered.schema, *added])
 
     def extend(batch: pa.RecordBatch) -> Columns:
-        made = {name: make(batch[source]) for name, source in sources.items()}
-        return dict(zip(batch.schema.names, batch.columns, strict=True)) | made
+        made = [make(batch[place]) for place in places.values()]
+        return dict(zip(schema.names, [*batch.columns, *made], strict=True))
 
-    added = [StructField(name, DataType.fromDDL(kind)) for name in sources]
-    return map_slices(rows, extend, StructType([*rows.schema, *added]))
+    return map_slices(numbered, extend, schema).toDF(*rows.columns, *sources)
 
 
 def _by_join(rows: DataFrame, lexicon: DataFrame, name: str, source: str) -> DataFrame:
