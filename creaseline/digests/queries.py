@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from creaseline.functions import labels, laws, ratios
 from creaseline.functions.measures import earliest, total_if
-from creaseline.functions.parsing import overs_as_balls, plain_count
+from creaseline.functions.parsing import is_present, overs_as_balls, plain_count
 from creaseline.gold import batting, results
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, conform, named, sums
@@ -51,8 +51,11 @@ def match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wasted_tosses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each toss winner went on to lose; null where the record does not say."""
-    wasted = ~laws.toss_winner_won() & (F.col("result") != laws.NO_RESULT)
-    return _matches(spark, data_dir).select("id", "toss_winner", wasted.alias("toss_wasted"))
+    told = ["winner", "toss_winner", "result"]
+    stated = {name: F.when(is_present(name), F.col(name)) for name in told}
+    wasted = (stated["winner"] != stated["toss_winner"]) & (stated["result"] != laws.NO_RESULT)
+    matches = RawTables(spark, data_dir).matches
+    return matches.select("id", "toss_winner", wasted.alias("toss_wasted"))
 
 
 def winning_margins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +156,10 @@ def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who opened the batting and the bowling in every innings."""
-    first = earliest(["over", "ball"], ["batter", "non_striker", "bowler"])
+    # A ball that cannot be placed opens an innings only if no other can.
+    unplaced = F.isnull("over") | F.isnull("ball")
+    order = [unplaced, F.isnull("over"), "over", F.isnull("ball"), "ball"]
+    first = earliest(order, ["batter", "non_striker", "bowler"])
     openings = aggregate(_balls(spark, data_dir), INNINGS_KEY, first=first)
     return openings.select(*INNINGS_KEY, "first.batter", "first.non_striker", "first.bowler")
 
@@ -175,7 +181,7 @@ def ball_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_innings_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's innings, runs and highest total."""
+    """Each team's innings, runs and highest total, in which balls loaded twice count twice."""
     records = {"innings": F.count("*"), **sums("runs"), "highest_total": F.max("runs")}
     return aggregate(innings_totals(spark, data_dir), ["batting_team"], **records)
 
@@ -234,7 +240,8 @@ def averages_by_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fielders_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of dismissal, how many balls are numbered and how many name a fielder."""
-    counts = {"balls": F.count("ball"), "with_fielder": F.count("fielder")}
+    fielder = F.when(is_present("fielder"), F.col("fielder"))
+    counts = {"balls": F.count("ball"), "with_fielder": F.count(fielder)}
     return aggregate(RawTables(spark, data_dir).deliveries, ["dismissal_kind"], **counts)
 
 

@@ -1,2 +1,4 @@
-SELECT id, toss_winner, winner <> toss_winner AND result <> 'no result' AS toss_wasted
-FROM silver_matches
+SELECT id, toss_winner,
+       nullif(nullif(winner, ''), 'NA') <> nullif(nullif(toss_winner, ''), 'NA')
+           AND nullif(nullif(result, ''), 'NA') <> 'no result' AS toss_wasted
+FROM bronze_matches

@@ -18,7 +18,7 @@ def total_if(condition: Column, name: str) -> Column:
     return total(F.when(condition, F.col(name)))
 
 
-def earliest(order: Sequence[str], values: Sequence[str]) -> Column:
+def earliest(order: Sequence[Column | str], values: Sequence[str]) -> Column:
     """A struct of the group's first row by `order`, nulls first.
 
     The values themselves break ties, so the answer never depends on how rows are partitioned.
