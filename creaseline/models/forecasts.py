@@ -16,7 +16,7 @@ from creaseline.functions.laws import (
 )
 from creaseline.functions.measures import total, total_if
 from creaseline.models.linear import LinearModel
-from creaseline.operators.relational import aggregate, all_of, each_of
+from creaseline.operators.relational import aggregate, each_of
 from creaseline.reports.innings import chase_states
 from creaseline.silver.records import dated_matches, decided_matches, distinct_balls
 from creaseline.sources.catalog import Namespace
@@ -25,6 +25,8 @@ from creaseline.sources.scratch import checkpoint
 TEST_FROM = datetime.date(2023, 1, 1)
 HALFWAY_OVER = 10
 MOST_RUNS_PER_BALL = 6
+# In runs: about twice the usual error of a projected total.
+LARGE_MISS = 40.0
 # A team's record is read as if it began with this many wins and as many defeats.
 PRIOR_WINS = 10
 
@@ -33,12 +35,10 @@ def _split(test_from: datetime.date) -> Column:
     return F.when(F.col("date") < test_from, "train").otherwise("test").alias("split")
 
 
-def _forecast(
-    model: LinearModel, examples: DataFrame, store: Namespace, name: str, *usable: Column
-) -> DataFrame:
-    """Train on the 'train' examples that are `usable`, then score all with the stored model."""
+def _forecast(model: LinearModel, examples: DataFrame, store: Namespace, name: str) -> DataFrame:
+    """Train on all 'train' examples, then score every example with the stored model."""
     examples = checkpoint(examples)
-    model.train(examples.where(all_of([F.col("split") == "train", *usable])), store)
+    model.train(examples.where(F.col("split") == "train"), store)
     return examples.withColumn(name, model.prediction(store))
 
 
@@ -100,10 +100,9 @@ def first_innings_forecast(
 
     runs, wickets = F.col("runs_at_ten"), F.col("wickets_at_ten").cast("double")
     features = {"runs": runs, "wickets": wickets, "collapse": wickets * wickets}
-    model = LinearModel("first_innings_model", "final_runs", features, binary=False)
+    model = LinearModel("first_innings_model", "final_runs", features, False, huber=LARGE_MISS)
     examples = examples.select("match_id", *figures, _split(test_from))
-    possible = F.col("final_runs").between(0, MOST_RUNS_PER_BALL * BALLS_PER_INNINGS)
-    return _forecast(model, examples, store, "predicted_runs", possible)
+    return _forecast(model, examples, store, "predicted_runs")
 
 
 def _strength_by_day(games: DataFrame) -> DataFrame:

@@ -1,137 +1,164 @@
 """Win impact: the change in a team's chance of winning on every ball, credited to the players.
 
-One model gives the batting side's chance while it sets a total and another while it chases. A
-ball's swing goes to the batter, and its opposite to the bowler, so the impacts add up to zero.
+One model gives the chance of a chase. A side that sets a total is judged by the same model, on
+the total that a second one projects, so the chance runs on unbroken from one innings to the next.
+A super over is played like the last over of an innings with two wickets left. A ball's swing goes
+to the batter, and its opposite to the bowler.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.labels import flag
 from creaseline.functions.laws import (
     BALLS_PER_INNINGS,
     BALLS_PER_OVER,
-    FINISHED_RESULTS,
     WICKETS_PER_INNINGS,
     WON_RESULTS,
     is_legal,
 )
 from creaseline.functions.measures import total_if
 from creaseline.functions.parsing import overs_as_balls, plain_count
-from creaseline.models.forecasts import chase_is_open, chase_model
-from creaseline.models.linear import LinearModel
-from creaseline.operators.relational import aggregate, each_of, named, union_all
-from creaseline.quality.duplicates import one_row_per_ball
-from creaseline.schemas import BALL_KEY
-from creaseline.silver.records import unique_matches, with_running_score
+from creaseline.models.forecasts import LARGE_MISS, chase_is_open, chase_model
+from creaseline.models.linear import LinearModel, chance
+from creaseline.operators.lookup import Lookup
+from creaseline.operators.relational import aggregate, each_of, named
+from creaseline.quality.duplicates import one_row_per_ball, winning_versions
+from creaseline.schemas import BALL_KEY, INNINGS_KEY
+from creaseline.silver.records import with_running_score
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.scratch import materialize
 
-# The score, balls gone and wickets down at some moment of an innings.
+SUPER_OVER_WICKETS = 2
+
+# The score, balls left and wickets down at some moment of an innings.
 Position = tuple[Column, Column, Column]
 
 
 def _after() -> Position:
-    return F.col("score"), F.col("balls_gone"), F.col("wickets_down")
+    down = F.col("wickets_down") + F.col("wickets_withheld")
+    return F.col("score"), F.col("allowance") - F.col("balls_gone"), down
 
 
 def _before() -> Position:
-    score, gone, down = _after()
-    return score - F.col("runs"), gone - F.col("legal_balls"), down - F.col("wickets")
+    score, left, down = _after()
+    return score - F.col("runs"), left + F.col("legal_balls"), down - F.col("wickets")
 
 
 def _plays(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """One version of each ball in the two main innings of finished matches, with the position."""
-    terms = {"target": plain_count("target_runs"), "allowance": overs_as_balls("target_overs")}
-    finished = unique_matches(matches).where(F.col("result").isin(*FINISHED_RESULTS))
-    fixtures = finished.select("match_id", "season", "result", *named(terms))
+    """One version of every ball that can be placed, with the terms of its innings and the position.
+
+    Where a match has no readable target or overs, the chase is for one run more in a full innings.
+    """
+    stated = {"target": plain_count("target_runs"), "allowance": overs_as_balls("target_overs")}
+    records = matches.dropna(subset=["id"]).select("id", "season", "result", *named(stated))
+    fixtures = winning_versions(records.withColumnRenamed("id", "match_id"), ["match_id"])
     outcome = {
         "runs": F.zeroifnull("total_runs"),
         "wickets": flag(F.col("is_wicket") == 1),
         "legal_balls": flag(is_legal()),
     }
-    main_innings = one_row_per_ball(deliveries.where(F.col("inning").isin(1, 2)))
-    balls = main_innings.select(*BALL_KEY, "batter", "bowler", *named(outcome))
-    plays = balls.join(fixtures.dropna(subset=list(terms)), "match_id")
-    return with_running_score(plays, "over", "ball").drop("over", "ball")
-
-
-def _setting_model(position: Position) -> LinearModel:
-    """The chance that the side batting first goes on to defend its total."""
-    score, gone, down = position
-    to_come = F.greatest(1 - gone / BALLS_PER_INNINGS, F.lit(0.0))
-    in_hand = F.sqrt(F.greatest(WICKETS_PER_INNINGS - down, F.lit(0)))
-    to_come = to_come * flag(in_hand > 0)
+    balls = one_row_per_ball(deliveries).select(*BALL_KEY, "batter", "bowler", *named(outcome))
+    final = F.sum("runs").over(Window.partitionBy(*INNINGS_KEY))
+    balls = materialize(with_running_score(balls, "over", "ball").withColumn("final", final))
+
+    inning = F.col("inning").cast("long")
+    totals = aggregate(balls, INNINGS_KEY, final=F.max("final"))
+    to_beat = totals.select("match_id", *named({"inning": inning + 1, "to_beat": "final"}))
+    is_chase, is_super_over = inning % 2 == 0, inning > 2
+    full_length = F.when(is_super_over, BALLS_PER_OVER).otherwise(BALLS_PER_INNINGS)
+    terms = {
+        "target": F.when(is_chase, F.coalesce(F.when(inning == 2, F.col("target")), F.col("to_beat") + 1)),
+        "allowance": F.coalesce(F.when(inning == 2, F.col("allowance")), full_length),
+        "wickets_withheld": flag(is_super_over) * (WICKETS_PER_INNINGS - SUPER_OVER_WICKETS),
+    }
+    known = totals.join(to_beat, list(INNINGS_KEY), "left").join(fixtures, "match_id", "left")
+    innings = known.select(*INNINGS_KEY, "season", "result", *named(terms))
+    return Lookup(innings, INNINGS_KEY).join(balls, "inner")
+
+
+def _share_to_come(position: Position) -> Column:
+    """The share of a full innings that is still to be bowled: none once the side is all out."""
+    _, left, down = position
+    return flag(down < WICKETS_PER_INNINGS) * F.greatest(left, F.lit(0)) / BALLS_PER_INNINGS
+
+
+def _runs_model(position: Position) -> LinearModel:
+    """The runs that a side setting a total still goes on to make."""
+    to_come = _share_to_come(position)
+    in_hand = F.sqrt(F.greatest(WICKETS_PER_INNINGS - position[2], F.lit(0)))
     features = {
-        "score": score,
         "to_come": to_come,
         "to_come_with_wickets": to_come * in_hand,
         "early": to_come * to_come,
         "early_with_wickets": to_come * to_come * in_hand,
     }
-    return LinearModel("setting_model", "defended", features, binary=True)
-
+    return LinearModel("runs_to_come_model", "runs_to_come", features, False, huber=LARGE_MISS)
 
-def _chase_terms(position: Position) -> Position:
-    score, gone, down = position
-    return F.col("target") - score, F.col("allowance") - gone, down
 
+def _chase(position: Position) -> Position:
+    score, left, down = position
+    return F.col("target") - score, left, down
 
-def _setting_chance(position: Position, store: Namespace) -> Column:
-    return _setting_model(position).prediction(store)
 
-
-def _chasing_chance(position: Position, store: Namespace) -> Column:
-    """A chase that is over is won, lost, or tied and so even."""
-    chase = _chase_terms(position)
-    needed = chase[0]
+def _batting_chance(position: Position, store: Namespace) -> Column:
+    """The batting side's chance. A chase that is over is won, lost, or tied and so even."""
+    chase, to_come = _chase(position), _share_to_come(position)
+    projected = position[0] + flag(to_come > 0) * _runs_model(position).score(store)
+    reply = chase_model(projected + 1, F.col("allowance"), F.col("wickets_withheld"))
+    # The balls still to come add their spread to that of the reply, which shortens the odds.
+    doubt = F.sqrt(1 + to_come * BALLS_PER_INNINGS / F.col("allowance"))
     return (
-        F.when(chase_is_open(*chase), chase_model(*chase).prediction(store))
-        .when(needed <= 0, 1.0)
-        .when(needed == 1, 0.5)
+        F.when(F.isnull("target"), chance(-reply.score(store) / doubt))
+        .when(chase_is_open(*chase), chase_model(*chase).prediction(store))
+        .when(chase[0] <= 0, 1.0)
+        .when(chase[0] == 1, 0.5)
         .otherwise(0.0)
     )
 
 
-def _duel_swings(plays: DataFrame, store: Namespace) -> DataFrame:
-    """Per match, batter and bowler: their balls, and how far those moved the batting side."""
-    return union_all(
-        aggregate(
-            plays.where(F.col("inning") == inning).dropna(subset=["batter", "bowler"]),
-            ["season", "match_id", "batter", "bowler"],
-            balls=F.count("*"),
-            swing=F.sum(chance(_after(), store)) - F.sum(chance(_before(), store)),
-        )
-        for inning, chance in [(1, _setting_chance), (2, _chasing_chance)]
-    )
-
-
 def _train(plays: DataFrame, store: Namespace) -> None:
-    """Fit both models on the positions at the ends of overs, in matches that were won outright."""
-    ends_over = (F.col("legal_balls") == 1) & (F.col("balls_gone") % BALLS_PER_OVER == 0)
-    defended = flag(F.col("result") == "runs")
-    positions = plays.where(ends_over & F.col("result").isin(*WON_RESULTS)).withColumns(
-        {"defended": defended, "chase_won": 1 - defended}
-    )
-    _setting_model(_after()).train(positions.where(F.col("inning") == 1), store)
-    chase = _chase_terms(_after())
+    """Fit both models on the position after every ball of the matches that were won outright."""
+    labels = {
+        "runs_to_come": F.col("final") - F.col("score"),
+        "chase_won": flag(F.col("result") == "wickets"),
+    }
+    positions = plays.where(F.col("result").isin(*WON_RESULTS)).withColumns(labels)
+    _runs_model(_after()).train(positions.where(F.col("inning") == 1), store)
+    chase = _chase(_after())
     open_chases = positions.where((F.col("inning") == 2) & chase_is_open(*chase))
     chase_model(*chase).train(open_chases, store)
 
 
-def win_impact(deliveries: DataFrame, matches: DataFrame, store: Namespace) -> DataFrame:
-    """Per season and player: matches, balls, and wins added with the bat, the ball and in all."""
+def win_chances(deliveries: DataFrame, matches: DataFrame, store: Namespace) -> DataFrame:
+    """Every ball that has a full key, with the batting side's chance `before` and `after` it."""
     plays = materialize(_plays(deliveries, matches))
     _train(plays, store)
+    moments = {"before": _before(), "after": _after()}
+    chances = {name: _batting_chance(position, store) for name, position in moments.items()}
+    return plays.select("season", *BALL_KEY, "batter", "bowler", *named(chances))
+
+
+def win_impact(deliveries: DataFrame, matches: DataFrame, store: Namespace) -> DataFrame:
+    """Per season and player: matches, balls, and wins added with the bat, the ball and in all.
+
+    Balls without a match record have a null season, and unnamed players are one null player.
+    """
+    duels = aggregate(
+        win_chances(deliveries, matches, store),
+        ["season", "match_id", "batter", "bowler"],
+        balls=F.count("*"),
+        swing=F.sum(F.col("after") - F.col("before")),
+    )
     credits = each_of(
         {"player": "batter", "batting": F.lit(True), "impact": "swing"},
         {"player": "bowler", "batting": F.lit(False), "impact": -F.col("swing")},
     )
     batting = F.col("batting")
     seasons = aggregate(
-        _duel_swings(plays, store).select("season", "match_id", "balls", credits),
+        duels.select("season", "match_id", "balls", credits),
         ["season", "player"],
         matches=F.count_distinct("match_id"),
         balls_batted=total_if(batting, "balls"),

@@ -17,16 +17,27 @@ from creaseline.sources.scratch import checkpoint_with
 # Just enough shrinkage to keep a fit finite on a handful of matches.
 _SHRINKAGE = 1e-4
 _SUREST_LOG_ODDS = 10.0
+_REWEIGHTINGS = 3
+
+
+def chance(log_odds: Column) -> Column:
+    """Log-odds as a probability."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
-    """Predicts `label` from named `features`, as a probability if the label is `binary`."""
+    """Predicts `label` from named `features`, as a probability if the label is `binary`.
+
+    With `huber`, errors beyond that size count linearly instead of squared, so that an absurd
+    label stays in the fit without ruling it.
+    """
 
     name: str
     label: str
     features: Mapping[str, Column]
     binary: bool
+    huber: float | None = None
 
     def train(self, rows: DataFrame, store: Namespace) -> None:
         """Fit on all the rows and store the weights as the one-row table `name`."""
@@ -34,12 +45,15 @@ class LinearModel:
         literals = named({name: F.lit(float(weight)) for name, weight in weights.items()})
         store.replace(self.name, store.spark.range(1, numPartitions=1).select(literals))
 
-    def prediction(self, store: Namespace) -> Column:
-        """The stored model as a column expression."""
+    def score(self, store: Namespace) -> Column:
+        """The stored model's weighted sum as a column expression: log-odds if it is binary."""
         weights = store.read(self.name).first()
         terms = [weights[name] * feature for name, feature in self.features.items()]
-        score = sum(terms, F.lit(weights["intercept"]))
-        return 1 / (1 + F.exp(-score)) if self.binary else score
+        return sum(terms, F.lit(weights["intercept"]))
+
+    def prediction(self, store: Namespace) -> Column:
+        """The stored model's prediction as a column expression."""
+        return chance(self.score(store)) if self.binary else self.score(store)
 
     def _fit(self, rows: DataFrame) -> list[float]:
         # Positions recur from match to match, so the solver passes over each only once, weighted.
@@ -51,12 +65,24 @@ class LinearModel:
         )
         if labels["lowest"] == labels["highest"]:
             return [self._constant(labels["lowest"])] + [0.0] * len(self.features)
+        if self.huber is None:
+            return self._solve(examples, F.col("times"))
+        middle = examples.agg(F.percentile_approx(self.label, 0.5)).first()[0]
+        weights = [middle] + [0.0] * len(self.features)
+        for _ in range(_REWEIGHTINGS):
+            terms = [float(weight) * F.get("inputs", n) for n, weight in enumerate(weights[1:])]
+            error = F.abs(F.col(self.label) - sum(terms, F.lit(float(weights[0]))))
+            trust = self.huber / F.greatest(error, F.lit(self.huber))
+            weights = self._solve(examples, F.col("times") * trust)
+        return weights
+
+    def _solve(self, examples: DataFrame, weight: Column) -> list[float]:
         fitted = GeneralizedLinearRegression(
             family="binomial" if self.binary else "gaussian",
             labelCol=self.label,
-            weightCol="times",
+            weightCol="weight",
             regParam=_SHRINKAGE,
-        ).fit(examples.withColumn("features", array_to_vector("inputs")))
+        ).fit(examples.withColumns({"features": array_to_vector("inputs"), "weight": weight}))
         return [fitted.intercept, *fitted.coefficients]
 
     def _constant(self, only_label: float | None) -> float:

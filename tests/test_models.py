@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from creaseline.models import forecasts
 from creaseline.models.circuits import player_circuits
 from creaseline.models.expectancy import run_expectancy
-from creaseline.models.impact import win_impact
+from creaseline.models.impact import win_chances, win_impact
+from creaseline.models.linear import LinearModel
 from creaseline.models.ratings import adjusted_ratings, duel_ranks, elo_ratings
 from creaseline.models.styles import SHARES, batter_profiles, similar_batters, style_clusters
 from creaseline.reports.innings import chase_progress
 from creaseline.silver.records import decided_matches
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.rows import ball, balls, match, matches, out
 
 
@@ -228,3 +229,36 @@ def test_win_impact_is_zero_sum_and_rewards_sixes_and_wickets(namespace, medium)
         assert season.balls_batted.sum() == season.balls_bowled.sum()
         assert season.batting_impact.idxmax() == "hitter"
         assert season.bowling_impact.idxmax() == "striker"
+
+
+def test_the_chance_runs_unbroken_to_the_result_in_matches_with_poor_records(spark, namespace, medium):
+    def innings(number, scores):
+        places = [divmod(count, 6) for count in range(len(scores))]
+        return [ball(o + 1, b + 1, runs, inning=number) for (o, b), runs in zip(places, scores)]
+
+    played = [*innings(1, [1, 2] * 60), *innings(2, [2, 1] * 60), *innings(3, [1] * 6)]
+    played += innings(4, [6, 1])
+    records = [match(target_runs="NA", target_overs=None, result="tie", venue=v) for v in "XY"]
+    inputs = medium.deliveries.union(balls(spark, *played)), medium.matches.union(matches(spark, *records))
+    chances = win_chances(*inputs, namespace)
+    key = ["match_id", "inning", "over", "ball"]
+    assert chances.dropna(subset=["before", "after"]).count() == len(rows_of(inputs[0].dropna(subset=key), *key))
+
+    rows = chances.where("match_id = 1").orderBy(key).collect()
+    assert 0.3 < rows[0].before < 0.7
+    assert rows[119].after == pytest.approx(1 - rows[120].before)
+    assert rows[245].after == pytest.approx(1 - rows[246].before)
+    assert (rows[239].after, rows[-1].after) == (0.5, 1.0)
+
+    winners = decided_matches(medium.matches).where("result <> 'tie'").select("match_id", "result")
+    won = ((F.col("result") == "runs") == (F.col("inning") == 1)).cast("int")
+    errors = chances.join(winners, "match_id").groupBy("inning").agg(F.avg((won - F.col("after")) ** 2))
+    errors = dict(errors.collect())
+    assert errors[2] < errors[1] < 0.23
+
+
+def test_an_absurd_label_counts_for_a_little_instead_of_being_dropped(spark, namespace):
+    line = spark.range(-50, 50).selectExpr("id AS x", "2 * id + 7 AS y")
+    model = LinearModel("line", "y", {"x": F.col("x")}, binary=False, huber=10.0)
+    model.train(line.union(spark.sql("SELECT 0, 1000000000")), namespace)
+    assert tuple(namespace.read("line").first()) == pytest.approx((7.1, 2), abs=0.01)
