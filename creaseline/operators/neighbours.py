@@ -3,7 +3,8 @@
 Points that are close along a Z-order curve give every point a radius that surely holds its
 nearest neighbours. The point then meets only the points in the grid cells that this radius
 reaches, on a grid whose cells are about as wide as the radius: fine where points are dense and
-coarse where they are sparse.
+coarse where they are sparse. A coarse cell can still cover a dense region, so crowded cells are
+divided into parts, each of which its few seekers visit.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from creaseline.operators.relational import aggregate, named
 from creaseline.sources.scratch import checkpoint_with
 
 GRID_AXES = ("x", "y", "z")
+PART_KEY = ["level", *GRID_AXES, "part"]
 # Grid cells are 2^-level wide. Three axes at the finest level fill the bits of a long.
 FINEST_LEVEL = 20
+# The points that one part of a grid cell holds, on average at most.
+POINTS_PER_PART = 500
 # Added to every radius, so that rounding cannot put a neighbour just outside it.
 _SLACK = 1e-12
 
@@ -65,8 +69,8 @@ def _cell(coordinate: Column) -> Column:
     return F.floor(inside * F.pow(F.lit(2.0), "level"))
 
 
-def _within_radius(points: DataFrame, levels: list[int], features: Sequence[str]) -> DataFrame:
-    """For each different `point`, every `neighbour` inside its radius with its `distance`."""
+def _cell_visits(points: DataFrame, levels: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Each different point in every `PART_KEY` that its radius reaches, and each in its own."""
     seekers = points.where(F.col("copy") == 1)
     for axis in GRID_AXES:
         low, high = _cell(F.col(axis) - F.col("radius")), _cell(F.col(axis) + F.col("radius"))
@@ -76,9 +80,22 @@ def _within_radius(points: DataFrame, levels: list[int], features: Sequence[str]
         *named({axis: _cell(F.col(axis)) for axis in GRID_AXES}),
         *named({"neighbour": "name", "other": "point"}),
     )
+    cell = ["level", *GRID_AXES]
+    sizes = aggregate(listed, cell, parts=F.ceil(F.count("*") / POINTS_PER_PART))
+    crowded, parts = Lookup(sizes.where("parts > 1"), cell), F.coalesce("parts", F.lit(1))
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return (
+        crowded.join(seekers, "left").withColumn("part", every_part).drop("parts"),
+        crowded.join(listed, "left").withColumn("part", F.pmod(F.xxhash64("neighbour"), parts)),
+    )
+
+
+def _within_radius(points: DataFrame, levels: list[int], features: Sequence[str]) -> DataFrame:
+    """For each different `point`, every `neighbour` inside its radius with its `distance`."""
+    seekers, listed = _cell_visits(points, levels)
     distance = _distance(F.col("point"), F.col("other"), features)
     return (
-        seekers.join(listed, ["level", *GRID_AXES])
+        seekers.join(listed, PART_KEY)
         .where(distance <= F.col("radius"))
         .select("point", "neighbour", distance.alias("distance"))
     )
