@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.ingest.csv_lines import load_lines
 from creaseline.ingest.landed_files import read_lines
-from creaseline.plans.refresh import run_refresh
+from creaseline.plans.audit import audit_layers
+from creaseline.plans.layers import Layers
+from creaseline.plans.refresh import Refresh
 from creaseline.registry import all_queries
 from creaseline.schemas import RAW_TABLES
 from creaseline.session import build_session
@@ -23,11 +25,40 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loaded.groupBy("status").count()
 
 
+def _layers(spark: SparkSession, args: argparse.Namespace) -> Layers:
+    bronze = Namespace(spark, args.namespace, args.location, args.format)
+
+    def layer(kind: str, name: str | None, location: str | None) -> Namespace:
+        if name or location:
+            return Namespace(spark, name or f"{bronze.name}_{kind}", location, args.format)
+        return bronze.layer(kind)
+
+    silver = layer("silver", args.silver, args.silver_location)
+    return Layers(bronze, silver, layer("gold", args.gold, args.gold_location))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    target = Namespace(spark, args.namespace, args.location, args.format)
-    matches = args.matches or target.find("bronze_matches")
-    deliveries = args.deliveries or target.find("bronze_deliveries")
-    return run_refresh(spark, matches, deliveries, target.name, args.format, resume=args.resume)
+    layers = _layers(spark, args)
+    refresh = Refresh(layers.bronze, args.resume, layers.silver, layers.gold)
+    matches = args.matches or layers.bronze.find("bronze_matches")
+    refresh.publish_silver(matches, args.deliveries or layers.bronze.find("bronze_deliveries"))
+    refresh.publish_gold()
+    return refresh.report()
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    layers = _layers(spark, args)
+    return audit_layers(layers.silver, layers.gold)
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    _layers(spark, args).rebuild(args.layer)
+    return _audit(spark, args)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lines = read_lines(spark, args.match_files), read_lines(spark, args.delivery_files)
+    return _layers(spark, args).ingest(*lines)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -44,6 +75,11 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--location", help="folder of the namespace, if the catalog lacks it")
     target.add_argument("--format", default=DEFAULT_FORMAT, help="table format (%(default)s)")
 
+    layered = argparse.ArgumentParser(add_help=False, parents=[target])
+    for layer in ("silver", "gold"):
+        layered.add_argument(f"--{layer}", help=f"namespace of its own (NAMESPACE_{layer})")
+        layered.add_argument(f"--{layer}-location", help="folder of that namespace")
+
     parser = argparse.ArgumentParser("creaseline", description="Ball-by-ball cricket analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every query")
@@ -59,11 +95,23 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files", help="a file, folder or pattern")
     load.set_defaults(job=_load)
 
-    refresh = commands.add_parser("refresh", parents=[target], help="rebuild silver and gold")
+    refresh = commands.add_parser("refresh", parents=[layered], help="rebuild silver and gold")
     refresh.add_argument("--matches", help="bronze table (NAMESPACE.bronze_matches)")
     refresh.add_argument("--deliveries", help="bronze table (NAMESPACE.bronze_deliveries)")
     refresh.add_argument("--resume", action="store_true", help="finish the last run")
     refresh.set_defaults(job=_refresh)
+
+    rebuild = commands.add_parser("rebuild", parents=[layered], help="rebuild one layer alone")
+    rebuild.add_argument("layer", choices=["silver", "gold"])
+    rebuild.set_defaults(job=_rebuild)
+
+    audit = commands.add_parser("audit", parents=[layered], help="check the published tables")
+    audit.set_defaults(job=_audit)
+
+    ingest = commands.add_parser("ingest", parents=[layered], help="take CSV files up to gold")
+    ingest.add_argument("match_files")
+    ingest.add_argument("delivery_files")
+    ingest.set_defaults(job=_ingest)
     return parser
 
 

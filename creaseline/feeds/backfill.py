@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.feeds.messages import MATCHES
-from creaseline.gold.results import standings
+from creaseline.gold.results import standings, team_results
 from creaseline.operators.relational import union_all
 from creaseline.silver.cleaning import clean_matches
 from creaseline.sources.catalog import Namespace
@@ -14,7 +14,7 @@ from creaseline.sources.partitioned import season_table
 
 
 def _standings(raw_matches: DataFrame, rewritten: Column) -> DataFrame:
-    return standings(clean_matches(raw_matches)).withColumn("rewritten", rewritten)
+    return standings(team_results(clean_matches(raw_matches))).withColumn("rewritten", rewritten)
 
 
 def backfill_standings(target: Namespace, matches: DataFrame, messages: DataFrame) -> DataFrame:
@@ -30,6 +30,6 @@ def backfill_standings(target: Namespace, matches: DataFrame, messages: DataFram
     touched = table.partitions_of(union_all([removed, MATCHES.standing(messages)]))
     # An earlier run may have added a match to a season that a later message took it out of.
     seasons = sorted({*touched, *table.partitions_of(table.read().where("rewritten"))})
-    corrected = MATCHES.apply(matches, messages).where(table.value.isin(seasons))
-    table.rewrite(seasons, lambda _: _standings(corrected, rewritten=table.value.isin(touched)))
+    corrected = MATCHES.apply(matches, messages).where(table.key.isin(seasons))
+    table.rewrite(seasons, lambda _: _standings(corrected, rewritten=table.key.isin(touched)))
     return table.read()

@@ -9,15 +9,16 @@ from creaseline.feeds.messages import BALLS, MATCHES
 from creaseline.feeds.season_totals import SeasonTotals
 from creaseline.functions.labels import flag
 from creaseline.functions.measures import total
-from creaseline.operators.lookup import Lookup
+from creaseline.operators.lookup import KeySet
 from creaseline.operators.tally import tally
 from creaseline.sources.catalog import Namespace
+from creaseline.sources.ranged import PARTITION_ROWS
 
 
-def batter_season_totals(target: Namespace) -> SeasonTotals:
+def batter_season_totals(target: Namespace, partition_rows: int = PARTITION_ROWS) -> SeasonTotals:
     """The stored runs, balls and matches per season, batter and team."""
     keys, measures = ["batter", "batting_team"], ["runs", "balls", "matches"]
-    return SeasonTotals(target, "batter_seasons", keys, measures)
+    return SeasonTotals(target, "batter_seasons", keys, measures, partition_rows)
 
 
 def batting_shares(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def update_batter_seasons(
     deliveries: DataFrame,
     match_feed: DataFrame,
     ball_feed: DataFrame,
+    partition_rows: int = PARTITION_ROWS,
 ) -> DataFrame:
     """Bring the stored totals up to the bronze tables with the feeds applied; report the changes.
 
@@ -40,10 +42,10 @@ def update_batter_seasons(
     message mentions are summed up again. Messages from earlier runs must either be passed again
     or have been merged into the bronze tables.
     """
-    totals = batter_season_totals(target)
+    totals = batter_season_totals(target, partition_rows)
     totals.start_from(batting_shares(deliveries, matches))
 
-    mentioned = ball_feed.select("match_id").union(match_feed.select("id")).distinct()
-    touched = Lookup(mentioned, ["match_id"])
-    balls_now = BALLS.apply(touched.join(deliveries, "left_semi"), ball_feed)
-    return totals.restate(touched, batting_shares(balls_now, MATCHES.apply(matches, match_feed)))
+    touched = KeySet(ball_feed.select("match_id").union(match_feed.select("id")), F.col("match_id"))
+    balls_now = BALLS.apply(touched.scan(deliveries, "match_id"), ball_feed)
+    matches_now = MATCHES.apply(touched.scan(matches, "id"), match_feed)
+    return totals.restate(touched, batting_shares(balls_now, matches_now))

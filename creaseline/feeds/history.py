@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creaseline.feeds.messages import MESSAGE_ORDER, is_delete
 from creaseline.operators.blocked_window import BlockedWindow
-from creaseline.silver.records import MATCH_DETAILS, fingerprint
+from creaseline.silver.records import MATCH_DETAILS
 from creaseline.sources.scratch import checkpoint
 
 _REPORTED = ("is_deleted", "venue", "winner", "result", "result_margin")
@@ -19,10 +19,10 @@ def match_versions(messages: DataFrame) -> DataFrame:
     Messages are put in order an hour at a time, so a match flooded with them is still spread out.
     """
     timeline = BlockedWindow(["id"], MESSAGE_ORDER, F.expr("unix_seconds(event_time) DIV 3600"))
-    state = fingerprint(["is_deleted", *MATCH_DETAILS]).alias("state")
+    state = F.struct("is_deleted", *MATCH_DETAILS).alias("state")
     states = (
         messages.withColumn("is_deleted", is_delete())
-        .select("id", *MESSAGE_ORDER, *_REPORTED, state)
+        .select("id", *MESSAGE_ORDER, state)
         .distinct()
     )
     compared = timeline.apply(states, before=timeline.previous("state"))
@@ -36,5 +36,5 @@ def match_versions(messages: DataFrame) -> DataFrame:
         "event_id",
         F.col("event_time").alias("valid_from"),
         "valid_to",
-        *_REPORTED,
+        *[f"state.{name}" for name in _REPORTED],
     )

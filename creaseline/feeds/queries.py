@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.feeds.backfill import backfill_standings
 from creaseline.feeds.batter_seasons import update_batter_seasons
+from creaseline.feeds.gold_updates import UpdatedLayers
 from creaseline.feeds.history import match_versions
 from creaseline.feeds.merge import MergedTable
 from creaseline.feeds.messages import BALLS, MATCHES
+from creaseline.feeds.past_standings import standings_history
+from creaseline.plans.audit import GoldSnapshot
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.partitioned import MatchBuckets
 from creaseline.sources.raw import RawTables
 
 
 def merge_match_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bronze matches and merge new, corrected and withdrawn records into them."""
     raw = RawTables(spark, data_dir)
-    # A match is one row here rather than hundreds, so fewer partitions will do.
-    table = MergedTable(Namespace.scratch(spark), "matches", MATCHES, MatchBuckets(count=16))
+    # A match is one row here rather than hundreds, so its partitions hold fewer rows.
+    table = MergedTable(Namespace.scratch(spark), "matches", MATCHES, partition_rows=1000)
     table.start_from(raw.matches)
     table.merge(raw.read("match_feed"))
     return table.read()
@@ -50,3 +52,23 @@ def backfill_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the standings, then restate only the seasons that the match feed touches."""
     raw = RawTables(spark, data_dir)
     return backfill_standings(Namespace.scratch(spark), raw.matches, raw.read("match_feed"))
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver and gold, update both from the feeds, and report how each gold table moved."""
+    raw, target = RawTables(spark, data_dir), Namespace.scratch(spark)
+    layers = UpdatedLayers(target.layer("silver"), target.layer("gold"))
+
+    def stored() -> dict[str, DataFrame]:
+        return {name: table.read() for name, table in layers.tables.items()}
+
+    layers.start_from(raw.matches, raw.deliveries)
+    before = GoldSnapshot(stored())
+    layers.update(raw.read("match_feed"), raw.read("ball_feed"))
+    return before.compared_with(stored())
+
+
+def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings at every past moment: one row per team, season and period without change."""
+    raw = RawTables(spark, data_dir)
+    return standings_history(raw.matches, raw.read("match_feed"))

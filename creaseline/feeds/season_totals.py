@@ -7,80 +7,111 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.lookup import Lookup
+from creaseline.operators.lookup import KeySet
 from creaseline.operators.relational import aggregate, join_null_safe, named, sums, union_all
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.partitioned import season_table
-from creaseline.sources.scratch import cached
+from creaseline.sources.ranged import PARTITION_ROWS, RangeTable
+from creaseline.sources.scratch import cached, checkpoint
+
+# Changes to totals are scattered by hash, so their partitions are this many times smaller.
+TOTALS_FINER = 50
 
 
 class SeasonTotals:
-    """The table `name` of `measures` summed by season and `keys`, null being a group.
+    """The table `name` of `measures` summed by season and `keys`, the last of which is the team.
 
     Beside it, `<name>_by_match` holds each match's share of each group, and `<name>_changes` what
     the last update did. Shares are frames of `match_id`, `season`, the keys and non-null measures.
+    An update takes a match's old shares off the totals and adds its new ones, so it reads neither
+    other matches nor other teams. Null is a group, and a group lasts while it has any `shares`.
     """
 
-    def __init__(self, target: Namespace, name: str, keys: Sequence[str], measures: Sequence[str]):
-        self._target, self._name = target, name
+    def __init__(
+        self,
+        target: Namespace,
+        name: str,
+        keys: Sequence[str],
+        measures: Sequence[str],
+        partition_rows: int = PARTITION_ROWS,
+    ):
+        self._target, self._changes = target, f"{name}_changes"
         self._group, self._measures = ["season", *keys], list(measures)
-        self._totals = season_table(target, name)
-        self._shares = season_table(target, f"{name}_by_match")
+        self._summed = [*measures, "shares"]
+        team_season = F.xxhash64("season", keys[-1])
+        self._totals = RangeTable(target, name, team_season, 1 + partition_rows // TOTALS_FINER)
+        self._shares = RangeTable(target, f"{name}_by_match", F.col("match_id"), partition_rows)
+        self._decided = target.note(f"{name}.update")
 
     def start_from(self, shares: DataFrame) -> None:
         """Store these shares and their totals, unless the tables exist already."""
-        self._shares.create_if_missing(shares)
-        self._totals.create_if_missing(
-            aggregate(self._shares.read(), self._group, **sums(*self._measures))
-        )
+        self._finish_update()
+        with cached(shares):
+            self._shares.create_if_missing(shares)
+        counted = self._shares.read().withColumn("shares", F.lit(1))
+        with cached(aggregate(counted, self._group, **sums(*self._summed))) as totals:
+            self._totals.create_if_missing(totals)
 
     def read(self) -> DataFrame:
         """The stored totals."""
-        return self._totals.read()
+        self._finish_update()
+        return self._totals.read().drop("shares")
 
-    def restate(self, matches: Lookup, shares: DataFrame) -> DataFrame:
+    def restate(self, matches: KeySet, shares: DataFrame) -> DataFrame:
         """Replace all shares of the given matches, and update the groups that they had or have.
 
         Returns each group whose totals differ with its `change` ('insert', 'update' or 'delete')
-        and its measures as `old_<measure>` and `new_<measure>`. The totals are written before the
-        shares: after a stop in between, the old shares still tell a rerun which groups to visit.
+        and its measures as `old_<measure>` and `new_<measure>`. Both tables' new rows are stored
+        before either table changes, so an update that stops is either finished or never begun.
         """
-
-        def restated(stored: DataFrame) -> DataFrame:
-            return matches.join(stored, "left_anti").unionByName(shares)
-
-        outdated = matches.join(self._shares.read(), "left_semi")
-        affected = union_all([outdated, shares]).select(self._group).distinct()
-        with cached(shares), cached(affected):
-            seasons = self._totals.partitions_of(affected)
-            old, new = (
-                join_null_safe(rows, affected, self._group, "left_semi")
-                for rows in (self._totals.read(seasons), restated(self._shares.read(seasons)))
-            )
-            changes = self._target.publish(f"{self._name}_changes", self._differences(old, new))
-            self._update_totals(changes)
-            self._shares.rewrite(seasons, restated)
-        return changes
-
-    def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """The groups whose measures add up differently in the two frames."""
-        before, after = ({f"{state}_{m}": m for m in self._measures} for state in ("old", "new"))
-        both = [old.select(*self._group, *named(before)), new.select(*self._group, *named(after))]
-        groups = aggregate(union_all(both), self._group, **sums(*before, *after))
-        change = (
-            F.when(F.coalesce(*before).isNull(), "insert")
-            .when(F.coalesce(*after).isNull(), "delete")
-            .otherwise("update")
+        self._finish_update()
+        shares = checkpoint(shares)
+        changes = self._differences(self._shares.rows_with(matches), shares)
+        changes = self._target.publish(self._changes, changes)
+        staged = self._shares.stage(
+            self._shares.holding(matches),
+            lambda stored: matches.without(stored, self._shares.key).unionByName(shares),
         )
-        differing = groups.where(~F.array(*before).eqNullSafe(F.array(*after)))
-        return differing.select(*self._group, change.alias("change"), *before, *after)
+        self._decided.write(staged)
+        self._finish_update()
+
+        before, after = ([f"{state}_{m}" for m in self._measures] for state in ("old", "new"))
+        reported = changes.where(F.array(*before) != F.array(*after))
+        return reported.select(*self._group, "change", *before, *after)
 
-    def _update_totals(self, changes: DataFrame) -> None:
+    def _differences(self, outdated: DataFrame, current: DataFrame) -> DataFrame:
+        """The groups whose sums are altered by exchanging these shares, before and after."""
+
+        def scaled(rows: DataFrame, sign: int, *states: str) -> DataFrame:
+            columns = {f"{s}_{name}": sign * F.col(name) for s in states for name in self._summed}
+            return rows.select(*self._group, *named(columns))
+
+        steps = union_all(
+            scaled(rows.withColumn("shares", F.lit(1)), sign, "new")
+            for rows, sign in [(outdated, -1), (current, 1)]
+        )
+        stored = self._totals.rows_with(KeySet(steps, self._totals.key))
+        before, after = ([f"{state}_{name}" for name in self._summed] for state in ("old", "new"))
+        both = union_all([scaled(stored, 1, "old", "new"), steps])
+        groups = aggregate(both, self._group, **sums(*before, *after))
+        remains = F.col("new_shares") > 0
+        change = F.when(~remains, "delete").when(F.isnull("old_shares"), "insert")
+        outcome = {name: F.when(remains, F.col(name)) for name in after}
+        differing = groups.where(F.array(*before) != F.array(*after))
+        return differing.withColumns({**outcome, "change": change.otherwise("update")})
+
+    def _finish_update(self) -> None:
+        staged = self._decided.read()
+        if not staged:
+            return
+        changes = self._target.read(self._changes)
         current = changes.where(F.col("change") != "delete").select(
-            *self._group, *named({name: f"new_{name}" for name in self._measures})
+            *self._group, *named({name: f"new_{name}" for name in self._summed})
         )
 
         def updated(stored: DataFrame) -> DataFrame:
             return join_null_safe(stored, changes, self._group, "left_anti").unionByName(current)
 
+        self._totals.create_if_missing(current.limit(0))
         self._totals.rewrite(self._totals.partitions_of(changes), updated)
+        self._shares.commit(staged)
+        self._decided.write([])

@@ -19,6 +19,7 @@ PLACEHOLDERS = ("", "NA")
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _PLAIN_DECIMAL = r"\A *(\d{1,9})(?:\.(\d)\d*)? *\z"
 _ISO_DATE = r"(?s)\A *((?!0000)\d{4}-\d{2}-\d{2})(?:[ T].*)?\z"
+_DAY_FIRST_DATE = r"\A *(\d{1,2})/(\d{1,2})/((?!0000)\d{4}) *\z"
 
 
 def _text(name: str) -> Column:
@@ -46,6 +47,12 @@ def iso_date(name: str) -> Column:
     return F.regexp_extract(_text(name), _ISO_DATE, 1).try_cast("date")
 
 
+def day_first_date(name: str) -> Column:
+    """The column as a day/month/year date."""
+    parts = [F.regexp_extract(_text(name), _DAY_FIRST_DATE, group) for group in (3, 2, 1)]
+    return F.concat_ws("-", *parts).try_cast("date")
+
+
 def plain_count(name: str) -> Column:
     """The whole part of an unsigned decimal of up to nine digits, as a long."""
     return F.regexp_extract(_text(name), _PLAIN_DECIMAL, 1).try_cast("long")

@@ -12,10 +12,27 @@ from creaseline.operators.relational import aggregate, named, sums
 
 # The silver columns that the match summary repeats, in its order.
 _SUMMARY_COLUMNS = (
-    "season match_year match_month city venue date team1 team2 toss_winner toss_decision winner "
-    "result result_margin target_runs target_overs is_super_over method player_of_match "
-    "umpire1 umpire2"
-).split()
+    "season",
+    "match_year",
+    "match_month",
+    "city",
+    "venue",
+    "date",
+    "team1",
+    "team2",
+    "toss_winner",
+    "toss_decision",
+    "winner",
+    "result",
+    "result_margin",
+    "target_runs",
+    "target_overs",
+    "is_super_over",
+    "method",
+    "player_of_match",
+    "umpire1",
+    "umpire2",
+)
 
 RECORD_COLUMNS = ("matches_played", "wins", "losses", "no_results")
 
@@ -33,8 +50,8 @@ def match_summary(matches: DataFrame) -> DataFrame:
     return matches.select(F.col("id").alias("match_id"), *_SUMMARY_COLUMNS, *named(derived))
 
 
-def team_results(matches: DataFrame) -> DataFrame:
-    """What each match row adds to the record of each of its two sides.
+def team_results(matches: DataFrame, *carried: str) -> DataFrame:
+    """What each match row adds to the record of each of its two sides, with any `carried` columns.
 
     A match with a result that a team did not win is its loss, so a tie without a winner is a loss
     for both. A null result is never a loss.
@@ -47,24 +64,30 @@ def team_results(matches: DataFrame) -> DataFrame:
         "no_results": flag(abandoned),
     }
     sides = matches.withColumn("team", F.explode(F.array("team1", "team2")))
-    return sides.select(F.col("id").alias("match_id"), "season", "team", *named(entry))
+    return sides.select(F.col("id").alias("match_id"), "season", "team", *named(entry), *carried)
 
 
-def standings(matches: DataFrame) -> DataFrame:
-    """Each team's record and league points per season."""
-    records = aggregate(team_results(matches), ["season", "team"], **sums(*RECORD_COLUMNS))
+def standings(entries: DataFrame) -> DataFrame:
+    """Each team's record and league points per season, from its `team_results`."""
+    records = aggregate(entries, ["season", "team"], **sums(*RECORD_COLUMNS))
     return records.withColumn("points", league_points())
 
 
-def team_season_stats(matches: DataFrame) -> DataFrame:
+def team_season_stats(entries: DataFrame) -> DataFrame:
     """The standings with the share of matches won, abandoned matches included."""
-    return standings(matches).withColumn("win_pct", percent("wins", "matches_played"))
+    return standings(entries).withColumn("win_pct", percent("wins", "matches_played"))
 
 
-def _toss_outcomes(matches: DataFrame, by: str, tosses: str, won: str, share: str) -> DataFrame:
-    measures = {tosses: F.count("*"), won: F.count_if(toss_winner_won())}
+def tosses(matches: DataFrame) -> DataFrame:
+    """What the toss tables need to know of each match row."""
+    known = ["season", "venue", "toss_decision", "toss_winner", "winner"]
+    return matches.select(F.col("id").alias("match_id"), *known)
+
+
+def _toss_outcomes(matches: DataFrame, by: str, count: str, won: str, share: str) -> DataFrame:
+    measures = {count: F.count("*"), won: F.count_if(toss_winner_won())}
     counted = aggregate(matches, [by, "toss_decision"], **measures)
-    return counted.withColumn(share, percent(won, tosses))
+    return counted.withColumn(share, percent(won, count))
 
 
 def toss_analysis(matches: DataFrame) -> DataFrame:

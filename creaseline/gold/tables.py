@@ -9,53 +9,82 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from creaseline.gold import batting, bowling, results, scoring
-from creaseline.operators.tally import Tally, attach_together
+from creaseline.operators.tally import Store, Tally, attach_together
+
+ONE_MATCH = ("match_id",)
 
 
 @dataclass(frozen=True)
 class GoldTable:
-    """`derive` takes the silver matches or, where a `tally` is named, that tally `by` columns."""
+    """`derive` takes the `tally` of the balls `by` match columns, or else `entries` of the matches.
+
+    A row of the table depends only on the input rows that agree with it in the `scope` columns.
+    """
 
     derive: Callable[[DataFrame], DataFrame]
     tally: Callable[[DataFrame], Tally] | None = None
     by: tuple[str, ...] = ("season",)
+    entries: Callable[[DataFrame], DataFrame] = lambda matches: matches
+    scope: tuple[str, ...] = ONE_MATCH
 
     def build(self, deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         """This table alone, from the silver frames."""
-        return self.derive(self.tally(deliveries).by(matches, *self.by) if self.tally else matches)
+        if self.tally:
+            return self.derive(self.tally(deliveries).by(matches, *self.by))
+        return self.derive(self.entries(matches))
 
 
 GOLD_TABLES = {
     "match_summary": GoldTable(results.match_summary),
     "batting_scorecard": GoldTable(batting.batting_scorecard, batting.batting_tally),
     "bowling_scorecard": GoldTable(bowling.bowling_scorecard, bowling.bowling_tally),
-    "team_season_stats": GoldTable(results.team_season_stats),
-    "batter_season_stats": GoldTable(batting.batter_season_stats, batting.batting_tally),
-    "bowler_season_stats": GoldTable(bowling.bowler_season_stats, bowling.bowling_tally),
+    "team_season_stats": GoldTable(
+        results.team_season_stats, entries=results.team_results, scope=("season", "team")
+    ),
+    "batter_season_stats": GoldTable(
+        batting.batter_season_stats, batting.batting_tally, scope=("season", "batter")
+    ),
+    "bowler_season_stats": GoldTable(
+        bowling.bowler_season_stats, bowling.bowling_tally, scope=("season", "bowler")
+    ),
     "partnership_stats": GoldTable(batting.partnership_stats, batting.partnership_tally),
-    "venue_stats": GoldTable(scoring.venue_stats, scoring.phase_tally, by=("venue", "city")),
-    "toss_analysis": GoldTable(results.toss_analysis),
-    "toss_venue_analysis": GoldTable(results.toss_venue_analysis),
+    "venue_stats": GoldTable(
+        scoring.venue_stats,
+        scoring.phase_tally,
+        by=("venue", "city"),
+        scope=("venue", "city", "inning"),
+    ),
+    "toss_analysis": GoldTable(
+        results.toss_analysis, entries=results.tosses, scope=("season", "toss_decision")
+    ),
+    "toss_venue_analysis": GoldTable(
+        results.toss_venue_analysis, entries=results.tosses, scope=("venue", "toss_decision")
+    ),
     "phase_stats": GoldTable(scoring.phase_stats, scoring.phase_tally),
 }
 
 
-def gold_frames(
-    deliveries: DataFrame,
-    matches: DataFrame,
-    names: Iterable[str],
-    store: Callable[[DataFrame], DataFrame],
+def gold_inputs(
+    deliveries: DataFrame, matches: DataFrame, names: Iterable[str], store: Store
 ) -> dict[str, DataFrame]:
-    """The named gold tables, with the match columns attached once for all ball-level ones.
+    """What the named tables are derived from, with the match columns attached once for all.
 
-    `store` writes or caches their shared input: the tallies, with about a fifth as many rows as
-    there are balls. That input is the same whichever tables are named, so it can be used again.
+    `store` writes or caches the part that they share: the tallies, with about a fifth as many rows
+    as there are balls. It is the same whichever tables are named, so it can be used again.
     """
     tables = {name: GOLD_TABLES[name] for name in names}
-    inputs = {}
+    inputs = {name: table.entries(matches) for name, table in tables.items()}
     if any(table.tally for table in tables.values()):
         tallied = cache(lambda count: count(deliveries))
         parts = {name: (tallied(t.tally), t.by) for name, t in GOLD_TABLES.items() if t.tally}
         attached = attach_together(parts.values(), matches, store)
-        inputs = {name: attached[part] for name, part in parts.items()}
-    return {name: table.derive(inputs.get(name, matches)) for name, table in tables.items()}
+        inputs |= {name: attached[part] for name, part in parts.items() if name in tables}
+    return inputs
+
+
+def gold_frames(
+    deliveries: DataFrame, matches: DataFrame, names: Iterable[str], store: Store
+) -> dict[str, DataFrame]:
+    """The named gold tables, derived from their `gold_inputs`."""
+    inputs = gold_inputs(deliveries, matches, names, store)
+    return {name: GOLD_TABLES[name].derive(rows) for name, rows in inputs.items()}

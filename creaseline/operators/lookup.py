@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.sources.scratch import checkpoint_with
@@ -15,31 +15,49 @@ _ROW_OVERHEAD = 48
 
 
 class Lookup:
-    """`entries` to be joined on `keys`; unless `keep` is off, they are checkpointed here.
+    """`entries` to be joined on `keys`, checkpointed here for repeated use.
 
     The entries are measured, and broadcast if they are small and the session allows broadcasts.
     Otherwise each key is spread `salts` ways. That also shuffles both sides afresh, without which
     adaptive execution would not split a key that is still too large.
     """
 
-    def __init__(self, entries: DataFrame, keys: Sequence[str], salts: int = 4, keep: bool = True):
+    def __init__(self, entries: DataFrame, keys: Sequence[str], salts: int = 4):
         size = F.sum(F.octet_length(F.struct(*entries.columns).cast("string")) + _ROW_OVERHEAD)
-        if keep:
-            entries, measured = checkpoint_with(entries, size=size)
-        else:
-            measured = entries.agg(size.alias("size")).first()
+        entries, measured = checkpoint_with(entries, size=size)
         threshold = entries.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES and not threshold.startswith("-")
-        self._entries, self._keys, self._salts = entries, list(keys), salts
+        self.entries, self._keys, self._salts = entries, list(keys), salts
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join of the rows to the entries, rows' columns first."""
         if self.is_small:
-            joined = rows.join(F.broadcast(self._entries), self._keys, how)
+            joined = rows.join(F.broadcast(self.entries), self._keys, how)
         else:
             # Unlike a hash, this parts identical rows. Unlike a random salt, it survives a retry.
             salted = rows.withColumn("_salt", F.spark_partition_id() % self._salts)
-            copies = self._entries.withColumn("_salt", F.explode(F.lit([*range(self._salts)])))
+            copies = self.entries.withColumn("_salt", F.explode(F.lit([*range(self._salts)])))
             joined = salted.join(copies.hint("merge"), [*self._keys, "_salt"], how)
         found = [name for name in joined.columns if name not in {*rows.columns, "_salt"}]
         return joined.select(*rows.columns, *found)
+
+
+class KeySet:
+    """The distinct `values` of a key in some rows, for picking other rows out by that key."""
+
+    def __init__(self, rows: DataFrame, key: Column):
+        self._lookup = Lookup(rows.select(key.alias("_key")).distinct(), ["_key"])
+        self.values = self._lookup.entries
+
+    def only(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._lookup.join(rows.withColumn("_key", key), "left_semi").drop("_key")
+
+    def without(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The other rows, those with a null key included."""
+        return self._lookup.join(rows.withColumn("_key", key), "left_anti").drop("_key")
+
+    def scan(self, files: DataFrame, key: str) -> DataFrame:
+        """As `only`, with the keys' range as a filter by which a scan can skip files."""
+        lowest, highest = self.values.agg(F.min("_key"), F.max("_key")).first()
+        return self.only(files.where(F.col(key).between(lowest, highest)), F.col(key))

@@ -58,10 +58,12 @@ def tally(
 
 # A tally with the match columns that it is wanted by.
 Breakdown = tuple[Tally, tuple[str, ...]]
+# Keeps a frame, divided by the named column if it can, and returns the kept rows.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def attach_together(
-    breakdowns: Iterable[Breakdown], matches: DataFrame, store: Callable[[DataFrame], DataFrame]
+    breakdowns: Iterable[Breakdown], matches: DataFrame, store: Store
 ) -> dict[Breakdown, DataFrame]:
     """What `Tally.by` gives for each breakdown, from one join whose result `store` keeps."""
     parts = list(dict.fromkeys(breakdowns))
@@ -71,7 +73,7 @@ def attach_together(
 
     tallies = stacked(part.rows for part, _ in parts)
     records = stacked(_match_records(matches, columns) for _, columns in parts)
-    joined = store(tallies.join(records, ["_part", "match_id"], "left"))
+    joined = store(tallies.join(records, ["_part", "match_id"], "left"), "_part")
 
     def unstacked(number: int, part: Tally, columns: Sequence[str]) -> DataFrame:
         own_rows = joined.where(F.col("_part") == number)

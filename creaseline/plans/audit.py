@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.functions.measures import total
-from creaseline.operators.relational import aggregate, each_of, union_all
+from creaseline.gold.tables import GOLD_TABLES
+from creaseline.operators.relational import aggregate, each_of, named, sums, union_all
+from creaseline.schemas import SILVER_DELIVERIES, SILVER_MATCHES
 from creaseline.sources.catalog import Namespace
+from creaseline.sources.ranged import RANGE_COLUMN
+from creaseline.sources.scratch import materialize
 
 # For each gold table: what to sum in it, and the silver table and sum that it should come to.
 CONTROL_TOTALS = {
@@ -40,6 +44,80 @@ def audit_tables(namespace: Namespace, tables: Iterable[str]) -> DataFrame:
     return union_all(map(measure, tables))
 
 
+def _expected_columns(spark: SparkSession) -> dict[tuple[str, str], list[tuple[str, str]]]:
+    """The column names and types of each layer's tables, as a refresh would write them."""
+    balls, matches = (spark.createDataFrame([], s) for s in (SILVER_DELIVERIES, SILVER_MATCHES))
+    gold = {("gold", name): table.build(balls, matches) for name, table in GOLD_TABLES.items()}
+    frames = {("silver", "matches"): matches, ("silver", "deliveries"): balls, **gold}
+    return {table: sorted(rows.dtypes) for table, rows in frames.items()}
+
+
+def audit_layers(silver: Namespace, gold: Namespace) -> DataFrame:
+    """Each expected table's `status`, `row_count` and `column_count`, without changing anything.
+
+    The status is the first that applies of 'missing', 'wrong_columns' (by name and type, in any
+    order), 'empty' and 'ok'.
+    """
+    layers = {"silver": silver, "gold": gold}
+
+    def audit(layer: str, table: str, expected: list[tuple[str, str]]) -> DataFrame:
+        found = {"layer": F.lit(layer), "table_name": F.lit(table), "status": F.lit("missing")}
+        if not layers[layer].has(table):
+            unknown = {"row_count": F.lit(None).cast("long"), "column_count": F.lit(None).cast("int")}
+            return gold.spark.range(1, numPartitions=1).select(named(found | unknown))
+        stored = layers[layer].read(table).drop(RANGE_COLUMN)
+        filled = F.when(F.count("*") == 0, "empty").otherwise("ok")
+        found["status"] = filled if sorted(stored.dtypes) == expected else F.lit("wrong_columns")
+        width = F.lit(len(stored.columns))
+        return aggregate(stored, [], **found, row_count=F.count("*"), column_count=width)
+
+    return union_all(audit(*table, columns) for table, columns in _expected_columns(gold.spark).items())
+
+
+def _controlled(table: str) -> Column:
+    return F.expr(CONTROL_TOTALS[table][0]).cast("long")
+
+
+def measure_table(layer: str, table: str, rows: DataFrame) -> DataFrame:
+    """One row of `layer`, `table_name`, `row_count` and, for gold, the control `gold_total`."""
+    labels = {"layer": F.lit(layer), "table_name": F.lit(table)}
+    summed = total(_controlled(table)) if layer == "gold" else F.lit(None).cast("long")
+    return aggregate(rows, [], **labels, row_count=F.count("*"), gold_total=summed)
+
+
+class GoldSnapshot:
+    """A digest of every row of the gold tables as they are now, to compare them with later."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self._rows = materialize(self._digests(tables, "old_rows").drop("gold_total"))
+
+    def compared_with(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Per table: its old and new rows, those removed and added, and its new `gold_total`."""
+        listed = self._rows.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+        both = union_all([self._rows, self._digests(tables, "new_rows"), listed])
+        counts = {name: total(name) for name in ("old_rows", "new_rows", "gold_total")}
+        growth = F.col("new_rows") - F.col("old_rows")
+        return aggregate(
+            aggregate(both, ["table_name", "digest"], **counts).withColumn("growth", growth),
+            ["table_name"],
+            **sums("old_rows", "new_rows"),
+            rows_removed=F.sum(F.greatest(-F.col("growth"), F.lit(0))),
+            rows_added=F.sum(F.greatest("growth", F.lit(0))),
+            **sums("gold_total"),
+        )
+
+    @staticmethod
+    def _digests(tables: Mapping[str, DataFrame], counter: str) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+        return union_all(
+            rows.select(
+                F.lit(name).alias("table_name"),
+                *named({"digest": digest, counter: F.lit(1), "gold_total": _controlled(name)}),
+            )
+            for name, rows in tables.items()
+        )
+
+
 def control_totals(silver: Namespace, gold: Namespace) -> DataFrame:
     """Compare one total of every gold table with silver, to expose rows lost or doubled.
 
@@ -56,8 +134,8 @@ def control_totals(silver: Namespace, gold: Namespace) -> DataFrame:
         return aggregate(silver.read(source), [], **owed).select(each_of(*per_table))
 
     found = [
-        aggregate(gold.read(table), [], table_name=F.lit(table), gold_total=total(F.expr(summed)))
-        for table, (summed, _, _) in CONTROL_TOTALS.items()
+        aggregate(gold.read(table), [], table_name=F.lit(table), gold_total=total(_controlled(table)))
+        for table in CONTROL_TOTALS
     ]
     both = aggregate(
         union_all([*found, expected("matches"), expected("deliveries")]),

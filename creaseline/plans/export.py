@@ -1,4 +1,4 @@
-"""Handing the enriched balls to downstream readers, one folder per season."""
+"""Handing tables to downstream readers as plain folders of files."""
 
 from __future__ import annotations
 
@@ -28,3 +28,9 @@ def export_by_season(
         matches=F.count_distinct("match_id"),
         total_runs=total("total_runs"),
     )
+
+
+def export_json(rows: DataFrame, target: Namespace, name: str) -> DataFrame:
+    """Replace `target.folder(name)` by one JSON line per row, nulls spelt out, and read it back."""
+    rows.write.json(target.folder(name), mode="overwrite", ignoreNullFields=False)
+    return target.spark.read.json(target.folder(name), rows.schema, mode="FAILFAST")

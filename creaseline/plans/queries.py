@@ -5,16 +5,23 @@ from __future__ import annotations
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creaseline.feeds.messages import BALLS, MATCHES
 from creaseline.gold.tables import GOLD_TABLES, gold_frames
-from creaseline.plans.audit import audit_tables, control_totals
-from creaseline.plans.export import export_by_season
+from creaseline.operators.relational import union_all
+from creaseline.plans.audit import audit_layers, audit_tables, control_totals
+from creaseline.plans.documents import list_entries, match_documents
+from creaseline.plans.export import export_by_season, export_json
+from creaseline.plans.layers import Layers
 from creaseline.plans.refresh import LAYER_TABLES, Refresh, run_refresh
+from creaseline.plans.star import StarSchema
+from creaseline.quality import curation
 from creaseline.schemas import RAW_TABLES
 from creaseline.silver.cleaning import MATCH_FILLS, clean_matches, enrich_deliveries, silver_frames
 from creaseline.sources.catalog import Namespace
 from creaseline.sources.raw import RawTables
-from creaseline.sources.scratch import cached
+from creaseline.sources.scratch import cached, materialize
 
 
 def _with_bronze(spark: SparkSession, data_dir: str) -> tuple[Namespace, list[str]]:
@@ -71,7 +78,7 @@ def publish_ball_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [name for name, table in GOLD_TABLES.items() if table.tally]
     silver = silver_frames(RawTables(spark, data_dir))
     with ExitStack() as held:
-        frames = gold_frames(*silver, names, lambda shared: held.enter_context(cached(shared)))
+        frames = gold_frames(*silver, names, lambda shared, _: held.enter_context(cached(shared)))
         target.replace_all(frames)
     return audit_tables(target, names).drop("column_count")
 
@@ -83,11 +90,55 @@ def export_season_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register all the raw tables in the catalog and report their rows and columns."""
-    target, raw = Namespace.scratch(spark), RawTables(spark, data_dir)
-    for table, schema in RAW_TABLES.items():
-        target.register(table, raw.path(table), schema)
-    return audit_tables(target, RAW_TABLES)
+    """Publish both layers, then read all thirteen tables back by name to count and check them."""
+    refresh = _with_silver(spark, data_dir)
+    refresh.publish_gold()
+    return audit_layers(refresh.silver, refresh.gold)
+
+
+def ingest_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the landed files to bronze, quarantine bad lines, and publish silver and gold."""
+    layers, raw = Layers.within(Namespace.scratch(spark)), RawTables(spark, data_dir)
+    match_lines, delivery_lines = raw.read("match_file_lines"), raw.read("delivery_file_lines")
+    layers.start_bronze("matches", raw.matches, match_lines)
+    layers.start_bronze("deliveries", raw.deliveries, delivery_lines)
+    return layers.ingest(match_lines, delivery_lines)
+
+
+def publish_curated_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish repaired bronze tables and their discards, build on them, and check the totals."""
+    layers, raw = Layers.within(Namespace.scratch(spark)), RawTables(spark, data_dir)
+    curation.publish_matches(raw.matches, layers.bronze)
+    curation.publish_deliveries(raw.deliveries, raw.matches, layers.bronze)
+    layers.rebuild("silver")
+    layers.rebuild("gold")
+    stored = layers.measure(curated="bronze_{}", discarded="bronze_{}_discarded")
+    checks = control_totals(layers.silver, layers.gold).drop("gold_total")
+    return stored.join(checks, "table_name", "left").select(*stored.columns, *checks.columns[1:])
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a star schema from bronze and again with the feeds applied; list its members."""
+    star, raw = StarSchema(Namespace.scratch(spark)), RawTables(spark, data_dir)
+    star.load(1, raw.matches, raw.deliveries)
+    earlier = materialize(star.members().selectExpr("dimension", "name", "member_key AS old_key"))
+    matches = MATCHES.apply(raw.matches, raw.read("match_feed")).drop("last_event_id")
+    balls = BALLS.apply(raw.deliveries, raw.read("ball_feed")).drop("last_event_id")
+    star.load(2, matches, balls)
+    return (
+        star.members()
+        .join(earlier, ["dimension", "name"], "left")
+        .join(star.uses(), ["dimension", "member_key"], "left")
+        .withColumn("uses", F.zeroifnull("uses"))
+        .select("dimension", "name", "first_load", "member_key", "old_key", "uses")
+    )
+
+
+def export_match_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every match's scorecard as a nested JSON document, and list what was written."""
+    raw = RawTables(spark, data_dir)
+    documents = match_documents(raw.matches, raw.deliveries)
+    return list_entries(export_json(documents, Namespace.scratch(spark), "match_documents"))
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from creaseline.gold.tables import GOLD_TABLES, gold_frames
 from creaseline.operators.relational import union_all
 from creaseline.plans.audit import audit_tables
-from creaseline.silver.cleaning import clean_deliveries, clean_matches
+from creaseline.silver.cleaning import SILVER_TABLES, clean_deliveries, clean_matches
 from creaseline.sources.catalog import DEFAULT_FORMAT, Namespace, run_together
 from creaseline.sources.files import Note
 
-LAYER_TABLES = {"silver": ("matches", "deliveries"), "gold": tuple(GOLD_TABLES)}
+LAYER_TABLES = {"silver": tuple(SILVER_TABLES), "gold": tuple(GOLD_TABLES)}
 
 
 class Refresh:
-    """One start of a refresh into the namespaces `<target>_silver` and `<target>_gold`.
+    """One start of a refresh into two namespaces, by default `<target>_silver` and `<target>_gold`.
 
     A note is stored for a table only after its write has committed, so a half-written table is
     never taken for finished. With `resume`, this start belongs to the last run and skips what
@@ -28,8 +28,14 @@ class Refresh:
     The costly input of the gold tables is a step of its own, kept as `<target>.ball_tallies`.
     """
 
-    def __init__(self, target: Namespace, resume: bool = False):
-        self.silver, self.gold = target.layer("silver"), target.layer("gold")
+    def __init__(
+        self,
+        target: Namespace,
+        resume: bool = False,
+        silver: Namespace | None = None,
+        gold: Namespace | None = None,
+    ):
+        self.silver, self.gold = silver or target.layer("silver"), gold or target.layer("gold")
         self._target = target
         self._layers = {"silver": self.silver, "work": target, "gold": self.gold}
         last = target.note("refresh").read() if resume else None
@@ -48,8 +54,8 @@ class Refresh:
     def publish_gold(self, tables: Iterable[str] = LAYER_TABLES["gold"]) -> None:
         """Replace gold tables, by default all, from the stored silver tables."""
 
-        def store(tallies: DataFrame) -> DataFrame:
-            self._publish("work", {"ball_tallies": tallies})
+        def store(tallies: DataFrame, partition_by: str) -> DataFrame:
+            self._publish("work", {"ball_tallies": tallies}, partition_by=partition_by)
             return self._target.read("ball_tallies")
 
         deliveries, matches = self.silver.read("deliveries"), self.silver.read("matches")
@@ -69,9 +75,9 @@ class Refresh:
             for table in tables
         )
 
-    def _publish(self, layer: str, frames: Mapping[str, DataFrame]) -> None:
+    def _publish(self, layer: str, frames: Mapping[str, DataFrame], **layout: str) -> None:
         def write(table: str) -> None:
-            self._layers[layer].replace(table, frames[table])
+            self._layers[layer].replace(table, frames[table], **layout)
             self._note(layer, table).write(self._start)
 
         if missing := self._missing(layer, frames):

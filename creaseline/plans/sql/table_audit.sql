@@ -1,6 +1,2 @@
-SELECT 'bronze_matches' AS table_name, count(*) AS row_count, 20 AS column_count FROM bronze_matches
-UNION ALL SELECT 'bronze_deliveries', count(*), 17 FROM bronze_deliveries
-UNION ALL SELECT 'match_feed', count(*), 24 FROM match_feed
-UNION ALL SELECT 'ball_feed', count(*), 22 FROM ball_feed
-UNION ALL SELECT 'match_file_lines', count(*), 4 FROM match_file_lines
-UNION ALL SELECT 'delivery_file_lines', count(*), 4 FROM delivery_file_lines
+SELECT layer, table_name, if(row_count = 0, 'empty', 'ok') AS status, row_count, column_count
+FROM published_counts JOIN published_widths USING (table_name)

@@ -10,13 +10,7 @@ from creaseline.functions.measures import total, total_if
 from creaseline.functions.parsing import number
 from creaseline.operators.relational import aggregate, named, union_all
 from creaseline.schemas import INNINGS_KEY, OVER_KEY
-from creaseline.silver.records import (
-    MATCH_DETAILS,
-    distinct_balls,
-    fingerprint,
-    placed_balls,
-    unique_matches,
-)
+from creaseline.silver.records import MATCH_DETAILS, distinct_balls, placed_balls, unique_matches
 
 
 def match_coverage(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -25,7 +19,7 @@ def match_coverage(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         matches,
         [F.col("id").alias("match_id")],
         match_rows=F.count("*"),
-        match_versions=F.count_distinct(fingerprint(MATCH_DETAILS)),
+        match_versions=F.count_distinct(F.struct(*MATCH_DETAILS)),
     )
     balls = aggregate(deliveries, ["match_id"], ball_rows=F.count("*"))
     counts = {name: total(name) for name in ("match_rows", "match_versions", "ball_rows")}

@@ -1,24 +1,25 @@
 """Repaired copies of the bronze tables, for a refresh that is not distorted by dirty records.
 
-They keep the bronze schemas, so their names can be given to `run_refresh` in place of the raw ones.
+They keep the bronze schemas, so silver and gold can be built from them in place of the raw ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.labels import flag
 from creaseline.functions.laws import OVERS_PER_INNINGS
-from creaseline.functions.parsing import PLACEHOLDERS
+from creaseline.functions.parsing import PLACEHOLDERS, day_first_date, iso_date
 from creaseline.operators.lookup import Lookup
-from creaseline.operators.relational import aggregate
-from creaseline.quality.duplicates import one_row_per_ball, winning_versions
-from creaseline.quality.players import ROLE_TEAMS
+from creaseline.operators.relational import aggregate, union_all
+from creaseline.quality.duplicates import one_row_per_ball, set_aside, winning_versions
+from creaseline.quality.players import ROLE_TEAMS, resolve_players
 from creaseline.quality.venues import venue_variants
-from creaseline.schemas import BRONZE_DELIVERIES, BRONZE_MATCHES
+from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, BRONZE_MATCHES
+from creaseline.sources.catalog import Namespace
 
 
 def _tidied(rows: DataFrame, categories: Iterable[str]) -> DataFrame:
@@ -44,12 +45,32 @@ def _overs_from_one(balls: DataFrame, deliveries: DataFrame) -> DataFrame:
     return shifted.withColumn("over", F.col("over") + F.zeroifnull("_shift")).drop("_shift")
 
 
+def _as_a_side(name: str) -> Column:
+    """A team as the match's two sides spell it, where only its case or outer spaces differ."""
+    sides = F.col("team1"), F.col("team2")
+    alike = [F.when(F.upper(F.trim(name)) == F.upper(F.trim(side)), side) for side in sides]
+    return F.coalesce(F.when(F.col(name).isin(*sides), F.col(name)), *alike, name)
+
+
+def _one_row_per_match(matches: DataFrame) -> DataFrame:
+    return winning_versions(matches.select(BRONZE_MATCHES.names).dropna(subset=["id"]), ["id"])
+
+
 def curate_matches(matches: DataFrame) -> DataFrame:
-    """The most frequent version of each match, tidied, under its ground's canonical name."""
-    kept = winning_versions(matches.select(BRONZE_MATCHES.names).dropna(subset=["id"]), ["id"])
+    """The most frequent version of each match, tidied, under its ground's canonical name.
+
+    Winners are spelt as the sides are, and dates that can be read are written year first.
+    """
     grounds = venue_variants(matches).select("venue", "canonical_venue")
-    tidy = _tidied(_respelt(kept, ["venue"], grounds), ["toss_decision", "result"])
-    return tidy.withColumn("super_over", F.upper(F.trim("super_over"))).select(BRONZE_MATCHES.names)
+    respelt = _respelt(_one_row_per_match(matches), ["venue"], grounds)
+    repairs = {
+        "super_over": F.upper(F.trim("super_over")),
+        "winner": _as_a_side("winner"),
+        "toss_winner": _as_a_side("toss_winner"),
+        "date": F.coalesce(F.coalesce(iso_date("date"), day_first_date("date")).cast("string"), "date"),
+    }
+    tidy = _tidied(respelt, ["toss_decision", "result"])
+    return tidy.withColumns(repairs).select(BRONZE_MATCHES.names)
 
 
 def curate_deliveries(deliveries: DataFrame, identities: DataFrame) -> DataFrame:
@@ -57,3 +78,33 @@ def curate_deliveries(deliveries: DataFrame, identities: DataFrame) -> DataFrame
     balls = _tidied(one_row_per_ball(deliveries), ["extras_type", "dismissal_kind"])
     balls = _respelt(balls, ROLE_TEAMS, identities.select("name", "canonical_name"))
     return _overs_from_one(balls, deliveries).select(BRONZE_DELIVERIES.names)
+
+
+def _discarded(raw: DataFrame, kept: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All raw rows but one copy of each kept one, with a `reason` and how many `rows` each is."""
+    losers = set_aside(raw, kept, key)
+    lost = aggregate(losers.where("reason = 'losing_version'"), key, lost=F.count("*"))
+    surplus = F.col("copies") - F.zeroifnull("lost") - 1
+    repeats = kept.where("copies > 1").join(lost, list(key), "left").where(surplus > 0)
+    repeats = repeats.select(*raw.columns, F.lit("repeat").alias("reason"), surplus.alias("rows"))
+    return union_all([repeats, losers.withColumn("rows", F.lit(1))])
+
+
+def publish_matches(matches: DataFrame, target: Namespace) -> DataFrame:
+    """Publish and return the curated `bronze_matches`, beside `bronze_matches_discarded`."""
+    raw = matches.select(BRONZE_MATCHES.names)
+    discarded = _discarded(raw, _one_row_per_match(raw), ["id"])
+    target.replace_all({"bronze_matches": curate_matches(raw), "bronze_matches_discarded": discarded})
+    return target.read("bronze_matches")
+
+
+def publish_deliveries(deliveries: DataFrame, matches: DataFrame, target: Namespace) -> DataFrame:
+    """Publish and return the curated `bronze_deliveries`, beside `bronze_deliveries_discarded`."""
+    raw = deliveries.select(BRONZE_DELIVERIES.names)
+    target.replace_all(
+        {
+            "bronze_deliveries": curate_deliveries(raw, resolve_players(raw, matches)),
+            "bronze_deliveries_discarded": _discarded(raw, one_row_per_ball(raw), BALL_KEY),
+        }
+    )
+    return target.read("bronze_deliveries")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, all_of, union_all
-from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES
-from creaseline.silver.records import BALL_DETAILS, split_by_repeats
+from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, OVER_KEY
+from creaseline.silver.records import placed_balls
 from creaseline.sources.catalog import Namespace
 
 
@@ -33,24 +33,31 @@ def winning_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def one_row_per_ball(deliveries: DataFrame) -> DataFrame:
-    """The winning version of every ball whose key is complete."""
-    alone, others = split_by_repeats(deliveries.select(BRONZE_DELIVERIES.names))
+    """The winning version of every ball whose key is complete.
+
+    Few overs repeat a ball, and they can be found from the keys alone: they have more rows than
+    ball numbers. Only their balls are compared in full.
+    """
+    balls = placed_balls(deliveries.select(BRONZE_DELIVERIES.names))
+    numbers_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ball)")))
+    overs = aggregate(balls, OVER_KEY, repeats=F.count("*") > numbers_seen)
+    suspects = Lookup(overs.where("repeats").drop("repeats"), OVER_KEY)
+    alone, others = (suspects.join(balls, how) for how in ("left_anti", "left_semi"))
     once = dict.fromkeys(["copies", "versions"], F.lit(1).cast("long"))
     return union_all([alone.withColumns(once), winning_versions(others, BALL_KEY)])
 
 
-def set_aside(deliveries: DataFrame, kept: DataFrame) -> DataFrame:
-    """The raw rows that no kept ball stands for, each with its `reason`."""
-    details = F.struct(*BALL_DETAILS)
-    contested = kept.where(F.col("versions") > 1).select(*BALL_KEY, details.alias("kept"))
-    rivals = Lookup(contested, BALL_KEY).join(deliveries, "inner")
+def set_aside(raw: DataFrame, kept: DataFrame, key: Sequence[str] = BALL_KEY) -> DataFrame:
+    """The raw rows that none of their `winning_versions` stands for, each with its `reason`."""
+    details = F.struct(*[name for name in raw.columns if name not in key])
+    contested = kept.where(F.col("versions") > 1).select(*key, details.alias("kept"))
+    rivals = Lookup(contested, key).join(raw, "inner")
     reasons = {
         "losing_version": rivals.where(details != F.col("kept")),
-        "missing_key": deliveries.where(~all_of(F.isnotnull(name) for name in BALL_KEY)),
+        "missing_key": raw.where(~all_of(F.isnotnull(name) for name in key)),
     }
     return union_all(
-        rows.select(*deliveries.columns, F.lit(reason).alias("reason"))
-        for reason, rows in reasons.items()
+        rows.select(*raw.columns, F.lit(reason).alias("reason")) for reason, rows in reasons.items()
     )
 
 

@@ -29,8 +29,6 @@ ROLE_TEAMS = {
     "bowler": "bowling_team",
     "fielder": "bowling_team",
 }
-# In a shorter surname, one other letter is more likely another name than a slip.
-SHORTEST_SURNAME = 5
 TIMES_BETTER_KNOWN = 3
 
 
@@ -87,9 +85,7 @@ def _likely_slips(careers: DataFrame) -> DataFrame:
     forms = F.transform(
         F.sequence(length - surname + 1, length + 1), lambda at: F.overlay("bare", F.lit(""), at, 1)
     )
-    shortened = spells.where(surname >= SHORTEST_SURNAME).withColumn(
-        "form", F.explode(F.array_distinct(forms))
-    )
+    shortened = spells.withColumn("form", F.explode(F.array_distinct(forms)))
     evidence = F.struct("matches", "key", "bare", "first_season", "last_season")
     elected = aggregate(shortened, ["team", "form"], best=F.max(evidence), keys=F.count("*"))
     outside = (F.col("first_season") < F.col("best.first_season")) | (

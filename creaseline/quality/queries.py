@@ -76,11 +76,10 @@ def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze matches repaired: one row per id, one name per ground and no placeholders."""
-    return curation.curate_matches(RawTables(spark, data_dir).matches)
+    return curation.publish_matches(RawTables(spark, data_dir).matches, Namespace.scratch(spark))
 
 
 def curated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze balls repaired: one row per ball, one name per player and overs from 1."""
     raw = RawTables(spark, data_dir)
-    identities = players.resolve_players(raw.deliveries, raw.matches)
-    return curation.curate_deliveries(raw.deliveries, identities)
+    return curation.publish_deliveries(raw.deliveries, raw.matches, Namespace.scratch(spark))

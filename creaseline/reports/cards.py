@@ -1,4 +1,4 @@
-"""Batting cards and bowling figures by the laws of the game, as a scorer would print them."""
+"""Batting, bowling and fielding cards by the laws of the game, as a scorer would print them."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from creaseline.functions.laws import (
     is_legal,
 )
 from creaseline.functions.measures import total, total_if
+from creaseline.functions.parsing import is_present
 from creaseline.functions.ratios import exact_per_over, scorers_overs
 from creaseline.operators.blocked_window import BlockedWindow
 from creaseline.operators.relational import aggregate, named, sums
@@ -20,6 +21,13 @@ from creaseline.schemas import INNINGS_KEY, OVER_KEY
 from creaseline.silver.records import distinct_balls, placed_balls
 from creaseline.sources.scratch import checkpoint
 
+# The kinds of dismissal behind each figure of a fielding card.
+FIELDING_CREDITS = {
+    "catches": ("caught", "caught and bowled"),
+    "stumpings": ("stumped",),
+    "run_outs": ("run out",),
+}
+
 
 def _time_at_crease(deliveries: DataFrame) -> DataFrame:
     """Per innings and player at either end: runs, balls faced and a sortable `arrival`."""
@@ -96,3 +104,17 @@ def bowling_figures(deliveries: DataFrame) -> DataFrame:
         *["runs_conceded", "dots", "maidens", "wickets"],
         exact_per_over("runs_conceded", "legal_balls").alias("economy"),
     )
+
+
+def fielding_cards(deliveries: DataFrame) -> DataFrame:
+    """Each player's catches, stumpings and run-outs in an innings; a return catch is the bowler's."""
+    kind = F.col("dismissal_kind")
+    fielded = (F.col("is_wicket") == 1) & kind.isin(*sum(FIELDING_CREDITS.values(), ()))
+    player = F.when(kind == "caught and bowled", F.col("bowler")).otherwise(F.col("fielder"))
+    credits = distinct_balls(deliveries.where(fielded), "dismissal_kind", player=player)
+    return aggregate(
+        credits.where(is_present("player")),
+        [*INNINGS_KEY, "player"],
+        **{name: F.count_if(kind.isin(*kinds)) for name, kinds in FIELDING_CREDITS.items()},
+        dismissals=F.count("*"),
+    )

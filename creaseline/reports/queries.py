@@ -96,6 +96,11 @@ def official_bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.bowling_figures(RawTables(spark, data_dir).deliveries)
 
 
+def official_fielding_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catches, stumpings and run-outs of every fielder in every innings."""
+    return cards.fielding_cards(RawTables(spark, data_dir).deliveries)
+
+
 def over_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score after every over, with the chasing side's lead at the same stage."""
     return innings.over_progression(RawTables(spark, data_dir).deliveries)

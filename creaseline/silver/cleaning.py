@@ -56,6 +56,9 @@ def clean_deliveries(raw: DataFrame) -> DataFrame:
     return conform(raw, BRONZE_DELIVERIES).fillna(DELIVERY_FILLS).withColumns(flags)
 
 
+SILVER_TABLES = {"matches": clean_matches, "deliveries": clean_deliveries}
+
+
 def silver_frames(raw: RawTables) -> tuple[DataFrame, DataFrame]:
     """The cleaned deliveries and matches of a folder, without storing them."""
     return clean_deliveries(raw.deliveries), clean_matches(raw.matches)
@@ -68,4 +71,6 @@ def enrich_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     matches only while they are small, and beyond that splits the partition of a hot match id.
     """
     context = matches.select(*MATCH_CONTEXT)
-    return deliveries.join(context, F.col("match_id") == F.col("id"), "left")
+    # Balls without an id can match nothing, so they are scattered rather than sent to one task.
+    scattered = F.coalesce("match_id", F.xxhash64(*[deliveries[n] for n in deliveries.columns]))
+    return deliveries.join(context, (scattered == F.col("id")) & F.isnotnull("match_id"), "left")

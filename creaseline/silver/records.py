@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from creaseline.functions.laws import is_legal
 from creaseline.functions.measures import total
 from creaseline.functions.parsing import iso_date
-from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, named
-from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, BRONZE_MATCHES, INNINGS_KEY, OVER_KEY
+from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, BRONZE_MATCHES, INNINGS_KEY
 
 MATCH_DETAILS = tuple(name for name in BRONZE_MATCHES.names if name != "id")
 BALL_DETAILS = tuple(name for name in BRONZE_DELIVERIES.names if name not in BALL_KEY)
@@ -59,31 +58,14 @@ def placed_balls(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropna(subset=BALL_KEY)
 
 
-def split_by_repeats(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The placed balls in two parts: those known to be alone with their key, and the others.
-
-    Few overs repeat a ball, and they can be found from the keys alone: they have more rows than
-    ball numbers. While they are few enough to broadcast, only their balls are left to be compared
-    in a shuffle. Beyond that, picking them out would shuffle everything anyway, so all are left.
-    """
-    balls = placed_balls(deliveries)
-    numbers_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ball)")))
-    overs = aggregate(balls, OVER_KEY, repeats=F.count("*") > numbers_seen)
-    suspects = Lookup(overs.where("repeats").drop("repeats"), OVER_KEY)
-    if not suspects.is_small:
-        return balls.limit(0), balls
-    return suspects.join(balls, "left_anti"), suspects.join(balls, "left_semi")
-
-
 def distinct_balls(deliveries: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """The ball key and the columns asked for, once per different placed row.
 
     Rows that share a key but differ anywhere else, even in a column not asked for, all stay.
     """
-    alone, others = split_by_repeats(deliveries)
-    wanted = [*BALL_KEY, *columns, *named(derived)]
-    versions = others.select(*wanted, fingerprint(BALL_DETAILS).alias("_version")).distinct()
-    return alone.select(wanted).union(versions.drop("_version"))
+    version = fingerprint(BALL_DETAILS).alias("_version")
+    balls = placed_balls(deliveries).select(*BALL_KEY, *columns, *named(derived), version)
+    return balls.distinct().drop("_version")
 
 
 def scoring_totals(deliveries: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:

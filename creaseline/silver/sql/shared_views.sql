@@ -108,4 +108,9 @@ WITH read_matches AS NOT MATERIALIZED (
     UNION ALL SELECT 'gold', 'venue_stats', count(DISTINCT (venue, city, inning)) FROM enriched
     UNION ALL SELECT 'gold', 'phase_stats',
         count(DISTINCT (match_id, season, inning, batting_team, bowling_team, phase)) FROM enriched
+), published_widths (table_name, column_count) AS (
+    VALUES ('matches', 22), ('deliveries', 20), ('match_summary', 24), ('batting_scorecard', 18),
+           ('bowling_scorecard', 18), ('team_season_stats', 8), ('batter_season_stats', 17),
+           ('bowler_season_stats', 16), ('partnership_stats', 10), ('venue_stats', 14),
+           ('toss_analysis', 5), ('toss_venue_analysis', 5), ('phase_stats', 14)
 )

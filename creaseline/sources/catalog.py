@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote
@@ -127,34 +127,58 @@ class Namespace:
         self.replace(table, rows)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to the table, creating it if it is missing."""
+    def clear(self, table: str) -> None:
+        """Remove all rows of an unpartitioned table."""
+        self.replace(table, no_rows_of(self.read(table)))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an unpartitioned table, creating it if it is missing."""
         if self.has(table):
-            self._write_into(table, rows.to(self.read(table).schema), "append", partition_by)
+            self._write_into(table, rows.to(self.read(table).schema), "append")
         else:
-            self.replace(table, rows, partition_by)
-
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace just those partitions of an existing table that the rows fall in."""
-        self._write_into(table, rows, "overwrite", partition_by)
+            self.replace(table, rows)
 
-    def drop_partition(self, table: str, partition_by: str, value: int | str) -> None:
-        """Remove a partition with its rows. Dropping it from the catalog alone would leave them."""
-        name, partition = self.find(table), f"PARTITION ({partition_by} = :value)"
+    def partitions(self, table: str) -> list[str]:
+        """The values of a table's one partition column; none if the table does not exist."""
+        if not self.has(table):
+            return []
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return [row[0].partition("=")[2] for row in listed]
+
+    def write_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, values: Sequence[str], mode: str
+    ) -> None:
+        """'append' to or 'overwrite' the partitions that the rows fall in, all among `values`.
+
+        Only those of them that are new are registered, so the table's folders are never listed.
+        """
+        if self.has(table) and (new := sorted(set(values) - set(self.partitions(table)))):
+            added = " ".join(f"PARTITION ({partition_by} = ?)" for _ in new)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {added}", new)
+        self._write_into(table, rows, mode, partition_by)
+
+    def clear_partition(self, table: str, partition_by: str, value: str) -> None:
+        """Remove the rows of one partition."""
+        partition = f"{self.find(table)} PARTITION ({partition_by} = :value)"
         nothing = no_rows_of(self.read(table).drop(partition_by))
-        insert = f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{nothing}}"
+        insert = f"INSERT OVERWRITE {partition} SELECT * FROM {{nothing}}"
         self.spark.sql(insert, {"value": value}, nothing=nothing)
-        self.spark.sql(f"ALTER TABLE {name} DROP {partition}", {"value": value})
 
-    def _write_into(self, table: str, rows: DataFrame, mode: str, partition_by: str | None) -> None:
+    def drop_partition(self, table: str, partition_by: str, value: str) -> None:
+        """Remove a partition with its rows. Dropping it from the catalog alone would leave them."""
+        self.clear_partition(table, partition_by, value)
+        drop = f"ALTER TABLE {self.find(table)} DROP PARTITION ({partition_by} = :value)"
+        self.spark.sql(drop, {"value": value})
+
+    def _write_into(
+        self, table: str, rows: DataFrame, mode: str, partition_by: str | None = None
+    ) -> None:
         options = {
             "partitionOverwriteMode": "dynamic",
             # Under the default id, the committer would also publish what a killed job left behind.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
         rows.write.save(self.folder(table), self.table_format, mode, partition_by, **options)
-        if partition_by and self.has(table):
-            self.spark.catalog.recoverPartitions(self.qualified(table))
 
 
 def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:

@@ -48,7 +48,7 @@ def checkpoint_with(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return stored, {name: observation.get.get(name) for name in measures}
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame now and read it back from Parquet in the shared folder.
 
     A checkpoint keeps the planner's size estimate, and the estimate of a frame that is joined to
@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/{fresh_name()}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creaseline.feeds.season_totals import TOTALS_FINER
 from creaseline.functions.laws import striker_out
-from creaseline.functions.measures import total, total_if
+from creaseline.functions.measures import total
 from creaseline.functions.ratios import percent
-from creaseline.operators.lookup import Lookup
-from creaseline.operators.relational import aggregate, join_null_safe, no_rows_of
+from creaseline.operators.lookup import KeySet
+from creaseline.operators.relational import aggregate, join_null_safe, no_rows_of, sums, union_all
+from creaseline.operators.tally import Tally, tally
 from creaseline.silver.cleaning import clean_deliveries
-from creaseline.sources.scratch import cached
+from creaseline.sources.ranged import RangeTable
+from creaseline.sources.scratch import checkpoint
 from creaseline.streaming.sinks import StreamTarget
 
-# Adaptive execution is off in a stateful stream, so the salts alone have to spread a hot match.
-JOIN_SALTS = 32
+_ENTRY = ("season", "batter")
+_COUNTED = ("runs_scored", "balls_faced", "fours", "sixes", "dismissals")
 
 
 def append_silver_deliveries(balls: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -24,10 +27,25 @@ def append_silver_deliveries(balls: DataFrame, target: StreamTarget) -> Streamin
     return target.append(clean_deliveries(balls))
 
 
-def _with_season(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """Streamed balls with each `season` their match has, and its number of rows as `weight`."""
-    seasons = aggregate(matches, [F.col("id").alias("match_id"), "season"], weight=F.count("*"))
-    return Lookup(seasons, ["match_id"], JOIN_SALTS).join(balls, "left").fillna({"weight": 1})
+def _leaderboard(target: StreamTarget) -> RangeTable:
+    rows = 1 + target.partition_rows // TOTALS_FINER
+    return RangeTable(target.namespace, target.table, F.xxhash64(*_ENTRY), rows)
+
+
+def read_leaderboard(target: StreamTarget) -> DataFrame:
+    """The table that `keep_batter_leaderboard` keeps."""
+    return _leaderboard(target).read().drop("last_batch")
+
+
+def _per_match(balls: DataFrame) -> Tally:
+    off_the_bat = F.col("batsman_runs")
+    counts = map(F.count_if, [F.isnotnull("ball"), off_the_bat == 4, off_the_bat == 6, striker_out()])
+    return tally(balls, ["batter"], dict(zip(_COUNTED, [total(off_the_bat), *counts], strict=True)))
+
+
+def _entries(parts: DataFrame) -> DataFrame:
+    summed = aggregate(parts, _ENTRY, **sums(*_COUNTED), last_batch=F.max("last_batch"))
+    return summed.withColumn("strike_rate", percent("runs_scored", "balls_faced"))
 
 
 def keep_batter_leaderboard(
@@ -35,32 +53,26 @@ def keep_batter_leaderboard(
 ) -> StreamingQuery:
     """Keep batting totals per season and batter current.
 
-    The matches are read once, at the start. The running totals are the stream's state, one entry
-    per leaderboard row. Each batch emits the rows it changed, and only their seasons are rewritten.
+    A batch is summed per match and batter, looks up only its own matches, and is added to the
+    stored rows. Each row notes the `last_batch` that it took in, so a replay adds nothing twice.
     """
-    off_the_bat = F.col("batsman_runs")
-    counted = {
-        "balls_faced": F.col("ball").isNotNull(),
-        "fours": off_the_bat == 4,
-        "sixes": off_the_bat == 6,
-        "dismissals": striker_out(),
-    }
-    keys = ["season", "batter"]
-    totals = aggregate(
-        _with_season(balls, matches),
-        keys,
-        runs_scored=total(off_the_bat * F.col("weight")),
-        **{name: total_if(condition, "weight") for name, condition in counted.items()},
-    ).withColumn("strike_rate", percent("runs_scored", "balls_faced"))
-
-    leaderboard = target.by_season()
-    leaderboard.create_if_missing(no_rows_of(totals))
-
-    def upsert(changed: DataFrame, _number: int) -> None:
+
+    def additions(summed: Tally, their_matches: DataFrame, number: int) -> DataFrame:
+        by_season = summed.by(their_matches, "season")
+        return _entries(by_season.withColumn("last_batch", F.lit(number).cast("long")))
+
+    leaderboard = _leaderboard(target)
+    leaderboard.create_if_missing(additions(_per_match(no_rows_of(balls)), matches, 0))
+
+    def add(batch: DataFrame, number: int) -> None:
+        summed = Tally(checkpoint(_per_match(batch).rows), _COUNTED)
+        their_matches = KeySet(summed.rows, F.col("match_id")).scan(matches, "id")
+        new = checkpoint(additions(summed, their_matches, number))
+
         def updated(stored: DataFrame) -> DataFrame:
-            return join_null_safe(stored, changed, keys, "left_anti").unionByName(changed)
+            done = stored.where(F.col("last_batch") >= number)
+            return _entries(union_all([stored, join_null_safe(new, done, _ENTRY, "left_anti")]))
 
-        with cached(changed):
-            leaderboard.rewrite(leaderboard.partitions_of(changed), updated)
+        leaderboard.rewrite(leaderboard.partitions_of(new), updated)
 
-    return target.each_batch(totals, upsert)
+    return target.each_batch(balls, add)

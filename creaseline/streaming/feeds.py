@@ -10,11 +10,12 @@ from creaseline.feeds.messages import MATCHES
 from creaseline.feeds.season_totals import SeasonTotals
 from creaseline.functions.laws import league_points
 from creaseline.gold.results import RECORD_COLUMNS, team_results
+from creaseline.operators.lookup import KeySet
 from creaseline.operators.relational import no_rows_of, union_all
 from creaseline.schemas import BALL_KEY
 from creaseline.silver.cleaning import clean_matches
 from creaseline.streaming import live
-from creaseline.streaming.journal import Touched, append_once, follow_matches, keep_per_match
+from creaseline.streaming.journal import append_once, follow_matches, keep_per_match
 from creaseline.streaming.sinks import StreamTarget
 
 LATE_AFTER_MICROS = 60 * 1_000_000
@@ -67,13 +68,19 @@ def _standing_results(messages: DataFrame) -> DataFrame:
     return team_results(clean_matches(completed)).withColumn("points", league_points())
 
 
+def stored_standings(target: StreamTarget) -> SeasonTotals:
+    """The table that `keep_standings` keeps."""
+    measures = [*RECORD_COLUMNS, "points"]
+    return SeasonTotals(target.namespace, target.table, ["team"], measures, target.partition_rows)
+
+
 def keep_standings(match_feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the standings current, taking back results that are overturned or withdrawn."""
     messages = match_feed.drop("sent_at").withColumn("match_id", F.col("id"))
-    standings = SeasonTotals(target.namespace, target.table, ["team"], [*RECORD_COLUMNS, "points"])
+    standings = stored_standings(target)
     standings.start_from(_standing_results(no_rows_of(messages)))
 
-    def update(touched: Touched) -> None:
-        standings.restate(touched.matches, _standing_results(touched.messages))
+    def update(matches: KeySet, so_far: DataFrame) -> None:
+        standings.restate(matches, _standing_results(so_far))
 
     return follow_matches(messages, update, target)

@@ -9,59 +9,36 @@ that holds its own matches.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from creaseline.operators.lookup import Lookup
+from creaseline.operators.lookup import KeySet
 from creaseline.operators.relational import no_rows_of
-from creaseline.sources.partitioned import Partitions
-from creaseline.sources.scratch import cached
 from creaseline.streaming.sinks import StreamTarget
 
 # Each feed numbers its own messages, so in a journal of two feeds `op` tells equal ids apart.
 _IDENTITY = ["event_id", "op"]
-# Every batch adds a file to the partitions in play, so from time to time these are merged.
-BATCHES_PER_COMPACTION = 50
-
-
-@dataclass(frozen=True)
-class Touched:
-    """The `matches` that a batch mentions, their `partitions`, and all their `messages` so far."""
-
-    matches: Lookup
-    partitions: Partitions
-    messages: DataFrame
 
 
 def append_once(messages: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append every distinct message, each with a `match_id`, to the target table."""
     table = target.by_match()
     table.create_if_missing(no_rows_of(messages))
-
-    def take_in(batch: DataFrame, _number: int) -> None:
-        table.append_unseen(table.partitions_of(batch), batch.distinct(), _IDENTITY)
-
-    return target.each_batch(messages, take_in)
+    return target.each_batch(messages, lambda batch, _: table.append_unseen(batch, _IDENTITY))
 
 
 def follow_matches(
-    messages: DataFrame, update: Callable[[Touched], None], target: StreamTarget
+    messages: DataFrame, update: Callable[[KeySet, DataFrame], None], target: StreamTarget
 ) -> StreamingQuery:
-    """Record each batch in `<table>_journal`, then call `update` for the matches it mentions."""
+    """Record each batch in `<table>_journal`; `update` gets its matches and all their messages."""
     journal = target.by_match("_journal")
     journal.create_if_missing(no_rows_of(messages))
 
-    def take_in(batch: DataFrame, number: int) -> None:
-        with cached(batch.select("match_id").distinct()) as match_ids:
-            partitions = journal.partitions_of(match_ids)
-            journal.append_unseen(partitions, batch.distinct(), _IDENTITY)
-            matches = Lookup(match_ids, ["match_id"], keep=False)
-            so_far = matches.join(journal.read(partitions), "left_semi")
-            update(Touched(matches, partitions, so_far))
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            journal.rewrite(partitions, lambda stored: stored)
+    def take_in(batch: DataFrame, _number: int) -> None:
+        journal.append_unseen(batch, _IDENTITY)
+        matches = KeySet(batch, journal.key)
+        update(matches, journal.rows_with(matches))
 
     return target.each_batch(messages, take_in)
 
@@ -77,11 +54,7 @@ def keep_per_match(
     table = target.by_match()
     table.create_if_missing(derive(no_rows_of(messages)))
 
-    def update(touched: Touched) -> None:
-        current = derive(touched.messages)
-        table.rewrite(
-            touched.partitions,
-            lambda stored: touched.matches.join(stored, "left_anti").unionByName(current),
-        )
+    def update(matches: KeySet, so_far: DataFrame) -> None:
+        table.replace_keys(matches, derive(so_far))
 
     return follow_matches(messages, update, target)

@@ -31,7 +31,7 @@ def stream_batter_season_totals(spark: SparkSession, data_dir: str) -> DataFrame
     raw = RawTables(spark, data_dir)
     balls = raw.stream("bronze_deliveries")
     target = _catch_up(bronze.keep_batter_leaderboard, "leaderboard", balls, raw.matches)
-    return target.by_season().read()
+    return bronze.read_leaderboard(target)
 
 
 def stream_dedupe_ball_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def stream_balls_with_toss(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the standings current, taking back results that are overturned or withdrawn."""
     feed = RawTables(spark, data_dir).stream("match_feed")
-    return _catch_up(feeds.keep_standings, "standings", feed).by_season().read()
+    return feeds.stored_standings(_catch_up(feeds.keep_standings, "standings", feed)).read()

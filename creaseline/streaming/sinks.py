@@ -6,10 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.partitioned import MatchBuckets, PartitionedTable, season_table
+from creaseline.sources.ranged import PARTITION_ROWS, RangeTable
 
 
 @dataclass(frozen=True)
@@ -23,15 +24,12 @@ class StreamTarget:
     namespace: Namespace
     table: str
     interval: str | None = None
-    buckets: MatchBuckets = MatchBuckets()
+    partition_rows: int = PARTITION_ROWS
 
-    def by_match(self, suffix: str = "") -> PartitionedTable:
+    def by_match(self, suffix: str = "") -> RangeTable:
         """The table, or a helper table named after it, partitioned by match."""
-        return self.buckets.table(self.namespace, self.table + suffix)
-
-    def by_season(self) -> PartitionedTable:
-        """The table, partitioned by season."""
-        return season_table(self.namespace, self.table)
+        name = self.table + suffix
+        return RangeTable(self.namespace, name, F.col("match_id"), self.partition_rows)
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append a stream's rows exactly once."""

@@ -13,7 +13,7 @@ from tests.support.rows import file_lines, message
 
 INT_EXTREMES = [2**31 - 1, -(2**31)]
 IDS = [*range(1, 37), 0, -9000, 2**63 - 1, -(2**63)]
-SEASONS = ["2016", "2020/21"] * 6 + ["", " 2016", "x=1%2F:", "X", "x", "été"]
+SEASONS = ["2016", "2020/21"] * 6 + ["", " 2016", "x=1%2F:", "X", "x", "été" * 100]
 TEAMS = ["A", "B", "C"] * 4 + ["a", "", "No Result"]
 # The last two sort one way by code point and the other way as UTF-16.
 PLAYERS = ["p", "q", "r"] * 4 + ["p_q", "q_r", "P", "p ", "", "NA", "not_out", "é", "ｚ", "😀"]

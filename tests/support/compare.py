@@ -1,10 +1,12 @@
 """Comparing frames with each other and with SQL definitions, exactly and in any row order."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from creaseline.definitions import sql_definition
 
@@ -52,3 +54,14 @@ def stored_files(folder):
     root = Path(folder.removeprefix("file:"))
     files = (path for path in root.rglob("[!.]*") if path.is_file() and path.name != "_SUCCESS")
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
+
+
+@contextmanager
+def rows_written(folder):
+    """Once the block has ended: how many rows it wrote to each table below a local folder."""
+    before, written = stored_files(folder), Counter()
+    yield written
+    for name, _ in stored_files(folder).items() - before.items():
+        if name.endswith(".parquet"):
+            rows = pq.read_metadata(Path(folder.removeprefix("file:"), name)).num_rows
+            written[name.split("/")[0]] += rows

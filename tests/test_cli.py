@@ -1,7 +1,7 @@
 from creaseline.cli import main
 from creaseline.registry import all_queries
 from creaseline.reports.queries import head_to_head
-from tests.support.compare import assert_meets_definition
+from tests.support.compare import assert_meets_definition, stored_files
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -26,3 +26,24 @@ def test_landed_files_can_be_taken_all_the_way_to_gold(spark, small, tmp_path, c
     assert "toss_venue_analysis" in capsys.readouterr().out
     assert spark.table("from_files_gold.match_summary").count() == small.matches.count()
     assert spark.table("from_files_silver.deliveries").count() == small.deliveries.count()
+
+
+def test_each_layer_can_be_rebuilt_and_audited_alone_in_its_own_place(spark, small, tmp_path, capsys):
+    places = {layer: str(tmp_path / layer) for layer in ("bronze", "silver", "gold")}
+    target = ["--namespace", "landing", "--location", places["bronze"]]
+    target += ["--silver", "typed", "--silver-location", places["silver"]]
+    target += ["--gold", "reporting", "--gold-location", places["gold"]]
+    for table in ("bronze_matches", "bronze_deliveries"):
+        small.read(table).write.parquet(f"{places['bronze']}/{table}")
+
+    def layers_changed_by(*command):
+        before = {layer: stored_files(place) for layer, place in places.items()}
+        main([*command, *target])
+        return [layer for layer, place in places.items() if stored_files(place) != before[layer]]
+
+    assert layers_changed_by("rebuild", "silver") == ["silver"]
+    assert capsys.readouterr().out.count("|missing") == 11
+    assert layers_changed_by("rebuild", "gold") == ["gold"]
+    assert layers_changed_by("audit") == []
+    assert capsys.readouterr().out.count("|ok") == 2 * 13
+    assert spark.table("reporting.match_summary").count() == spark.table("typed.matches").count()

@@ -12,6 +12,13 @@ from tests.support.compare import assert_meets_definition
 QUERIES = all_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 UNDEFINED = [name for name in QUERIES if name not in DEFINED]
+# Overall figures and reports on tables have rows whatever the input is.
+ROWS_WITHOUT_INPUT = {
+    "approx_season_participants": 1,
+    "incremental_gold_refresh": 11,
+    "ingest_and_publish": 17,
+    "publish_curated_layers": 17,
+}
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -24,5 +31,4 @@ def test_query_meets_its_definition(spark, small, awkward, empty, name):
 
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_query_without_a_definition_copes_with_empty_tables(spark, empty, name):
-    overall_rows = 1 if name == "approx_season_participants" else 0
-    assert len(QUERIES[name](spark, empty.folder).collect()) == overall_rows
+    assert len(QUERIES[name](spark, empty.folder).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

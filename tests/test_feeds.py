@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,17 +12,24 @@ from creaseline.feeds.batter_seasons import (
 )
 from creaseline.feeds.merge import MergedTable
 from creaseline.feeds.messages import BALLS, MATCHES
+from creaseline.feeds.past_standings import standings_at, standings_history
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.partitioned import MatchBuckets, PartitionedTable
-from tests.support.compare import assert_meets_definition, assert_rows, rows_of, stored_files
+from creaseline.sources.partitioned import PartitionedTable
+from tests.support.compare import (
+    assert_meets_definition,
+    assert_rows,
+    rows_of,
+    rows_written,
+    stored_files,
+)
 from tests.support.faults import forget_tables, stopped_at
-from tests.support.rows import frame, match, matches, message
+from tests.support.rows import START_OF_PLAY, ball, balls, frame, match, matches, message
 
 
 def test_merging_newer_messages_first_ends_in_the_same_table(namespace, awkward):
     feed = awkward.read("ball_feed")
     is_newer = F.hour("event_time") > 12
-    table = MergedTable(namespace, "balls", BALLS, MatchBuckets(span=8, count=4))
+    table = MergedTable(namespace, "balls", BALLS, partition_rows=200)
     table.start_from(awkward.deliveries)
     table.merge(feed.where(is_newer))
     table.merge(feed.where(~is_newer))
@@ -45,7 +54,7 @@ def test_a_stopped_merge_can_be_run_again_any_number_of_times(namespace, awkward
 def test_updated_totals_equal_a_rebuild_wherever_a_run_stopped(spark, namespace, awkward, stop_in):
     match_feed, ball_feed = awkward.read("match_feed"), awkward.read("ball_feed")
     inputs = awkward.matches, awkward.deliveries, match_feed, ball_feed
-    with stopped_at(PartitionedTable, "rewrite", lambda table, *_: table.name == stop_in):
+    with stopped_at(PartitionedTable, "commit", lambda table, *_: table.name == stop_in):
         update_batter_seasons(namespace, *inputs)
     update_batter_seasons(namespace, *inputs)
 
@@ -56,6 +65,59 @@ def test_updated_totals_equal_a_rebuild_wherever_a_run_stopped(spark, namespace,
     assert rows_of(batter_season_totals(namespace).read()) == rows_of(rebuilt.read())
 
 
+@pytest.mark.parametrize("kind", ["matches", "balls"])
+def test_merging_one_message_costs_the_same_after_ten_times_the_history(spark, kind):
+    feed, stored, sent, record = {
+        "matches": (MATCHES, matches, "match_feed", match),
+        "balls": (BALLS, balls, "ball_feed", lambda number: ball(match_id=number)),
+    }[kind]
+
+    def cost(size):
+        namespace, records = Namespace.scratch(spark), [record(n * 10**6) for n in range(size)]
+        table = MergedTable(namespace, kind, feed, partition_rows=16)
+        table.start_from(stored(spark, *records))
+        table.merge(frame(spark, sent, [message(n, "fix", row) for n, row in enumerate(records)]))
+        with rows_written(namespace.location) as written:
+            table.merge(frame(spark, sent, [message(-1, "delete", records[20], minute=5)]))
+        assert table.read().count() == size - 1
+        return written.total()
+
+    assert 0 < cost(400) == cost(40) < 40
+
+
+def test_one_message_leaves_most_of_its_seasons_totals_alone(spark, namespace):
+    fixtures = matches(spark, *map(match, range(60)))
+    played = balls(spark, *[ball(match_id=n, batting_team=f"team {n}") for n in range(60)])
+
+    def update(*news):
+        feeds = frame(spark, "match_feed", []), frame(spark, "ball_feed", news)
+        return update_batter_seasons(namespace, fixtures, played, *feeds, partition_rows=8)
+
+    assert update().isEmpty()
+    with rows_written(namespace.location) as written:
+        changes = update(message(1, "fix", ball(runs=4, match_id=7, batting_team="team 7")))
+    assert_rows(changes, "batting_team change old_runs new_runs", [("team 7", "update", 0, 4)])
+    assert written["batter_seasons"] <= 2 and written["batter_seasons_by_match"] == 8
+
+
+def test_past_standings_change_only_when_a_message_changes_them(spark):
+    news = [
+        message(0, "fix", match(1), minute=0),
+        message(1, "fix", match(1, venue="Elsewhere"), minute=5),
+        message(3, "fix", match(1, winner="B"), minute=10),
+        message(2, "delete", {"id": 1}, minute=10),
+        message(4, "delete", {"id": 1}, minute=20),
+        message(5, "toss", match(2, winner=None, result=None), minute=30),
+    ]
+    history = standings_history(matches(spark, match(1), match(1)), frame(spark, "match_feed", news))
+    home = history.where("team = 'A'")
+    assert home.count() == 4
+    expected = {-1: [(2, 4)], 9: [(1, 2)], 10: [(1, 0)], 20: [], 30: [(1, 0)]}
+    for minute, rows in expected.items():
+        moment = START_OF_PLAY + timedelta(minutes=minute)
+        assert_rows(standings_at(home, moment), "matches_played points", rows)
+
+
 def test_a_backfill_touches_only_the_seasons_concerned(spark, namespace):
     stored = matches(spark, *[match(year, season=str(year)) for year in (2016, 2017, 2018)])
     backfill_standings(namespace, stored, frame(spark, "match_feed", []))
@@ -69,9 +131,8 @@ def test_a_backfill_touches_only_the_seasons_concerned(spark, namespace):
         [("2016", "A", False), ("2020", "B", True)],
     )
     after = stored_files(namespace.folder("standings"))
-    assert [name.split("/")[0] for name, _ in before.items() & after.items()] == [
-        "season_folder=s2016"
-    ]
+    (untouched,) = dict(before.items() & after.items())
+    assert spark.read.parquet(namespace.folder(f"standings/{untouched}")).first().season == "2016"
     assert len(after) == 2
 
     news.append(message(3, "delete", {"id": 2018}))

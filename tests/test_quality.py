@@ -1,9 +1,12 @@
 from pyspark.sql import functions as F
 
-from creaseline.quality.curation import curate_deliveries, curate_matches
+from creaseline.gold.results import standings, team_results
+from creaseline.plans.queries import publish_curated_layers
+from creaseline.quality.curation import curate_deliveries, curate_matches, publish_matches
 from creaseline.quality.duplicates import deduplicate
 from creaseline.quality.players import resolve_players
 from creaseline.quality.validation import check_deliveries, check_matches, quarantine
+from creaseline.silver.cleaning import clean_matches
 from creaseline.sources.scratch import materialize
 from tests.support.compare import assert_rows, rows_of
 from tests.support.rows import ball, balls, match, matches
@@ -73,6 +76,15 @@ def test_spellings_are_joined_only_where_the_evidence_allows(spark):
     assert len(rows_of(resolved, "player_id")) == len([regular, *others, "a2", "b1"])
 
 
+def test_short_surnames_are_repaired_on_the_same_evidence(spark):
+    # Names and their misspellings are made up for the test.
+    played = [ball(batter="MN Néth", bowler="K Li", match_id=number) for number in range(8)]
+    played += [ball(batter="MN Neth", bowler="K Lii"), ball(batter="MN Néh", non_striker="MN Néth")]
+    resolved = resolve_players(balls(spark, *played), matches(spark, *map(match, range(8))))
+    slips = resolved.where("reason <> 'canonical'")
+    assert_rows(slips, "name canonical_name", [("MN Neth", "MN Néth"), ("K Lii", "K Li")])
+
+
 def test_misspellings_planted_in_the_samples_are_traced_back(medium):
     # A letter of every batter's surname is dropped in one match, on purpose.
     chosen = F.col("match_id") == medium.matches.where("season = '2019'").first().id
@@ -99,6 +111,34 @@ def test_curated_matches_have_one_row_and_one_spelling(spark):
     assert rows_of(curate_matches(matches(spark, *rows))) == rows_of(expected)
 
 
+def test_a_recased_winner_wins_and_day_first_dates_are_read(spark):
+    rows = [
+        match(1, team1="Anvils", winner="ANVILS", toss_winner=" anvils", date="3/05/2020"),
+        match(2, team1="b", team2="B", winner="B", toss_winner="Nobody", date="31/02/2020"),
+    ]
+    curated = curate_matches(matches(spark, *rows))
+    expected = [("Anvils", "Anvils", "2020-05-03"), ("B", "Nobody", "31/02/2020")]
+    assert_rows(curated, "winner toss_winner date", expected)
+    table = standings(team_results(clean_matches(curated)))
+    assert_rows(table, "team wins losses", [("Anvils", 1, 0), ("B", 1, 1), ("b", 0, 1)])
+
+
+def test_every_discarded_match_row_is_accounted_for(spark, namespace):
+    rows = [match(1)] * 3 + [match(1, season="1999"), match(None), match(2)]
+    assert publish_matches(matches(spark, *rows), namespace).count() == 2
+    assert_rows(
+        namespace.read("bronze_matches_discarded"),
+        "id season reason rows",
+        [(1, "2020", "repeat", 2), (1, "1999", "losing_version", 1), (None, "2020", "missing_key", 1)],
+    )
+
+
+def test_gold_built_on_curated_tables_meets_every_control_total(spark, awkward):
+    report = publish_curated_layers(spark, awkward.folder)
+    expected = {("gold", 0): 11, ("silver", None): 2, ("curated", None): 2, ("discarded", None): 2}
+    assert rows_of(report.where("row_count > 0"), "layer", "difference") == expected
+
+
 def test_curation_undoes_damage_done_to_curated_balls(small):
     def curated(deliveries):
         return curate_deliveries(deliveries, resolve_players(deliveries, small.matches))

@@ -1,16 +1,18 @@
 """What the jobs do once nothing is small: the shape of their plans and their fallback paths."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from creaseline.gold.tables import GOLD_TABLES, gold_frames
-from creaseline.operators import lookup
+from creaseline.models.styles import similar_batters
+from creaseline.operators import lookup, neighbours
 from creaseline.operators.lookup import Lookup
 from creaseline.registry import all_queries
 from creaseline.reports import leaderboards
-from creaseline.silver.cleaning import silver_frames
+from creaseline.silver.cleaning import enrich_deliveries, silver_frames
 from tests.support.compare import assert_meets_definition, rows_of
 
 # The queries that take another path when their lookups are too large to broadcast.
@@ -25,6 +27,7 @@ WITH_FALLBACK = [
     "incremental_batter_seasons",
     "stream_batter_season_totals",
     "stream_live_scoreboard",
+    "standings_as_of",
 ]
 
 
@@ -55,7 +58,7 @@ def test_balls_are_scanned_once_and_summed_before_any_shuffle(
 
 def test_a_refresh_joins_the_matches_once(small, plan, without_broadcasts):
     shared = []
-    gold_frames(*silver_frames(small), GOLD_TABLES, lambda rows: shared.append(rows) or rows)
+    gold_frames(*silver_frames(small), GOLD_TABLES, lambda rows, _: shared.append(rows) or rows)
     assert [plan(rows).count("Join") for rows in shared] == [1]
 
 
@@ -79,6 +82,28 @@ def test_a_large_lookup_spreads_identical_rows_instead_of_broadcasting(spark, pl
     assert per_task.total() == 8000 and max(per_task.values()) <= 4000
 
 
+def test_balls_without_a_match_id_do_not_meet_in_one_task(spark, small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    deliveries, matches = silver_frames(replace(small, spark=session))
+    orphans = deliveries.withColumn("match_id", F.when(F.col("over") == 1, F.col("match_id")))
+    per_task = rows_of(enrich_deliveries(orphans, matches), F.spark_partition_id())
+    assert per_task.total() >= deliveries.count() > 4 * max(per_task.values())
+
+
+def test_no_join_key_of_the_neighbour_search_holds_many_batters(spark, monkeypatch):
+    spreads = {"dot_share": (0.4, 0.06), "four_share": (0.11, 0.02), "six_share": (0.05, 0.01)}
+    shares = {name: F.abs(m + s * F.randn(n)) for n, (name, (m, s)) in enumerate(spreads.items())}
+    profiles = spark.range(100_000).toDF("batter").withColumns(shares)
+    profiles = profiles.withColumn("run_share", F.expr("1 - dot_share - four_share - six_share"))
+    visits, sides = neighbours._cell_visits, []
+    monkeypatch.setattr(neighbours, "_cell_visits", lambda *a: sides.extend(visits(*a)) or sides)
+    assert similar_batters(profiles).count() == 500_000
+    for side in sides:
+        assert side.groupBy(neighbours.PART_KEY).count().agg(F.max("count")).first()[0] <= 1000
+
+
 @pytest.mark.parametrize("name", WITH_FALLBACK)
 def test_fallback_paths_give_the_same_rows(spark, awkward, without_broadcasts, name):
     query = all_queries()[name]

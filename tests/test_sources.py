@@ -2,13 +2,14 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from creaseline.operators.lookup import KeySet
 from creaseline.sources.catalog import Namespace
-from creaseline.sources.partitioned import MatchBuckets, PartitionedTable, season_table
+from creaseline.sources.partitioned import PartitionedTable, season_table
+from creaseline.sources.ranged import RANGE_COLUMN, RangeTable
 from creaseline.sources.scratch import CHECKPOINT_SETTING, cached, materialize, shared_folder
-from tests.support.compare import assert_rows, stored_files
+from tests.support.compare import assert_rows, rows_of, stored_files
 from tests.support.faults import forget_tables, stopped_at
 from tests.support.rows import match, matches
 
@@ -78,15 +79,58 @@ def test_a_rewrite_cut_off_in_the_swap_loses_nothing(namespace, seasons):
         swap_in(table, partitions, rows.limit(0))
 
     with stopped_at(PartitionedTable, "_swap_in", damage=remove_without_replacing):
-        seasons.rewrite(["s2016"], lambda stored: stored.withColumn("id", F.col("id") + 10))
+        first = seasons.partitions_of(seasons.read().where("id = 0"))
+        seasons.rewrite(first, lambda stored: stored.withColumn("id", F.col("id") + 10))
     forget_tables(namespace)
     assert_rows(seasons.read(), "id", [(10,), (1,), (2,), (3,)])
 
 
-def test_a_table_cannot_be_used_with_another_bucket_layout(spark, namespace):
-    MatchBuckets(10, 4).table(namespace, "results", "id").create_if_missing(matches(spark, match()))
-    with pytest.raises(AnalysisException):
-        MatchBuckets(10, 5).table(namespace, "results", "id").read([0])
+def partition_sizes(namespace):
+    return sorted(rows_of(namespace.read("numbers"), RANGE_COLUMN).values())
+
+
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)"])
+def test_ranges_follow_the_rows_whether_keys_are_dense_or_sparse(spark, namespace, key):
+    table = RangeTable(namespace, "numbers", F.expr(key), partition_rows=400)
+    table.create_if_missing(spark.range(4000))
+    assert 5 <= len(partition_sizes(namespace)) <= 20
+
+    for _ in range(2):
+        table.append_unseen(spark.range(3000, 20_000), ["id"])
+    sizes = partition_sizes(namespace)
+    assert sum(sizes) == 20_000 and len(sizes) <= 100 and max(sizes) <= 1200
+
+
+def test_a_hot_key_gets_a_partition_of_its_own(spark, namespace):
+    table = RangeTable(namespace, "numbers", F.expr("if(id < 300, id, 150)"), partition_rows=16)
+    table.create_if_missing(spark.range(1000))
+    assert partition_sizes(namespace)[-2:] == [16, 701]
+
+
+def test_a_table_keeps_its_ranges_under_another_partition_size(spark, namespace):
+    RangeTable(namespace, "numbers", F.col("id"), 5).create_if_missing(spark.range(40))
+    table = RangeTable(namespace, "numbers", F.col("id"), 1000)
+    table.replace_keys(KeySet(spark.range(10, 20), F.col("id")), spark.range(0))
+    table.append_unseen(spark.range(12, 13), ["id"])
+    forget_tables(namespace)
+    wanted = KeySet(spark.range(9, 21), F.col("id"))
+    assert_rows(table.rows_with(wanted), "id", [(9,), (12,), (20,)])
+
+
+def test_a_split_cut_off_in_the_swap_loses_and_doubles_nothing(spark, namespace):
+    table = RangeTable(namespace, "numbers", F.col("id"), partition_rows=5)
+    table.create_if_missing(spark.range(0, 40, 5))
+    write = Namespace._write_into
+
+    def write_half(target, name, rows, *settings):
+        write(target, name, rows.where("id >= 20"), *settings)
+
+    with stopped_at(Namespace, "_write_into", damage=write_half):
+        table.append_unseen(spark.range(40), ["id"])
+    forget_tables(namespace)
+    found = table.rows_with(KeySet(spark.range(40), F.col("id")))
+    assert_rows(found, "id", [(number,) for number in range(40)])
+    assert max(partition_sizes(namespace)) == 5
 
 
 def test_working_files_go_to_the_shared_folder(spark):
