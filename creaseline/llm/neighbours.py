@@ -65,10 +65,11 @@ def _spherical_k_means(points: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class _Lists:
-    """The `centroids`, how many `probes` a query makes, and the number of `cells`."""
+    """The `centroids`, how many `probes` find `k` neighbours, and the number of `cells`."""
 
     centroids: np.ndarray
     probes: int
+    k: int
     cells: int
 
     @classmethod
@@ -84,27 +85,36 @@ class _Lists:
             homes = nearness.argmax(axis=1)[np.argpartition(-products, k, axis=1)[:, :k]]
             turns = np.argsort(np.argsort(-nearness[:_CALIBRATION_QUERIES], axis=1), axis=1)
             probes = 1 + math.ceil(np.quantile(np.take_along_axis(turns, homes, axis=1), recall))
-        return cls(centroids, probes, min(cells, len(centroids)))
+        return cls(centroids, probes, k, min(cells, len(centroids)))
 
-    def visits(self, count: int, batch: pa.RecordBatch) -> Columns:
-        """A row for each vector and `cell`, with those of its `count` nearest `lists` in it."""
+    def _visits(self, sizes: np.ndarray | None, batch: pa.RecordBatch) -> Columns:
         directions, _ = unit_vectors(_matrix(batch, self.centroids.shape[1]))
-        nearest = np.argsort(-directions @ self.centroids.T, axis=1)[:, :count]
-        nearest = np.take_along_axis(nearest, np.argsort(nearest % self.cells), axis=1).ravel()
-        runs = runs_of(np.arange(len(nearest)) // count, nearest % self.cells)
-        rows = batch.take(runs[:-1] // count)
+        nearest = np.argsort(-directions @ self.centroids.T, axis=1)
+        wanted = np.zeros(nearest.shape, bool)
+        wanted[:, : 1 if sizes is None else self.probes] = True
+        if sizes is not None:
+            wanted[:, 1:] |= sizes[nearest[:, :-1]].cumsum(axis=1) <= self.k
+        rows, visited = np.nonzero(wanted)[0], nearest[wanted]
+        visited = visited[np.lexsort((visited % self.cells, rows))]
+        runs = runs_of(rows, visited % self.cells)
+        visitors = batch.take(rows[runs[:-1]])
         return {
-            "cell": nearest[runs[:-1]] % self.cells,
-            "lists": lists(runs, nearest),
-            "vec_id": rows["vec_id"],
-            "embedding": rows["embedding"],
+            "cell": visited[runs[:-1]] % self.cells,
+            "lists": lists(runs, visited),
+            "vec_id": visitors["vec_id"],
+            "embedding": visitors["embedding"],
         }
 
-    def route(self, vectors: DataFrame, count: int) -> DataFrame:
+    def route(self, vectors: DataFrame, sizes: np.ndarray | None = None) -> DataFrame:
+        """A row for each vector and `cell` that it goes to, with its `lists` there.
+
+        That is its nearest list. Given the lists' `sizes`, it is the ones that it probes as a
+        query, and further ones until they hold enough vectors to answer it.
+        """
         kind = vectors.schema["embedding"].dataType.simpleString()
         schema = f"cell long, lists array<int>, vec_id long, embedding {kind}"
         rows_per_slice = _PROBES_PER_SLICE // len(self.centroids)
-        return map_slices(vectors, partial(self.visits, count), schema, rows_per_slice)
+        return map_slices(vectors, partial(self._visits, sizes), schema, rows_per_slice)
 
 
 def _search_block(scan: Scan, k: int, asking: pa.Table, filed: pa.Table) -> Columns:
@@ -166,8 +176,10 @@ def nearest_neighbours(
         sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(max_sample)
         cells = max(spark.sparkContext.defaultParallelism, math.ceil(rows / block_rows))
         index = _Lists.fit(_matrix(sample.toArrow(), dimensions), rows, cells, k, recall)
-        filed = materialize(index.route(vectors, 1))
-        asking = materialize(index.route(queries, index.probes))
+        filed = materialize(index.route(vectors))
+        homes = filed.groupBy(F.col("lists")[0]).agg(F.count_distinct("vec_id")).toArrow()
+        sizes = np.bincount(homes[0].to_numpy(), homes[1].to_numpy(), len(index.centroids))
+        asking = materialize(index.route(queries, sizes))
 
         blocks = F.ceil(F.count("*") / block_rows)
         # One row per cell, and the sample bounds their number.

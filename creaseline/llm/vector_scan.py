@@ -66,7 +66,8 @@ class Scan:
     def prepare(self, ids: np.ndarray, vectors: np.ndarray) -> Vectors:
         directions, lengths = unit_vectors(vectors)
         rotated = (directions @ self.rotation).astype(np.float32)
-        return Vectors(ids, vectors, lengths, [part.copy() for part in np.hsplit(rotated, self.ends)])
+        blocks = [block.copy() for block in np.hsplit(rotated, self.ends)]
+        return Vectors(ids, vectors, lengths, blocks)
 
     def survivors(
         self, queries: Vectors, candidates: Vectors, floors: np.ndarray
@@ -86,7 +87,8 @@ class Scan:
         for ours, theirs, limit in later:
             partial += _squares(ours.take(rows, axis=0) - theirs.take(columns, axis=0))
             alive = np.flatnonzero(partial <= limit * radius)
-            rows, columns, partial, radius = rows[alive], columns[alive], partial[alive], radius[alive]
+            rows, columns = rows[alive], columns[alive]
+            partial, radius = partial[alive], radius[alive]
         return rows, columns
 
 

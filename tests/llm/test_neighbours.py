@@ -42,6 +42,12 @@ def test_recall_against_brute_force_with_exact_scores(spark, kind):
     assert hits / (240 * k) >= 0.9
 
 
+def test_a_query_whose_lists_are_short_probes_on_until_it_has_enough(spark):
+    frame = embeddings(spark, enumerate(points("shapeless", 1000).tolist()))
+    found = nearest_neighbours(frame, frame.where("vec_id < 50"), k=150, recall=0.01)
+    assert found.count() == 50 * 150
+
+
 def test_the_first_column_block_abandons_most_strangers_but_hardly_a_neighbour():
     vectors, scan = points("shapeless", 4000, 64), Scan.random(64, 0.005, seed=0)
     prepared = scan.prepare(np.arange(4000), vectors)
@@ -56,7 +62,7 @@ def test_the_first_column_block_abandons_most_strangers_but_hardly_a_neighbour()
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    usable = [(1, [1.0, 2.0]), (2**63 - 1, [3.0]), (-4, [1.0, 1.0]), (-4, [1.0, 1.0]), (5, [-1.0, 0.0])]
+    usable = [(1, [1.0, 2.0]), (2**63 - 1, [3.0]), *[(-4, [1.0, 1.0])] * 2, (5, [-1.0, 0.0])]
     frame = embeddings(spark, [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])])
     frame = with_clashes(frame, "score", "rank")
     found = nearest_neighbours(frame, frame.where("vec_id = 1 OR vec_id BETWEEN 10 AND 20"), 5)
