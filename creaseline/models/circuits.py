@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.components import connected_components
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate
 from creaseline.sources.scratch import checkpoint
 
@@ -17,9 +18,6 @@ def player_circuits(deliveries: DataFrame) -> DataFrame:
     others = F.array(F.coalesce("non_striker", anchor), F.coalesce("bowler", anchor))
     edges = deliveries.select(anchor.alias("a"), F.explode(others).alias("b")).dropna()
     members = checkpoint(connected_components(edges))
-    # Stored before the join, so that Spark can split a circuit that holds most of the players.
-    circuits = checkpoint(
-        aggregate(members, ["component"], circuit=F.min("node"), circuit_size=F.count("*"))
-    )
-    player = F.col("node").alias("player")
-    return members.join(circuits, "component").select(player, "circuit", "circuit_size")
+    circuits = aggregate(members, ["component"], circuit=F.min("node"), circuit_size=F.count("*"))
+    placed = Lookup(circuits, ["component"]).join(members, "inner")
+    return placed.select(F.col("node").alias("player"), "circuit", "circuit_size")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.laws import is_boundary, striker_out
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.page_rank import page_rank
 from creaseline.operators.relational import aggregate, each_of, named, sums, union_all
 from creaseline.operators.ridge import crossed_effects
@@ -22,9 +23,10 @@ def _rate_year(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every team's rating after a year's pairings; idle teams keep theirs and have no matches."""
     own, opposing = (F.coalesce(name, F.lit(STARTING_RATING)) for name in ("own", "opposing"))
     expected = 1 / (1 + F.pow(F.lit(10.0), (opposing - own) / RATING_SCALE))
-    rated = pairings.join(ratings.toDF("opponent", "opposing"), "opponent", "left").join(
-        ratings.toDF("team", "own"), "team", "left"
-    )
+    known, rated = Lookup(ratings.toDF("side", "rating"), ["side"]), pairings
+    for side, name in [("opponent", "opposing"), ("team", "own")]:
+        found = known.join(rated.withColumn("side", F.col(side)), "left")
+        rated = found.withColumnRenamed("rating", name)
     surprise = F.sum(F.col("wins") - F.col("matches") * expected) / F.sum("matches")
     return aggregate(
         union_all([rated, ratings.toDF("team", "own")]),

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate
 from creaseline.sources.scratch import materialize
 
 
-def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+def _undirected(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.select(*ends).distinct()
 
 
@@ -22,22 +23,31 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return aggregate(votes, ["node"], component=F.min("vote")["node"])
 
 
+def _followed(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    """The rows with the nodes in one column replaced by their leaders, if they have any."""
+    found = leaders.join(rows.withColumn("follower", F.col(column)), "left")
+    return found.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
+
+
+def _as_lookup(leaders: DataFrame) -> Lookup:
+    return Lookup(leaders.toDF("follower", "leader"), ["follower"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges (`a`, `b`) with its `component`, named after one of its members.
 
     A node without neighbours can be given as an edge to itself. Each step merges every node into
     its leader, which shrinks the graph by a constant factor on average, so even a long chain takes
-    only a logarithmic number of steps.
+    only a logarithmic number of steps. Hubs are spread over many tasks in every join.
     """
-    edges, steps = materialize(_undirected(edges, "a", "b")), []
+    edges, steps = materialize(_undirected(edges)), []
     while not steps or not edges.isEmpty():
-        leaders = materialize(_elect_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        edges = materialize(_undirected(merged.where("new_a <> new_b"), "new_a", "new_b"))
+        leaders = _as_lookup(_elect_leaders(edges, seed=len(steps)))
+        steps.append(leaders.entries.toDF("node", "component"))
+        merged = _followed(_followed(edges, "a", leaders), "b", leaders)
+        edges = materialize(_undirected(merged.where("a <> b")))
 
     labels = steps.pop()
-    for leaders in reversed(steps):
-        followed = leaders.join(labels.toDF("component", "final"), "component", "left")
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+    for earlier in reversed(steps):
+        labels = _followed(earlier, "component", _as_lookup(labels))
     return labels

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.measures import total
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, named, union_all
 
 # A node with more outgoing links than this has them spread over several tasks.
@@ -30,8 +31,8 @@ def lay_out(links: DataFrame, senders: DataFrame, receivers: DataFrame) -> DataF
     # Cached partitions are not coalesced, so a small graph is not given more than it can fill.
     most = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        links.join(sources, "source")
-        .join(targets, "target")
+        Lookup(targets, ["target"])
+        .join(Lookup(sources, ["source"]).join(links, "inner"), "inner")
         .select("sender", shard, "id", "weight")
         .repartition(min(most, links.count() // LINKS_PER_SHARD + 1), "sender", "shard")
     )
