@@ -28,6 +28,12 @@ def file_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a working folder that this application made itself removed when the application ends."""
+    files, location = _locate(spark, folder)
+    files.deleteOnExit(location)
+
+
 @dataclass(frozen=True)
 class Note:
     """One JSON value in one file."""

@@ -11,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from creaseline.sources.files import remove_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -52,11 +54,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame now and read it back from Parquet in the shared folder.
 
     A checkpoint keeps the planner's size estimate, and the estimate of a frame that is joined to
-    itself is squared on every pass of a loop. Written files have a true size.
+    itself is squared on every pass of a loop. Written files have a true size. They last as long as
+    the application.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/{fresh_name()}"
     rows.write.parquet(folder, partitionBy=partition_by)
+    remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
