@@ -69,8 +69,9 @@ def _plays(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     to_beat = totals.select("match_id", *named({"inning": inning + 1, "to_beat": "final"}))
     is_chase, is_super_over = inning % 2 == 0, inning > 2
     full_length = F.when(is_super_over, BALLS_PER_OVER).otherwise(BALLS_PER_INNINGS)
+    target = F.coalesce(F.when(inning == 2, F.col("target")), F.col("to_beat") + 1)
     terms = {
-        "target": F.when(is_chase, F.coalesce(F.when(inning == 2, F.col("target")), F.col("to_beat") + 1)),
+        "target": F.when(is_chase, target),
         "allowance": F.coalesce(F.when(inning == 2, F.col("allowance")), full_length),
         "wickets_withheld": flag(is_super_over) * (WICKETS_PER_INNINGS - SUPER_OVER_WICKETS),
     }

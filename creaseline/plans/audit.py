@@ -63,15 +63,16 @@ def audit_layers(silver: Namespace, gold: Namespace) -> DataFrame:
     def audit(layer: str, table: str, expected: list[tuple[str, str]]) -> DataFrame:
         found = {"layer": F.lit(layer), "table_name": F.lit(table), "status": F.lit("missing")}
         if not layers[layer].has(table):
-            unknown = {"row_count": F.lit(None).cast("long"), "column_count": F.lit(None).cast("int")}
-            return gold.spark.range(1, numPartitions=1).select(named(found | unknown))
+            found["row_count"], found["column_count"] = map(F.lit(None).cast, ["long", "int"])
+            return gold.spark.range(1, numPartitions=1).select(named(found))
         stored = layers[layer].read(table).drop(RANGE_COLUMN)
         filled = F.when(F.count("*") == 0, "empty").otherwise("ok")
         found["status"] = filled if sorted(stored.dtypes) == expected else F.lit("wrong_columns")
         width = F.lit(len(stored.columns))
         return aggregate(stored, [], **found, row_count=F.count("*"), column_count=width)
 
-    return union_all(audit(*table, columns) for table, columns in _expected_columns(gold.spark).items())
+    tables = _expected_columns(gold.spark)
+    return union_all(audit(*table, columns) for table, columns in tables.items())
 
 
 def _controlled(table: str) -> Column:
@@ -93,7 +94,7 @@ class GoldSnapshot:
 
     def compared_with(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Per table: its old and new rows, those removed and added, and its new `gold_total`."""
-        listed = self._rows.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+        listed = self._rows.sparkSession.tvf.explode(F.lit(list(tables))).toDF("table_name")
         both = union_all([self._rows, self._digests(tables, "new_rows"), listed])
         counts = {name: total(name) for name in ("old_rows", "new_rows", "gold_total")}
         growth = F.col("new_rows") - F.col("old_rows")
@@ -133,10 +134,7 @@ def control_totals(silver: Namespace, gold: Namespace) -> DataFrame:
         per_table = [{"table_name": F.lit(table), "silver_total": table} for table in owed]
         return aggregate(silver.read(source), [], **owed).select(each_of(*per_table))
 
-    found = [
-        aggregate(gold.read(table), [], table_name=F.lit(table), gold_total=total(_controlled(table)))
-        for table in CONTROL_TOTALS
-    ]
+    found = [measure_table("gold", table, gold.read(table)) for table in CONTROL_TOTALS]
     both = aggregate(
         union_all([*found, expected("matches"), expected("deliveries")]),
         ["table_name"],

@@ -22,8 +22,9 @@ CARDS = {
 
 def match_documents(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each `match_id` with its `summary` (null if it has no one record) and its `innings`."""
+    whole_row = F.struct("*").alias("row")
     entries = union_all(
-        build(deliveries).select(*INNINGS_KEY, F.struct(order, F.struct("*").alias("row")).alias(card))
+        build(deliveries).select(*INNINGS_KEY, F.struct(order, whole_row).alias(card))
         for card, (build, order, _, _) in CARDS.items()
     )
     ordered = {card: F.sort_array(F.collect_list(card))["row"] for card in CARDS}

@@ -1,4 +1,4 @@
-"""Bronze, silver and gold as lasting namespaces, and the jobs that take data from one to the next."""
+"""Bronze, silver and gold as lasting namespaces, and the jobs that lead from one to the next."""
 
 from __future__ import annotations
 
@@ -36,8 +36,8 @@ class Layers:
     def rebuild(self, layer: str) -> None:
         """Replace all tables of 'silver' or 'gold' from the layer before, writing to no other."""
         if layer == "silver":
-            read = self.bronze.read
-            self.silver.replace_all({t: clean(read(f"bronze_{t}")) for t, clean in SILVER_TABLES.items()})
+            raw = {kind: self.bronze.read(f"bronze_{kind}") for kind in SILVER_TABLES}
+            self.silver.replace_all({kind: SILVER_TABLES[kind](rows) for kind, rows in raw.items()})
         elif layer == "gold":
             silver = self.silver.read("deliveries"), self.silver.read("matches")
             self.gold.replace_all(gold_frames(*silver, GOLD_TABLES, materialize))
@@ -64,7 +64,7 @@ class Layers:
         return self.measure(bronze="bronze_{}", quarantine="bronze_{}_rejected")
 
     def measure(self, **bronze_parts: str) -> DataFrame:
-        """Count gold, silver, and each kind of bronze table named by a pattern for the silver name."""
+        """Count the gold and silver tables, and those in bronze whose names fit the patterns."""
         stored = [("gold", name, self.gold.read(name)) for name in GOLD_TABLES]
         for kind in SILVER_TABLES:
             stored.append(("silver", kind, self.silver.read(kind)))

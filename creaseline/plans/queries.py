@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from creaseline.feeds.messages import BALLS, MATCHES
 from creaseline.gold.tables import GOLD_TABLES, gold_frames
-from creaseline.operators.relational import union_all
 from creaseline.plans.audit import audit_layers, audit_tables, control_totals
 from creaseline.plans.documents import list_entries, match_documents
 from creaseline.plans.export import export_by_season, export_json

@@ -53,7 +53,8 @@ class StarSchema:
         Null, '' and 'NA' are no names. No key ever changes, so a load can be repeated.
         """
         facts = [matches, deliveries]
-        run_together(self._target.spark, [partial(self._extend, d, number, facts) for d in DIMENSIONS])
+        extensions = [partial(self._extend, dimension, number, facts) for dimension in DIMENSIONS]
+        run_together(self._target.spark, extensions)
         for dimension, columns in DIMENSIONS.items():
             stored = self._target.read(f"dim_{dimension}").select("name", "member_key")
             displaced = Lookup(stored.where(F.col("member_key") != proposed_key("name")), ["name"])

@@ -63,11 +63,12 @@ def curate_matches(matches: DataFrame) -> DataFrame:
     """
     grounds = venue_variants(matches).select("venue", "canonical_venue")
     respelt = _respelt(_one_row_per_match(matches), ["venue"], grounds)
+    played_on = F.coalesce(iso_date("date"), day_first_date("date"))
     repairs = {
         "super_over": F.upper(F.trim("super_over")),
         "winner": _as_a_side("winner"),
         "toss_winner": _as_a_side("toss_winner"),
-        "date": F.coalesce(F.coalesce(iso_date("date"), day_first_date("date")).cast("string"), "date"),
+        "date": F.coalesce(played_on.cast("string"), "date"),
     }
     tidy = _tidied(respelt, ["toss_decision", "result"])
     return tidy.withColumns(repairs).select(BRONZE_MATCHES.names)
@@ -93,8 +94,8 @@ def _discarded(raw: DataFrame, kept: DataFrame, key: Sequence[str]) -> DataFrame
 def publish_matches(matches: DataFrame, target: Namespace) -> DataFrame:
     """Publish and return the curated `bronze_matches`, beside `bronze_matches_discarded`."""
     raw = matches.select(BRONZE_MATCHES.names)
-    discarded = _discarded(raw, _one_row_per_match(raw), ["id"])
-    target.replace_all({"bronze_matches": curate_matches(raw), "bronze_matches_discarded": discarded})
+    curated, discarded = curate_matches(raw), _discarded(raw, _one_row_per_match(raw), ["id"])
+    target.replace_all({"bronze_matches": curated, "bronze_matches_discarded": discarded})
     return target.read("bronze_matches")
 
 

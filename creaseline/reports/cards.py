@@ -107,7 +107,7 @@ def bowling_figures(deliveries: DataFrame) -> DataFrame:
 
 
 def fielding_cards(deliveries: DataFrame) -> DataFrame:
-    """Each player's catches, stumpings and run-outs in an innings; a return catch is the bowler's."""
+    """Catches, stumpings and run-outs per player and innings; a return catch is the bowler's."""
     kind = F.col("dismissal_kind")
     fielded = (F.col("is_wicket") == 1) & kind.isin(*sum(FIELDING_CREDITS.values(), ()))
     player = F.when(kind == "caught and bowled", F.col("bowler")).otherwise(F.col("fielder"))

@@ -39,8 +39,14 @@ def read_leaderboard(target: StreamTarget) -> DataFrame:
 
 def _per_match(balls: DataFrame) -> Tally:
     off_the_bat = F.col("batsman_runs")
-    counts = map(F.count_if, [F.isnotnull("ball"), off_the_bat == 4, off_the_bat == 6, striker_out()])
-    return tally(balls, ["batter"], dict(zip(_COUNTED, [total(off_the_bat), *counts], strict=True)))
+    totals = {
+        "runs_scored": total(off_the_bat),
+        "balls_faced": F.count("ball"),
+        "fours": F.count_if(off_the_bat == 4),
+        "sixes": F.count_if(off_the_bat == 6),
+        "dismissals": F.count_if(striker_out()),
+    }
+    return tally(balls, ["batter"], totals)
 
 
 def _entries(parts: DataFrame) -> DataFrame:

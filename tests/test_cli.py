@@ -28,7 +28,7 @@ def test_landed_files_can_be_taken_all_the_way_to_gold(spark, small, tmp_path, c
     assert spark.table("from_files_silver.deliveries").count() == small.deliveries.count()
 
 
-def test_each_layer_can_be_rebuilt_and_audited_alone_in_its_own_place(spark, small, tmp_path, capsys):
+def test_a_layer_is_rebuilt_or_audited_alone_in_its_own_place(spark, small, tmp_path, capsys):
     places = {layer: str(tmp_path / layer) for layer in ("bronze", "silver", "gold")}
     target = ["--namespace", "landing", "--location", places["bronze"]]
     target += ["--silver", "typed", "--silver-location", places["silver"]]

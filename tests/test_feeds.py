@@ -109,8 +109,8 @@ def test_past_standings_change_only_when_a_message_changes_them(spark):
         message(4, "delete", {"id": 1}, minute=20),
         message(5, "toss", match(2, winner=None, result=None), minute=30),
     ]
-    history = standings_history(matches(spark, match(1), match(1)), frame(spark, "match_feed", news))
-    home = history.where("team = 'A'")
+    loaded_twice = matches(spark, match(1), match(1))
+    home = standings_history(loaded_twice, frame(spark, "match_feed", news)).where("team = 'A'")
     assert home.count() == 4
     expected = {-1: [(2, 4)], 9: [(1, 2)], 10: [(1, 0)], 20: [], 30: [(1, 0)]}
     for minute, rows in expected.items():

@@ -18,7 +18,7 @@ from creaseline.models.ratings import adjusted_ratings, duel_ranks, elo_ratings
 from creaseline.models.styles import SHARES, batter_profiles, similar_batters, style_clusters
 from creaseline.reports.innings import chase_progress
 from creaseline.silver.records import decided_matches
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows
 from tests.support.rows import ball, balls, match, matches, out
 
 
@@ -231,7 +231,7 @@ def test_win_impact_is_zero_sum_and_rewards_sixes_and_wickets(namespace, medium)
         assert season.bowling_impact.idxmax() == "striker"
 
 
-def test_the_chance_runs_unbroken_to_the_result_in_matches_with_poor_records(spark, namespace, medium):
+def test_the_chance_runs_unbroken_to_the_result_despite_poor_records(spark, namespace, medium):
     def innings(number, scores):
         places = [divmod(count, 6) for count in range(len(scores))]
         return [ball(o + 1, b + 1, runs, inning=number) for (o, b), runs in zip(places, scores)]
@@ -239,10 +239,11 @@ def test_the_chance_runs_unbroken_to_the_result_in_matches_with_poor_records(spa
     played = [*innings(1, [1, 2] * 60), *innings(2, [2, 1] * 60), *innings(3, [1] * 6)]
     played += innings(4, [6, 1])
     records = [match(target_runs="NA", target_overs=None, result="tie", venue=v) for v in "XY"]
-    inputs = medium.deliveries.union(balls(spark, *played)), medium.matches.union(matches(spark, *records))
-    chances = win_chances(*inputs, namespace)
+    deliveries = medium.deliveries.union(balls(spark, *played))
+    chances = win_chances(deliveries, medium.matches.union(matches(spark, *records)), namespace)
     key = ["match_id", "inning", "over", "ball"]
-    assert chances.dropna(subset=["before", "after"]).count() == len(rows_of(inputs[0].dropna(subset=key), *key))
+    placed = deliveries.select(key).dropna().distinct()
+    assert chances.dropna(subset=["before", "after"]).count() == placed.count()
 
     rows = chances.where("match_id = 1").orderBy(key).collect()
     assert 0.3 < rows[0].before < 0.7
@@ -252,8 +253,8 @@ def test_the_chance_runs_unbroken_to_the_result_in_matches_with_poor_records(spa
 
     winners = decided_matches(medium.matches).where("result <> 'tie'").select("match_id", "result")
     won = ((F.col("result") == "runs") == (F.col("inning") == 1)).cast("int")
-    errors = chances.join(winners, "match_id").groupBy("inning").agg(F.avg((won - F.col("after")) ** 2))
-    errors = dict(errors.collect())
+    by_innings = chances.join(winners, "match_id").groupBy("inning")
+    errors = dict(by_innings.agg(F.avg((won - F.col("after")) ** 2)).collect())
     assert errors[2] < errors[1] < 0.23
 
 

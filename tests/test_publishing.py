@@ -1,4 +1,4 @@
-"""The jobs that publish beyond a plain refresh: ingestion, audits, the star schema and documents."""
+"""Publishing beyond a plain refresh: ingestion, audits, the star schema and match documents."""
 
 import json
 from collections import Counter
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.definitions import sql_definition
 from creaseline.feeds.queries import merge_ball_feed, merge_match_feed
+from creaseline.gold.results import toss_analysis
 from creaseline.ingest.queries import load_delivery_files, load_match_files
 from creaseline.plans import queries, star
 from creaseline.plans.audit import audit_layers
@@ -34,7 +35,8 @@ def test_a_stopped_ingestion_ends_as_a_refresh_of_the_enlarged_tables(namespace,
         write_tables(tmp_path, **{f"bronze_{kind}": rows})
         expected.append(("bronze", kind, len(rows), None))
         expected.append(("quarantine", kind, len(lines) - len(loaded), None))
-    totals = {r["table_name"]: r["gold_total"] for r in defined(tmp_path, queries.gold_control_totals)}
+    controls = defined(tmp_path, queries.gold_control_totals)
+    totals = {row["table_name"]: row["gold_total"] for row in controls}
     for row in defined(tmp_path, queries.refresh_layers):
         expected.append((*row.values(), totals.get(row["table_name"])))
 
@@ -55,10 +57,10 @@ def test_an_audit_tells_each_fault_apart(spark, namespace):
     namespace.replace("bronze_matches", matches(spark, match(), match()))
     namespace.replace("bronze_deliveries", balls(spark))
     layers.rebuild("silver")
-    stored = layers.silver.read("matches").toArrow()
-    layers.silver.replace("matches", spark.createDataFrame(stored).select(stored.column_names[::-1]))
-    retyped = "season string, toss_decision string, toss_count int, toss_winner_also_won long"
-    layers.gold.replace("toss_analysis", spark.createDataFrame([], f"{retyped}, toss_win_match_pct double"))
+    stored = spark.createDataFrame(layers.silver.read("matches").toArrow())
+    layers.silver.replace("matches", stored.select(stored.columns[::-1]))
+    retyped = toss_analysis(stored.limit(0)).withColumn("toss_count", F.lit(1))
+    layers.gold.replace("toss_analysis", retyped)
     layers.gold.replace("unexpected", spark.range(1))
 
     audit = audit_layers(layers.silver, layers.gold)
@@ -77,7 +79,8 @@ def test_the_star_schema_lists_every_name_with_its_load_and_uses(spark, awkward)
         )
 
     first = names(row.asDict() for row in awkward.matches.collect() + awkward.deliveries.collect())
-    final = names(defined(awkward.folder, merge_match_feed) + defined(awkward.folder, merge_ball_feed))
+    final = names(defined(awkward.folder, merge_match_feed))
+    final += names(defined(awkward.folder, merge_ball_feed))
     members = queries.publish_star_schema(spark, awkward.folder)
     expected = [(*name, 1 if name in first else 2, final[name]) for name in first | final]
     assert_rows(members, "dimension name first_load uses", expected)
@@ -85,7 +88,10 @@ def test_the_star_schema_lists_every_name_with_its_load_and_uses(spark, awkward)
 
 
 def test_keys_stay_unique_and_stable_when_hashes_collide(spark, namespace, monkeypatch):
-    monkeypatch.setattr(star, "proposed_key", lambda name, attempt=0: F.length(name).cast("long") + attempt)
+    def poor_hash(name, attempt=0):
+        return F.length(name).cast("long") + attempt
+
+    monkeypatch.setattr(star, "proposed_key", poor_hash)
     schema = star.StarSchema(namespace)
     schema.load(1, matches(spark, match()), balls(spark, ball()))
     before = rows_of(schema.members())
@@ -121,8 +127,9 @@ def test_documents_list_the_three_official_cards_in_order(spark, awkward):
 
 def test_an_export_of_documents_replaces_the_last_with_one_line_per_match(spark, namespace):
     def export(match_id):
-        played = [ball(match_id=match_id, inning=2), ball(match_id=match_id, **out("a1", "caught", ' "é'))]
-        documents = match_documents(matches(spark, match(match_id, season="")), balls(spark, *played))
+        wicket = ball(match_id=match_id, **out("a1", "caught", ' "é'))
+        played = balls(spark, ball(match_id=match_id, inning=2), wicket)
+        documents = match_documents(matches(spark, match(match_id, season="")), played)
         export_json(documents, namespace, "cards")
 
     export(1)

@@ -129,7 +129,11 @@ def test_every_discarded_match_row_is_accounted_for(spark, namespace):
     assert_rows(
         namespace.read("bronze_matches_discarded"),
         "id season reason rows",
-        [(1, "2020", "repeat", 2), (1, "1999", "losing_version", 1), (None, "2020", "missing_key", 1)],
+        [
+            (1, "2020", "repeat", 2),
+            (1, "1999", "losing_version", 1),
+            (None, "2020", "missing_key", 1),
+        ],
     )
 
 

@@ -22,7 +22,12 @@ def run(spark, tmp_path):
 
 
 def test_a_ball_without_a_place_does_not_open_an_innings(run):
-    played = [ball(None, 1, batter="x"), ball(1, None, batter="y"), ball(2, 1), ball(2, 2, batter="z")]
+    played = [
+        ball(None, 1, batter="x"),
+        ball(1, None, batter="y"),
+        ball(2, 1),
+        ball(2, 2, batter="z"),
+    ]
     opened = run("opening_players", [*played, ball(None, 1, inning=2, batter="alone")])
     assert_rows(opened, "inning batter", [(1, "a1"), (2, "alone")])
 
@@ -57,7 +62,12 @@ def test_over_progression(run):
 
 def test_fall_of_wickets(run):
     played = [ball(1, 1, 4), ball(1, 1, 4), ball(1, 2, **out("z")), ball(1, 2, 1, **out("m"))]
-    played += [ball(1, 3, **WIDE), ball(2, 1, 2, **out(None)), ball(2, None, **out()), ball(2, 2, 6)]
+    played += [
+        ball(1, 3, **WIDE),
+        ball(2, 1, 2, **out(None)),
+        ball(2, None, **out()),
+        ball(2, 2, 6),
+    ]
     assert_rows(
         run("fall_of_wickets", played),
         "wicket_number over ball player_dismissed score stand_runs stand_balls",
@@ -85,7 +95,8 @@ def test_batter_rolling_form(run):
 def test_match_version_history(run):
     news = [message(1, "toss", match()), message(2, "fix", match(), 5)]
     news += [message(4, "delete", {"id": 1}, 90), message(3, "fix", match(umpire1=""), 90)]
-    seconds = [f"unix_seconds({end}) - {START_OF_PLAY.timestamp():.0f}" for end in ("valid_from", "valid_to")]
+    start = int(START_OF_PLAY.timestamp())
+    seconds = [f"unix_seconds({end}) - {start}" for end in ("valid_from", "valid_to")]
     history = run("match_version_history", news=news * 2)
     assert_rows(
         history.selectExpr("version", "event_id", "is_deleted", *seconds).toDF(*"abcde"),
@@ -97,20 +108,29 @@ def test_match_version_history(run):
 def test_result_reconciliation(run):
     scores = {1: (6, 4), 2: (1, 4), 3: (2, 2), 4: (6, 4), 5: (6, 4)}
     played = [ball(runs=first, match_id=n) for n, (first, _) in scores.items()] * 2
-    played += [ball(runs=second, match_id=n, inning=2, **out()) for n, (_, second) in scores.items()]
+    played += [
+        ball(runs=second, match_id=n, inning=2, **out()) for n, (_, second) in scores.items()
+    ]
     records = [match(1, result_margin=" 2.0 "), match(2, result="wickets", result_margin="9 wkts")]
     records += [match(3, result="tie", result_margin="NA", method="NA"), match(4, method="D/L")]
     assert_rows(
         run("result_reconciliation", played, [*records, match(5), match(5, city="Other")]),
         "match_id first_runs derived_result derived_margin recorded_margin agrees",
-        [(1, 6, "runs", 2, 2.0, True), (2, 1, "wickets", 9, None, False), (3, 2, "tie", None, None, True)],
+        [
+            (1, 6, "runs", 2, 2.0, True),
+            (2, 1, "wickets", 9, None, False),
+            (3, 2, "tie", None, None, True),
+        ],
     )
 
 
 def test_top_bowlers_by_season(run):
     conceded = [0, 1, 2, 3, 4, 5, 6, 7, 8, 8, 9]
     played = [ball(runs=runs, bowler=f"b{n}", **out()) for n, runs in enumerate(conceded)]
-    played += [ball(runs=20, bowler="doubled", match_id=2, **out()), ball(match_id=3, bowler="orphan")]
+    played += [
+        ball(runs=20, bowler="doubled", match_id=2, **out()),
+        ball(match_id=3, bowler="orphan"),
+    ]
     leaders = run("top_bowlers_by_season", played, [match(1), match(2), match(2)])
     assert_rows(
         leaders.where("position NOT BETWEEN 3 AND 9"),
@@ -121,7 +141,11 @@ def test_top_bowlers_by_season(run):
 
 def test_best_partnerships(run):
     played = [ball(runs=30, **NO_BALL), ball(runs=20, batter="a2", non_striker="a1")]
-    played += [ball(runs=4, match_id=None), ball(runs=99, non_striker="a1"), ball(runs=99, non_striker=None)]
+    played += [
+        ball(runs=4, match_id=None),
+        ball(runs=99, non_striker="a1"),
+        ball(runs=99, non_striker=None),
+    ]
     played += [ball(runs=runs, non_striker=f"p{n}") for n, runs in enumerate([9, 8, 7, 6, 6, 5])]
     assert_rows(
         run("best_partnerships", played).where("position NOT BETWEEN 2 AND 4"),
@@ -137,25 +161,39 @@ def test_fastest_fifties(run):
     assert_rows(
         run("fastest_fifties", played),
         "batter milestone over ball balls_taken position",
-        [("a1", 50, 1, 3, 2, 1), ("x", 50, 1, 1, 2, 1), ("z", 50, 4, 3, 3, 3), ("a1", 100, 2, 1, 3, 1)],
+        [
+            ("a1", 50, 1, 3, 2, 1),
+            ("x", 50, 1, 1, 2, 1),
+            ("z", 50, 4, 3, 3, 3),
+            ("a1", 100, 2, 1, 3, 1),
+        ],
     )
 
 
 def test_batter_career_stats(run):
     played = [ball(runs=50), ball(runs=50), ball(runs=99, inning=3, **out())]
-    played += [ball(1, None, 1, match_id=None, batting_team="C", **out("a2")), ball(runs=3, batter="A1")]
+    played += [
+        ball(1, None, 1, match_id=None, batting_team="C", **out("a2")),
+        ball(runs=3, batter="A1"),
+    ]
     assert_rows(
         run("batter_career_stats", [*played, ball(batter=None)]),
-        "batter innings matches teams runs_scored highest_score fifties hundreds batting_avg strike_rate",
+        "batter innings matches teams runs_scored highest_score fifties hundreds"
+        " batting_avg strike_rate",
         [("a1", 3, 1, 2, 200, 100, 1, 1, 200.0, 6666.67), ("A1", 1, 1, 1, 3, 3, 0, 0, 3.0, 300.0)],
     )
 
 
 def test_bowler_career_stats(run):
-    played = [ball(runs=4, **out()), ball(match_id=2, **WIDE, **out("a2", "run out")), ball(match_id=None)]
+    played = [
+        ball(runs=4, **out()),
+        ball(match_id=2, **WIDE, **out("a2", "run out")),
+        ball(match_id=None),
+    ]
     assert_rows(
         run("bowler_career_stats", [*played, ball(1, None, 2, bowler="b2"), ball(bowler=None)]),
-        "bowler innings matches balls_bowled wickets best_wickets best_runs economy_rate bowling_avg",
+        "bowler innings matches balls_bowled wickets best_wickets best_runs"
+        " economy_rate bowling_avg",
         [("b1", 3, 2, 3, 2, 1, 1, 10.0, 2.5), ("b2", 1, 1, 0, 0, 0, 2, None, None)],
     )
 
@@ -178,7 +216,12 @@ def test_player_season_contributions(run):
 
 
 def test_player_of_match_performance(run):
-    played = [ball(runs=2), ball(runs=2, inning=3), ball(runs=4, batter="x"), ball(runs=6, batter="y")]
+    played = [
+        ball(runs=2),
+        ball(runs=2, inning=3),
+        ball(runs=4, batter="x"),
+        ball(runs=6, batter="y"),
+    ]
     awards = {1: "a1", 2: "absent", 3: "NA", 4: "a1"}
     records = [match(n, player_of_match=name) for n, name in awards.items()] * 2 + [match(4)]
     assert_rows(
@@ -189,7 +232,11 @@ def test_player_of_match_performance(run):
 
 
 def test_batter_bowler_matchups(run):
-    played = [ball(runs=5, **NO_BALL), ball(**WIDE, **out("a1", "stumped")), ball(**out("a1", "run out"))]
+    played = [
+        ball(runs=5, **NO_BALL),
+        ball(**WIDE, **out("a1", "stumped")),
+        ball(**out("a1", "run out")),
+    ]
     played += [ball(**WIDE, bowler="b2", match_id=None), ball(bowler=None)]
     assert_rows(
         run("batter_bowler_matchups", played),
@@ -200,7 +247,13 @@ def test_batter_bowler_matchups(run):
 
 def test_head_to_head(run):
     records = [match(1), match(1), match(2, team1="B", team2="A", winner="B", date="2019-01-02")]
-    records += [match(3, winner="a", date="NA"), match(4), match(4, winner="B"), match(None), match(5, team2="A")]
+    records += [
+        match(3, winner="a", date="NA"),
+        match(4),
+        match(4, winner="B"),
+        match(None),
+        match(5, team2="A"),
+    ]
     assert_rows(
         run("head_to_head", matches=records),
         "team_a team_b played wins_a wins_b undecided first_date last_date",
@@ -247,7 +300,13 @@ def test_venue_par_scores(run):
 
 
 def test_chase_success_by_target(run):
-    chases = [("140", "wickets"), (" 159.9 ", "tie"), ("160", "runs"), ("-5", "runs"), ("150", "no result")]
+    chases = [
+        ("140", "wickets"),
+        (" 159.9 ", "tie"),
+        ("160", "runs"),
+        ("-5", "runs"),
+        ("150", "no result"),
+    ]
     records = [match(n, target_runs=runs, result=result) for n, (runs, result) in enumerate(chases)]
     assert_rows(
         run("chase_success_by_target", matches=records * 2),
@@ -325,15 +384,24 @@ def test_venue_name_variants(run):
 
 
 def test_gold_control_totals(run):
-    totals = run("gold_control_totals", [ball(runs=4, **NO_BALL), ball(runs=2, match_id=9)], [match()] * 3)
+    played = [ball(runs=4, **NO_BALL), ball(runs=2, match_id=9)]
+    totals = run("gold_control_totals", played, [match()] * 3)
     expected = [(14, 6, 8)] * 3 + [(17, 7, 10)] * 4 + [(3, 3, 0)] * 3 + [(6, 6, 0)]
     assert_rows(totals, "gold_total silver_total difference", expected)
 
 
 def test_official_fielding_card(run):
-    played = [ball(1, 1, **out("a1", "caught", "k"))] * 2 + [ball(1, 1, **out("a2", "run out", "k"))]
-    played += [ball(1, 2, **out("a1", "caught and bowled", "k")), ball(1, 3, **out("a1", "stumped", "NA"))]
-    played += [ball(1, None, **out("a1", "stumped", "k")), ball(1, 4, dismissal_kind="stumped", fielder="k")]
+    played = [
+        ball(1, 1, **out("a1", "caught", "k")),
+    ] * 2 + [ball(1, 1, **out("a2", "run out", "k"))]
+    played += [
+        ball(1, 2, **out("a1", "caught and bowled", "k")),
+        ball(1, 3, **out("a1", "stumped", "NA")),
+    ]
+    played += [
+        ball(1, None, **out("a1", "stumped", "k")),
+        ball(1, 4, dismissal_kind="stumped", fielder="k"),
+    ]
     assert_rows(
         run("official_fielding_card", played),
         "player catches stumpings run_outs dismissals",
