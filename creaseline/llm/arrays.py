@@ -75,6 +75,11 @@ def row_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return values[firsts], np.searchsorted(firsts, offsets)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The order that sorts non-negative integers, ties as they are. Small ones sort by radix."""
+    return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+
+
 class Groups:
     """Values grouped by equal keys, the groups in rising order of key."""
 

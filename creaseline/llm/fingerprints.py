@@ -45,7 +45,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 10.0) -> DataFrame:
-    """The hash of each `word` whose ln(rows / rows that have it) lies in the band, ends included."""
+    """The hash of each `word` whose ln(rows / rows that have it) lies in the closed band."""
     frequencies = count_hashes(docs, lambda texts: _terms(texts)[0])
     idf = math.log(max(docs.count(), 1)) - F.log("count")
     return materialize(frequencies.where(idf.between(min_idf, max_idf)).select("word"))
@@ -88,6 +88,10 @@ def _extended(
     return map_slices(numbered, extend, schema).toDF(*rows.columns, *sources)
 
 
+def _marked(terms: Column, in_lexicon: bool) -> Column:
+    return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(in_lexicon)))
+
+
 def _by_join(rows: DataFrame, lexicon: DataFrame, name: str, source: str) -> DataFrame:
     """Fingerprint one column with a lexicon of any size. Its band keeps hot terms out of it."""
 
@@ -105,10 +109,7 @@ def _by_join(rows: DataFrame, lexicon: DataFrame, name: str, source: str) -> Dat
     found = keyed.select("key", F.explode("terms").alias("word")).join(lexicon, "word")
     found = found.groupBy("key").agg(F.collect_list("word").alias("found"))
     inside = F.coalesce("found", F.array())
-    marked = F.concat(
-        F.transform(inside, lambda term: F.struct(term.alias("term"), F.lit(True))),
-        F.transform(F.array_except("terms", inside), lambda t: F.struct(t.alias("term"), F.lit(False))),
-    )
+    marked = F.concat(_marked(inside, True), _marked(F.array_except("terms", inside), False))
     joined = keyed.join(found, "key", "left").select("row", F.sort_array(marked).alias("marked"))
     signed = _extended(joined, {"signed": "marked"}, "string", sign)
     return signed.select("row.*", F.col("signed").alias(name))

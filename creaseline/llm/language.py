@@ -260,13 +260,12 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
         raise ValueError(f"More than {MAX_LANGUAGES} languages")
     languages = sorted(row[0] for row in found)
 
-    parts = map_partitions(labelled, partial(_count_features, languages), "cell long, count long")
-    sums = parts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    seen = map_partitions(labelled, partial(_count_features, languages), "cell long, count long")
+    sums = seen.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), _FEATURES))
     counts.flat[numbers(sums, "cell")] = numbers(sums, "count")
-    grams, scripts = (
-        part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [_GRAMS])
-    )
+    parts = np.hsplit(counts, [_GRAMS])
+    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
     log_probabilities = np.log((1 - _SMOOTHING) * grams + _SMOOTHING / _GRAMS).astype(np.float32)
     uses = scripts >= MIN_SCRIPT_SHARE
     # A script that no language uses rules none of them out.

@@ -73,7 +73,8 @@ class _Network:
         masses[-1] = [*masses[:-1].sum(axis=1), total - classed.sum()]
         shares = masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)
         biases = np.log(shares, out=np.full_like(shares, _NEVER), where=shares > 0)
-        return cls(frequent, biases.astype(np.float32), np.zeros((2**table_bits, WIDTH), np.float32))
+        weights = np.zeros((2**table_bits, WIDTH), np.float32)
+        return cls(frequent, biases.astype(np.float32), weights)
 
     def choices(self, words: Words) -> tuple[np.ndarray, list[_Choices]]:
         """Each token's rank (-1 if rare), and the choices of class and of word within class."""

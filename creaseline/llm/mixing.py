@@ -28,11 +28,11 @@ def _source_key() -> Column:
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight`: the pattern, repeated over the sources in order, null last."""
     sources = docs.select("source").distinct().withColumn("name", _source_key())
-    ranged = materialize(sources.repartitionByRange("name").withColumn("at", F.spark_partition_id()))
-    in_order = BlockedWindow([], ["name"], F.col("at"))
+    ranged = sources.repartitionByRange("name").withColumn("range", F.spark_partition_id())
+    in_order = BlockedWindow([], ["name"], F.col("range"))
     weights = F.array(*[F.lit(float(weight)) for weight in pattern])
     weight = F.get(weights, ((F.col("place") - 1) % len(pattern)).cast("int"))
-    ranked = in_order.apply(ranged, place=in_order.row_number())
+    ranked = in_order.apply(materialize(ranged), place=in_order.row_number())
     return ranked.select("source", weight.alias("weight"))
 
 
@@ -87,8 +87,8 @@ def plan_mix(
     ranges = materialize(keyed.groupBy("name", "range").agg(F.sum("size").alias("range_size")))
 
     def words_before(size: str, order: str, *within: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(size).over(so_far) - F.col(size)
+        in_order = Window.partitionBy(*within).orderBy(order)
+        return F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
 
     starts = ranges.withColumn("range_start", words_before("range_size", "range", "name"))
     starts = starts.join(_targets(ranges, weights, share, max_epochs), "name")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from creaseline.llm.arrays import runs_of
+from creaseline.llm.arrays import runs_of, stable_order
 
 PARCELS = "route long, parcel binary"
 
@@ -24,7 +24,7 @@ def records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 def pack(routes: np.ndarray, items: np.ndarray) -> dict[str, list]:
     """The columns of `PARCELS`: a row for each route, with its items in their given order."""
-    order = route_order(routes)
+    order = stable_order(routes)
     routes = routes[order]
     # The n-th bytes of all records resemble each other, so they are compressed as one block.
     planes = items.take(order).view(np.uint8).reshape(-1, items.itemsize).T.copy()
@@ -41,11 +41,6 @@ def pack(routes: np.ndarray, items: np.ndarray) -> dict[str, list]:
     return packed
 
 
-def route_order(routes: np.ndarray) -> np.ndarray:
-    """The order in which `pack` lays out items, given their non-negative routes."""
-    return np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
-
-
 def unpack(parcel: pa.Scalar, kind: np.dtype) -> np.ndarray:
     """The items of one parcel."""
     planes = np.frombuffer(zstandard.decompress(parcel.as_buffer()), np.uint8)

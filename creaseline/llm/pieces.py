@@ -18,9 +18,8 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from creaseline.llm.arrays import kept, offsets_of, place_of_each, runs_of
-from creaseline.llm.batches import SLICE_BYTES, Columns, ids_and_texts, lists, map_slices
-from creaseline.llm.parcels import route_order
+from creaseline.llm.arrays import kept, offsets_of, place_of_each, runs_of, stable_order
+from creaseline.llm.batches import Columns, ids_and_texts, lists, map_slices
 from creaseline.llm.trie import DoubleArrayTrie
 from creaseline.llm.words import SPACE, flat_bytes, spaced_bytes
 
@@ -104,7 +103,7 @@ class PieceModel:
         is_gate = spanning.cumsum() == 0
         gates = np.flatnonzero(is_gate)
         depths = place_of_each(gates).astype(np.int32).take(starts)
-        order = route_order(depths)
+        order = stable_order(depths)
 
         best, last_edge = np.full(size, -np.inf), np.zeros(size, np.int64)
         for step, edges in enumerate(np.split(order, runs_of(depths[order])[1:-1])):
@@ -167,7 +166,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -
         return columns
 
     schema = "doc_id long, token_ids array<int>, n_tokens long" + ", round_trip boolean" * verify
-    return map_slices(ids_and_texts(docs), encode, schema, SLICE_BYTES)
+    return map_slices(ids_and_texts(docs), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -26,9 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creaseline.llm.arrays import Groups, offsets_of, place_of_each, row_of_each, row_sums, runs_of
+from creaseline.llm.arrays import (
+    Groups,
+    offsets_of,
+    place_of_each,
+    row_of_each,
+    row_sums,
+    runs_of,
+    stable_order,
+)
 from creaseline.llm.batches import Columns, lists, map_cogroups, map_groups, numbers, text_bytes
-from creaseline.llm.parcels import PARCELS, pack, records, route_order, unpack_all
+from creaseline.llm.parcels import PARCELS, pack, records, unpack_all
 from creaseline.llm.words import Words
 
 CHUNK_BYTES = 4 * 2**20
@@ -64,8 +72,8 @@ def remove_repeats(
     # Other columns ride along under numbered names, which cannot clash with the working ones.
     aliases = [c if c in ("doc_id", "text") else f"_{n}" for n, c in enumerate(docs.columns)]
     rows = docs.toDF(*aliases)
-    place = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    chunks = rows.withColumn("chunk", F.pmod(place, F.lit(count))).groupBy("chunk")
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
+    chunks = rows.withColumn("chunk", chunk).groupBy("chunk")
 
     hits = _answers(map_groups(chunks, search.probe, _MESSAGES), _PROBE, _is_hit)
     extensions = map_cogroups(chunks, hits.groupBy("route"), search.extend, _MESSAGES)
@@ -107,8 +115,9 @@ def _message(sender: int, routes: np.ndarray, items: np.ndarray) -> Columns:
 
 def _received(answers: pa.Table, shards: np.ndarray) -> np.ndarray:
     """The answers to the entries that were sent to these shards, in the entries' order."""
+    by_shard, _ = unpack_all(answers.sort_by("sender")["parcel"], np.dtype(bool))
     verdicts = np.empty(len(shards), bool)
-    verdicts[route_order(shards)], _ = unpack_all(answers.sort_by("sender")["parcel"], np.dtype("?"))
+    verdicts[stable_order(shards)] = by_shard
     return verdicts
 
 

@@ -42,7 +42,7 @@ def words_of(text, lower=False):
 def documents(spark, rows):
     """A frame from tuples of id, text and optionally language and source."""
     padded = [(*row, None, None)[:4] for row in rows]
-    listed = [dict(zip(SCHEMA.names, (*row, row[1] and len(row[1]) or 0))) for row in padded]
+    listed = [dict(zip(SCHEMA.names, (*row, len(row[1] or "")))) for row in padded]
     return spark.createDataFrame(pa.Table.from_pylist(listed, SCHEMA))
 
 
@@ -67,7 +67,8 @@ class Prose:
     def __init__(self, seed=0, syllables="ka to mi ra su ne lo fi", size=2000):
         self.random = random.Random(seed)
         spell, parts = random.Random(syllables), syllables.split()
-        self.vocabulary = ["".join(spell.choices(parts, k=spell.randint(1, 5))) for _ in range(size)]
+        lengths = (spell.randint(1, 5) for _ in range(size))
+        self.vocabulary = ["".join(spell.choices(parts, k=length)) for length in lengths]
         self._weights = [1 / rank for rank in range(1, size + 1)]
 
     def words(self, count):

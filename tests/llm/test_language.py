@@ -1,4 +1,5 @@
 from itertools import pairwise, product
+from operator import getitem
 
 import numpy as np
 import pytest
@@ -30,8 +31,9 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
     scores = np.random.default_rng(0).normal(size=(3, offsets[-1])) * 2
     labels = viterbi(scores, offsets, penalty)
     for start, end in pairwise(offsets):
+        own = scores[:, start:end].T
         worth = {
-            path: scores[list(path), range(start, end)].sum() - penalty * np.count_nonzero(np.diff(path))
+            path: sum(map(getitem, own, path)) - penalty * np.count_nonzero(np.diff(path))
             for path in product(range(3), repeat=end - start)
         }
         assert worth[tuple(labels[start:end])] == pytest.approx(max(worth.values()))
@@ -45,7 +47,8 @@ def test_held_out_texts_are_identified(spark, model):
 
 def test_mixed_text_is_divided_into_spans_but_a_loan_word_is_not(spark, model):
     ka, st, ru = LANGUAGES.values()
-    parts = [(f"{ka.text(20)} schungkeit {ka.text(19)}", "ka"), (st.text(9), "st"), (ru.text(1), "ru")]
+    borrowing = f"{ka.text(20)} schungkeit {ka.text(19)}"
+    parts = [(borrowing, "ka"), (st.text(9), "st"), (ru.text(1), "ru")]
     text = "😀 " + " 123 ".join(part for part, _ in parts)
     row = model.identify(numbered(spark, ["éé", text])).where("doc_id = 1").first()
     assert [(text[span.start : span.end], span.lang) for span in row.spans] == parts

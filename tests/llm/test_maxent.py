@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -55,8 +56,7 @@ def test_counts_and_the_base_score_are_exact_for_every_row(spark, model):
 
 def test_held_out_text_gains_from_a_dependency_at_a_distance(spark, model):
     regular = patterned(Prose(3), 1)[0]
-    mismatched = regular.replace("right", "was").replace("was0", "right1").replace("was", "right0 ")
-    mismatched = " ".join(word for word in mismatched.split() if not word.isdigit())
+    mismatched = re.sub(r"right(\d)", lambda kind: f"right{(int(kind[1]) + 1) % 8}", regular)
     good, bad = model.score(numbered(spark, [regular, mismatched])).orderBy("doc_id").collect()
     assert (good.score - good.base_score) / good.n_tokens > 0.4
     assert (good.score - bad.score) / good.n_tokens > 0.2
@@ -80,5 +80,5 @@ def test_the_next_token_has_a_proper_distribution(model, context):
 
 
 def test_without_training_text_every_word_is_the_unknown_word(spark):
-    row = train_maxent(numbered(spark, []), steps_per_epoch=1).score(numbered(spark, ["a b"])).first()
-    assert tuple(row) == (0, 3, 0, 0, 0.0, 0.0)
+    blank = train_maxent(numbered(spark, []), steps_per_epoch=1)
+    assert tuple(blank.score(numbered(spark, ["a b"])).first()) == (0, 3, 0, 0, 0.0, 0.0)

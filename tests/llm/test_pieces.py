@@ -27,7 +27,7 @@ def model(vocabulary):
 
 
 def unigram_file(pieces, byte_ids):
-    """The vocabulary as a SentencePiece unigram model with byte fallback that normalises nothing."""
+    """The vocabulary as a SentencePiece unigram file: byte fallback, and no normalisation."""
 
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content

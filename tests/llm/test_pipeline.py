@@ -43,7 +43,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, planted):
     mixed = frames[4].collect()
     budget = 1.5 * sum(len(words_of(text)) for text in cut.values())
     assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(budget, abs=2)
-    assert all(cut[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in mixed)
+    assert all(row.text == cut[row.doc_id][: row.n_chars] for row in mixed)
+    assert all(row.n_chars == len(row.text) for row in mixed)
 
     decoded = decode_documents(corpus_pipeline.run(spark, folder), piece_model()).collect()
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text) for row in mixed)

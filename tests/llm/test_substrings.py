@@ -62,13 +62,15 @@ def test_repeats_are_those_that_brute_force_finds(spark, length):
 
 
 def test_all_but_the_repeat_stays_byte_for_byte(spark):
-    texts = ["a b c", " É\tx  a\nb  c \n y\r\n", "a b c", "z a b c ", "A b c", "p q r p q r", None, ""]
-    left = ["a b c", " É\tx  y\r\n", "", "z ", "A b c", "p q r p q r", None, ""]
+    untouched = ["a b c", "A b c", "p q r p q r", None, ""]
+    texts = [*untouched, " É\tx  a\nb  c \n y\r\n", "a b c", "z a b c "]
+    left = [*untouched, " É\tx  y\r\n", "", "z "]
     result = remove_repeats(with_clashes(numbered(spark, texts), "n_words", "repeats"), 3)
     assert_rows(result, "doc_id text", list(enumerate(left)))
     assert keeps_clashes(result)
 
 
 def test_runs_are_judged_on_the_input_and_not_on_what_is_left(spark):
-    result = remove_repeats(numbered(spark, ["a b c", "a b c d", "b c d", "x y a b c z", "x y z"]), 3)
+    texts = ["a b c", "a b c d", "b c d", "x y a b c z", "x y z"]
+    result = remove_repeats(numbered(spark, texts), 3)
     assert_rows(result, "doc_id n_removed", [(0, 0), (1, 3), (2, 3), (3, 3), (4, 0)])

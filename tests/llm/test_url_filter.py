@@ -63,7 +63,8 @@ def test_the_model_judges_unseen_urls_by_host_and_by_path(spark, model):
 
 
 def test_a_rule_overrides_the_model(spark, model):
-    judged = judge_urls(urls(spark, ["http://casino1.example/pills/"]), [Rule("example", "/", False)], model)
+    pages = urls(spark, ["http://casino1.example/pills/"])
+    judged = judge_urls(pages, [Rule("example", "/", blocks=False)], model)
     assert_rows(judged.where("block_probability > 0.9"), "verdict", [("allow",)])
 
 
