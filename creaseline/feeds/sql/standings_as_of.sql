@@ -3,7 +3,8 @@ WITH versions AS (
     SELECT id, season, team1, team2, winner, result, op, event_time::TIMESTAMP AS since, event_id
     FROM (SELECT DISTINCT * FROM match_feed)
     UNION ALL
-    SELECT id, season, team1, team2, winner, result, 'bronze', '-infinity', 0 FROM bronze_matches
+    SELECT id, season, team1, team2, winner, result, 'bronze', TIMESTAMP '-infinity', 0
+    FROM bronze_matches
 ), entries AS (
     SELECT id, since, event_id, season, unnest([team1, team2]) AS team,
            coalesce(winner, 'No Result') AS winner, result
