@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.lookup import Lookup
-from creaseline.operators.relational import aggregate
+from creaseline.operators.relational import aggregate, each_of
 from creaseline.sources.scratch import materialize
 
 
@@ -15,12 +15,17 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(*ends).distinct()
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a hashed order."""
-    ballots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    ends = F.explode(F.array("a", "b"))
-    votes = edges.select(ends.alias("node"), F.least(*ballots).alias("vote"))
-    return aggregate(votes, ["node"], component=F.min("vote")["node"])
+def _elect_leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, whichever of its neighbours comes first in a hashed order.
+
+    That gathers all the leaves of a hub at once. In every other step the node itself stands too,
+    which is what merges the two ends of an edge.
+    """
+    seed = F.lit(step)
+    ballots = {end: F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in "ab"}
+    first = F.least(*ballots.values())
+    ends = [{"node": end, "vote": first if step % 2 else ballots[to]} for end, to in ("ab", "ba")]
+    return aggregate(edges.select(each_of(*ends)), ["node"], component=F.min("vote")["node"])
 
 
 def _followed(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
@@ -42,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, steps = materialize(_undirected(edges)), []
     while not steps or not edges.isEmpty():
-        leaders = _as_lookup(_elect_leaders(edges, seed=len(steps)))
+        leaders = _as_lookup(_elect_leaders(edges, step=len(steps)))
         steps.append(leaders.entries.toDF("node", "component"))
         merged = _followed(_followed(edges, "a", leaders), "b", leaders)
         edges = materialize(_undirected(merged.where("a <> b")))

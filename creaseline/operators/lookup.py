@@ -12,6 +12,7 @@ from creaseline.sources.scratch import checkpoint_with
 BROADCAST_BYTES = 64 * 2**20
 # What a row takes up in a hash table beside its values.
 _ROW_OVERHEAD = 48
+_BROADCAST_TASKS = 8
 
 
 class Lookup:
@@ -32,7 +33,8 @@ class Lookup:
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join of the rows to the entries, rows' columns first."""
         if self.is_small:
-            joined = rows.join(F.broadcast(self.entries), self._keys, how)
+            everywhere = F.broadcast(self.entries.coalesce(_BROADCAST_TASKS))
+            joined = rows.join(everywhere, self._keys, how)
         else:
             # Unlike a hash, this parts identical rows. Unlike a random salt, it survives a retry.
             salted = rows.withColumn("_salt", F.spark_partition_id() % self._salts)
