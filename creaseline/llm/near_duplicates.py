@@ -10,7 +10,8 @@ task skips pairs that it already knows to be connected. No list of pairs is ever
 2. Buckets whose members now differ in both block and label are still open. Their members are
    put in new blocks, and each meets every block that holds a candidate with another label.
 
-So every pair that shares a band is either compared or already connected.
+So every pair that shares a band is either compared or already connected. A bucket, hub or group
+may hold much of the corpus, so every join on one of these spreads its rows over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,13 +28,19 @@ from pyspark.sql import functions as F
 from creaseline.llm.batches import Columns, ids_and_texts, map_groups, map_slices, numbers
 from creaseline.llm.minhash import HASHES, SimilarityTest, shingle_sets, signatures
 from creaseline.operators.components import connected_components
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate
 from creaseline.sources.scratch import materialize
 
-BLOCK_SHINGLES = 250_000
+BLOCK_BYTES = 2 * 2**20
+# A larger bucket is joined in parts of about this many members.
+MEMBERS_PER_PART = 200
 
 # Signatures pass over the shingles hundreds of times, so a slice should fit the CPU's cache.
 _SKETCH_SLICE_BYTES = 2**19
+# What a document weighs in a block beside its text, which bounds the documents per block.
+_DOCUMENT_BYTES = 2048
+_BUCKET = ("bucket", "size")
 
 
 def near_duplicate_groups(
@@ -40,14 +48,14 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     miss_probability: float = 1e-5,
-    block_shingles: int = BLOCK_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Every row's `doc_id`, `n_shingles`, `component_id` (its group's smallest id) and `kept`.
 
     Documents are linked if their sets of shingles, with A to Z in lower case, have a Jaccard
     similarity of `threshold` or more. Every link is confirmed on the full sets of 64-bit shingle
     hashes. Banding and pruning are each tuned to `miss_probability`. A task compares two blocks of
-    about `block_shingles` at a time.
+    about `block_bytes` of text at a time.
 
     A text with fewer words than a shingle is one shingle; one that is null or has no word is linked
     with nothing. Rows that share an id are in one group. A row without an id is linked with
@@ -56,21 +64,15 @@ def near_duplicate_groups(
     test = SimilarityTest.tuned(threshold, miss_probability)
     sketches = materialize(_sketches(ids_and_texts(docs), shingle_words))
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    originals = materialize(
-        aggregate(
-            usable,
-            ["digest", "signature"],
-            doc_id=F.min("doc_id"),
-            load=F.max("n_shingles") + HASHES,
-        )
-    )
-    copies = usable.join(originals.select("digest", F.col("doc_id").alias("b")), "digest")
-    similar = _similar(originals, docs, test, shingle_words, block_shingles)
-    links = similar.union(copies.select("doc_id", "b")).toDF("a", "b").where("a <> b")
-
-    nodes = materialize(connected_components(links))
-    smallest = aggregate(nodes, ["component"], smallest=F.min("node"))
-    named = nodes.join(smallest, "component").select(F.col("node").alias("doc_id"), "smallest")
+    alike = {"doc_id": F.min("doc_id"), "load": F.max("load"), "copies": F.count("*")}
+    originals = materialize(aggregate(usable, ["digest", "signature"], **alike))
+    copied = originals.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
+    copies = Lookup(copied, ["digest"]).join(usable, "inner").select("doc_id", "original")
+    similar = _similar(originals, docs, test, shingle_words, block_bytes)
+
+    nodes = materialize(connected_components(similar.union(copies).toDF("a", "b").where("a <> b")))
+    smallest = Lookup(aggregate(nodes, ["component"], smallest=F.min("node")), ["component"])
+    named = smallest.join(nodes, "inner").select(F.col("node").alias("doc_id"), "smallest")
     component = F.coalesce("smallest", "doc_id")
     return sketches.join(named, "doc_id", "left").select(
         "doc_id",
@@ -98,11 +100,12 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
         return {
             "doc_id": batch["doc_id"],
             "n_shingles": np.diff(offsets),
+            "load": pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _DOCUMENT_BYTES,
             "digest": [xxhash.xxh3_128_digest(row) for row in np.split(shingles, offsets[1:-1])],
             "signature": [row.tobytes() for row in signatures(shingles, offsets)],
         }
 
-    schema = "doc_id long, n_shingles long, digest binary, signature binary"
+    schema = "doc_id long, n_shingles long, load long, digest binary, signature binary"
     return map_slices(texts, sketch, schema, _SKETCH_SLICE_BYTES)
 
 
@@ -140,16 +143,24 @@ def _shared_buckets(originals: DataFrame, test: SimilarityTest) -> DataFrame:
     ]
     entries = originals.select(F.explode(F.array(*keys)).alias("bucket"), "doc_id")
     shared = materialize(aggregate(entries, ["bucket"], size=F.count("*")).where("size > 1"))
-    return materialize(entries.join(shared, "bucket"))
+    crowded = Lookup(shared.where(F.col("size") > MEMBERS_PER_PART), ["bucket"])
+    return materialize(_by_bucket(crowded.join(entries, "left").fillna({"size": 1}), shared))
+
+
+def _by_bucket(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join members to facts about their bucket. Both have its `size`, by which it is divided."""
+    parts = F.ceil(F.col("size") / MEMBERS_PER_PART)
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).drop("size")
+    copied = facts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, ["bucket", "part"]).drop("part")
 
 
 def _followers(members: DataFrame, originals: DataFrame) -> DataFrame:
     """Each candidate's `standing` (how full its buckets are, then its id), `hub` and `load`."""
     reach = aggregate(members, ["doc_id"], reach=F.sum("size"))
     standings = materialize(reach.select("doc_id", F.struct("reach", "doc_id").alias("standing")))
-    leaders = aggregate(members.join(standings, "doc_id"), ["bucket"], leader=F.max("standing"))
-    led = members.join(materialize(leaders), "bucket")
-    hubs = aggregate(led, ["doc_id"], hub=F.max("leader")["doc_id"])
+    leaders = aggregate(members.join(standings, "doc_id"), _BUCKET, leader=F.max("standing"))
+    hubs = aggregate(_by_bucket(members, leaders), ["doc_id"], hub=F.max("leader")["doc_id"])
     loads = aggregate(originals, ["doc_id"], load=F.sum("load"))
     return materialize(standings.join(hubs, "doc_id").join(loads, "doc_id"))
 
@@ -160,7 +171,7 @@ def _in_blocks(rows: DataFrame, family: str, capacity: int) -> DataFrame:
         rows, [family], parts=F.ceil(F.sum("load") / capacity), centre=F.max("standing")["doc_id"]
     )
     block = F.xxhash64(family, F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    return rows.join(materialize(families), family).withColumn("block", block).drop("parts")
+    return Lookup(families, [family]).join(rows, "inner").withColumn("block", block).drop("parts")
 
 
 def _varies(column: str) -> Column:
@@ -170,21 +181,23 @@ def _varies(column: str) -> Column:
 def _open_tiles(members: DataFrame, labelled: DataFrame, capacity: int) -> DataFrame:
     """The tiles in which candidates meet that are neither compared nor connected yet."""
     placed = members.join(labelled, "doc_id")
-    buckets = aggregate(placed, ["bucket"], is_open=_varies("block") & _varies("label"))
-    waiting = members.join(materialize(buckets.where("is_open")), "bucket", "left_semi")
+    buckets = aggregate(placed, _BUCKET, is_open=_varies("block") & _varies("label"))
+    waiting = _by_bucket(members, buckets.where("is_open"))
 
     # A large group gets blocks of its own, and these need not meet each other.
     groups = aggregate(labelled, ["label"], is_large=F.sum("load") > capacity)
     family = F.xxhash64("hub", F.when(F.col("is_large"), F.col("label")))
-    regrouped = labelled.drop("block", "centre").join(groups, "label").withColumn("family", family)
+    marked = Lookup(groups.where("is_large"), ["label"]).join(labelled, "left")
+    regrouped = marked.drop("block", "centre").withColumn("family", family)
     blocks = _in_blocks(regrouped, "family", capacity).select("doc_id", "label", "block")
     waiting = materialize(waiting.join(blocks, "doc_id"))
 
-    present = aggregate(waiting, ["bucket", "block"], low=F.min("label"), high=F.max("label"))
-    meetings = waiting.join(present.withColumnRenamed("block", "other"), "bucket")
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    present = aggregate(waiting, [*_BUCKET, "block"], low=F.min("label"), high=F.max("label"))
+    meetings = _by_bucket(waiting, present.withColumnRenamed("block", "other"))
     needed = meetings.where("label <> low OR label <> high")
-    return needed.select(tile.alias("tile"), "doc_id", "label", F.lit(False).alias("leads")).distinct()
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    tiles = needed.select(tile.alias("tile"), "doc_id", "label").distinct()
+    return tiles.withColumn("leads", F.lit(False))
 
 
 def _compare_tile(test: SimilarityTest, shingle_words: int, tile: pa.Table) -> Columns:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from creaseline.llm import near_duplicates
 from creaseline.llm.minhash import SimilarityTest, shingle_sets, signatures
 from creaseline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, keeps_clashes, with_clashes, words_of
@@ -44,10 +45,11 @@ def corpus(length):
     return list(zip(prose.random.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("length", "block_shingles"), [(2, 6000), (5, 250_000)])
-def test_groups_are_those_of_all_pairs(spark, length, block_shingles):
+@pytest.mark.parametrize(("length", "block_bytes"), [(2, 45_000), (5, 2**21)])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, length, block_bytes):
+    monkeypatch.setattr(near_duplicates, "MEMBERS_PER_PART", 20)
     rows = corpus(length)
-    groups = near_duplicate_groups(documents(spark, rows), length, block_shingles=block_shingles)
+    groups = near_duplicate_groups(documents(spark, rows), length, block_bytes=block_bytes)
     assert_rows(groups, "doc_id n_shingles component_id kept", brute_force(rows, length))
 
 
@@ -61,12 +63,13 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_distant_ones(shared, le
     assert least <= np.mean(spared) <= most
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, without_broadcasts):
     rows = [(7, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (4, None), (5, None)]
     rows += [(8, "x"), (8, "y"), (9, "x"), (10, "y")]
     docs = with_clashes(documents(spark, rows), "kept", "component_id", "signature")
     groups = near_duplicate_groups(docs)
-    expected = [(7, 3), (3, 3), (3, 3), (None, None), (4, 4), (5, 5), (8, 8), (8, 8), (9, 8), (10, 8)]
+    expected = [(7, 3), (3, 3), (3, 3), (None, None), (4, 4), (5, 5)]
+    expected += [(8, 8), (8, 8), (9, 8), (10, 8)]
     assert_rows(groups, "doc_id component_id", expected)
     left = drop_near_duplicates(docs, groups)
     assert_rows(left, "doc_id text", [(3, "A  b"), (None, "a b"), (4, None), (5, None), (8, "y")])
