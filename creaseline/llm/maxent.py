@@ -171,7 +171,7 @@ def _step(network: _Network, texts: DataFrame, rate: float, penalty: float) -> _
 
     parts = map_partitions(texts, network.gradient, PARCELS, _SLICE_BYTES)
     blocks = map_partitions(parts.repartition("route"), add_up, PARCELS)
-    sums, _ = unpack_all(blocks.toArrow()["parcel"], _GRADIENT)
+    sums = unpack_all(blocks.toArrow(), _GRADIENT)
     weights = network.weights.copy()
     gradient = sums["observed"] - sums["expected"] - penalty * weights.flat[sums["cell"]]
     # Dividing by the counts is a diagonal Newton step, which no weight can overshoot by much.

@@ -6,39 +6,50 @@ a corpus. A parcel is one binary value with all the records that a batch has for
 
 from __future__ import annotations
 
-from itertools import pairwise
+import math
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from creaseline.llm.arrays import runs_of, stable_order
+from creaseline.llm.batches import Columns, map_groups
 
 PARCELS = "route long, parcel binary"
 
+_LONG_PLANE = 256
 
-def records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    """Equally long columns as one array of records."""
-    return np.rec.fromarrays([fields[name] for name in kind.names], dtype=kind).view(np.ndarray)
 
+def records(kind: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
+    """Equally long columns, and constants, as one array of records."""
+    items = np.empty(np.broadcast(*fields.values()).shape, kind)
+    for name in kind.names:
+        items[name] = fields[name]
+    return items
 
-def pack(routes: np.ndarray, items: np.ndarray) -> dict[str, list]:
+
+def pack(routes: np.ndarray, items: np.ndarray) -> Columns:
     """The columns of `PARCELS`: a row for each route, with its items in their given order."""
     order = stable_order(routes)
     routes = routes[order]
-    # The n-th bytes of all records resemble each other, so they are compressed as one block.
+    # The n-th bytes of all records resemble each other, so they are laid side by side.
     planes = items.take(order).view(np.uint8).reshape(-1, items.itemsize).T.copy()
     compressor = zstandard.ZstdCompressor(level=1)
-    packed = {"route": [], "parcel": []}
-    for start, end in pairwise(runs_of(routes).tolist()):
-        stream = compressor.compressobj((end - start) * items.itemsize)
-        blocks = [
-            stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in planes[:, start:end]
-        ]
-        packed["route"].append(int(routes[start]))
-        packed["parcel"].append(b"".join([*blocks, stream.flush()]))
-    return packed
+    runs = runs_of(routes)
+    parcels = [_compress(compressor, planes[:, a:b]) for a, b in pairwise(runs.tolist())]
+    return {"route": routes[runs[:-1]].astype(np.int64), "parcel": parcels}
+
+
+def _compress(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:
+    """One frame, in which each plane has a code table of its own if it is long enough to pay."""
+    if planes.shape[1] < _LONG_PLANE:
+        return compressor.compress(planes.tobytes())
+    stream, end_block = compressor.compressobj(planes.size), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = [stream.compress(plane) + stream.flush(end_block) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(parcel: pa.Scalar, kind: np.dtype) -> np.ndarray:
@@ -47,8 +58,34 @@ def unpack(parcel: pa.Scalar, kind: np.dtype) -> np.ndarray:
     return planes.reshape(kind.itemsize, -1).T.copy().view(kind).ravel()
 
 
-def unpack_all(parcels: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The items of several parcels end to end, and how many each held."""
-    opened = [unpack(parcel, kind) for parcel in parcels]
-    counts = np.array([len(items) for items in opened], np.int64)
-    return np.concatenate([np.empty(0, kind), *opened]), counts
+def unpack_all(rows: pa.Table, kind: np.dtype) -> np.ndarray:
+    """The items of these rows' parcels, end to end."""
+    return np.concatenate([np.empty(0, kind), *(unpack(parcel, kind) for parcel in rows["parcel"])])
+
+
+class Post:
+    """Carries records from each `sender` to any `receiver`, both numbered below `places`.
+
+    A parcel from every place to every other would leave them nearly empty on a large corpus. Where
+    that would be more than `max_parcels` each, records are therefore regrouped on the way, as in a
+    radix sort: every stop gathers from more senders for fewer receivers, and stays the same size.
+    """
+
+    def __init__(self, places: int, max_parcels: int):
+        self.places = places
+        self._hops = next(hops for hops in count(1) if max(max_parcels, 2) ** hops >= places)
+        self._fan_out = math.ceil(places ** (1 / self._hops) + 1e-9)
+
+    def send(self, items: np.ndarray, hop: int = 1) -> Columns:
+        """The parcels that take these records to their next stop."""
+        receivers, senders = self._fan_out ** (self._hops - hop), self._fan_out**hop
+        return pack(items["receiver"] // receivers * receivers + items["sender"] // senders, items)
+
+    def deliver(self, sent: DataFrame, kind: np.dtype) -> DataFrame:
+        """The sent records in parcels whose `route` is their receiver."""
+        for hop in range(2, self._hops + 1):
+            sent = map_groups(sent.groupBy("route"), partial(self._forward, kind, hop), PARCELS)
+        return sent
+
+    def _forward(self, kind: np.dtype, hop: int, rows: pa.Table) -> Columns:
+        return self.send(unpack_all(rows, kind), hop)

@@ -10,8 +10,8 @@ repeat holds a whole block of the document it repeats.
 3. Chain. Overlapping confirmed extensions join into maximal repeats, and these are cut out.
 
 Documents travel once, into chunks of bounded size. A chunk asks about each distinct hash once, and
-answers come back in the order of the questions. So no pair of documents is ever formed, and a
-passage in millions of documents costs one entry per chunk.
+gets back the numbers of the questions answered with yes. So no pair of documents is ever formed,
+and a passage in millions of documents costs one entry per chunk.
 """
 
 from __future__ import annotations
@@ -35,20 +35,25 @@ from creaseline.llm.arrays import (
     runs_of,
     stable_order,
 )
-from creaseline.llm.batches import Columns, lists, map_cogroups, map_groups, numbers, text_bytes
-from creaseline.llm.parcels import PARCELS, pack, records, unpack_all
+from creaseline.llm.batches import Columns, lists, map_cogroups, map_groups, text_bytes
+from creaseline.llm.parcels import PARCELS, Post, records, unpack_all
 from creaseline.llm.words import Words
 
 CHUNK_BYTES = 4 * 2**20
+MAX_PARCELS = 2**14
 
 _ADDED = "n_words long, n_removed long, repeats array<struct<first_word: long, n_words: long>>"
-_MESSAGES = f"{PARCELS}, sender long"
-_PROBE = np.dtype([("key", "<u4"), ("is_block", "?"), ("is_shared", "?")])
-_EXTENSION = np.dtype([("key", "<u8"), ("doc_id", "<i8")])
+_ADDRESS = [("sender", "<u4"), ("receiver", "<u4"), ("number", "<u4")]
+_PROBE = np.dtype([*_ADDRESS, ("key", "<u4"), ("is_block", "?"), ("is_shared", "?")])
+_EXTENSION = np.dtype([*_ADDRESS, ("key", "<u8"), ("doc_id", "<i8")])
+_YES = np.dtype(_ADDRESS)
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = 50, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    min_words: int = 50,
+    chunk_bytes: int = CHUNK_BYTES,
+    max_parcels: int = MAX_PARCELS,
 ) -> DataFrame:
     """Cut from each `text` all runs of `min_words` words that a smaller `doc_id` also has.
 
@@ -59,15 +64,15 @@ def remove_repeats(
     Runs are judged on the input, and compared by a hash of 64 bits beyond those that pick the
     shard. Repeats within one document, or between rows with the same id, stay. A null text stays
     null and has no words. A row without an id neither loses words nor takes any from others. A
-    task needs about 40 times `chunk_bytes` of memory; on many terabytes, raise it as far as the
-    executors allow, which keeps parcels large.
+    task needs about 40 times `chunk_bytes` of memory, and shuffles a chunk's hashes as at most
+    about `max_parcels` rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     added = StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
     count = max(docs.sparkSession.sparkContext.defaultParallelism, text_bytes(docs) // chunk_bytes)
-    search = _Search(min_words, count)
+    search = _Search(min_words, Post(count, max_parcels))
 
     # Other columns ride along under numbered names, which cannot clash with the working ones.
     aliases = [c if c in ("doc_id", "text") else f"_{n}" for n, c in enumerate(docs.columns)]
@@ -75,9 +80,9 @@ def remove_repeats(
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
     chunks = rows.withColumn("chunk", chunk).groupBy("chunk")
 
-    hits = _answers(map_groups(chunks, search.probe, _MESSAGES), _PROBE, _is_hit)
-    extensions = map_cogroups(chunks, hits.groupBy("route"), search.extend, _MESSAGES)
-    confirmed = _answers(extensions, _EXTENSION, _is_preceded)
+    hits = search.answers(map_groups(chunks, search.probe, PARCELS), _PROBE, _is_hit)
+    extensions = map_cogroups(chunks, hits.groupBy("route"), search.extend, PARCELS)
+    confirmed = search.answers(extensions, _EXTENSION, _is_preceded)
     both = hits.withColumn("final", F.lit(False)).union(confirmed.withColumn("final", F.lit(True)))
     schema = StructType([*rows.schema, *added])
     result = map_cogroups(chunks, both.groupBy("route"), search.cut, schema)
@@ -95,29 +100,10 @@ def _is_preceded(extensions: np.ndarray) -> np.ndarray:
     return same.spread(same.reduce(np.minimum, extensions["doc_id"])) < extensions["doc_id"]
 
 
-def _answers(
-    questions: DataFrame, kind: np.dtype, decide: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Let each shard decide on all its entries, and address a yes or no for each to its sender."""
-
-    def answer(shard: pa.Table) -> Columns:
-        entries, counts = unpack_all(shard["parcel"], kind)
-        senders = np.repeat(numbers(shard, "sender"), counts)
-        return _message(shard["route"][0].as_py(), senders, decide(entries))
-
-    return map_groups(questions.groupBy("route"), answer, _MESSAGES)
-
-
-def _message(sender: int, routes: np.ndarray, items: np.ndarray) -> Columns:
-    parcels = pack(routes, items)
-    return {**parcels, "sender": [sender] * len(parcels["route"])}
-
-
 def _received(answers: pa.Table, shards: np.ndarray) -> np.ndarray:
-    """The answers to the entries that were sent to these shards, in the entries' order."""
-    by_shard, _ = unpack_all(answers.sort_by("sender")["parcel"], np.dtype(bool))
-    verdicts = np.empty(len(shards), bool)
-    verdicts[stable_order(shards)] = by_shard
+    """Which of the questions that went to these shards, numbered shard by shard, got a yes."""
+    verdicts = np.zeros(len(shards), bool)
+    verdicts[stable_order(shards)[unpack_all(answers, _YES)["number"]]] = True
     return verdicts
 
 
@@ -132,7 +118,7 @@ class _Chunk:
         self.firsts = np.flatnonzero(self.room >= search.block)
         # The low half of a key is sent. A chance match only costs an extension that then fails.
         hashes = words.window_hashes(self.firsts, search.block)
-        self.windows = Groups(hashes % np.uint64(search.shards << 32))
+        self.windows = Groups(hashes % np.uint64(search.post.places << 32))
         self.shards = self.windows.keys >> 32
 
     def extensions(self, hits: pa.Table) -> tuple[np.ndarray, Groups, np.ndarray]:
@@ -143,7 +129,7 @@ class _Chunk:
         firsts = np.flatnonzero(around & (self.room >= length))
         groups = Groups(self.words.window_hashes(firsts, length))
         second_hashes = self.words.window_hashes(firsts[groups.examples], length, seed=1)
-        return firsts, groups, second_hashes % np.uint64(self.search.shards)
+        return firsts, groups, second_hashes % np.uint64(self.search.post.places)
 
 
 @dataclass(frozen=True)
@@ -151,7 +137,7 @@ class _Search:
     """The three visits to a chunk. Each depends only on the chunk's rows, not on their order."""
 
     min_words: int
-    shards: int
+    post: Post
 
     @property
     def block(self) -> int:
@@ -162,20 +148,20 @@ class _Search:
         windows, owners = chunk.windows, chunk.owners[chunk.firsts]
         aligned = place_of_each(chunk.words.offsets)[chunk.firsts] % self.block == 0
         foreign = owners != windows.spread(owners[windows.examples])
-        probes = records(
+        return self._ask(
+            rows,
+            chunk.shards,
             _PROBE,
             key=windows.keys,
             is_block=windows.reduce(np.logical_or, aligned),
             is_shared=windows.reduce(np.logical_or, foreign),
         )
-        return _message(rows["chunk"][0].as_py(), chunk.shards, probes)
 
     def extend(self, rows: pa.Table, hits: pa.Table) -> Columns:
         chunk = _Chunk(rows, self)
         firsts, groups, shards = chunk.extensions(hits)
         earliest = groups.reduce(np.minimum, chunk.owners[firsts])
-        extensions = records(_EXTENSION, key=groups.keys, doc_id=earliest)
-        return _message(rows["chunk"][0].as_py(), shards, extensions)
+        return self._ask(rows, shards, _EXTENSION, key=groups.keys, doc_id=earliest)
 
     def cut(self, rows: pa.Table, answers: pa.Table) -> Columns:
         chunk = _Chunk(rows, self)
@@ -188,6 +174,26 @@ class _Search:
         passed_on = {name: rows[name] for name in rows.column_names}
         return {**passed_on, **_without(chunk.words, removed, rows["text"].is_valid())}
 
+    def answers(
+        self, questions: DataFrame, kind: np.dtype, decide: Callable[[np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        """Let each shard `decide` on all its questions at once, and send back every yes."""
+
+        def answer(shard: pa.Table) -> Columns:
+            asked = unpack_all(shard, kind)
+            yes = asked[decide(asked)]
+            way_back = {"sender": yes["receiver"], "receiver": yes["sender"]}
+            return self.post.send(records(_YES, number=yes["number"], **way_back))
+
+        shards = self.post.deliver(questions, kind).groupBy("route")
+        return self.post.deliver(map_groups(shards, answer, PARCELS), _YES)
+
+    def _ask(self, rows: pa.Table, shards: np.ndarray, kind: np.dtype, **fields) -> Columns:
+        order = stable_order(shards)
+        fields = {name: values[order] for name, values in dict(fields, receiver=shards).items()}
+        origin = {"sender": rows["chunk"][0].as_py(), "number": np.arange(len(order))}
+        return self.post.send(records(kind, **origin, **fields))
+
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` places lie in any of the half-open ranges."""

@@ -50,10 +50,10 @@ def corpus(length):
     return [*rows, rows[0], (ids[0], texts[-4]), (None, texts[0]), (2**63 - 1, texts[0])]
 
 
-@pytest.mark.parametrize("length", [1, 4, 13, 50])
-def test_repeats_are_those_that_brute_force_finds(spark, length):
+@pytest.mark.parametrize(("length", "max_parcels"), [(1, 99), (4, 4), (13, 99), (13, 3), (50, 99)])
+def test_repeats_are_those_that_brute_force_finds(spark, length, max_parcels):
     rows = corpus(length)
-    result = remove_repeats(documents(spark, rows), length, chunk_bytes=40_000).collect()
+    result = remove_repeats(documents(spark, rows), length, 40_000, max_parcels).collect()
     found = [
         (r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text)), tuple(map(tuple, r.repeats)))
         for r in result

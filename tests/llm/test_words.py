@@ -3,8 +3,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creaseline.llm.batches import map_slices
-from creaseline.llm.parcels import pack, records, unpack_all
+from creaseline.llm.batches import map_groups, map_slices
+from creaseline.llm.parcels import PARCELS, Post, pack, records, unpack, unpack_all
 from creaseline.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, numbered, words_of
 
@@ -33,9 +33,24 @@ def test_parcels_keep_their_items_in_order(entries):
     kind = np.dtype([("route", "<i8"), ("value", "<i8")])
     routes, values = np.array(entries, np.int64).reshape(-1, 2).T
     packed = pack(routes, records(kind, route=routes, value=values))
-    items, counts = unpack_all(pa.chunked_array([packed["parcel"]], pa.binary()), kind)
-    assert items.tolist() == sorted(entries, key=lambda entry: entry[0])
-    assert np.repeat(packed["route"], counts).tolist() == items["route"].tolist()
+    rows = pa.table(packed, pa.schema({"route": pa.int64(), "parcel": pa.binary()}))
+    assert unpack_all(rows, kind).tolist() == sorted(entries, key=lambda entry: entry[0])
+    held = [set(unpack(parcel, kind)["route"]) for parcel in rows["parcel"]]
+    assert held == [{route} for route in packed["route"]]
+
+
+def test_relayed_records_all_arrive_in_few_parcels(spark):
+    kind, post = np.dtype([("sender", "<u4"), ("receiver", "<u4")]), Post(50, max_parcels=4)
+
+    def write_to_all(rows):
+        return post.send(records(kind, sender=rows["id"][0].as_py(), receiver=np.arange(50)))
+
+    sent = map_groups(spark.range(50).groupBy("id"), write_to_all, PARCELS)
+    arrived = post.deliver(sent, kind).toArrow()
+    assert max(sent.count(), len(arrived)) <= 50 * 4
+    for place in range(50):
+        own = unpack_all(arrived.filter(arrived["route"].to_numpy() == place), kind)
+        assert sorted(own.tolist()) == [(sender, place) for sender in range(50)]
 
 
 def test_slices_are_bounded_but_never_cut_a_text(spark):
