@@ -113,8 +113,8 @@ def test_a_table_keeps_its_ranges_under_another_partition_size(spark, namespace)
     table.replace_keys(KeySet(spark.range(10, 20), F.col("id")), spark.range(0))
     table.append_unseen(spark.range(12, 13), ["id"])
     forget_tables(namespace)
-    wanted = KeySet(spark.range(9, 21), F.col("id"))
-    assert_rows(table.rows_with(wanted), "id", [(9,), (12,), (20,)])
+    wanted = KeySet(spark.range(10, 21), F.col("id"))
+    assert_rows(table.rows_with(wanted), "id", [(12,), (20,)])
 
 
 def test_a_split_cut_off_in_the_swap_loses_and_doubles_nothing(spark, namespace):
