@@ -13,8 +13,8 @@ from importlib.resources import files
 def sql_definition(query: Callable) -> str | None:
     """The query's statement over views named after the raw tables, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    statement = files(package) / "sql" / f"{query.__name__}.sql" if package else None
+    if statement is None or not statement.is_file():
         return None
     views = files("creaseline.silver") / "sql" / "shared_views.sql"
     return f"{views.read_text('utf-8')}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
