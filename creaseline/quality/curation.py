@@ -20,6 +20,7 @@ from creaseline.quality.players import ROLE_TEAMS, resolve_players
 from creaseline.quality.venues import venue_variants
 from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, BRONZE_MATCHES
 from creaseline.sources.catalog import Namespace
+from creaseline.sources.scratch import materialize
 
 
 def _tidied(rows: DataFrame, categories: Iterable[str]) -> DataFrame:
@@ -76,7 +77,11 @@ def curate_matches(matches: DataFrame) -> DataFrame:
 
 def curate_deliveries(deliveries: DataFrame, identities: DataFrame) -> DataFrame:
     """One tidied row per ball, with overs counted from 1 and the names from `resolve_players`."""
-    balls = _tidied(one_row_per_ball(deliveries), ["extras_type", "dismissal_kind"])
+    return _repaired_balls(one_row_per_ball(deliveries), deliveries, identities)
+
+
+def _repaired_balls(kept: DataFrame, deliveries: DataFrame, identities: DataFrame) -> DataFrame:
+    balls = _tidied(kept, ["extras_type", "dismissal_kind"])
     balls = _respelt(balls, ROLE_TEAMS, identities.select("name", "canonical_name"))
     return _overs_from_one(balls, deliveries).select(BRONZE_DELIVERIES.names)
 
@@ -102,10 +107,11 @@ def publish_matches(matches: DataFrame, target: Namespace) -> DataFrame:
 def publish_deliveries(deliveries: DataFrame, matches: DataFrame, target: Namespace) -> DataFrame:
     """Publish and return the curated `bronze_deliveries`, beside `bronze_deliveries_discarded`."""
     raw = deliveries.select(BRONZE_DELIVERIES.names)
+    kept = materialize(one_row_per_ball(raw))
     target.replace_all(
         {
-            "bronze_deliveries": curate_deliveries(raw, resolve_players(raw, matches)),
-            "bronze_deliveries_discarded": _discarded(raw, one_row_per_ball(raw), BALL_KEY),
+            "bronze_deliveries": _repaired_balls(kept, raw, resolve_players(raw, matches)),
+            "bronze_deliveries_discarded": _discarded(raw, kept, BALL_KEY),
         }
     )
     return target.read("bronze_deliveries")
