@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creaseline.llm.batches import SLICE_BYTES
 from creaseline.llm.mixing import mixed_documents
 from creaseline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from creaseline.llm.pieces import encode_documents
@@ -18,6 +19,11 @@ from creaseline.llm.substrings import remove_repeats
 from creaseline.sources.scratch import materialize
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """By default, the JVM and every Python worker each hold 64 MB of texts at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES)
+
+
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The text and the needed columns, with all others in one that no operator will replace."""
     return docs.select("text", *needed, F.struct("*").dropFields("text").alias("others"))
@@ -35,6 +41,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Good texts are those that the `labels` table says so of. Rows without an id stay unjudged, and
     repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     trusted = trusted_ids(read_table(spark, sf_dir, "labels"))
     return drop_rejected(docs, judge_quality(docs, trusted))
 
@@ -44,6 +51,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without an id or without words are in no group with others.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
@@ -66,6 +74,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's `doc_id`, `token_ids` (null for a null text), `n_tokens` and `round_trip`."""
+    _use_small_batches(spark)
     return encode_documents(docs, piece_model(), verify=True)
 
 
