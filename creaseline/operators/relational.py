@@ -29,6 +29,19 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], /, **measures: Colu
     return rows.groupBy(*keys).agg(*named(measures))
 
 
+def aggregate_listing(
+    rows: DataFrame, keys: Sequence[str], within: Sequence[str], listed: str, /, **measures: Column
+) -> DataFrame:
+    """The measures by `keys` and `within`, and further rows that list `listed` once per `keys`.
+
+    Each kind of row is null in the other's columns. Rolled up to `keys`, they give the totals and
+    a distinct count from one scan, without a join and without gathering a set in one task.
+    """
+    groups = rows.groupingSets([[*keys, *within], [*keys, listed]], *keys, *within, listed)
+    is_measured = F.grouping(listed) == 1
+    return groups.agg(*[F.when(is_measured, value).alias(name) for name, value in measures.items()])
+
+
 def sums(*names: str) -> dict[str, Column]:
     """Measures that add each column up under its own name."""
     return {name: F.sum(name) for name in names}
@@ -72,6 +85,6 @@ def leaders(rows: DataFrame, group: str, order: Sequence[Column], places: int) -
     return rows.withColumn("position", position).where(F.col("position") <= places)
 
 
-def rank_from_counts(count: str, group: str, order: Column) -> Column:
+def rank_from_counts(count: str, group: Column | str, order: Column) -> Column:
     """On a histogram with one row per value: the rank that value's rows would share."""
     return F.sum(count).over(Window.partitionBy(group).orderBy(order)) - F.col(count) + 1

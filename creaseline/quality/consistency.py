@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.laws import BALLS_PER_OVER, WICKETS_PER_INNINGS, is_legal
 from creaseline.functions.measures import total, total_if
 from creaseline.functions.parsing import number
-from creaseline.operators.relational import aggregate, named, union_all
+from creaseline.operators.relational import aggregate, aggregate_listing, named, union_all
 from creaseline.schemas import INNINGS_KEY, OVER_KEY
 from creaseline.silver.records import MATCH_DETAILS, distinct_balls, placed_balls, unique_matches
 
@@ -42,23 +42,25 @@ def suspect_overs(deliveries: DataFrame) -> DataFrame:
     """
     balls = placed_balls(deliveries).where(F.col("ball") >= 1)
     bit = F.expr("shiftleft(1L, ball % 64)")
-    words = aggregate(
-        balls,
-        [*OVER_KEY, F.expr("ball DIV 64")],
+    words = aggregate_listing(
+        balls.withColumn("word", F.expr("ball DIV 64")),
+        OVER_KEY,
+        ["word"],
+        "bowler",
         last_ball=F.max("ball"),
         seen=F.bit_count(F.bit_or(bit)),
         legal=F.bit_count(F.bit_or(F.when(is_legal(), bit))),
     )
-    numbering = aggregate(
+    overs = aggregate(
         words,
         OVER_KEY,
         last_ball=F.max("last_ball"),
         missing_balls=F.max("last_ball") - F.sum("seen"),
         legal_balls=total("legal"),
+        bowlers=F.count("bowler"),
     )
-    bowlers = aggregate(balls, OVER_KEY, bowlers=F.count_distinct("bowler"))
     is_last = F.col("over") == F.max("over").over(Window.partitionBy(*INNINGS_KEY))
-    overs = numbering.join(bowlers, list(OVER_KEY)).withColumn("is_last", is_last)
+    overs = overs.withColumn("is_last", is_last)
     return overs.where(
         (F.col("missing_balls") > 0)
         | (F.col("bowlers") > 1)

@@ -72,7 +72,10 @@ def chase_progress(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def fall_of_wickets(deliveries: DataFrame) -> DataFrame:
     """The score at each wicket, with the runs and legal balls of the stand that it ended."""
     fell = F.col("is_wicket") == 1
-    balls = scoring_totals(deliveries, BALL_KEY, fell=F.bool_or(fell))
+    dismissed = F.min(F.when(fell, F.col("player_dismissed")))
+    balls = scoring_totals(
+        deliveries, BALL_KEY, "player_dismissed", fell=F.bool_or(fell), player_dismissed=dismissed
+    )
     in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over", "ball")
     stands = {
         "wicket_number": F.row_number().over(in_order),
@@ -80,9 +83,7 @@ def fall_of_wickets(deliveries: DataFrame) -> DataFrame:
         "stand_balls": F.col("balls_gone") - F.lag("balls_gone", default=0).over(in_order),
     }
     wickets = with_running_score(balls, "over", "ball").where("fell").withColumns(stands)
-    # Names are looked up among the few wicket rows rather than carried along with every ball.
-    names = aggregate(deliveries.where(fell), BALL_KEY, player_dismissed=F.min("player_dismissed"))
-    return wickets.join(names, list(BALL_KEY)).select(
+    return wickets.select(
         *[*INNINGS_KEY, "wicket_number", "over", "ball", "player_dismissed"],
         *["score", "stand_runs", "stand_balls"],
     )

@@ -68,12 +68,14 @@ def distinct_balls(deliveries: DataFrame, *columns: str, **derived: Column) -> D
     return balls.distinct().drop("_version")
 
 
-def scoring_totals(deliveries: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+def scoring_totals(
+    deliveries: DataFrame, keys: Sequence[str], *also_read: str, **measures: Column
+) -> DataFrame:
     """`runs`, `wickets` and `legal_balls` of the distinct balls, grouped by raw columns.
 
-    Further measures may use the ball key, `total_runs` and `is_wicket`.
+    Further measures may use the ball key, `total_runs`, `is_wicket` and the `also_read` columns.
     """
-    carried = [key for key in keys if key not in BALL_KEY]
+    carried = [name for name in (*keys, *also_read) if name not in BALL_KEY]
     balls = distinct_balls(deliveries, *carried, "total_runs", "is_wicket", legal=is_legal())
     return aggregate(
         balls,

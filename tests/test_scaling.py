@@ -29,6 +29,14 @@ WITH_FALLBACK = [
     "stream_live_scoreboard",
     "standings_as_of",
 ]
+# Reports that need the balls grouped in more than one way.
+SINGLE_SCAN = [
+    "batter_career_stats",
+    "fall_of_wickets",
+    "over_completeness",
+    "player_of_match_performance",
+    "player_season_contributions",
+]
 
 
 @pytest.fixture
@@ -108,3 +116,8 @@ def test_no_join_key_of_the_neighbour_search_holds_many_batters(spark, monkeypat
 def test_fallback_paths_give_the_same_rows(spark, awkward, without_broadcasts, name):
     query = all_queries()[name]
     assert_meets_definition(query(spark, awkward.folder), query, awkward.folder)
+
+
+@pytest.mark.parametrize("name", SINGLE_SCAN)
+def test_a_report_scans_the_balls_once(spark, small, plan, without_broadcasts, name):
+    assert plan(all_queries()[name](spark, small.folder)).count("FileScan parquet [match_id") == 1
