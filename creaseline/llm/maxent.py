@@ -2,7 +2,8 @@
 
 P(word | context) = P(class | context) * P(word | class, context). The commonest words fill 31
 classes of 32 by rank, and both factors are softmaxes over summed feature weights. All other words
-form one last class, within which their add-one counts decide.
+form one last class. Two more softmaxes divide it by a word's last two letters, which carry its
+language, inflection and punctuation, and among words that end alike their add-one counts decide.
 
 The features of a token are the n-grams before it and the words at a distance (skip features). Each
 is hashed to a row of 32 weights in one table of fixed size, so scoring a batch is a sparse sum of
@@ -36,14 +37,30 @@ CLASSED_WORDS = (WIDTH - 1) * WIDTH
 SHARED_WORDS = 2**18
 
 _END = 0
+# The bias rows after those of the classes choose the class, the last letter and the one before.
+_OF_CLASS, _OF_LAST_LETTER, _OF_LETTER_BEFORE = range(WIDTH - 1, WIDTH + 2)
+# The outcome for all remaining words: those without a class, and then those that are not shared.
+_REST = WIDTH - 1
+_ENDINGS = WIDTH * WIDTH
 _NEVER = -1e4
 _ROWS_PER_BLOCK = 256
 _SLICE_BYTES = 2**18
 _GRADIENT = np.dtype([("cell", "<u4"), ("observed", "<f4"), ("expected", "<f4")])
 
 
+def _letter_kinds() -> np.ndarray:
+    """Each byte as one of 31 kinds: a to z, a sentence's end, other ASCII, and three beyond it."""
+    kinds = np.where(np.arange(256) < 128, 27, 28 + np.arange(256) % 3)
+    kinds[ord("a") : ord("z") + 1] = range(26)
+    kinds[list(b".!?")] = 26
+    return kinds
+
+
 def _tokens(words: Words) -> np.ndarray:
-    return np.insert(words.hashes, words.offsets[1:], _END).view(np.int64)
+    """Each word's hash, with its ending in the lowest ten bits, and an end after each text."""
+    kinds = _letter_kinds()
+    endings = kinds[words.data[words.ends - 1]] * WIDTH + kinds[words.data[words.ends - 2]]
+    return np.insert(words.hashes.view(np.int64) & -_ENDINGS | endings, words.offsets[1:], _END)
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,24 +83,28 @@ class _Network:
 
     @classmethod
     def untrained(cls, frequent: pd.Series, total: int, table_bits: int) -> _Network:
-        """Biases that give each word (count + 1) / total; the last row chooses the class."""
-        masses = np.zeros((WIDTH, WIDTH))
-        classed = frequent.to_numpy()[:CLASSED_WORDS] + 1
+        """Biases that give each word (count + 1) / total."""
+        masses = np.zeros((2 * WIDTH, WIDTH))
+        classed, others = np.split(frequent.to_numpy() + 1, [CLASSED_WORDS])
+        endings = frequent.index.to_numpy()[CLASSED_WORDS:] % _ENDINGS
         masses.flat[: len(classed)] = classed
-        masses[-1] = [*masses[:-1].sum(axis=1), total - classed.sum()]
+        masses[_OF_CLASS] = [*masses[:_OF_CLASS].sum(axis=1), total - classed.sum()]
+        np.add.at(masses[_OF_LETTER_BEFORE:], np.divmod(endings, WIDTH), others)
+        unshared = total - classed.sum() - others.sum()
+        masses[_OF_LAST_LETTER] = [*masses[_OF_LETTER_BEFORE:].sum(axis=1), unshared]
         shares = masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)
         biases = np.log(shares, out=np.full_like(shares, _NEVER), where=shares > 0)
         weights = np.zeros((2**table_bits, WIDTH), np.float32)
         return cls(frequent, biases.astype(np.float32), weights)
 
     def choices(self, words: Words) -> tuple[np.ndarray, list[_Choices]]:
-        """Each token's rank (-1 if rare), and the choices of class and of word within class."""
-        ranks = self.frequent.index.get_indexer(_tokens(words))
+        """Each token's rank (-1 if rare), and the choices that lead from the context to it."""
+        tokens = _tokens(words)
+        ranks, endings = self.frequent.index.get_indexer(tokens), tokens & (_ENDINGS - 1)
         is_classed = (ranks >= 0) & (ranks < CLASSED_WORDS)
-        classes = np.where(is_classed, ranks // WIDTH, WIDTH - 1)
-        # As context, any other word counts by its last byte, which keeps its punctuation.
-        endings = np.insert(words.data[words.ends - 1], words.offsets[1:], 0).astype(np.int64)
-        history = [np.where(is_classed, ranks + 257, endings + 1).view(np.uint64)]
+        classes = np.where(is_classed, ranks // WIDTH, _REST)
+        # As context too, a word without a class counts by its ending.
+        history = [(1 + np.where(is_classed, _ENDINGS + ranks, endings)).view(np.uint64)]
         for _ in range(max(map(max, TEMPLATES))):
             history.append(preceding(history[-1], offsets_of(words.counts + 1), 0))
         features = []
@@ -96,10 +117,14 @@ class _Network:
             rows = [key.view(np.int64) & (len(self.weights) - 1) for key in keys]
             return _Choices(tokens, rows, biases, outcomes)
 
-        inner = np.flatnonzero(is_classed)
+        inner, outer = np.flatnonzero(is_classed), np.flatnonzero(~is_classed)
+        spelt = np.flatnonzero(ranks >= CLASSED_WORDS)
+        last_letters = np.where(ranks >= 0, endings // WIDTH, _REST)
         return ranks, [
-            choose(np.arange(len(ranks)), np.full(len(ranks), WIDTH - 1), classes),
+            choose(np.arange(len(ranks)), np.full(len(ranks), _OF_CLASS), classes),
             choose(inner, classes[inner], ranks[inner] % WIDTH),
+            choose(outer, np.full(len(outer), _OF_LAST_LETTER), last_letters[outer]),
+            choose(spelt, _OF_LETTER_BEFORE + last_letters[spelt], endings[spelt] % WIDTH),
         ]
 
     def softmaxes(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -224,7 +249,7 @@ def train_maxent(
     steps_per_epoch: int = 4,
     table_bits: int = 15,
     rate: float = 0.5,
-    penalty: float = 20.0,
+    penalty: float = 8.0,
 ) -> MaxEntModel:
     """Count and learn from every `text`, with A to Z in lower case. A null text is empty.
 

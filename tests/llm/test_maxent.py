@@ -62,9 +62,8 @@ def test_held_out_text_gains_from_a_dependency_at_a_distance(spark, model):
     assert (good.score - bad.score) / good.n_tokens > 0.2
 
 
-@pytest.mark.parametrize("context", ["", "left3 ka", "never seen"])
-def test_the_next_token_has_a_proper_distribution(model, context):
-    counts = Counter(token for text in TRAINING for token in tokens_of(text))
+def total_probability(model, training, context):
+    counts = Counter(token for text in training for token in tokens_of(text))
     outcomes = [*counts, "unknown"]
     words = Words(pa.array([f"{context} {token or ''}" for token in outcomes]))
     ranks, levels = model.network.choices(words)
@@ -76,7 +75,30 @@ def test_the_next_token_has_a_proper_distribution(model, context):
             gain[choices.tokens[part]] *= odds[np.arange(len(odds)), chosen] / sums / prior
     places = words.offsets[:-1] + np.arange(len(outcomes)) + len(context.split())
     base = np.array([counts[token] + 1 for token in outcomes]) / (counts.total() + len(outcomes))
-    assert (base * gain[places]).sum() == pytest.approx(1, abs=1e-4)
+    return (base * gain[places]).sum()
+
+
+@pytest.mark.parametrize("context", ["", "left3 ka", "never seen"])
+def test_the_next_token_has_a_proper_distribution(model, context):
+    assert total_probability(model, TRAINING, context) == pytest.approx(1, abs=1e-4)
+
+
+def test_words_without_a_class_are_predicted_by_their_endings(spark, monkeypatch):
+    monkeypatch.setattr(maxent, "SHARED_WORDS", 4000)
+    tongues = [Prose(1, size=8000), Prose(2, "ber gend isch ung ät heit", size=8000)]
+    training = [prose.text(1000) for prose in tongues for _ in range(300)]
+    bilingual = train_maxent(numbered(spark, training))
+    for context in ("", "ka to", "unseen ungisch"):
+        assert total_probability(bilingual, training, context) == pytest.approx(1, abs=1e-4)
+
+    counts = Counter(" ".join(training).split())
+    unclassed = {word for word, _ in counts.most_common()[1500:3000]}
+    one, other = (sorted(unclassed.intersection(prose.vocabulary))[:100] for prose in tongues)
+    alternating = [word for pair in zip(one, other, strict=True) for word in pair]
+    texts = [" ".join(one + other), " ".join(alternating)]
+    steady, mixed = bilingual.score(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert steady.base_score == pytest.approx(mixed.base_score)
+    assert (steady.score - mixed.score) / steady.n_tokens > 0.2
 
 
 def test_without_training_text_every_word_is_the_unknown_word(spark):
