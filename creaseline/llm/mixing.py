@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.llm.row_keys import spread_keys
 from creaseline.llm.words import WORD_PATTERN
 from creaseline.operators.blocked_window import BlockedWindow
 from creaseline.sources.scratch import materialize
@@ -76,14 +77,14 @@ def plan_mix(
     docs = docs.drop("size", "source_size", "target", "taken")
     # About the root of the row count, which keeps both the ranges and the list of them short.
     range_bits = max(8, docs.count().bit_length() // 2)
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    keyed = docs.select(
+    sized = docs.select(
         F.struct("*").alias("row"),
+        "doc_id",
         _source_key().alias("name"),
-        F.shiftright(key, 64 - range_bits).alias("range"),
-        key.alias("key"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
         F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size"),
     )
+    keyed = spread_keys(sized, "name").withColumn("range", F.shiftright("key", 64 - range_bits))
     ranges = materialize(keyed.groupBy("name", "range").agg(F.sum("size").alias("range_size")))
 
     def words_before(size: str, order: str, *within: str) -> Column:

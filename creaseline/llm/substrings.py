@@ -37,6 +37,7 @@ from creaseline.llm.arrays import (
 )
 from creaseline.llm.batches import Columns, lists, map_cogroups, map_groups, text_bytes
 from creaseline.llm.parcels import PARCELS, Post, records, unpack_all
+from creaseline.llm.row_keys import spread_keys
 from creaseline.llm.words import Words
 
 CHUNK_BYTES = 4 * 2**20
@@ -77,8 +78,8 @@ def remove_repeats(
     # Other columns ride along under numbered names, which cannot clash with the working ones.
     aliases = [c if c in ("doc_id", "text") else f"_{n}" for n, c in enumerate(docs.columns)]
     rows = docs.toDF(*aliases)
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    chunks = rows.withColumn("chunk", chunk).groupBy("chunk")
+    keyed = spread_keys(rows.withColumn("key", F.xxhash64("doc_id", "text")))
+    chunks = keyed.withColumn("chunk", F.pmod("key", F.lit(count))).drop("key").groupBy("chunk")
 
     hits = search.answers(map_groups(chunks, search.probe, PARCELS), _PROBE, _is_hit)
     extensions = map_cogroups(chunks, hits.groupBy("route"), search.extend, PARCELS)

@@ -61,6 +61,18 @@ def keeps_clashes(frame):
     return [set(row) for row in rows] == [{"extra"}]
 
 
+def group_sizes(monkeypatch, module):
+    """A list that gets the rows of the largest group whenever the module hands groups to tasks."""
+    sizes, map_groups = [], module.map_groups
+
+    def measured(groups, *arguments):
+        sizes.append(groups.count().agg(F.max("count")).first()[0] or 0)
+        return map_groups(groups, *arguments)
+
+    monkeypatch.setattr(module, "map_groups", measured)
+    return sizes
+
+
 class Prose:
     """Random words from a Zipf-like vocabulary that is spelt with the given syllables."""
 

@@ -78,3 +78,12 @@ def test_the_last_copy_is_cut_and_unweighted_sources_get_nothing(spark, capsys):
     assert_rows(mixed, "epoch text", [(0, " one\ttwo \n three "), (1, " one\ttwo")])
     mixed.explain()
     assert not re.search("Python|InArrow|InPandas|SinglePartition", capsys.readouterr().out)
+
+
+def test_rows_repeated_very_often_are_cut_exactly_however_they_lie(spark):
+    rows = [(7, "a b c", None, "x"), (7, "a b c", None, "y"), (None, "d e", None, "x")] * 500
+    docs = with_clashes(documents(spark, rows))
+    weights = spark.createDataFrame([("x", 3), ("y", 1)], "source string, weight int")
+    plan = plan_mix(docs, weights, share=0.5)
+    assert dict(plan.groupBy("source").sum("taken").collect()) == {"x": 1500, "y": 500}
+    assert rows_of(plan) == rows_of(plan_mix(docs.repartition(3), weights, share=0.5))

@@ -3,11 +3,13 @@ from itertools import groupby
 
 import pytest
 
+from creaseline.llm import substrings
 from creaseline.llm.substrings import remove_repeats
 from tests.llm.corpus import (
     ODD_TEXTS,
     Prose,
     documents,
+    group_sizes,
     keeps_clashes,
     numbered,
     with_clashes,
@@ -74,3 +76,12 @@ def test_runs_are_judged_on_the_input_and_not_on_what_is_left(spark):
     texts = ["a b c", "a b c d", "b c d", "x y a b c z", "x y z"]
     result = remove_repeats(numbered(spark, texts), 3)
     assert_rows(result, "doc_id n_removed", [(0, 0), (1, 3), (2, 3), (3, 3), (4, 0)])
+
+
+def test_a_row_repeated_very_often_is_spread_over_the_chunks(spark, monkeypatch):
+    sizes = group_sizes(monkeypatch, substrings)
+    rows = [(1, "a b c"), (9, "x y z w"), *[(5, "a b c x y z"), (None, "a b c")] * 1000]
+    result = remove_repeats(with_clashes(documents(spark, rows)), 3, chunk_bytes=400)
+    expected = [(1, "a b c"), (9, "w"), *[(5, "x y z"), (None, "a b c")] * 1000]
+    assert_rows(result, "doc_id text", expected)
+    assert 0 < sizes[0] < 100
