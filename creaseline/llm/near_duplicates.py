@@ -41,6 +41,8 @@ _SKETCH_SLICE_BYTES = 2**19
 # What a document weighs in a block beside its text, which bounds the documents per block.
 _DOCUMENT_BYTES = 2048
 _BUCKET = ("bucket", "size")
+_SKETCH = "doc_id long, text_key long, n_shingles long, load long, digest binary, signature binary"
+_MERGES = "label long, merged long, one_id long, other_id long"
 
 
 def near_duplicate_groups(
@@ -62,13 +64,13 @@ def near_duplicate_groups(
     nothing, has a null `component_id` and is kept. Other columns are ignored.
     """
     test = SimilarityTest.tuned(threshold, miss_probability)
-    sketches = materialize(_sketches(ids_and_texts(docs), shingle_words))
+    texts = ids_and_texts(docs).withColumn("text_key", F.xxhash64("text"))
+    sketches = materialize(_sketches(texts, shingle_words))
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    alike = {"doc_id": F.min("doc_id"), "load": F.max("load"), "copies": F.count("*")}
-    originals = materialize(aggregate(usable, ["digest", "signature"], **alike))
+    originals = _originals(usable)
     copied = originals.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
     copies = Lookup(copied, ["digest"]).join(usable, "inner").select("doc_id", "original")
-    similar = _similar(originals, docs, test, shingle_words, block_bytes)
+    similar = _similar(originals, texts, test, shingle_words, block_bytes)
 
     nodes = materialize(connected_components(similar.union(copies).toDF("a", "b").where("a <> b")))
     smallest = Lookup(aggregate(nodes, ["component"], smallest=F.min("node")), ["component"])
@@ -99,49 +101,64 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
         shingles, offsets = shingle_sets(batch["text"], shingle_words)
         return {
             "doc_id": batch["doc_id"],
+            "text_key": batch["text_key"],
             "n_shingles": np.diff(offsets),
             "load": pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _DOCUMENT_BYTES,
             "digest": [xxhash.xxh3_128_digest(row) for row in np.split(shingles, offsets[1:-1])],
             "signature": [row.tobytes() for row in signatures(shingles, offsets)],
         }
 
-    schema = "doc_id long, n_shingles long, load long, digest binary, signature binary"
-    return map_slices(texts, sketch, schema, _SKETCH_SLICE_BYTES)
+    return map_slices(texts, sketch, _SKETCH, _SKETCH_SLICE_BYTES)
+
+
+def _originals(sketches: DataFrame) -> DataFrame:
+    """One row per shingle set, with a `number` of its own, since one id may have many texts."""
+    firsts = aggregate(
+        sketches,
+        ["digest", "signature"],
+        doc_id=F.min("doc_id"),
+        text_key=F.min_by("text_key", "doc_id"),
+        load=F.max("load"),
+        copies=F.count("*"),
+    )
+    return materialize(firsts.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _similar(
-    originals: DataFrame, docs: DataFrame, test: SimilarityTest, shingle_words: int, capacity: int
+    originals: DataFrame, texts: DataFrame, test: SimilarityTest, shingle_words: int, capacity: int
 ) -> DataFrame:
     """Pairs of ids, at most one per document and tile, that connect all similar originals."""
     members = _shared_buckets(originals, test)
     followers = _followers(members, originals)
-    texts = followers.select("doc_id").join(ids_and_texts(docs), "doc_id").distinct()
-    contents = materialize(texts.join(originals.select("doc_id", "signature"), "doc_id"))
+    wanted = originals.join(followers, "number", "left_semi").select("number", "doc_id", "text_key")
+    found = materialize(wanted).join(texts, ["doc_id", "text_key"]).drop("text_key").distinct()
+    contents = materialize(found.join(originals.select("number", "signature"), "number"))
 
     def compare(tiles: DataFrame) -> DataFrame:
         work = partial(_compare_tile, test, shingle_words)
-        filled = tiles.select("tile", "doc_id", "label", "leads").join(contents, "doc_id")
-        return map_groups(filled.groupBy("tile"), work, "label long, merged long")
+        filled = tiles.select("tile", "number", "label", "leads").join(contents, "number")
+        return map_groups(filled.groupBy("tile"), work, _MERGES)
 
     blocked = materialize(_in_blocks(followers, "hub", capacity))
-    own = blocked.select(F.col("block").alias("tile"), "doc_id", "centre")
-    tiles = own.withColumn("doc_id", F.explode(F.array("doc_id", "centre"))).distinct()
-    marks = {"label": F.col("doc_id"), "leads": F.col("doc_id") == F.col("centre")}
+    own = blocked.select(F.col("block").alias("tile"), "number", "centre")
+    tiles = own.withColumn("number", F.explode(F.array("number", "centre"))).distinct()
+    marks = {"label": F.col("number"), "leads": F.col("number") == F.col("centre")}
     within = materialize(compare(tiles.withColumns(marks)))
 
-    labelled = blocked.join(within.toDF("doc_id", "merged"), "doc_id", "left")
-    labelled = labelled.withColumn("label", F.coalesce("merged", "doc_id"))
-    return within.union(compare(_open_tiles(members, materialize(labelled), capacity)))
+    labelled = blocked.join(within.selectExpr("label AS number", "merged"), "number", "left")
+    labelled = labelled.withColumn("label", F.coalesce("merged", "number"))
+    across = compare(_open_tiles(members, materialize(labelled), capacity))
+    return within.union(across).select("one_id", "other_id")
 
 
 def _shared_buckets(originals: DataFrame, test: SimilarityTest) -> DataFrame:
-    """Each `bucket` with several members: a row per `doc_id`, with the bucket's `size`."""
+    """Each `bucket` with several members: a row per `number`, with the bucket's `size`."""
     width = test.band_width
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width))
         for band in range(test.bands)
     ]
-    entries = originals.select(F.explode(F.array(*keys)).alias("bucket"), "doc_id")
+    entries = originals.select(F.explode(F.array(*keys)).alias("bucket"), "number")
     shared = materialize(aggregate(entries, ["bucket"], size=F.count("*")).where("size > 1"))
     crowded = Lookup(shared.where(F.col("size") > MEMBERS_PER_PART), ["bucket"])
     return materialize(_by_bucket(crowded.join(entries, "left").fillna({"size": 1}), shared))
@@ -150,27 +167,27 @@ def _shared_buckets(originals: DataFrame, test: SimilarityTest) -> DataFrame:
 def _by_bucket(members: DataFrame, facts: DataFrame) -> DataFrame:
     """Join members to facts about their bucket. Both have its `size`, by which it is divided."""
     parts = F.ceil(F.col("size") / MEMBERS_PER_PART)
-    dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).drop("size")
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("number"), parts)).drop("size")
     copied = facts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied, ["bucket", "part"]).drop("part")
 
 
 def _followers(members: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each candidate's `standing` (how full its buckets are, then its id), `hub` and `load`."""
-    reach = aggregate(members, ["doc_id"], reach=F.sum("size"))
-    standings = materialize(reach.select("doc_id", F.struct("reach", "doc_id").alias("standing")))
-    leaders = aggregate(members.join(standings, "doc_id"), _BUCKET, leader=F.max("standing"))
-    hubs = aggregate(_by_bucket(members, leaders), ["doc_id"], hub=F.max("leader")["doc_id"])
-    loads = aggregate(originals, ["doc_id"], load=F.sum("load"))
-    return materialize(standings.join(hubs, "doc_id").join(loads, "doc_id"))
+    """Each candidate's `standing` (how full its buckets are, then its number), `hub` and `load`."""
+    reach = aggregate(members, ["number"], reach=F.sum("size"))
+    standings = materialize(reach.select("number", F.struct("reach", "number").alias("standing")))
+    leaders = aggregate(members.join(standings, "number"), _BUCKET, leader=F.max("standing"))
+    hubs = aggregate(_by_bucket(members, leaders), ["number"], hub=F.max("leader")["number"])
+    loads = originals.select("number", "load")
+    return materialize(standings.join(hubs, "number").join(loads, "number"))
 
 
 def _in_blocks(rows: DataFrame, family: str, capacity: int) -> DataFrame:
-    """Add a `block`, dividing each family by load, and the family's most central id as `centre`."""
+    """Add a `block`, dividing each family by load, and its most central member as `centre`."""
     families = aggregate(
-        rows, [family], parts=F.ceil(F.sum("load") / capacity), centre=F.max("standing")["doc_id"]
+        rows, [family], parts=F.ceil(F.sum("load") / capacity), centre=F.max("standing")["number"]
     )
-    block = F.xxhash64(family, F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    block = F.xxhash64(family, F.pmod(F.xxhash64("number"), F.col("parts")))
     return Lookup(families, [family]).join(rows, "inner").withColumn("block", block).drop("parts")
 
 
@@ -180,7 +197,7 @@ def _varies(column: str) -> Column:
 
 def _open_tiles(members: DataFrame, labelled: DataFrame, capacity: int) -> DataFrame:
     """The tiles in which candidates meet that are neither compared nor connected yet."""
-    placed = members.join(labelled, "doc_id")
+    placed = members.join(labelled, "number")
     buckets = aggregate(placed, _BUCKET, is_open=_varies("block") & _varies("label"))
     waiting = _by_bucket(members, buckets.where("is_open"))
 
@@ -189,24 +206,25 @@ def _open_tiles(members: DataFrame, labelled: DataFrame, capacity: int) -> DataF
     family = F.xxhash64("hub", F.when(F.col("is_large"), F.col("label")))
     marked = Lookup(groups.where("is_large"), ["label"]).join(labelled, "left")
     regrouped = marked.drop("block", "centre").withColumn("family", family)
-    blocks = _in_blocks(regrouped, "family", capacity).select("doc_id", "label", "block")
-    waiting = materialize(waiting.join(blocks, "doc_id"))
+    blocks = _in_blocks(regrouped, "family", capacity).select("number", "label", "block")
+    waiting = materialize(waiting.join(blocks, "number"))
 
     present = aggregate(waiting, [*_BUCKET, "block"], low=F.min("label"), high=F.max("label"))
     meetings = _by_bucket(waiting, present.withColumnRenamed("block", "other"))
     needed = meetings.where("label <> low OR label <> high")
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    tiles = needed.select(tile.alias("tile"), "doc_id", "label").distinct()
+    tiles = needed.select(tile.alias("tile"), "number", "label").distinct()
     return tiles.withColumn("leads", F.lit(False))
 
 
 def _compare_tile(test: SimilarityTest, shingle_words: int, tile: pa.Table) -> Columns:
     """Each `label` that the tile connects to another, with the one that names their union.
 
-    That is the label of the row that `leads` if it is among them, and otherwise the smallest.
+    That is the label of the row that `leads` if it is among them, and otherwise the smallest. The
+    ids are those of one document under each of the two labels.
     """
     tile = tile.sort_by([("leads", "descending"), ("label", "ascending")])
-    labels = numbers(tile, "label")
+    labels, ids = numbers(tile, "label"), numbers(tile, "doc_id")
     rows = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
     bands = test.band_keys(rows)
     _, first_rows, inverse = np.unique(labels, return_index=True, return_inverse=True)
@@ -225,4 +243,5 @@ def _compare_tile(test: SimilarityTest, shingle_words: int, tile: pa.Table) -> C
             if low != high and test.confirms(sets()[one], sets()[other]):
                 group[group == high] = low
     moved = first_rows[group[first_rows] != first_rows]
-    return {"label": labels[moved], "merged": labels[group[moved]]}
+    to = group[moved]
+    return {"label": labels[moved], "merged": labels[to], "one_id": ids[moved], "other_id": ids[to]}

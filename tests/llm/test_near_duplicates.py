@@ -7,7 +7,15 @@ import pytest
 from creaseline.llm import near_duplicates
 from creaseline.llm.minhash import SimilarityTest, shingle_sets, signatures
 from creaseline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, Prose, documents, keeps_clashes, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    Prose,
+    documents,
+    group_sizes,
+    keeps_clashes,
+    with_clashes,
+    words_of,
+)
 from tests.support.compare import assert_rows
 
 
@@ -74,3 +82,12 @@ def test_one_row_of_each_group_stays(spark, without_broadcasts):
     left = drop_near_duplicates(docs, groups)
     assert_rows(left, "doc_id text", [(3, "A  b"), (None, "a b"), (4, None), (5, None), (8, "y")])
     assert left.columns == docs.columns and keeps_clashes(left)
+
+
+def test_many_texts_under_one_id_are_spread_over_the_tiles(spark, monkeypatch):
+    sizes, prose = group_sizes(monkeypatch, near_duplicates), Prose()
+    popular = prose.text(200)
+    rows = [(1, popular), (2, prose.text(200)), *((5, prose.edited(popular, 1)) for _ in range(300))]
+    groups = near_duplicate_groups(documents(spark, rows), block_bytes=60_000)
+    assert_rows(groups, "doc_id component_id", [(1, 1), (2, 2), *[(5, 1)] * 300])
+    assert 0 < max(sizes) < 50
