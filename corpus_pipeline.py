@@ -6,22 +6,21 @@ last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.llm.batches import SLICE_BYTES
+from creaseline.llm.batches import prefer_small_batches
 from creaseline.llm.mixing import mixed_documents
 from creaseline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from creaseline.llm.pieces import encode_documents
 from creaseline.llm.quality import drop_rejected, judge_quality, trusted_ids
 from creaseline.llm.queries import piece_model, read_table, weighted_plan
 from creaseline.llm.substrings import remove_repeats
-from creaseline.sources.scratch import materialize
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    """By default, the JVM and every Python worker each hold 64 MB of texts at a time."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES)
+from creaseline.session import build_session
+from creaseline.sources.files import Note, absolute
+from creaseline.sources.scratch import fresh_name, materialize
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
@@ -41,7 +40,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Good texts are those that the `labels` table says so of. Rows without an id stay unjudged, and
     repeated rows stay or go together.
     """
-    _use_small_batches(spark)
+    prefer_small_batches(spark)
     trusted = trusted_ids(read_table(spark, sf_dir, "labels"))
     return drop_rejected(docs, judge_quality(docs, trusted))
 
@@ -51,7 +50,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without an id or without words are in no group with others.
     """
-    _use_small_batches(spark)
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
@@ -74,7 +73,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's `doc_id`, `token_ids` (null for a null text), `n_tokens` and `round_trip`."""
-    _use_small_batches(spark)
+    prefer_small_batches(spark)
     return encode_documents(docs, piece_model(), verify=True)
 
 
@@ -93,3 +92,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """As `run`, but keep every stage below `output`, and return the folder of each by its name.
+
+    `<stage>.json` is written once a stage is complete, and names its input and its folder. A second
+    start goes on after the last such stage, so the input tables must not have changed since. Every
+    attempt writes to a new folder, and nothing that an earlier one left is read or removed.
+    """
+    docs, source, folders = read_table(spark, sf_dir, "documents"), absolute(spark, sf_dir), {}
+    for name, stage in STAGES:
+        home = absolute(spark, f"{output}/{name}")
+        note = Note(spark, f"{home}.json")
+        done = note.read()
+        if not done or done["input"] != source:
+            done = {"input": source, "folder": f"{home}/{fresh_name()}"}
+            stage(spark, docs, sf_dir).write.parquet(done["folder"])
+            note.write(done)
+        source = folders[name] = done["folder"]
+        docs = spark.read.parquet(source)
+    return folders
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Publish a corpus from the command line, and print the rows and folder of each stage."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to keep the stages; give it again to resume a run")
+    options, spark = parser.parse_args(arguments), build_session()
+    for name, folder in publish(spark, options.tables, options.output).items():
+        print(f"{name}\t{spark.read.parquet(folder).count()}\t{folder}")
+
+
+if __name__ == "__main__":
+    main()

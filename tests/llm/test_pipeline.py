@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from creaseline.llm.batches import BATCH_SETTING, prefer_small_batches
 from creaseline.llm.pieces import decode_documents
 from creaseline.llm.queries import piece_model
 from creaseline.sources.scratch import materialize
@@ -66,3 +67,38 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, planted, name):
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_an_empty_table(spark, planted, name):
     assert STAGES[name](spark, documents(spark, []), planted[1]).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(
+    spark, planted, tmp_path, monkeypatch, capsys
+):
+    started = []
+
+    def keeping(name, condition):
+        return name, lambda _spark, docs, _folder: started.append(name) or docs.where(condition)
+
+    failing = keeping("low", "isnull(assert_true(doc_id < 100, 'stopped by the test'))")
+    stages = [keeping("even", "doc_id % 2 = 0"), failing]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="by the test"):
+        corpus_pipeline.publish(spark, planted[1], str(tmp_path))
+
+    stages[1] = keeping("low", "doc_id < 100")
+    corpus_pipeline.main([planted[1], str(tmp_path)])
+    assert started == ["even", "low", "low"]
+    report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [["even", "152"], ["low", "50"]]
+
+    stages.insert(1, keeping("round", "doc_id % 5 = 0"))
+    folders = corpus_pipeline.publish(spark, planted[1], str(tmp_path))
+    assert started[3:] == ["round", "low"]
+    assert spark.read.parquet(folders["low"]).count() == 10
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, str(8 * 2**20)), ("12345", "12345")])
+def test_a_batch_size_that_the_session_chose_stays(spark, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(BATCH_SETTING, chosen)
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_SETTING) == used
