@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.sources.files import remove_at_exit
 from creaseline.sources.scratch import fresh_name, materialize, shared_folder
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -104,6 +105,7 @@ def train_url_model(
     # A stored copy has no training summary, which refers to the session and may not serialise.
     folder = f"{shared_folder(examples.sparkSession)}/{fresh_name()}"
     regression.fit(_with_features(labelled)).save(folder)
+    remove_at_exit(examples.sparkSession, folder)
     return UrlModel(LogisticRegressionModel.load(folder), share)
 
 
