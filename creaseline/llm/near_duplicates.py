@@ -89,11 +89,14 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     Of several rows with a group's smallest id, the one whose text sorts last stays.
     """
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    firsts = rows.join(groups.where("NOT kept"), "doc_id", "left_anti")
+    verdicts = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    affected = Lookup(verdicts.where("NOT kept OR count > 1").drop("count"), ["doc_id"])
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    # Only the texts of ids that are on several rows have to meet.
+    repeated = Lookup(affected.entries.where("kept"), ["doc_id"]).join(rows, "left_semi")
     same_id = Window.partitionBy("doc_id").orderBy(F.desc("row.text"))
-    single = firsts.withColumn("place", F.row_number().over(same_id)).where("place = 1")
-    return single.select("row.*").union(docs.where("doc_id IS NULL"))
+    single = repeated.withColumn("place", F.row_number().over(same_id)).where("place = 1")
+    return affected.join(rows, "left_anti").select("row.*").union(single.select("row.*"))
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -131,7 +134,7 @@ def _similar(
     members = _shared_buckets(originals, test)
     followers = _followers(members, originals)
     wanted = originals.join(followers, "number", "left_semi").select("number", "doc_id", "text_key")
-    found = materialize(wanted).join(texts, ["doc_id", "text_key"]).drop("text_key").distinct()
+    found = Lookup(wanted, ["doc_id", "text_key"]).join(texts, "inner").drop("text_key").distinct()
     contents = materialize(found.join(originals.select("number", "signature"), "number"))
 
     def compare(tiles: DataFrame) -> DataFrame:

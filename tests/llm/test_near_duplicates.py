@@ -87,7 +87,8 @@ def test_one_row_of_each_group_stays(spark, without_broadcasts):
 def test_many_texts_under_one_id_are_spread_over_the_tiles(spark, monkeypatch):
     sizes, prose = group_sizes(monkeypatch, near_duplicates), Prose()
     popular = prose.text(200)
-    rows = [(1, popular), (2, prose.text(200)), *((5, prose.edited(popular, 1)) for _ in range(300))]
+    rows = [(1, popular), (2, prose.text(200))]
+    rows += [(5, prose.edited(popular, 1)) for _ in range(300)]
     groups = near_duplicate_groups(documents(spark, rows), block_bytes=60_000)
     assert_rows(groups, "doc_id component_id", [(1, 1), (2, 2), *[(5, 1)] * 300])
     assert 0 < max(sizes) < 50
