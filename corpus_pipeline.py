@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.llm.batches import prefer_small_batches
+from creaseline.llm.batches import SLICE_BYTES, prefer_small_batches
 from creaseline.llm.mixing import mixed_documents
 from creaseline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from creaseline.llm.pieces import encode_documents
@@ -59,7 +59,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without an id or without words, and repeats between rows of the same id, stay.
     """
-    cut = remove_repeats(_set_aside(docs, "doc_id"), min_words=50)
+    cut = remove_repeats(_set_aside(docs, "doc_id"), min_words=50, chunk_bytes=SLICE_BYTES)
     return _restored(cut.where("n_removed = 0 OR n_removed < n_words"), docs)
 
 

@@ -28,6 +28,8 @@ MARKER = "▁"
 FALLBACK_PENALTY = 10.0
 
 _IN_BYTES = -1
+# The lattice of a slice is about fifty times as large as its text.
+_SLICE_BYTES = 2**20
 
 
 class PieceModel:
@@ -166,7 +168,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -
         return columns
 
     schema = "doc_id long, token_ids array<int>, n_tokens long" + ", round_trip boolean" * verify
-    return map_slices(ids_and_texts(docs), encode, schema)
+    return map_slices(ids_and_texts(docs), encode, schema, _SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

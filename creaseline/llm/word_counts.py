@@ -23,7 +23,7 @@ def count_hashes(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -
         words, counts = np.unique(hashes_of(batch["text"]).view(np.int64), return_counts=True)
         return {"word": words, "count": counts}
 
-    parts = map_slices(docs.select("text"), count, "word long, count long", 4 * SLICE_BYTES)
+    parts = map_slices(docs.select("text"), count, "word long, count long", 2 * SLICE_BYTES)
     return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
