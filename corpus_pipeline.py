@@ -37,8 +37,8 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, blank, or stranger than 99% of the good ones in their language.
 
-    Good texts are those that the `labels` table says so of. Rows without an id stay unjudged, and
-    repeated rows stay or go together.
+    Good texts are those that the `labels` table says so of. Every text is judged by itself, also
+    where its id is null or shared, and repeated rows stay or go together.
     """
     prefer_small_batches(spark)
     trusted = trusted_ids(read_table(spark, sf_dir, "labels"))
