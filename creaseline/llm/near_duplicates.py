@@ -76,7 +76,8 @@ def near_duplicate_groups(
     smallest = Lookup(aggregate(nodes, ["component"], smallest=F.min("node")), ["component"])
     named = smallest.join(nodes, "inner").select(F.col("node").alias("doc_id"), "smallest")
     component = F.coalesce("smallest", "doc_id")
-    return sketches.join(named, "doc_id", "left").select(
+    labelled = Lookup(named, ["doc_id"]).join(sketches, "left")
+    return labelled.select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
