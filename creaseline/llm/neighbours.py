@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import offsets_of, place_of_each, row_of_each, runs_of
 from creaseline.llm.batches import Columns, Rows, lists, map_cogroups, map_slices, numbers
+from creaseline.llm.row_keys import spread_keys
 from creaseline.llm.vector_scan import Leaders, Scan, unit_vectors
 from creaseline.operators.relational import aggregate
 from creaseline.sources.scratch import materialize
@@ -32,10 +33,13 @@ _RESULT = "query_id long, vec_id long, score double"
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, with a `key` that deals even those of one id evenly to blocks."""
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     is_usable = is_finite & F.exists(vector, lambda value: value != 0) & F.isnotnull("vec_id")
-    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+    usable = vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+    keyed = usable.withColumn("key", F.xxhash64("vec_id", "embedding"))
+    return spread_keys(keyed, id_column="vec_id")
 
 
 def _ragged(rows: Rows, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +105,7 @@ class _Lists:
         return {
             "cell": visited[runs[:-1]] % self.cells,
             "lists": lists(runs, visited),
+            "key": visitors["key"],
             "vec_id": visitors["vec_id"],
             "embedding": visitors["embedding"],
         }
@@ -112,7 +117,7 @@ class _Lists:
         query, and further ones until they hold enough vectors to answer it.
         """
         kind = vectors.schema["embedding"].dataType.simpleString()
-        schema = f"cell long, lists array<int>, vec_id long, embedding {kind}"
+        schema = f"cell long, lists array<int>, key long, vec_id long, embedding {kind}"
         rows_per_slice = _PROBES_PER_SLICE // len(self.centroids)
         return map_slices(vectors, partial(self._visits, sizes), schema, rows_per_slice)
 
@@ -138,7 +143,7 @@ def _search_block(scan: Scan, k: int, asking: pa.Table, filed: pa.Table) -> Colu
 
 def _in_blocks(rows: DataFrame, shape: DataFrame, divided: str, copied: str) -> DataFrame:
     """Deal a cell's rows over one side of its grid of blocks, and copy them along the other."""
-    dealt = F.pmod(F.xxhash64("vec_id"), F.col(f"{divided}s"))
+    dealt = F.pmod("key", F.col(f"{divided}s"))
     every = F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1))
     return rows.join(shape, "cell").select(*rows.columns, dealt.alias(divided), every.alias(copied))
 
@@ -194,6 +199,6 @@ def nearest_neighbours(
             partial(_search_block, Scan.random(dimensions, significance, seed), k),
             _RESULT,
         )
-    best = aggregate(found.repartition("query_id"), ["query_id", "vec_id"], score=F.max("score"))
+    best = aggregate(found, ["query_id", "vec_id"], score=F.max("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -12,18 +12,18 @@ from creaseline.sources.scratch import materialize
 MOST_ROWS_PER_KEY = 16
 
 
-def spread_keys(rows: DataFrame, *within: str) -> DataFrame:
-    """The rows, whose `key` is a hash of `doc_id` and text, with no key left on many of them.
+def spread_keys(rows: DataFrame, *within: str, id_column: str = "doc_id") -> DataFrame:
+    """The rows, whose `key` is a hash of their id and content, with no key left on many of them.
 
     Where an id, or null, is on more than `MOST_ROWS_PER_KEY` rows, those that agree in the key and
     the `within` columns are numbered, and the number is hashed into the key. The numbers are
     consecutive, so the same keys come out however the rows are partitioned.
     """
-    crowded = rows.groupBy("doc_id").count().where(F.col("count") > MOST_ROWS_PER_KEY)
+    crowded = rows.groupBy(id_column).count().where(F.col("count") > MOST_ROWS_PER_KEY)
     if crowded.isEmpty():
         return rows
     # Unlike the id, its hash is never null.
-    identity = F.xxhash64("doc_id")
+    identity = F.xxhash64(id_column)
     ids = KeySet(crowded, identity)
     copies = materialize(ids.only(rows, identity).withColumn("_task", F.spark_partition_id()))
     in_turn = BlockedWindow(["key", *within], ["_task"], F.col("_task"))

@@ -97,7 +97,7 @@ def _squares(rows: np.ndarray) -> np.ndarray:
 
 
 class Leaders:
-    """The best k candidates of each query so far, best first, ties to the smaller id."""
+    """The best k ids of each query so far, each by its best score, ties to the smaller id."""
 
     def __init__(self, queries: Vectors, k: int, scan: Scan):
         self._queries, self._scan = queries, scan
@@ -125,8 +125,9 @@ class Leaders:
         rows = np.concatenate([np.repeat(changed, k), rows])
         ids = np.concatenate([self.ids[changed].ravel(), ids])
         scores = np.concatenate([self.scores[changed].ravel(), scores])
-        order = np.lexsort((ids, -scores, rows))
-        order = order[runs_of(rows[order], ids[order], scores[order])[:-1]]
+        by_id = np.lexsort((-scores, ids, rows))
+        best = by_id[runs_of(rows[by_id], ids[by_id])[:-1]]
+        order = best[np.lexsort((-scores[best], rows[best]))]
         places = place_of_each(runs_of(rows[order]))
         order, places = order[places < k], places[places < k]
         self.ids[rows[order], places], self.scores[rows[order], places] = ids[order], scores[order]

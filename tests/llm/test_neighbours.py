@@ -2,7 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from creaseline.llm import neighbours
+from creaseline.llm.batches import map_cogroups
 from creaseline.llm.neighbours import nearest_neighbours
 from creaseline.llm.vector_scan import Scan
 from tests.llm.corpus import with_clashes
@@ -70,6 +73,27 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(found, "query_id rank vec_id score", expected)
 
 
+def test_an_id_with_many_near_vectors_takes_one_place(spark):
+    rows = [(1, [1.0]), (2, [2.0]), (3, [3.0]), *((7, [4.0 + n]) for n in range(10))]
+    frame = embeddings(spark, rows)
+    found = nearest_neighbours(frame, frame.where("vec_id = 1"), k=3)
+    assert_rows(found, "rank vec_id score", [(1, 7, 13.0), (2, 3, 3.0), (3, 2, 2.0)])
+
+
+def test_a_row_repeated_very_often_is_spread_over_the_blocks(spark, monkeypatch):
+    sizes = []
+
+    def measured(left, right, *arguments):
+        sizes.extend(side.count().agg(F.max("count")).first()[0] for side in (left, right))
+        return map_cogroups(left, right, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_cogroups", measured)
+    frame = embeddings(spark, [(1, [1.0, 2.0]), *[(5, [1.0, 1.0])] * 600])
+    found = nearest_neighbours(frame, frame, block_values=2 * 100)
+    assert_rows(found, "query_id rank vec_id score", [(1, 1, 5, 3.0), (5, 1, 1, 3.0)])
+    assert 0 < max(sizes) < 150
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1e-200])]])
 def test_without_a_candidate_the_result_is_empty(spark, rows):
     assert nearest_neighbours(embeddings(spark, rows), embeddings(spark, rows)).collect() == []
