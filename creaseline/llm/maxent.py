@@ -1,12 +1,13 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001).
 
-P(word | context) = P(class | context) * P(word | class, context). The commonest words fill 31
-classes of 32 by rank, and both factors are softmaxes over summed feature weights. All other words
-form one last class. Two more softmaxes divide it by a word's last two letters, which carry its
-language, inflection and punctuation, and among words that end alike their add-one counts decide.
-
-The features of a token are the n-grams before it and the words at a distance (skip features). Each
-is hashed to a row of 32 weights in one table of fixed size, so scoring a batch is a sparse sum of
+Every training word is a leaf of a tree of classes, and P(word | context) is the product of the
+softmaxes over summed feature weights on the way to it. The commonest words fill 31 classes of 32 by
+rank, right under the root. The others are divided by their last two letters, which carry language,
+inflection and punctuation, and then by as many levels of frequency classes as it takes.
+
+The features of a token are the n-grams before it, the words at a distance (skip features) and the
+ending of the word before, which still tells something where that word is new. Each is hashed to a
+row of 32 weights in one table that grows with the corpus, so scoring a batch is a sparse sum of
 rows. With all weights at zero the model is exactly the add-one unigram model that it is reported
 beside, so the difference between the two scores is what the context is worth.
 """
@@ -15,37 +16,50 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import kept, mix, odd_constants, offsets_of, preceding, row_sums
-from creaseline.llm.batches import Columns, ids_and_texts, lists, map_partitions, map_slices
-from creaseline.llm.parcels import PARCELS, pack, records, unpack, unpack_all
-from creaseline.llm.word_counts import count_hashes, most_frequent
+from creaseline.llm.arrays import (
+    Groups,
+    mix,
+    odd_constants,
+    offsets_of,
+    preceding,
+    row_sums,
+    runs_of,
+    stable_order,
+)
+from creaseline.llm.batches import (
+    Columns,
+    ids_and_texts,
+    map_groups,
+    map_partitions,
+    map_slices,
+    numbers,
+)
+from creaseline.llm.parcels import PARCELS, pack, records, unpack
+from creaseline.llm.word_counts import count_hashes
 from creaseline.llm.words import Words
-from creaseline.sources.scratch import materialize
 
 # How far back the words of each feature lie: a bigram, a trigram and a skip feature.
 TEMPLATES = ((1,), (1, 2), (2,))
 WIDTH = 32
-CLASSED_WORDS = (WIDTH - 1) * WIDTH
-# The counts of this many words go to every task. Only the rarer ones are joined, and none is hot.
-SHARED_WORDS = 2**18
 
 _END = 0
-# The bias rows after those of the classes choose the class, the last letter and the one before.
-_OF_CLASS, _OF_LAST_LETTER, _OF_LETTER_BEFORE = range(WIDTH - 1, WIDTH + 2)
-# The outcome for all remaining words: those without a class, and then those that are not shared.
-_REST = WIDTH - 1
+# The root's last outcome leads to all but the commonest words.
+_COMMONEST = (WIDTH - 1) * WIDTH
 _ENDINGS = WIDTH * WIDTH
 _NEVER = -1e4
-_ROWS_PER_BLOCK = 256
+_MIN_TABLE_BITS = 15
+_BLOCK_CELLS = 1024 * WIDTH
 _SLICE_BYTES = 2**18
-_GRADIENT = np.dtype([("cell", "<u4"), ("observed", "<f4"), ("expected", "<f4")])
+_CHOICES_AT_ONCE = 1024
+_PAIR_PLACES = np.tile(np.arange(WIDTH // 2), _CHOICES_AT_ONCE)
+_GRADIENT = np.dtype([("cell", "<u2"), ("observed", "<f4"), ("expected", "<f4")])
 
 
 def _letter_kinds() -> np.ndarray:
@@ -73,64 +87,109 @@ class _Choices:
     outcomes: np.ndarray
 
 
+class _Tree:
+    """Classes built from the leaves up. Members are numbered: the words first, then the classes."""
+
+    def __init__(self, masses: np.ndarray):
+        self._words = self._size = len(masses)
+        # Every class is full, but for at most two per ending and those above the endings.
+        self._masses = np.append(masses, np.zeros(len(masses) // (WIDTH - 1) + 3 * _ENDINGS))
+        self._cells = np.full(len(self._masses), -1)
+
+    def join(self, members: np.ndarray) -> np.ndarray:
+        """New classes, each with the next `WIDTH` of these members."""
+        masses = np.add.reduceat(self._masses[members], np.arange(0, len(members), WIDTH))
+        classes = self._size + np.arange(len(masses))
+        self._cells[members] = (self._size - self._words) * WIDTH + np.arange(len(members))
+        self._masses[classes] = masses
+        self._size += len(classes)
+        return classes
+
+    def nest(self, members: np.ndarray) -> np.ndarray:
+        """One class over any number of members, in which the rarer ones lie deeper."""
+        while len(members) > WIDTH:
+            members = members[np.argsort(self._masses[members], kind="stable")]
+            rarer = min(max(len(members) // (2 * WIDTH), 1) * WIDTH, len(members) - WIDTH + 1)
+            members = np.append(self.join(members[:rarer]), members[rarer:])
+        return self.join(members)
+
+    def finish(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells of the words and of the classes, and each cell's log share of its class."""
+        cells, masses = self._cells[: self._size], np.zeros((self._size - self._words, WIDTH))
+        masses.flat[cells[:-1]] = self._masses[: self._size - 1]
+        shares = masses / masses.sum(axis=1, keepdims=True)
+        biases = np.log(shares, out=np.full_like(shares, _NEVER), where=shares > 0)
+        return cells[: self._words], cells[self._words :], biases.astype(np.float32)
+
+
 @dataclass(frozen=True, eq=False)
 class _Network:
-    """The part of the model, of fixed size, that every task holds."""
+    """The model as every task holds it.
 
-    frequent: pd.Series
+    `counts` and `leaves` follow the sorted `vocabulary` and end with the unknown word. `leaves` and
+    `parents` place each word and each class in a cell, class * WIDTH + outcome; the root has -1.
+    """
+
+    vocabulary: np.ndarray
+    counts: np.ndarray
+    leaves: np.ndarray
+    parents: np.ndarray
     biases: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, frequent: pd.Series, total: int, table_bits: int) -> _Network:
-        """Biases that give each word (count + 1) / total."""
-        masses = np.zeros((2 * WIDTH, WIDTH))
-        classed, others = np.split(frequent.to_numpy() + 1, [CLASSED_WORDS])
-        endings = frequent.index.to_numpy()[CLASSED_WORDS:] % _ENDINGS
-        masses.flat[: len(classed)] = classed
-        masses[_OF_CLASS] = [*masses[:_OF_CLASS].sum(axis=1), total - classed.sum()]
-        np.add.at(masses[_OF_LETTER_BEFORE:], np.divmod(endings, WIDTH), others)
-        unshared = total - classed.sum() - others.sum()
-        masses[_OF_LAST_LETTER] = [*masses[_OF_LETTER_BEFORE:].sum(axis=1), unshared]
-        shares = masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)
-        biases = np.log(shares, out=np.full_like(shares, _NEVER), where=shares > 0)
-        weights = np.zeros((2**table_bits, WIDTH), np.float32)
-        return cls(frequent, biases.astype(np.float32), weights)
+    def untrained(cls, vocabulary: np.ndarray, counts: np.ndarray, table_bits: int) -> _Network:
+        """Biases that give each word a share of count + 1."""
+        order = np.argsort(vocabulary)
+        vocabulary, counts = vocabulary[order], np.append(counts[order], 0)
+        tree = _Tree(counts + 1)
+        commonest, others = np.split(np.argsort(-counts[:-1], kind="stable"), [_COMMONEST])
+        others = others[stable_order(vocabulary[others] % _ENDINGS)]
+        endings = vocabulary[others] % _ENDINGS
+        runs = runs_of(endings)
+        alike = [tree.nest(others[a:b]) for a, b in pairwise(runs)]
+        letters = pairwise(runs_of(endings[runs[:-1]] // WIDTH))
+        by_letter = [tree.join(np.concatenate(alike[a:b])) for a, b in letters]
+        rest = tree.join(np.concatenate([*by_letter, [len(vocabulary)]]))
+        tree.join(np.append(tree.join(commonest), rest))
+        return cls(vocabulary, counts, *tree.finish(), np.zeros((2**table_bits, WIDTH), np.float32))
+
+    def _places(self, tokens: np.ndarray) -> np.ndarray:
+        same = Groups(tokens)
+        places = np.searchsorted(self.vocabulary, same.keys)
+        inside = np.flatnonzero(places < len(self.vocabulary))
+        places[inside[self.vocabulary[places[inside]] != same.keys[inside]]] = len(self.vocabulary)
+        return same.spread(places)
 
     def choices(self, words: Words) -> tuple[np.ndarray, list[_Choices]]:
-        """Each token's rank (-1 if rare), and the choices that lead from the context to it."""
-        tokens = _tokens(words)
-        ranks, endings = self.frequent.index.get_indexer(tokens), tokens & (_ENDINGS - 1)
-        is_classed = (ranks >= 0) & (ranks < CLASSED_WORDS)
-        classes = np.where(is_classed, ranks // WIDTH, _REST)
-        # As context too, a word without a class counts by its ending.
-        history = [(1 + np.where(is_classed, _ENDINGS + ranks, endings)).view(np.uint64)]
+        """Each token's place in the vocabulary, and the choices between it and the root."""
+        hashes, offsets = _tokens(words), offsets_of(words.counts + 1)
+        history = [hashes.view(np.uint64)]
         for _ in range(max(map(max, TEMPLATES))):
-            history.append(preceding(history[-1], offsets_of(words.counts + 1), 0))
+            history.append(preceding(history[-1], offsets, _END))
+        contexts = [[history[distance] for distance in template] for template in TEMPLATES]
+        contexts.append([preceding(1 + history[0] % _ENDINGS, offsets, 0)])
         features = []
-        for seed, template in enumerate(TEMPLATES):
-            salt, *factors = odd_constants(len(template) + 1, seed)
-            features.append(sum(map(np.multiply, (history[d] for d in template), factors), salt))
-
-        def choose(tokens: np.ndarray, biases: np.ndarray, outcomes: np.ndarray) -> _Choices:
-            keys = [mix(feature[tokens] + biases.view(np.uint64)) for feature in features]
+        for seed, context in enumerate(contexts):
+            salt, *factors = odd_constants(len(context) + 1, seed)
+            features.append(sum(map(np.multiply, context, factors), salt))
+
+        places, levels = self._places(hashes), []
+        tokens, cells = np.arange(len(places)), self.leaves[places]
+        while len(tokens):
+            classes = cells // WIDTH
+            keys = [mix(feature[tokens] + classes.view(np.uint64)) for feature in features]
             rows = [key.view(np.int64) & (len(self.weights) - 1) for key in keys]
-            return _Choices(tokens, rows, biases, outcomes)
-
-        inner, outer = np.flatnonzero(is_classed), np.flatnonzero(~is_classed)
-        spelt = np.flatnonzero(ranks >= CLASSED_WORDS)
-        last_letters = np.where(ranks >= 0, endings // WIDTH, _REST)
-        return ranks, [
-            choose(np.arange(len(ranks)), np.full(len(ranks), _OF_CLASS), classes),
-            choose(inner, classes[inner], ranks[inner] % WIDTH),
-            choose(outer, np.full(len(outer), _OF_LAST_LETTER), last_letters[outer]),
-            choose(spelt, _OF_LETTER_BEFORE + last_letters[spelt], endings[spelt] % WIDTH),
-        ]
+            levels.append(_Choices(tokens, rows, classes, cells - classes * WIDTH))
+            cells = self.parents[classes]
+            below_root = np.flatnonzero(cells >= 0)
+            tokens, cells = tokens[below_root], cells[below_root]
+        return places, levels
 
     def softmaxes(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For a few thousand choices at a time, the odds of all outcomes and their sums."""
-        for start in range(0, len(choices.tokens), 4096):
-            part = slice(start, start + 4096)
+        """For a thousand choices at a time, the odds of all outcomes and their sums."""
+        for start in range(0, len(choices.tokens), _CHOICES_AT_ONCE):
+            part = slice(start, start + _CHOICES_AT_ONCE)
             odds = self.biases.take(choices.biases[part], axis=0)
             for rows in choices.rows:
                 odds += self.weights.take(rows[part], axis=0)
@@ -139,78 +198,88 @@ class _Network:
 
     def gradient(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """How often each weight's outcome was observed in a partition, and how often expected."""
-        observed, expected = np.zeros(self.weights.size), np.zeros(self.weights.shape[::-1])
+        observed, expected = np.zeros(self.weights.size, np.uint32), np.zeros(self.weights.shape)
         for batch in batches:
             for choices in self.choices(Words(batch["text"], lower=True))[1]:
-                shares = np.empty((WIDTH, len(choices.tokens)))
                 for part, odds, sums in self.softmaxes(choices):
-                    shares[:, part] = odds.T / sums
-                for totals, share in zip(expected, shares, strict=True):
+                    shares = (odds / sums[:, None]).astype(np.float64)
                     for rows in choices.rows:
-                        np.add.at(totals, rows, share)
+                        _add_rows(expected, rows[part], shares)
                 for rows in choices.rows:
-                    np.add.at(observed, rows * WIDTH + choices.outcomes, 1.0)
-        yield _gradient_blocks(observed, expected.T.ravel())
+                    np.add.at(observed, rows * WIDTH + choices.outcomes, np.uint32(1))
+        blocks = zip(observed.reshape(-1, _BLOCK_CELLS), expected.reshape(-1, _BLOCK_CELLS))
+        for block, (seen, due) in enumerate(blocks):
+            cells = np.flatnonzero(np.logical_or(seen, due))
+            sums = records(_GRADIENT, cell=cells, observed=seen[cells], expected=due[cells])
+            yield pack(np.full(len(cells), block), sums)
 
     def score(self, batch: pa.RecordBatch) -> Columns:
-        """All of each text's scores that needs no count of a rare word, and its rare words."""
+        """Each text's sum of log add-one counts, and what the context adds to it."""
         words = Words(batch["text"], lower=True)
-        ranks, levels = self.choices(words)
+        places, levels = self.choices(words)
         # How much likelier each token is with the weights than with the biases alone.
-        gain = np.zeros(len(ranks))
+        gain = np.zeros(len(places))
         for choices in levels:
             for part, odds, sums in self.softmaxes(choices):
                 outcomes = choices.outcomes[part]
                 chosen = np.log(odds[np.arange(len(odds)), outcomes] / sums)
                 gain[choices.tokens[part]] += chosen - self.biases[choices.biases[part], outcomes]
-        offsets = offsets_of(words.counts + 1)
-        rare, rare_offsets = kept(ranks < 0, offsets)
-        shared, shared_offsets = kept(ranks >= 0, offsets)
-        log_counts = np.log10(self.frequent.to_numpy()[ranks[shared]] + 1)
+        counts, offsets = self.counts[places], offsets_of(words.counts + 1)
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": words.counts + 1,
-            "log_counts": row_sums(log_counts, shared_offsets),
+            "n_known": row_sums(np.sign(counts), offsets),
+            "log_counts": row_sums(np.log10(counts + 1), offsets),
             "gain": row_sums(gain, offsets) / np.log(10),
-            "rare": lists(rare_offsets, _tokens(words)[rare]),
         }
 
 
-def _gradient_blocks(observed: np.ndarray, expected: np.ndarray) -> Columns:
-    cells = np.flatnonzero(observed + expected)
-    sums = records(_GRADIENT, cell=cells, observed=observed[cells], expected=expected[cells])
-    return pack(cells // (_ROWS_PER_BLOCK * WIDTH), sums)
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to rows that may repeat. As complex numbers, two values are added at a time."""
+    pairs = np.repeat(rows * (WIDTH // 2), WIDTH // 2)
+    pairs += _PAIR_PLACES[: len(pairs)]
+    np.add.at(table.view(np.complex128).ravel(), pairs, values.view(np.complex128).ravel())
+
+
+def _updated(weights: np.ndarray, parts: pa.Table, rate: float, penalty: float) -> Columns:
+    """One block of weights after a step along the sum of these parts of its gradient."""
+    block = parts["route"][0].as_py()
+    observed, expected = np.zeros((2, _BLOCK_CELLS))
+    for parcel in parts["parcel"]:
+        part = unpack(parcel, _GRADIENT)
+        observed += np.bincount(part["cell"], part["observed"], _BLOCK_CELLS)
+        expected += np.bincount(part["cell"], part["expected"], _BLOCK_CELLS)
+    weights, cells = weights.reshape(-1, _BLOCK_CELLS)[block].copy(), observed + expected > 0
+    gradient = observed - expected - penalty * weights
+    # Dividing by the counts is a diagonal Newton step, which no weight can overshoot by much.
+    curvature = (observed + expected) / 2 + penalty
+    weights[cells] += rate * gradient[cells] / curvature[cells]
+    return {"block": [block], "weights": [weights.tobytes()]}
 
 
 def _step(network: _Network, texts: DataFrame, rate: float, penalty: float) -> _Network:
-    """One update. Tasks compute gradients, Spark adds them by block, and the sum is applied."""
-    size = network.weights.size
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        observed, expected = np.zeros((2, size))
-        for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
-            part = unpack(parcel, _GRADIENT)
-            observed[part["cell"]] += part["observed"]
-            expected[part["cell"]] += part["expected"]
-        yield _gradient_blocks(observed, expected)
-
-    parts = map_partitions(texts, network.gradient, PARCELS, _SLICE_BYTES)
-    blocks = map_partitions(parts.repartition("route"), add_up, PARCELS)
-    sums = unpack_all(blocks.toArrow(), _GRADIENT)
+    """One update. Tasks compute gradients, and Spark adds and applies them block by block."""
+    shared = texts.sparkSession.sparkContext.broadcast(network)
+    parts = map_partitions(texts, lambda rows: shared.value.gradient(rows), PARCELS, _SLICE_BYTES)
+    blocks = map_groups(
+        parts.groupBy("route"),
+        lambda block: _updated(shared.value.weights, block, rate, penalty),
+        "block long, weights binary",
+    ).rdd
     weights = network.weights.copy()
-    gradient = sums["observed"] - sums["expected"] - penalty * weights.flat[sums["cell"]]
-    # Dividing by the counts is a diagonal Newton step, which no weight can overshoot by much.
-    curvature = (sums["observed"] + sums["expected"]) / 2 + penalty
-    weights.flat[sums["cell"]] += rate * gradient / curvature
+    for block, values in blocks.collect():
+        weights.reshape(-1, _BLOCK_CELLS)[block] = np.frombuffer(values, np.float32)
+    # Else the gradients of all steps would stay on disk until the next garbage collection.
+    blocks.cleanShuffleDependencies(blocking=True)
+    shared.destroy()
     return replace(network, weights=weights)
 
 
 @dataclass(frozen=True, eq=False)
 class MaxEntModel:
-    """The weights, and the `counts` of all `distinct` words among the training `tokens`."""
+    """The weights and the counts of all `distinct` words among the training `tokens`."""
 
     network: _Network
-    counts: DataFrame
     tokens: int
     distinct: int
 
@@ -222,21 +291,15 @@ class MaxEntModel:
         empty, so its only token is the end. Rows with null or repeated ids are each scored on
         their own, and other columns are ignored.
         """
-        schema = "doc_id long, n_tokens long, log_counts double, gain double, rare array<long>"
-        scored = map_slices(ids_and_texts(docs), self.network.score, schema, _SLICE_BYTES)
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode("rare").alias("word")).join(self.counts, "word")
-        # Added as decimals, the same terms give the same sum in any order.
-        log_count = F.log10(F.col("count") + 1).cast("decimal(16, 14)")
-        found = rare.groupBy("row").agg(
-            F.count("*").alias("n_found"), F.sum(log_count).cast("double").alias("log_found")
-        )
+        shared, rows = docs.sparkSession.sparkContext.broadcast(self.network), ids_and_texts(docs)
+        schema = "doc_id long, n_tokens long, n_known long, log_counts double, gain double"
+        scored = map_slices(rows, lambda batch: shared.value.score(batch), schema, _SLICE_BYTES)
         total = F.lit(float(self.tokens + self.distinct + 1))
-        base = F.col("log_counts") + F.zeroifnull("log_found") - F.col("n_tokens") * F.log10(total)
-        return scored.join(found, "row", "left").select(
+        base = F.col("log_counts") - F.col("n_tokens") * F.log10(total)
+        return scored.select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - F.size("rare") + F.zeroifnull("n_found")).alias("n_known"),
+            "n_known",
             F.lit(self.tokens).cast("long").alias("train_tokens"),
             base.alias("base_score"),
             F.least(base + F.col("gain"), F.lit(0.0)).alias("score"),
@@ -247,7 +310,7 @@ def train_maxent(
     docs: DataFrame,
     epochs: int = 1,
     steps_per_epoch: int = 4,
-    table_bits: int = 15,
+    table_bits: int | None = None,
     rate: float = 0.5,
     penalty: float = 8.0,
 ) -> MaxEntModel:
@@ -255,12 +318,20 @@ def train_maxent(
 
     Each step follows the gradient of one part of the documents, chosen by a hash of the text, so
     an epoch sees every document once. `penalty` is the strength of a Gaussian prior on the weights.
+
+    The table has 2 ** `table_bits` rows, which the features of all words share. By default there
+    are at least as many as words seen often enough to outweigh the prior; more rows mean fewer
+    collisions. Every task holds about 30 bytes per word and 128 per row, or 512 while it trains.
     """
+    if table_bits is not None and 2**table_bits * WIDTH < _BLOCK_CELLS:
+        raise ValueError(f"The table must have at least {_BLOCK_CELLS // WIDTH} rows")
     texts = docs.select("text")
-    counts = materialize(count_hashes(texts, lambda batch: _tokens(Words(batch, lower=True))))
-    tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    frequent = most_frequent(counts, SHARED_WORDS)
-    network = _Network.untrained(frequent, tokens + distinct + 1, table_bits)
+    found = count_hashes(texts, lambda batch: _tokens(Words(batch, lower=True))).toArrow()
+    vocabulary, counts = numbers(found, "word"), numbers(found, "count")
+    tokens, distinct = int(counts.sum()), len(counts)
+    if table_bits is None:
+        table_bits = max(_MIN_TABLE_BITS, int((counts > penalty).sum()).bit_length())
+    network = _Network.untrained(vocabulary, counts, table_bits)
 
     part = F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch))
     # A task sends a whole table of sums, so it should have much text to sum over.
@@ -268,4 +339,4 @@ def train_maxent(
     for step in range(epochs * steps_per_epoch):
         chosen = texts.where(part == step % steps_per_epoch).coalesce(tasks)
         network = _step(network, chosen, rate, penalty)
-    return MaxEntModel(network, counts, tokens, distinct)
+    return MaxEntModel(network, tokens, distinct)

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from creaseline.llm import maxent
 from creaseline.llm.maxent import train_maxent
 from creaseline.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, numbered, with_clashes, words_of
@@ -27,10 +26,7 @@ TRAINING = [*patterned(Prose(1), 400), *ODD_TEXTS]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    with pytest.MonkeyPatch.context() as patch:
-        # So that some words are rare enough to be joined.
-        patch.setattr(maxent, "SHARED_WORDS", 300)
-        return train_maxent(numbered(spark, TRAINING), epochs=2, steps_per_epoch=3)
+    return train_maxent(numbered(spark, TRAINING), epochs=2, steps_per_epoch=3)
 
 
 def tokens_of(text):
@@ -83,8 +79,7 @@ def test_the_next_token_has_a_proper_distribution(model, context):
     assert total_probability(model, TRAINING, context) == pytest.approx(1, abs=1e-4)
 
 
-def test_words_without_a_class_are_predicted_by_their_endings(spark, monkeypatch):
-    monkeypatch.setattr(maxent, "SHARED_WORDS", 4000)
+def test_words_without_a_class_are_predicted_by_their_endings(spark):
     tongues = [Prose(1, size=8000), Prose(2, "ber gend isch ung ät heit", size=8000)]
     training = [prose.text(1000) for prose in tongues for _ in range(300)]
     bilingual = train_maxent(numbered(spark, training))
@@ -101,6 +96,32 @@ def test_words_without_a_class_are_predicted_by_their_endings(spark, monkeypatch
     assert (steady.score - mixed.score) / steady.n_tokens > 0.2
 
 
+@pytest.mark.parametrize("gap", [" ", " and "])
+def test_uncommon_words_that_end_alike_predict_their_own_partners(spark, gap):
+    def pairs(shift):
+        return [f"a{n}xx{gap}b{(n + shift) % 100}xx" for n in range(100)]
+
+    common = " ".join(f"common{n}" for n in range(1100))
+    training = [" ".join([common, common, *pairs(0), str(n)]) for n in range(60)]
+    trained = train_maxent(numbered(spark, training))
+    texts = [" common7 ".join(pairs(shift)) for shift in (0, 37)]
+    matched, swapped = trained.score(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert matched.base_score == pytest.approx(swapped.base_score)
+    assert (matched.score - swapped.score) / 100 > 0.5
+
+
+def test_a_large_vocabulary_gets_a_larger_table_and_a_leaf_for_every_word(spark):
+    texts = [" ".join(f"w{n}-{k}xx" for k in range(1000)) for n in range(270)]
+    network = train_maxent(numbered(spark, texts + texts[:33] * 8), epochs=0).network
+    assert len(network.weights) > 33_000
+    assert len(set(network.leaves)) == 270_002
+    logs, cells = np.zeros(len(network.leaves)), network.leaves.copy()
+    while (below_root := cells >= 0).any():
+        logs[below_root] += network.biases.flat[cells[below_root]]
+        cells[below_root] = network.parents[cells[below_root] // network.biases.shape[1]]
+    assert np.allclose(logs, np.log((network.counts + 1) / (network.counts + 1).sum()))
+
+
 def test_without_training_text_every_word_is_the_unknown_word(spark):
     blank = train_maxent(numbered(spark, []), steps_per_epoch=1)
     assert tuple(blank.score(numbered(spark, ["a b"])).first()) == (0, 3, 0, 0, 0.0, 0.0)
