@@ -27,7 +27,7 @@ def count_hashes(docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -
     return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> pd.Series:
-    """The `limit` highest counts in falling order, indexed by word hash."""
-    rows = counts.orderBy(F.desc("count"), "word").limit(limit).toArrow()
-    return pd.Series(numbers(rows, "count"), numbers(rows, "word"))
+def by_frequency(counts: DataFrame) -> pd.Index:
+    """All word hashes, the commonest first."""
+    rows = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return pd.Index(numbers(rows, "word"))
