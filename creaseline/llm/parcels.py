@@ -6,17 +6,14 @@ a corpus. A parcel is one binary value with all the records that a batch has for
 
 from __future__ import annotations
 
-import math
-from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
 
 from creaseline.llm.arrays import runs_of, stable_order
-from creaseline.llm.batches import Columns, map_groups
+from creaseline.llm.batches import Columns
 
 PARCELS = "route long, parcel binary"
 
@@ -61,31 +58,3 @@ def unpack(parcel: pa.Scalar, kind: np.dtype) -> np.ndarray:
 def unpack_all(rows: pa.Table, kind: np.dtype) -> np.ndarray:
     """The items of these rows' parcels, end to end."""
     return np.concatenate([np.empty(0, kind), *(unpack(parcel, kind) for parcel in rows["parcel"])])
-
-
-class Post:
-    """Carries records from each `sender` to any `receiver`, both numbered below `places`.
-
-    A parcel from every place to every other would leave them nearly empty on a large corpus. Where
-    that would be more than `max_parcels` each, records are therefore regrouped on the way, as in a
-    radix sort: every stop gathers from more senders for fewer receivers, and stays the same size.
-    """
-
-    def __init__(self, places: int, max_parcels: int):
-        self.places = places
-        self._hops = next(hops for hops in count(1) if max(max_parcels, 2) ** hops >= places)
-        self._fan_out = math.ceil(places ** (1 / self._hops) + 1e-9)
-
-    def send(self, items: np.ndarray, hop: int = 1) -> Columns:
-        """The parcels that take these records to their next stop."""
-        receivers, senders = self._fan_out ** (self._hops - hop), self._fan_out**hop
-        return pack(items["receiver"] // receivers * receivers + items["sender"] // senders, items)
-
-    def deliver(self, sent: DataFrame, kind: np.dtype) -> DataFrame:
-        """The sent records in parcels whose `route` is their receiver."""
-        for hop in range(2, self._hops + 1):
-            sent = map_groups(sent.groupBy("route"), partial(self._forward, kind, hop), PARCELS)
-        return sent
-
-    def _forward(self, kind: np.dtype, hop: int, rows: pa.Table) -> Columns:
-        return self.send(unpack_all(rows, kind), hop)

@@ -36,25 +36,21 @@ from creaseline.llm.arrays import (
     stable_order,
 )
 from creaseline.llm.batches import Columns, lists, map_cogroups, map_groups, text_bytes
-from creaseline.llm.parcels import PARCELS, Post, records, unpack_all
+from creaseline.llm.parcels import PARCELS, pack, records, unpack_all
 from creaseline.llm.row_keys import spread_keys
 from creaseline.llm.words import Words
 
 CHUNK_BYTES = 4 * 2**20
-MAX_PARCELS = 2**14
 
 _ADDED = "n_words long, n_removed long, repeats array<struct<first_word: long, n_words: long>>"
-_ADDRESS = [("sender", "<u4"), ("receiver", "<u4"), ("number", "<u4")]
-_PROBE = np.dtype([*_ADDRESS, ("key", "<u4"), ("is_block", "?"), ("is_shared", "?")])
-_EXTENSION = np.dtype([*_ADDRESS, ("key", "<u8"), ("doc_id", "<i8")])
-_YES = np.dtype(_ADDRESS)
+_ORIGIN = [("chunk", "<u4"), ("number", "<u4")]
+_PROBE = np.dtype([*_ORIGIN, ("key", "<u4"), ("is_block", "?"), ("is_shared", "?")])
+_EXTENSION = np.dtype([*_ORIGIN, ("key", "<u8"), ("doc_id", "<i8")])
+_YES = np.dtype([("number", "<u4")])
 
 
 def remove_repeats(
-    docs: DataFrame,
-    min_words: int = 50,
-    chunk_bytes: int = CHUNK_BYTES,
-    max_parcels: int = MAX_PARCELS,
+    docs: DataFrame, min_words: int = 50, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Cut from each `text` all runs of `min_words` words that a smaller `doc_id` also has.
 
@@ -65,15 +61,15 @@ def remove_repeats(
     Runs are judged on the input, and compared by a hash of 64 bits beyond those that pick the
     shard. Repeats within one document, or between rows with the same id, stay. A null text stays
     null and has no words. A row without an id neither loses words nor takes any from others. A
-    task needs about 40 times `chunk_bytes` of memory, and shuffles a chunk's hashes as at most
-    about `max_parcels` rows.
+    task needs about 40 times `chunk_bytes` of memory, and shuffles a chunk's hashes as one row for
+    each shard that they fall in. There are as many shards as chunks.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     added = StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
     count = max(docs.sparkSession.sparkContext.defaultParallelism, text_bytes(docs) // chunk_bytes)
-    search = _Search(min_words, Post(count, max_parcels))
+    search = _Search(min_words, count)
 
     # Other columns ride along under numbered names, which cannot clash with the working ones.
     aliases = [c if c in ("doc_id", "text") else f"_{n}" for n, c in enumerate(docs.columns)]
@@ -119,7 +115,7 @@ class _Chunk:
         self.firsts = np.flatnonzero(self.room >= search.block)
         # The low half of a key is sent. A chance match only costs an extension that then fails.
         hashes = words.window_hashes(self.firsts, search.block)
-        self.windows = Groups(hashes % np.uint64(search.post.places << 32))
+        self.windows = Groups(hashes % np.uint64(search.shard_count << 32))
         self.shards = self.windows.keys >> 32
 
     def extensions(self, hits: pa.Table) -> tuple[np.ndarray, Groups, np.ndarray]:
@@ -130,7 +126,7 @@ class _Chunk:
         firsts = np.flatnonzero(around & (self.room >= length))
         groups = Groups(self.words.window_hashes(firsts, length))
         second_hashes = self.words.window_hashes(firsts[groups.examples], length, seed=1)
-        return firsts, groups, second_hashes % np.uint64(self.search.post.places)
+        return firsts, groups, second_hashes % np.uint64(self.search.shard_count)
 
 
 @dataclass(frozen=True)
@@ -138,7 +134,7 @@ class _Search:
     """The three visits to a chunk. Each depends only on the chunk's rows, not on their order."""
 
     min_words: int
-    post: Post
+    shard_count: int
 
     @property
     def block(self) -> int:
@@ -183,17 +179,15 @@ class _Search:
         def answer(shard: pa.Table) -> Columns:
             asked = unpack_all(shard, kind)
             yes = asked[decide(asked)]
-            way_back = {"sender": yes["receiver"], "receiver": yes["sender"]}
-            return self.post.send(records(_YES, number=yes["number"], **way_back))
+            return pack(yes["chunk"], records(_YES, number=yes["number"]))
 
-        shards = self.post.deliver(questions, kind).groupBy("route")
-        return self.post.deliver(map_groups(shards, answer, PARCELS), _YES)
+        return map_groups(questions.groupBy("route"), answer, PARCELS)
 
     def _ask(self, rows: pa.Table, shards: np.ndarray, kind: np.dtype, **fields) -> Columns:
         order = stable_order(shards)
-        fields = {name: values[order] for name, values in dict(fields, receiver=shards).items()}
-        origin = {"sender": rows["chunk"][0].as_py(), "number": np.arange(len(order))}
-        return self.post.send(records(kind, **origin, **fields))
+        fields = {name: values[order] for name, values in fields.items()}
+        origin = {"chunk": rows["chunk"][0].as_py(), "number": np.arange(len(order))}
+        return pack(shards[order], records(kind, **origin, **fields))
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -52,10 +52,12 @@ def corpus(length):
     return [*rows, rows[0], (ids[0], texts[-4]), (None, texts[0]), (2**63 - 1, texts[0])]
 
 
-@pytest.mark.parametrize(("length", "max_parcels"), [(1, 99), (4, 4), (13, 99), (13, 3), (50, 99)])
-def test_repeats_are_those_that_brute_force_finds(spark, length, max_parcels):
+@pytest.mark.parametrize(
+    ("length", "chunk_bytes"), [(1, 40_000), (4, 40_000), (13, 40_000), (13, 4_000), (50, 40_000)]
+)
+def test_repeats_are_those_that_brute_force_finds(spark, length, chunk_bytes):
     rows = corpus(length)
-    result = remove_repeats(documents(spark, rows), length, 40_000, max_parcels).collect()
+    result = remove_repeats(documents(spark, rows), length, chunk_bytes).collect()
     found = [
         (r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text)), tuple(map(tuple, r.repeats)))
         for r in result
@@ -63,6 +65,14 @@ def test_repeats_are_those_that_brute_force_finds(spark, length, max_parcels):
     assert Counter(found) == Counter(brute_force(rows, length))
 
 
+def test_very_many_chunks_take_no_more_shuffles_than_a_few(spark):
+    docs = numbered(spark, ["a b c d", "x a b c d", "y" * 70_000])
+    few, many = (remove_repeats(docs, 3, chunk_bytes) for chunk_bytes in (40_000, 1))
+    plans = [result._jdf.queryExecution().executedPlan().toString() for result in (few, many)]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange")
+    assert_rows(many, "doc_id n_removed", [(0, 0), (1, 4), (2, 0)])
+
+
 def test_all_but_the_repeat_stays_byte_for_byte(spark):
     untouched = ["a b c", "A b c", "p q r p q r", None, ""]
     texts = [*untouched, " É\tx  a\nb  c \n y\r\n", "a b c", "z a b c "]

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from creaseline.llm.batches import map_groups, map_slices
-from creaseline.llm.parcels import PARCELS, Post, pack, records, unpack, unpack_all
+from creaseline.llm.parcels import PARCELS, pack, records, unpack, unpack_all
 from creaseline.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, numbered, words_of
 
@@ -39,18 +39,18 @@ def test_parcels_keep_their_items_in_order(entries):
     assert held == [{route} for route in packed["route"]]
 
 
-def test_relayed_records_all_arrive_in_few_parcels(spark):
-    kind, post = np.dtype([("sender", "<u4"), ("receiver", "<u4")]), Post(50, max_parcels=4)
+def test_records_all_arrive_in_one_parcel_per_sender_and_route(spark):
+    kind = np.dtype([("sender", "<u4"), ("receiver", "<u4")])
 
     def write_to_all(rows):
-        return post.send(records(kind, sender=rows["id"][0].as_py(), receiver=np.arange(50)))
+        receivers = np.arange(100) % 50
+        return pack(receivers, records(kind, sender=rows["id"][0].as_py(), receiver=receivers))
 
-    sent = map_groups(spark.range(50).groupBy("id"), write_to_all, PARCELS)
-    arrived = post.deliver(sent, kind).toArrow()
-    assert max(sent.count(), len(arrived)) <= 50 * 4
+    arrived = map_groups(spark.range(50).groupBy("id"), write_to_all, PARCELS).toArrow()
+    assert len(arrived) == 50 * 50
     for place in range(50):
         own = unpack_all(arrived.filter(arrived["route"].to_numpy() == place), kind)
-        assert sorted(own.tolist()) == [(sender, place) for sender in range(50)]
+        assert sorted(own.tolist()) == sorted([(sender, place) for sender in range(50)] * 2)
 
 
 def test_slices_are_bounded_but_never_cut_a_text(spark):
