@@ -7,15 +7,21 @@ inflection and punctuation, and then by as many levels of frequency classes as i
 
 The features of a token are the n-grams before it, the words at a distance (skip features) and the
 ending of the word before, which still tells something where that word is new. Each is hashed to a
-row of 32 weights in one table that grows with the corpus, so scoring a batch is a sparse sum of
-rows. With all weights at zero the model is exactly the add-one unigram model that it is reported
-beside, so the difference between the two scores is what the context is worth.
+row of 32 weights in a table, so scoring a batch is a sparse sum of rows. With all weights at zero
+the model is exactly the add-one unigram model that it is reported beside, so the difference between
+the two scores is what the context is worth.
+
+Only the top of the tree is shared by all tasks. Where the vocabulary outgrows it, each class of
+rarer words has one stand-in there, and the subtrees below the stand-ins are the rows of a frame of
+shards, each with a table of its own. The tokens of these words are shuffled to their shards, to be
+counted, learned from and scored by the same features.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -36,20 +42,30 @@ from creaseline.llm.arrays import (
 from creaseline.llm.batches import (
     Columns,
     ids_and_texts,
+    map_cogroups,
     map_groups,
     map_partitions,
     map_slices,
     numbers,
+    slices,
 )
-from creaseline.llm.parcels import PARCELS, pack, records, unpack
+from creaseline.llm.parcels import PARCELS, pack, records, unpack, unpack_all
 from creaseline.llm.word_counts import count_hashes
 from creaseline.llm.words import Words
+from creaseline.sources.scratch import materialize, without_kept_shuffles
 
 # How far back the words of each feature lie: a bigram, a trigram and a skip feature.
 TEMPLATES = ((1,), (1, 2), (2,))
 WIDTH = 32
+# The shared top of the tree has at most so many words and rows of weights; shards take the rest.
+SHARED_WORDS = 2**19
+SHARED_ROWS = 2**17
+# A shard learns from about so many tokens, and a task scores parcels of about so many bytes.
+SHARD_TOKENS = 2**19
+LANE_BYTES = 16 * 2**20
 
 _END = 0
+_REACH = max(map(max, TEMPLATES))
 # The root's last outcome leads to all but the commonest words.
 _COMMONEST = (WIDTH - 1) * WIDTH
 _ENDINGS = WIDTH * WIDTH
@@ -57,9 +73,16 @@ _NEVER = -1e4
 _MIN_TABLE_BITS = 15
 _BLOCK_CELLS = 1024 * WIDTH
 _SLICE_BYTES = 2**18
+_TOKENS_AT_ONCE = 2**15
 _CHOICES_AT_ONCE = 1024
 _PAIR_PLACES = np.tile(np.arange(WIDTH // 2), _CHOICES_AT_ONCE)
 _GRADIENT = np.dtype([("cell", "<u2"), ("observed", "<f4"), ("expected", "<f4")])
+_TOKEN = [("word", "<i8"), ("before", "<u4", (_REACH,))]
+_EXAMPLE = np.dtype([*_TOKEN, ("part", "<u4")])
+_QUESTION = np.dtype([*_TOKEN, ("row", "<i8"), ("gain_if_known", "<f4")])
+_SHARD = "route long, vocabulary binary, counts binary, weights binary"
+_SUMS = "row long, n_known long, log_counts double, gain double"
+_SCORES = f"doc_id long, n_tokens long, {_SUMS}"
 
 
 def _letter_kinds() -> np.ndarray:
@@ -77,6 +100,36 @@ def _tokens(words: Words) -> np.ndarray:
     return np.insert(words.hashes.view(np.int64) & -_ENDINGS | endings, words.offsets[1:], _END)
 
 
+def _history(words: Words) -> np.ndarray:
+    """Row 0 has the tokens, and row n those that come n places before them."""
+    history, offsets = [_tokens(words)], offsets_of(words.counts + 1)
+    for _ in range(_REACH):
+        history.append(preceding(history[-1], offsets, _END))
+    return np.array(history)
+
+
+def _as_records(kind: np.dtype, history: np.ndarray, **fields: np.ndarray) -> np.ndarray:
+    """Tokens on their way to a shard. Half of a hash is enough to choose a row of its table."""
+    items = np.empty(history.shape[1], kind)
+    for name, values in {"word": history[0], "before": history[1:].T, **fields}.items():
+        items[name] = values
+    return items
+
+
+def _as_history(items: np.ndarray) -> np.ndarray:
+    return np.vstack([items["word"], items["before"].T])
+
+
+def _stand_ins(tokens: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The tokens for the classes of rare words; `splits` has the number of classes per ending."""
+    endings = tokens % _ENDINGS
+    return (1 + tokens // _ENDINGS % splits[endings]) * _ENDINGS + endings
+
+
+def _table_rows(counts: np.ndarray, table_bits: int | None, penalty: float) -> int:
+    return 2 ** (table_bits or max(_MIN_TABLE_BITS, int((counts > penalty).sum()).bit_length()))
+
+
 @dataclass(frozen=True, eq=False)
 class _Choices:
     """Softmax decisions: the tokens they concern, their feature rows, bias rows and outcomes."""
@@ -116,7 +169,7 @@ class _Tree:
     def finish(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The cells of the words and of the classes, and each cell's log share of its class."""
         cells, masses = self._cells[: self._size], np.zeros((self._size - self._words, WIDTH))
-        masses.flat[cells[:-1]] = self._masses[: self._size - 1]
+        masses.flat[cells[cells >= 0]] = self._masses[: self._size][cells >= 0]
         shares = masses / masses.sum(axis=1, keepdims=True)
         biases = np.log(shares, out=np.full_like(shares, _NEVER), where=shares > 0)
         return cells[: self._words], cells[self._words :], biases.astype(np.float32)
@@ -124,10 +177,10 @@ class _Tree:
 
 @dataclass(frozen=True, eq=False)
 class _Network:
-    """The model as every task holds it.
+    """Trees of classes with their weights.
 
-    `counts` and `leaves` follow the sorted `vocabulary` and end with the unknown word. `leaves` and
-    `parents` place each word and each class in a cell, class * WIDTH + outcome; the root has -1.
+    `counts` and `leaves` follow the sorted `vocabulary`. `leaves` and `parents` place each word and
+    each class in a cell, class * WIDTH + outcome; a root has -1.
     """
 
     vocabulary: np.ndarray
@@ -137,54 +190,35 @@ class _Network:
     biases: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def untrained(cls, vocabulary: np.ndarray, counts: np.ndarray, table_bits: int) -> _Network:
-        """Biases that give each word a share of count + 1."""
-        order = np.argsort(vocabulary)
-        vocabulary, counts = vocabulary[order], np.append(counts[order], 0)
-        tree = _Tree(counts + 1)
-        commonest, others = np.split(np.argsort(-counts[:-1], kind="stable"), [_COMMONEST])
-        others = others[stable_order(vocabulary[others] % _ENDINGS)]
-        endings = vocabulary[others] % _ENDINGS
-        runs = runs_of(endings)
-        alike = [tree.nest(others[a:b]) for a, b in pairwise(runs)]
-        letters = pairwise(runs_of(endings[runs[:-1]] // WIDTH))
-        by_letter = [tree.join(np.concatenate(alike[a:b])) for a, b in letters]
-        rest = tree.join(np.concatenate([*by_letter, [len(vocabulary)]]))
-        tree.join(np.append(tree.join(commonest), rest))
-        return cls(vocabulary, counts, *tree.finish(), np.zeros((2**table_bits, WIDTH), np.float32))
-
-    def _places(self, tokens: np.ndarray) -> np.ndarray:
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's place in the vocabulary, or the place after its end."""
         same = Groups(tokens)
         places = np.searchsorted(self.vocabulary, same.keys)
         inside = np.flatnonzero(places < len(self.vocabulary))
         places[inside[self.vocabulary[places[inside]] != same.keys[inside]]] = len(self.vocabulary)
         return same.spread(places)
 
-    def choices(self, words: Words) -> tuple[np.ndarray, list[_Choices]]:
-        """Each token's place in the vocabulary, and the choices between it and the root."""
-        hashes, offsets = _tokens(words), offsets_of(words.counts + 1)
-        history = [hashes.view(np.uint64)]
-        for _ in range(max(map(max, TEMPLATES))):
-            history.append(preceding(history[-1], offsets, _END))
+    def paths(self, history: np.ndarray, places: np.ndarray) -> Iterator[_Choices]:
+        """The choices between these places in the vocabulary and their root."""
+        history = history.view(np.uint64)
         contexts = [[history[distance] for distance in template] for template in TEMPLATES]
-        contexts.append([preceding(1 + history[0] % _ENDINGS, offsets, 0)])
+        contexts.append([(1 + history[1] % _ENDINGS) * (history[1] != _END)])
         features = []
         for seed, context in enumerate(contexts):
             salt, *factors = odd_constants(len(context) + 1, seed)
             features.append(sum(map(np.multiply, context, factors), salt))
 
-        places, levels = self._places(hashes), []
-        tokens, cells = np.arange(len(places)), self.leaves[places]
-        while len(tokens):
-            classes = cells // WIDTH
-            keys = [mix(feature[tokens] + classes.view(np.uint64)) for feature in features]
-            rows = [key.view(np.int64) & (len(self.weights) - 1) for key in keys]
-            levels.append(_Choices(tokens, rows, classes, cells - classes * WIDTH))
-            cells = self.parents[classes]
-            below_root = np.flatnonzero(cells >= 0)
-            tokens, cells = tokens[below_root], cells[below_root]
-        return places, levels
+        for start in range(0, len(places), _TOKENS_AT_ONCE):
+            cells = self.leaves[places[start : start + _TOKENS_AT_ONCE]]
+            tokens = start + np.arange(len(cells))
+            while len(tokens):
+                classes = cells // WIDTH
+                keys = [mix(feature[tokens] + classes.view(np.uint64)) for feature in features]
+                rows = [key.view(np.int64) & (len(self.weights) - 1) for key in keys]
+                yield _Choices(tokens, rows, classes, cells - classes * WIDTH)
+                cells = self.parents[classes]
+                below_root = np.flatnonzero(cells >= 0)
+                tokens, cells = tokens[below_root], cells[below_root]
 
     def softmaxes(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For a thousand choices at a time, the odds of all outcomes and their sums."""
@@ -196,42 +230,128 @@ class _Network:
             np.exp(odds, out=odds)
             yield part, odds, np.einsum("ij->i", odds)
 
-    def gradient(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """How often each weight's outcome was observed in a partition, and how often expected."""
+    def gains(self, history: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The log10 of how much likelier each token is with the weights than with biases alone."""
+        gain = np.zeros(len(places))
+        for choices in self.paths(history, places):
+            for part, odds, sums in self.softmaxes(choices):
+                outcomes = choices.outcomes[part]
+                chosen = np.log(odds[np.arange(len(odds)), outcomes] / sums)
+                gain[choices.tokens[part]] += chosen - self.biases[choices.biases[part], outcomes]
+        return gain / np.log(10)
+
+    def outcomes(self, levels: Iterable[_Choices]) -> tuple[np.ndarray, np.ndarray]:
+        """How often each weight's outcome was observed in these choices, and how often expected."""
         observed, expected = np.zeros(self.weights.size, np.uint32), np.zeros(self.weights.shape)
-        for batch in batches:
-            for choices in self.choices(Words(batch["text"], lower=True))[1]:
-                for part, odds, sums in self.softmaxes(choices):
-                    shares = (odds / sums[:, None]).astype(np.float64)
-                    for rows in choices.rows:
-                        _add_rows(expected, rows[part], shares)
+        for choices in levels:
+            for part, odds, sums in self.softmaxes(choices):
+                shares = (odds / sums[:, None]).astype(np.float64)
                 for rows in choices.rows:
-                    np.add.at(observed, rows * WIDTH + choices.outcomes, np.uint32(1))
-        blocks = zip(observed.reshape(-1, _BLOCK_CELLS), expected.reshape(-1, _BLOCK_CELLS))
+                    _add_rows(expected, rows[part], shares)
+            for rows in choices.rows:
+                np.add.at(observed, rows * WIDTH + choices.outcomes, np.uint32(1))
+        return observed, expected.ravel()
+
+
+@dataclass(frozen=True, eq=False)
+class _Top(_Network):
+    """The part of the model that every task holds.
+
+    `counts`, `leaves` and `routes` end with the unknown word. `routes` has the shard of each
+    stand-in, and -1 for a word.
+    """
+
+    routes: np.ndarray
+    splits: np.ndarray
+
+    @classmethod
+    def untrained(cls, members: pa.Table, splits: np.ndarray, table_rows: int) -> _Top:
+        """Biases that give each `word` a share of `count` + 1."""
+        members = members.sort_by("word")
+        vocabulary, counts = numbers(members, "word"), np.append(numbers(members, "count"), 0)
+        tree = _Tree(counts + 1)
+        commonest, others = np.split(np.argsort(-counts[:-1], kind="stable"), [_COMMONEST])
+        others = others[stable_order(vocabulary[others] % _ENDINGS)]
+        endings = vocabulary[others] % _ENDINGS
+        runs = runs_of(endings)
+        alike = [tree.nest(others[a:b]) for a, b in pairwise(runs)]
+        letters = pairwise(runs_of(endings[runs[:-1]] // WIDTH))
+        by_letter = [tree.join(np.concatenate(alike[a:b])) for a, b in letters]
+        rest = tree.join(np.concatenate([*by_letter, [len(vocabulary)]]))
+        tree.join(np.append(tree.join(commonest), rest))
+        weights = np.zeros((table_rows, WIDTH), np.float32)
+        routes = np.append(numbers(members, "route"), -1)
+        return cls(vocabulary, counts, *tree.finish(), weights, routes, splits)
+
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """The place of each token, or else of its stand-in, or else of the unknown word."""
+        places = super().places(tokens)
+        others = np.flatnonzero(places == len(self.vocabulary))
+        places[others] = super().places(_stand_ins(tokens[others], self.splits))
+        return places
+
+    def choices(self, words: Words) -> tuple[np.ndarray, Iterator[_Choices]]:
+        """Each token's place in the vocabulary, and the choices between it and the root."""
+        history = _history(words)
+        places = self.places(history[0])
+        return places, self.paths(history, places)
+
+    def gradient(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The observed and expected outcomes of a partition, in a parcel per block of weights."""
+        texts = (Words(batch["text"], lower=True) for batch in batches)
+        levels = (choices for words in texts for choices in self.choices(words)[1])
+        blocks = zip(*(sums.reshape(-1, _BLOCK_CELLS) for sums in self.outcomes(levels)))
         for block, (seen, due) in enumerate(blocks):
             cells = np.flatnonzero(np.logical_or(seen, due))
             sums = records(_GRADIENT, cell=cells, observed=seen[cells], expected=due[cells])
             yield pack(np.full(len(cells), block), sums)
 
-    def score(self, batch: pa.RecordBatch) -> Columns:
-        """Each text's sum of log add-one counts, and what the context adds to it."""
+    def examples(self, batch: pa.RecordBatch) -> Columns:
+        """Parcels of the tokens that the shards learn from."""
         words = Words(batch["text"], lower=True)
-        places, levels = self.choices(words)
-        # How much likelier each token is with the weights than with the biases alone.
-        gain = np.zeros(len(places))
-        for choices in levels:
-            for part, odds, sums in self.softmaxes(choices):
-                outcomes = choices.outcomes[part]
-                chosen = np.log(odds[np.arange(len(odds)), outcomes] / sums)
-                gain[choices.tokens[part]] += chosen - self.biases[choices.biases[part], outcomes]
-        counts, offsets = self.counts[places], offsets_of(words.counts + 1)
-        return {
+        history, parts = _history(words), np.repeat(numbers(batch, "part"), words.counts + 1)
+        routes = self.routes[self.places(history[0])]
+        rare = np.flatnonzero(routes >= 0)
+        return pack(routes[rare], _as_records(_EXAMPLE, history[:, rare], part=parts[rare]))
+
+    def score(self, batch: pa.RecordBatch) -> tuple[Columns, np.ndarray, np.ndarray]:
+        """Each text's sums as if only shared words were known; routes and questions for others."""
+        words = Words(batch["text"], lower=True)
+        history, offsets = _history(words), offsets_of(words.counts + 1)
+        places = self.places(history[0])
+        routes = self.routes[places]
+        rare = np.flatnonzero(routes >= 0)
+        asked = history.take(rare, axis=1)
+        if_known = self.gains(asked, places[rare])
+        places[rare] = len(self.vocabulary)
+        counts, gains = self.counts[places], self.gains(history, places)
+        rows = np.repeat(numbers(batch, "row"), words.counts + 1)[rare]
+        questions = _as_records(_QUESTION, asked, row=rows, gain_if_known=if_known - gains[rare])
+        scores = {
             "doc_id": batch["doc_id"],
             "n_tokens": words.counts + 1,
-            "n_known": row_sums(np.sign(counts), offsets),
-            "log_counts": row_sums(np.log10(counts + 1), offsets),
-            "gain": row_sums(gain, offsets) / np.log(10),
+            **_sums(batch["row"], counts, gains, offsets),
         }
+        return scores, routes[rare], questions
+
+    def scores_and_parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """A row for each text and for each parcel of questions, null in the other's columns."""
+        for batch in batches:
+            scores, routes, questions = zip(*map(self.score, slices([batch], _SLICE_BYTES)))
+            parcels = pack(np.concatenate(routes), np.concatenate(questions))
+            for columns in (*scores, parcels):
+                nulls = [None] * len(next(iter(columns.values())))
+                yield {**dict.fromkeys([*scores[0], *parcels], nulls), **columns}
+
+
+def _sums(rows: np.ndarray, counts: np.ndarray, gains: np.ndarray, offsets: np.ndarray) -> Columns:
+    """Each row's known tokens, their sum of log add-one counts, and what the context adds to it."""
+    return {
+        "row": rows,
+        "n_known": row_sums(np.sign(counts), offsets),
+        "log_counts": row_sums(np.log10(counts + 1), offsets),
+        "gain": row_sums(gains, offsets),
+    }
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -241,6 +361,17 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     np.add.at(table.view(np.complex128).ravel(), pairs, values.view(np.complex128).ravel())
 
 
+def _descend(
+    weights: np.ndarray, observed: np.ndarray, expected: np.ndarray, rate: float, penalty: float
+) -> None:
+    """Move those weights along the gradient that took part in a choice."""
+    cells = observed + expected > 0
+    gradient = observed - expected - penalty * weights
+    # Dividing by the counts is a diagonal Newton step, which no weight can overshoot by much.
+    curvature = (observed + expected) / 2 + penalty
+    weights[cells] += rate * gradient[cells] / curvature[cells]
+
+
 def _updated(weights: np.ndarray, parts: pa.Table, rate: float, penalty: float) -> Columns:
     """One block of weights after a step along the sum of these parts of its gradient."""
     block = parts["route"][0].as_py()
@@ -249,15 +380,12 @@ def _updated(weights: np.ndarray, parts: pa.Table, rate: float, penalty: float)
         part = unpack(parcel, _GRADIENT)
         observed += np.bincount(part["cell"], part["observed"], _BLOCK_CELLS)
         expected += np.bincount(part["cell"], part["expected"], _BLOCK_CELLS)
-    weights, cells = weights.reshape(-1, _BLOCK_CELLS)[block].copy(), observed + expected > 0
-    gradient = observed - expected - penalty * weights
-    # Dividing by the counts is a diagonal Newton step, which no weight can overshoot by much.
-    curvature = (observed + expected) / 2 + penalty
-    weights[cells] += rate * gradient[cells] / curvature[cells]
+    weights = weights.reshape(-1, _BLOCK_CELLS)[block].copy()
+    _descend(weights, observed, expected, rate, penalty)
     return {"block": [block], "weights": [weights.tobytes()]}
 
 
-def _step(network: _Network, texts: DataFrame, rate: float, penalty: float) -> _Network:
+def _step(network: _Top, texts: DataFrame, rate: float, penalty: float) -> _Top:
     """One update. Tasks compute gradients, and Spark adds and applies them block by block."""
     shared = texts.sparkSession.sparkContext.broadcast(network)
     parts = map_partitions(texts, lambda rows: shared.value.gradient(rows), PARCELS, _SLICE_BYTES)
@@ -275,11 +403,54 @@ def _step(network: _Network, texts: DataFrame, rate: float, penalty: float) -> _
     return replace(network, weights=weights)
 
 
+def _subtrees(
+    vocabulary: np.ndarray, counts: np.ndarray, weights: np.ndarray, splits: np.ndarray
+) -> _Network:
+    """A shard: one tree for each stand-in, over the words that it stands for."""
+    tree, stand_ins = _Tree(counts + 1), _stand_ins(vocabulary, splits)
+    order = stable_order(stand_ins)
+    for first, last in pairwise(runs_of(stand_ins[order])):
+        tree.nest(order[first:last])
+    return _Network(vocabulary, counts, *tree.finish(), weights.reshape(-1, WIDTH))
+
+
+def _answers(splits: np.ndarray, questions: pa.Table, shard: pa.Table) -> Columns:
+    """For each row, what the words that this shard knows add to its sums."""
+    kinds = {"vocabulary": np.int64, "counts": np.int64, "weights": np.float32}
+    stored = [np.frombuffer(shard[name][0].as_py(), kind) for name, kind in kinds.items()]
+    network, asked = _subtrees(*stored, splits), unpack_all(questions, _QUESTION)
+    places = network.places(asked["word"])
+    known = np.flatnonzero(places < len(network.vocabulary))
+    asked, places = asked[known], places[known]
+    gains = asked["gain_if_known"] + network.gains(_as_history(asked), places)
+    rows = runs_of(asked["row"])
+    return _sums(asked["row"][rows[:-1]], network.counts[places], gains, rows)
+
+
+def _with_answers(found: DataFrame, shards: DataFrame, splits: np.ndarray) -> DataFrame:
+    """The whole sums of each text. A shard that is asked much is copied into several lanes."""
+    parcels = found.where("route IS NOT NULL").select("route", "parcel")
+    needed = F.expr(f"1 + sum(octet_length(parcel)) DIV {LANE_BYTES}").alias("lanes")
+    lanes = F.broadcast(parcels.groupBy("route").agg(needed))
+    asked = parcels.join(lanes, "route").withColumn("lane", F.pmod(F.xxhash64("parcel"), "lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    copies = shards.join(lanes, "route").withColumn("lane", every_lane)
+    sides = [side.drop("lanes").groupBy("route", "lane") for side in (asked, copies)]
+    answers = map_cogroups(*sides, partial(_answers, splits), _SUMS)
+    parts = found.where("route IS NULL").unionByName(answers, allowMissingColumns=True)
+    totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "gain")]
+    return parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *totals)
+
+
 @dataclass(frozen=True, eq=False)
 class MaxEntModel:
-    """The weights and the counts of all `distinct` words among the training `tokens`."""
+    """The weights and the counts of all `distinct` words among the training `tokens`.
+
+    There are no `shards` if the shared `network` has every word.
+    """
 
-    network: _Network
+    network: _Top
+    shards: DataFrame | None
     tokens: int
     distinct: int
 
@@ -292,8 +463,14 @@ class MaxEntModel:
         their own, and other columns are ignored.
         """
         shared, rows = docs.sparkSession.sparkContext.broadcast(self.network), ids_and_texts(docs)
-        schema = "doc_id long, n_tokens long, n_known long, log_counts double, gain double"
-        scored = map_slices(rows, lambda batch: shared.value.score(batch), schema, _SLICE_BYTES)
+        rows = rows.withColumn("row", F.monotonically_increasing_id())
+        if self.shards is None:
+            scored = map_slices(rows, lambda b: shared.value.score(b)[0], _SCORES, _SLICE_BYTES)
+        else:
+            schema = f"{_SCORES}, {PARCELS}"
+            found = map_partitions(rows, lambda b: shared.value.scores_and_parcels(b), schema)
+            # Written by one task, a text and its questions agree on `row` even after a retry.
+            scored = _with_answers(materialize(found), self.shards, self.network.splits)
         total = F.lit(float(self.tokens + self.distinct + 1))
         base = F.col("log_counts") - F.col("n_tokens") * F.log10(total)
         return scored.select(
@@ -306,6 +483,32 @@ class MaxEntModel:
         )
 
 
+def _divide(words: DataFrame, penalty: float) -> tuple[int, int, int]:
+    """The numbers of tokens and of words, and the highest count of a word that is left to shards.
+
+    N tokens have fewer than sqrt(2 * N) different counts, so their histogram is small.
+    """
+    histogram = words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    histogram = histogram.sort_by([("count", "descending")])
+    counts, sizes = numbers(histogram, "count"), numbers(histogram, "words")
+    so_far = sizes.cumsum()
+    too_many = (so_far > SHARED_WORDS) | ((counts > penalty) & (so_far >= SHARED_ROWS))
+    return int(counts @ sizes), int(sizes.sum()), int(counts[too_many].max(initial=0))
+
+
+def _classes_of(rare: DataFrame) -> tuple[pa.Table, np.ndarray]:
+    """The stand-ins for these words as `word`, `count` and `route`, and their number per ending."""
+    ending, splits = F.pmod("word", F.lit(_ENDINGS)).cast("int"), np.ones(_ENDINGS, np.int64)
+    for place, tokens in rare.groupBy(ending).agg(F.sum("count")).collect():
+        splits[place] += tokens // SHARD_TOKENS
+    split = F.pmod(F.shiftright("word", _ENDINGS.bit_length() - 1), F.get(F.lit(splits), ending))
+    classes = rare.groupBy(((1 + split) * _ENDINGS + ending).alias("word"))
+    # A stand-in's share of count + 1 is the sum of its words' shares.
+    classes = classes.agg((F.sum(F.col("count") + 1) - 1).alias("count")).toArrow().sort_by("word")
+    routes = offsets_of(numbers(classes, "count"))[:-1] // SHARD_TOKENS
+    return classes.append_column("route", pa.array(routes)), splits
+
+
 def train_maxent(
     docs: DataFrame,
     epochs: int = 1,
@@ -319,24 +522,48 @@ def train_maxent(
     Each step follows the gradient of one part of the documents, chosen by a hash of the text, so
     an epoch sees every document once. `penalty` is the strength of a Gaussian prior on the weights.
 
-    The table has 2 ** `table_bits` rows, which the features of all words share. By default there
-    are at least as many as words seen often enough to outweigh the prior; more rows mean fewer
-    collisions. Every task holds about 30 bytes per word and 128 per row, or 512 while it trains.
+    The top of the tree and every shard have a table of 2 ** `table_bits` rows. By default each has
+    at least as many as it has words seen often enough to outweigh the prior; more rows mean fewer
+    collisions. A larger corpus makes more shards, not larger ones.
     """
     if table_bits is not None and 2**table_bits * WIDTH < _BLOCK_CELLS:
         raise ValueError(f"The table must have at least {_BLOCK_CELLS // WIDTH} rows")
-    texts = docs.select("text")
-    found = count_hashes(texts, lambda batch: _tokens(Words(batch, lower=True))).toArrow()
-    vocabulary, counts = numbers(found, "word"), numbers(found, "count")
-    tokens, distinct = int(counts.sum()), len(counts)
-    if table_bits is None:
-        table_bits = max(_MIN_TABLE_BITS, int((counts > penalty).sum()).bit_length())
-    network = _Network.untrained(vocabulary, counts, table_bits)
+    texts, context = docs.select("text"), docs.sparkSession.sparkContext
+    with without_kept_shuffles(docs.sparkSession):
+        words = materialize(count_hashes(texts, lambda batch: _tokens(Words(batch, lower=True))))
+    tokens, distinct, rare_count = _divide(words, penalty)
+    is_rare = F.col("count") <= rare_count
+    common = words.where(~is_rare).withColumn("route", F.lit(-1).cast("long")).toArrow()
+    classes, splits = _classes_of(words.where(is_rare))
+    members = pa.concat_tables([common, classes], promote_options="default")
+    table_rows = _table_rows(numbers(common, "count"), table_bits, penalty)
+    network = _Top.untrained(members, splits, table_rows)
 
     part = F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch))
+    steps = [*range(steps_per_epoch)] * epochs
     # A task sends a whole table of sums, so it should have much text to sum over.
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // steps_per_epoch >> 24)
-    for step in range(epochs * steps_per_epoch):
-        chosen = texts.where(part == step % steps_per_epoch).coalesce(tasks)
-        network = _step(network, chosen, rate, penalty)
-    return MaxEntModel(network, tokens, distinct)
+    tasks = max(context.defaultParallelism, tokens // steps_per_epoch >> 24)
+    for step in steps:
+        network = _step(network, texts.where(part == step).coalesce(tasks), rate, penalty)
+    if not rare_count:
+        return MaxEntModel(network, None, tokens, distinct)
+
+    def learn(parcels: pa.Table) -> Columns:
+        seen = unpack_all(parcels, _EXAMPLE)
+        same = Groups(seen["word"])
+        weights = np.zeros(_table_rows(same.sizes, table_bits, penalty) * WIDTH, np.float32)
+        shard = _subtrees(same.keys, same.sizes, weights, splits)
+        places = same.spread(np.arange(len(same.keys)))
+        for step in steps:
+            chosen = np.flatnonzero(seen["part"] == step)
+            levels = shard.paths(_as_history(seen[chosen]), places[chosen])
+            _descend(weights, *shard.outcomes(levels), rate, penalty)
+        arrays = {"vocabulary": same.keys, "counts": same.sizes, "weights": weights}
+        return {"route": parcels["route"][:1], **{n: [a.tobytes()] for n, a in arrays.items()}}
+
+    shared, parted = context.broadcast(network), texts.withColumn("part", part)
+    examples = map_slices(parted, lambda batch: shared.value.examples(batch), PARCELS)
+    with without_kept_shuffles(docs.sparkSession):
+        shards = materialize(map_groups(examples.groupBy("route"), learn, _SHARD))
+    shared.destroy()
+    return MaxEntModel(network, shards, tokens, distinct)

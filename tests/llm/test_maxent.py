@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from creaseline.llm import maxent
 from creaseline.llm.maxent import train_maxent
+from creaseline.llm.parcels import pack
 from creaseline.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, numbered, with_clashes, words_of
 
@@ -125,3 +127,62 @@ def test_a_large_vocabulary_gets_a_larger_table_and_a_leaf_for_every_word(spark)
 def test_without_training_text_every_word_is_the_unknown_word(spark):
     blank = train_maxent(numbered(spark, []), steps_per_epoch=1)
     assert tuple(blank.score(numbered(spark, ["a b"])).first()) == (0, 3, 0, 0, 0.0, 0.0)
+
+
+@pytest.fixture
+def small_shards(monkeypatch):
+    for name, size in {"SHARED_WORDS": 20, "SHARD_TOKENS": 2000, "LANE_BYTES": 5000}.items():
+        monkeypatch.setattr(maxent, name, size)
+
+
+def test_the_shared_network_does_not_grow_with_the_vocabulary(spark):
+    texts = [" ".join(f"w{n}-{k}" for k in range(1000)) for n in range(600)]
+    trained = train_maxent(numbered(spark, texts + texts[:2]), epochs=0)
+    assert (trained.tokens, trained.distinct) == (602_602, 600_001)
+    assert len(trained.network.vocabulary) < 3000
+    row = trained.score(numbered(spark, ["w0-0 w599-999 w600-999"])).first()
+    assert (row.n_tokens, row.n_known) == (4, 3)
+    assert row.base_score == pytest.approx(math.log10(3 * 2 * 1 * 603 / 1_202_604**4))
+
+
+def test_words_in_shards_keep_exact_counts_and_a_proper_distribution(spark, model, small_shards):
+    sharded = train_maxent(numbered(spark, TRAINING), steps_per_epoch=2)
+    assert sharded.shards.count() > 2
+    rows = [*enumerate([*ODD_TEXTS, *TRAINING[:99], "never seen"]), *[(None, TRAINING[0])] * 2]
+    docs = documents(spark, rows + rows[-5:]).repartition(3)
+    found, expected = (
+        Counter((*row[:4], round(row.base_score, 5)) for row in each.score(docs).collect())
+        for each in (sharded, model)
+    )
+    assert found == expected
+
+    outcomes = [*{token for text in TRAINING for token in words_of(text, lower=True)}, "unknown"]
+    texts = pa.array([f"left3 ka {token}" for token in outcomes])
+    history = maxent._history(Words(texts)).take(4 * np.arange(len(texts)) + 2, axis=1)
+    history = np.column_stack([history, [0, *history[1:, 0]]])
+    top = sharded.network
+    places = top.places(history[0])
+    places[-2] = len(top.vocabulary)
+    counts, gains = top.counts[places], top.gains(history, places)
+    shards = sharded.shards.toArrow()
+    for number, route in enumerate(shards["route"].to_pylist()):
+        own = np.flatnonzero(top.routes[places] == route)
+        fields = {"row": own, "gain_if_known": gains[own]}
+        asked = maxent._as_records(maxent._QUESTION, history[:, own], **fields)
+        parcels = pa.table(pack(np.full(len(own), route), asked))
+        answers = maxent._answers(top.splits, parcels, shards[number : number + 1])
+        counts[own], gains[own] = np.rint(10 ** answers["log_counts"]) - 1, answers["gain"]
+    total = ((counts + 1) * 10**gains).sum() / (sharded.tokens + sharded.distinct + 1)
+    assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_words_in_shards_predict_their_own_partners(spark, small_shards):
+    def pairs(shift):
+        return " ".join(f"a{n}xx b{(n + shift) % 30}yy" for n in range(30))
+
+    trained = train_maxent(numbered(spark, [f"{pairs(0)} {n}" for n in range(60)]))
+    assert (trained.network.routes[:-1] >= 0).all()
+    scored = trained.score(numbered(spark, [pairs(0), pairs(7)]))
+    matched, swapped = scored.orderBy("doc_id").collect()
+    assert matched.base_score == pytest.approx(swapped.base_score)
+    assert (matched.score - swapped.score) / 30 > 0.5
