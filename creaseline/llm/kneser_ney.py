@@ -39,7 +39,9 @@ UNKNOWN_SPELLINGS = 10**7
 DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # One task joins a shard with the n-grams of about this much text.
 LANE_BYTES = 32 * 2**20
+SHARD_WORDS = 2**20
 
+_MIN_SHARDS = 16
 # Log probabilities are summed as whole multiples of this, so their order cannot matter.
 _LOG_UNIT = 2.0**-24
 
@@ -211,17 +213,18 @@ def _statistics(counts: DataFrame, order: int, width: int) -> np.ndarray:
     return table
 
 
-def train_kneser_ney(docs: DataFrame, order: int = 3, shards: int = 16) -> KneserNeyModel:
+def train_kneser_ney(docs: DataFrame, order: int = 3, shards: int | None = None) -> KneserNeyModel:
     """Count the n-grams of every `text`, with A to Z in lower case.
 
     The vocabulary is every word seen at least twice. Those seen once are counted as one unknown
     word, which teaches the model where new words occur; so is a word that repeats both words before
-    it. A task holds one shard in memory, so take about one shard per million training words.
+    it. A task holds one shard in memory, so by default there is one per million training words.
     """
     if not 2 <= order <= 4:
         raise ValueError("The order must be 2 to 4")
     texts = docs.select("text")
-    words = count_hashes(texts, lambda batch: Words(batch, lower=True).hashes)
+    words = materialize(count_hashes(texts, lambda batch: Words(batch, lower=True).hashes))
+    shards = shards or max(_MIN_SHARDS, (words.agg(F.sum("count")).first()[0] or 0) // SHARD_WORDS)
     vocabulary = by_frequency(words.where("count > 1"))
 
     def totals(grams: np.ndarray, seen: np.ndarray) -> Columns:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.kneser_ney import train_kneser_ney
 from creaseline.operators.lookup import Lookup
-from creaseline.sources.scratch import materialize
+from creaseline.operators.relational import union_all
+from creaseline.sources.scratch import materialize, without_kept_shuffles
 
 # Quantiles are taken of log10 perplexity in steps this fine: exact, but from a small histogram.
 _STEPS_PER_DECADE = 1000
@@ -28,18 +29,26 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", _language(), "text")
 
 
+def _fold() -> Column:
+    """Which half of the corpus a text is in. Its copies are in the same half."""
+    return F.xxhash64("text") < 0
+
+
 def judge_quality(
     docs: DataFrame,
     trusted: DataFrame,
     quantile: float = 0.99,
-    max_training_docs: int = 10_000,
+    max_training_docs: int | None = None,
     min_calibration_docs: int = 10,
     order: int = 3,
 ) -> DataFrame:
     """Each document's `doc_id`, `lang`, `n_tokens`, `perplexity`, `max_perplexity` and `keep`.
 
-    A Kneser-Ney model learns from half of the documents whose id is in `trusted`, at most
-    `max_training_docs` chosen by hash. All other trusted documents calibrate it: `max_perplexity`
+    The corpus is divided in two by a hash of the text. In each half, a Kneser-Ney model counts all
+    documents whose id is in `trusted` (unless the caller sets `max_training_docs` for each model)
+    and then scores the other half, so no text is judged by a model that has seen it.
+
+    Every trusted document is thus both learned from and used for calibration: `max_perplexity`
     is the `quantile` of theirs in the same language, so that share of good text is kept however
     much junk the corpus holds. A language with fewer than `min_calibration_docs` of them takes the
     quantile of those of all languages, or of its own few if that is higher. Only where all
@@ -54,24 +63,28 @@ def judge_quality(
     `row_key` names them for `drop_rejected`. Other columns are ignored.
     """
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    listed = docs.groupBy("doc_id", "lang", _row_key().alias("row_key"))
+    listed = docs.groupBy("doc_id", "lang", _row_key().alias("row_key"), _fold().alias("fold"))
     listed = materialize(Lookup(marks, ["doc_id"]).join(listed.count(), "left"))
 
-    draw = F.xxhash64("doc_id")
-    drawn = listed.where(F.col("trusted") & (draw < 0)).orderBy(draw, "row_key")
-    chosen = drawn.limit(max_training_docs).select("row_key", F.lit(True).alias("trained"))
-    chosen = F.broadcast(materialize(chosen))
     texts = docs.select(_row_key().alias("row_key"), "text")
-    training = materialize(texts.join(chosen, "row_key", "left_semi").distinct())
-    perplexities = train_kneser_ney(training, order).perplexities(texts.toDF("doc_id", "text"))
+
+    def judged_by(fold: bool) -> DataFrame:
+        chosen = listed.where(F.col("trusted") & (F.col("fold") == fold)).select("row_key")
+        if max_training_docs is not None:
+            chosen = chosen.orderBy("row_key").limit(max_training_docs)
+        training = Lookup(chosen, ["row_key"]).join(texts.where(_fold() == fold), "left_semi")
+        model = train_kneser_ney(training.distinct(), order)
+        return materialize(model.perplexities(texts.where(_fold() != fold).toDF("doc_id", "text")))
+
+    with without_kept_shuffles(docs.sparkSession):
+        perplexities = union_all([judged_by(True), judged_by(False)])
 
     scored = listed.join(perplexities.withColumnRenamed("doc_id", "row_key"), "row_key")
-    scored = scored.join(chosen, "row_key", "left")
     scored = scored.withColumn("n_tokens", F.expr("n_tokens DIV count"))
     step = F.when(F.col("n_tokens") > 1, F.ceil(F.log10("perplexity") * _STEPS_PER_DECADE))
     scored = materialize(scored.withColumns({"language": _language(), "step": step}))
 
-    held_out = "CASE WHEN trusted AND trained IS NULL THEN step END"
+    held_out = "CASE WHEN trusted THEN step END"
     cut = f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY {{}})".format
     is_calibrated = F.count(F.expr(held_out)) >= min_calibration_docs
     trusted_step = F.expr(cut(held_out))

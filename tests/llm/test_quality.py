@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from creaseline.llm import quality
+from creaseline.llm import kneser_ney, quality
 from creaseline.llm.kneser_ney import DEFAULT_DISCOUNTS, UNKNOWN_SPELLINGS, train_kneser_ney
 from creaseline.llm.quality import drop_rejected, judge_quality, trusted_ids
 from tests.llm.corpus import (
@@ -156,7 +156,22 @@ def test_repeated_rows_and_ids_do_not_swell_the_training_sample(spark, monkeypat
     monkeypatch.setattr(quality, "train_kneser_ney", measured)
     docs = documents(spark, [(n % 10, f"a b {n}") for n in range(200)] * 5)
     assert judge_quality(docs, docs, max_training_docs=7).count() == 200
-    assert sizes == [7]
+    assert sizes == [7, 7]
+
+
+def test_every_trusted_text_is_counted_and_more_text_makes_more_shards(spark, monkeypatch):
+    models = []
+
+    def recorded(training, order):
+        models.append(train_kneser_ney(training, order))
+        return models[-1]
+
+    monkeypatch.setattr(quality, "train_kneser_ney", recorded)
+    monkeypatch.setattr(kneser_ney, "SHARD_WORDS", 1000)
+    docs = numbered(spark, [f"w{n} w{n}" for n in range(21_000)])
+    assert judge_quality(docs, docs).where("keep").count() == 21_000
+    assert sum(len(model.vocabulary) for model in models) == 21_000
+    assert all(len(model.loads) == 2 * len(model.vocabulary) // 1000 for model in models)
 
 
 def test_without_trusted_text_equally_strange_texts_all_stay(spark):
