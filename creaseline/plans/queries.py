@@ -123,7 +123,8 @@ def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = materialize(star.members().selectExpr("dimension", "name", "member_key AS old_key"))
     matches = MATCHES.apply(raw.matches, raw.read("match_feed")).drop("last_event_id")
     balls = BALLS.apply(raw.deliveries, raw.read("ball_feed")).drop("last_event_id")
-    star.load(2, matches, balls)
+    # A load reads its rows once for each dimension and once more for the facts.
+    star.load(2, materialize(matches), materialize(balls))
     return (
         star.members()
         .join(earlier, ["dimension", "name"], "left")
