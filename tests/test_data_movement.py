@@ -1,9 +1,13 @@
 """How many balls the jobs shuffle, store and hand to a single task."""
 
+import re
+from dataclasses import replace
+
 import pytest
 
 from creaseline.feeds.messages import BALLS
 from creaseline.operators import lookup
+from creaseline.sources import raw
 from creaseline.sources.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.rows import ball, balls, frame, match, message
@@ -44,3 +48,16 @@ def test_a_large_feed_shuffles_only_the_balls_of_its_matches(played, rescored):
     merged = BALLS.apply(played, rescored)
     assert 0 < rows_shuffled(merged) <= 4 * 120
     assert rows_of(merged, "total_runs") == {(1,): 1081, (2,): 120}
+
+
+def test_more_balls_make_more_tasks_and_chosen_sizes_stay(spark, large, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    monkeypatch.setattr(raw, "BYTES_PER_SHUFFLE_PARTITION", 100_000, raising=False)
+    path = replace(large, spark=session).path("bronze_deliveries")
+    tenfold = session.read.parquet(*[path] * 10)
+    assert tenfold.rdd.getNumPartitions() >= 8
+    grouping = tenfold.groupBy("match_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert int(re.search(r"hashpartitioning\(\S+, (\d+)\)", grouping)[1]) >= 40
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
