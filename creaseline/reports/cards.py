@@ -18,7 +18,7 @@ from creaseline.functions.ratios import exact_per_over, scorers_overs
 from creaseline.operators.blocked_window import BlockedWindow
 from creaseline.operators.relational import aggregate, named, sums
 from creaseline.schemas import INNINGS_KEY, OVER_KEY
-from creaseline.silver.records import distinct_balls, placed_balls
+from creaseline.silver.records import balls_to_sum, distinct_balls, placed_balls
 from creaseline.sources.scratch import checkpoint
 
 # The kinds of dismissal behind each figure of a fielding card.
@@ -31,7 +31,7 @@ FIELDING_CREDITS = {
 
 def _time_at_crease(deliveries: DataFrame) -> DataFrame:
     """Per innings and player at either end: runs, balls faced and a sortable `arrival`."""
-    balls = distinct_balls(deliveries, "batter", "non_striker", "batsman_runs", faced=is_faced())
+    balls = balls_to_sum(deliveries, "batter", "non_striker", "batsman_runs", faced=is_faced())
     # Over and ball as one number keep the aggregate over all balls a hashed one.
     over, ball = F.col("over").cast("long"), F.col("ball").cast("long")
     place = F.shiftleft(over, 32).bitwiseOR(ball + 2**31)
@@ -80,7 +80,7 @@ def bowling_figures(deliveries: DataFrame) -> DataFrame:
     """Each bowler's overs, maidens, runs and wickets: byes are not charged, nor run-outs given."""
     own_extras = F.zeroifnull(F.when(~is_legal(), F.col("extra_runs")))
     charge = F.zeroifnull("batsman_runs").cast("long") + own_extras
-    balls = distinct_balls(
+    balls = balls_to_sum(
         deliveries.dropna(subset=["bowler"]),
         "bowler",
         legal=is_legal(),

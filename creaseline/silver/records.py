@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from creaseline.functions.laws import is_legal
 from creaseline.functions.measures import total
 from creaseline.functions.parsing import iso_date
+from creaseline.operators.lookup import Lookup, SparseLookup
 from creaseline.operators.relational import aggregate, named
-from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, BRONZE_MATCHES, INNINGS_KEY
+from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, BRONZE_MATCHES, INNINGS_KEY, OVER_KEY
 
 MATCH_DETAILS = tuple(name for name in BRONZE_MATCHES.names if name != "id")
 BALL_DETAILS = tuple(name for name in BRONZE_DELIVERIES.names if name not in BALL_KEY)
@@ -68,6 +69,24 @@ def distinct_balls(deliveries: DataFrame, *columns: str, **derived: Column) -> D
     return balls.distinct().drop("_version")
 
 
+def overs_with_repeats(balls: DataFrame) -> Lookup:
+    """The overs that may hold a placed ball twice: they have more rows than ball numbers."""
+    numbers_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ball)")))
+    overs = aggregate(balls, OVER_KEY, repeats=F.count("*") > numbers_seen)
+    return SparseLookup(overs.where("repeats").drop("repeats"), OVER_KEY)
+
+
+def balls_to_sum(deliveries: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+    """The rows of `distinct_balls`, for totals over many balls.
+
+    Only overs that repeat a ball are shuffled. The others can be summed where they are read.
+    """
+    balls = placed_balls(deliveries)
+    suspects = overs_with_repeats(balls)
+    alone = suspects.join(balls, "left_anti").select(*BALL_KEY, *columns, *named(derived))
+    return alone.unionByName(distinct_balls(suspects.join(balls, "left_semi"), *columns, **derived))
+
+
 def scoring_totals(
     deliveries: DataFrame, keys: Sequence[str], *also_read: str, **measures: Column
 ) -> DataFrame:

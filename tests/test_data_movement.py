@@ -7,6 +7,7 @@ import pytest
 
 from creaseline.feeds.messages import BALLS
 from creaseline.operators import lookup
+from creaseline.reports import cards
 from creaseline.sources import raw
 from creaseline.sources.scratch import materialize
 from tests.support.compare import rows_of
@@ -61,3 +62,9 @@ def test_more_balls_make_more_tasks_and_chosen_sizes_stay(spark, large, monkeypa
     grouping = tenfold.groupBy("match_id").count()._jdf.queryExecution().executedPlan().toString()
     assert int(re.search(r"hashpartitioning\(\S+, (\d+)\)", grouping)[1]) >= 40
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
+
+
+def test_bowling_figures_shuffle_overs_and_not_balls(played):
+    figures = cards.bowling_figures(played)
+    assert 0 < rows_shuffled(figures) <= 210
+    assert rows_of(figures, "legal_balls", "runs_conceded") == {(120, 120): 10}
