@@ -5,10 +5,12 @@ from dataclasses import replace
 
 import pytest
 
+from creaseline.feeds.merge import MergedTable
 from creaseline.feeds.messages import BALLS
 from creaseline.operators import lookup
 from creaseline.reports import cards
 from creaseline.sources import raw
+from creaseline.sources.partitioned import PartitionedTable
 from creaseline.sources.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.rows import ball, balls, frame, match, message
@@ -64,6 +66,20 @@ def test_more_balls_make_more_tasks_and_chosen_sizes_stay(spark, large, monkeypa
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
 
 
+def test_a_merge_regroups_only_the_balls_of_its_matches(namespace, played, rescored, monkeypatch):
+    table, arranged, regrouped = MergedTable(namespace, "b", BALLS), PartitionedTable._arranged, []
+
+    def counted(table, rows, new=()):
+        regrouped.append(rows.count())
+        return arranged(table, rows, new)
+
+    table.start_from(played)
+    monkeypatch.setattr(PartitionedTable, "_arranged", counted)
+    table.merge(rescored)
+    assert max(regrouped) == 120
+    assert rows_of(table.read(), "total_runs") == {(1,): 1081, (2,): 120}
+
+
 def test_bowling_figures_shuffle_overs_and_not_balls(played):
     figures = cards.bowling_figures(played)
     assert 0 < rows_shuffled(figures) <= 210
