@@ -8,7 +8,7 @@ to the batter, and its opposite to the bowler.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.labels import flag
@@ -23,7 +23,6 @@ from creaseline.functions.measures import total_if
 from creaseline.functions.parsing import overs_as_balls, plain_count
 from creaseline.models.forecasts import LARGE_MISS, chase_is_open, chase_model
 from creaseline.models.linear import LinearModel, chance
-from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, each_of, named
 from creaseline.quality.duplicates import one_row_per_ball, winning_versions
 from creaseline.schemas import BALL_KEY, INNINGS_KEY
@@ -61,11 +60,9 @@ def _plays(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         "legal_balls": flag(is_legal()),
     }
     balls = one_row_per_ball(deliveries).select(*BALL_KEY, "batter", "bowler", *named(outcome))
-    final = F.sum("runs").over(Window.partitionBy(*INNINGS_KEY))
-    balls = materialize(with_running_score(balls, "over", "ball").withColumn("final", final))
 
     inning = F.col("inning").cast("long")
-    totals = aggregate(balls, INNINGS_KEY, final=F.max("final"))
+    totals = materialize(aggregate(balls, INNINGS_KEY, final=F.sum("runs")))
     to_beat = totals.select("match_id", *named({"inning": inning + 1, "to_beat": "final"}))
     is_chase, is_super_over = inning % 2 == 0, inning > 2
     full_length = F.when(is_super_over, BALLS_PER_OVER).otherwise(BALLS_PER_INNINGS)
@@ -76,8 +73,9 @@ def _plays(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         "wickets_withheld": flag(is_super_over) * (WICKETS_PER_INNINGS - SUPER_OVER_WICKETS),
     }
     known = totals.join(to_beat, list(INNINGS_KEY), "left").join(fixtures, "match_id", "left")
-    innings = known.select(*INNINGS_KEY, "season", "result", *named(terms))
-    return Lookup(innings, INNINGS_KEY).join(balls, "inner")
+    innings = known.select(*INNINGS_KEY, "final", "season", "result", *named(terms))
+    # The window has already sorted the balls by innings, so the join does not move them again.
+    return with_running_score(balls, "over", "ball").join(innings.hint("merge"), list(INNINGS_KEY))
 
 
 def _share_to_come(position: Position) -> Column:

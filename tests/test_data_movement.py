@@ -7,13 +7,14 @@ import pytest
 
 from creaseline.feeds.merge import MergedTable
 from creaseline.feeds.messages import BALLS
+from creaseline.models import impact
 from creaseline.operators import lookup
 from creaseline.reports import cards
 from creaseline.sources import raw
 from creaseline.sources.partitioned import PartitionedTable
 from creaseline.sources.scratch import materialize
 from tests.support.compare import rows_of
-from tests.support.rows import ball, balls, frame, match, message
+from tests.support.rows import ball, balls, frame, match, matches, message
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,11 @@ def test_bowling_figures_shuffle_overs_and_not_balls(played):
     figures = cards.bowling_figures(played)
     assert 0 < rows_shuffled(figures) <= 210
     assert rows_of(figures, "legal_balls", "runs_conceded") == {(120, 120): 10}
+
+
+def test_the_positions_of_all_balls_are_found_without_storing_them(spark, played, monkeypatch):
+    stored = []
+    monkeypatch.setattr(impact, "materialize", lambda rows: stored.append(rows.count()) or rows)
+    plays = impact._plays(played, matches(spark, match()))
+    assert stored == [10]
+    assert rows_of(plays, "score", "final") == {(n + 1, 120): 10 for n in range(120)}
