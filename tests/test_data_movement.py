@@ -93,3 +93,9 @@ def test_the_positions_of_all_balls_are_found_without_storing_them(spark, played
     plays = impact._plays(played, matches(spark, match()))
     assert stored == [10]
     assert rows_of(plays, "score", "final") == {(n + 1, 120): 10 for n in range(120)}
+
+
+def test_batting_cards_shuffle_stands_and_not_balls(played):
+    batters = cards._time_at_crease(played)
+    assert 0 < rows_shuffled(batters) <= 30
+    assert rows_of(batters, "player", "runs") == {("a1", 120): 10, ("a2", 0): 10}
