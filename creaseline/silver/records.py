@@ -95,7 +95,8 @@ def scoring_totals(
     Further measures may use the ball key, `total_runs`, `is_wicket` and the `also_read` columns.
     """
     carried = [name for name in (*keys, *also_read) if name not in BALL_KEY]
-    balls = distinct_balls(deliveries, *carried, "total_runs", "is_wicket", legal=is_legal())
+    once_each = distinct_balls if "ball" in keys else balls_to_sum
+    balls = once_each(deliveries, *carried, "total_runs", "is_wicket", legal=is_legal())
     return aggregate(
         balls,
         keys,

@@ -10,6 +10,7 @@ from creaseline.feeds.messages import BALLS
 from creaseline.models import impact
 from creaseline.operators import lookup
 from creaseline.reports import cards
+from creaseline.silver import records
 from creaseline.sources import raw
 from creaseline.sources.partitioned import PartitionedTable
 from creaseline.sources.scratch import materialize
@@ -99,3 +100,9 @@ def test_batting_cards_shuffle_stands_and_not_balls(played):
     batters = cards._time_at_crease(played)
     assert 0 < rows_shuffled(batters) <= 30
     assert rows_of(batters, "player", "runs") == {("a1", 120): 10, ("a2", 0): 10}
+
+
+def test_innings_totals_shuffle_innings_and_not_balls(played):
+    totals = records.scoring_totals(played, ["match_id", "inning"])
+    assert 0 < rows_shuffled(totals) <= 20
+    assert rows_of(totals, "runs", "legal_balls") == {(120, 120): 10}
