@@ -15,7 +15,12 @@ from creaseline.functions.laws import OVERS_PER_INNINGS
 from creaseline.functions.parsing import PLACEHOLDERS, day_first_date, iso_date
 from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, union_all
-from creaseline.quality.duplicates import one_row_per_ball, set_aside, winning_versions
+from creaseline.quality.duplicates import (
+    lone_and_compared_balls,
+    one_row_per_ball,
+    set_aside,
+    winning_versions,
+)
 from creaseline.quality.players import ROLE_TEAMS, resolve_players
 from creaseline.quality.venues import venue_variants
 from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, BRONZE_MATCHES
@@ -107,11 +112,13 @@ def publish_matches(matches: DataFrame, target: Namespace) -> DataFrame:
 def publish_deliveries(deliveries: DataFrame, matches: DataFrame, target: Namespace) -> DataFrame:
     """Publish and return the curated `bronze_deliveries`, beside `bronze_deliveries_discarded`."""
     raw = deliveries.select(BRONZE_DELIVERIES.names)
-    kept = materialize(one_row_per_ball(raw))
+    alone, compared = lone_and_compared_balls(raw)
+    compared = materialize(compared)
+    kept = union_all([alone, compared])
     target.replace_all(
         {
             "bronze_deliveries": _repaired_balls(kept, raw, resolve_players(raw, matches)),
-            "bronze_deliveries_discarded": _discarded(raw, kept, BALL_KEY),
+            "bronze_deliveries_discarded": _discarded(raw, compared, BALL_KEY),
         }
     )
     return target.read("bronze_deliveries")

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.lookup import Lookup
+from creaseline.operators.lookup import SparseLookup
 from creaseline.operators.relational import aggregate, all_of, union_all
-from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES, OVER_KEY
-from creaseline.silver.records import placed_balls
+from creaseline.schemas import BALL_KEY, BRONZE_DELIVERIES
+from creaseline.silver.records import overs_with_repeats, placed_balls
 from creaseline.sources.catalog import Namespace
 
 
@@ -32,26 +32,29 @@ def winning_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return winners.select(*key, *[f"kept.{name}" for name in details], "copies", "versions")
 
 
-def one_row_per_ball(deliveries: DataFrame) -> DataFrame:
-    """The winning version of every ball whose key is complete.
+def lone_and_compared_balls(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `one_row_per_ball` in overs that repeat no ball, and those in the other overs.
 
-    Few overs repeat a ball, and they can be found from the keys alone: they have more rows than
-    ball numbers. Only their balls are compared in full.
+    Few overs repeat a ball, and they can be found from the keys alone. Only their balls are
+    compared in full.
     """
     balls = placed_balls(deliveries.select(BRONZE_DELIVERIES.names))
-    numbers_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ball)")))
-    overs = aggregate(balls, OVER_KEY, repeats=F.count("*") > numbers_seen)
-    suspects = Lookup(overs.where("repeats").drop("repeats"), OVER_KEY)
+    suspects = overs_with_repeats(balls)
     alone, others = (suspects.join(balls, how) for how in ("left_anti", "left_semi"))
     once = dict.fromkeys(["copies", "versions"], F.lit(1).cast("long"))
-    return union_all([alone.withColumns(once), winning_versions(others, BALL_KEY)])
+    return alone.withColumns(once), winning_versions(others, BALL_KEY)
+
+
+def one_row_per_ball(deliveries: DataFrame) -> DataFrame:
+    """The winning version of every ball whose key is complete."""
+    return union_all(lone_and_compared_balls(deliveries))
 
 
 def set_aside(raw: DataFrame, kept: DataFrame, key: Sequence[str] = BALL_KEY) -> DataFrame:
     """The raw rows that none of their `winning_versions` stands for, each with its `reason`."""
     details = F.struct(*[name for name in raw.columns if name not in key])
     contested = kept.where(F.col("versions") > 1).select(*key, details.alias("kept"))
-    rivals = Lookup(contested, key).join(raw, "inner")
+    rivals = SparseLookup(contested, key).join(raw, "inner")
     reasons = {
         "losing_version": rivals.where(details != F.col("kept")),
         "missing_key": raw.where(~all_of(F.isnotnull(name) for name in key)),

@@ -4,11 +4,13 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from creaseline.feeds.merge import MergedTable
 from creaseline.feeds.messages import BALLS
 from creaseline.models import impact
 from creaseline.operators import lookup
+from creaseline.quality import curation
 from creaseline.reports import cards
 from creaseline.silver import records
 from creaseline.sources import raw
@@ -102,6 +104,14 @@ def test_batting_cards_shuffle_stands_and_not_balls(played):
     assert rows_of(batters, "player", "runs") == {("a1", 120): 10, ("a2", 0): 10}
 
 
+def test_curation_stores_only_the_overs_that_it_compares(spark, namespace, played, monkeypatch):
+    stored = []
+    monkeypatch.setattr(curation, "materialize", lambda rows: stored.append(rows.count()) or rows)
+    assert curation.publish_deliveries(played, matches(spark, match()), namespace).count() == 1200
+    assert stored == [6]
+    assert rows_of(namespace.read("bronze_deliveries_discarded"), "reason") == {("repeat",): 1}
+
+
 def test_innings_totals_shuffle_innings_and_not_balls(played):
     totals = records.scoring_totals(played, ["match_id", "inning"])
     assert 0 < rows_shuffled(totals) <= 20
