@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.labels import band_flag, flag, pair_key
-from creaseline.functions.laws import FIFTY, HUNDRED, striker_out
+from creaseline.functions.laws import FIFTY, HUNDRED, is_boundary, striker_out
 from creaseline.functions.measures import earliest
 from creaseline.functions.ratios import batting_average, percent
 from creaseline.gold.common import INNINGS_COLUMNS, across_teams, boundary_counts
@@ -19,19 +19,27 @@ from creaseline.operators.tally import Tally, tally
 
 
 def batting_tally(deliveries: DataFrame) -> Tally:
-    """Silver balls summed up per batter and innings."""
+    """Silver balls summed up per batter and innings.
+
+    To find a first ball, each task sorts the balls that it reads. They are kept narrow for that:
+    a dismissal is a flag rather than a name, and boundaries are told from the runs afterwards.
+    """
+    runs = F.col("batsman_runs")
     totals = {
-        "runs_scored": F.sum("batsman_runs"),
+        "runs_scored": F.sum(runs),
         "balls_faced": F.count("ball"),
-        **boundary_counts(),
-        "boundaries": F.sum("is_boundary"),
-        "got_out": F.count_if(striker_out()),
+        "fours": F.sum(flag(runs == 4)),
+        "sixes": F.sum(flag(runs == 6)),
+        "boundaries": F.sum(flag(is_boundary())),
+        "got_out": F.sum("is_out"),
     }
     facts = {
-        "best_ball": F.max("batsman_runs"),
+        "best_ball": F.max(runs),
         "first_ball": earliest(["over", "ball"], ["dismissal_kind", "fielder", "bowler"]),
     }
-    return tally(deliveries, ["inning", "batting_team", "batter"], totals, facts)
+    balls = deliveries.withColumn("is_out", flag(striker_out()))
+    # The batter comes before the team, which is the same for nearly all balls that are compared.
+    return tally(balls, ["inning", "batter", "batting_team"], totals, facts)
 
 
 def _milestone_flags() -> dict[str, Column]:

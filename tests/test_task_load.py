@@ -102,6 +102,12 @@ def test_restating_some_keys_regroups_only_their_new_rows(spark, namespace, play
     assert rows_of(table.read(), "match_id") == {(0,): 20, **{(m,): 120 for m in range(2, 10)}}
 
 
+def test_balls_are_sorted_without_the_columns_that_follow_from_others(played):
+    innings = batting_tally(materialize(clean_deliveries(played))).rows
+    assert min(step.output().size() for step in steps(innings, "Sort")) <= 11
+    assert rows_of(innings, "runs_scored", "fours", "got_out") == {(120, 0, 0): 10}
+
+
 def shared_tallies(played, fixtures):
     shared, silver = [], (clean_deliveries(played), clean_matches(fixtures))
     gold_frames(*silver, GOLD_TABLES, lambda rows, _: shared.append(rows) or rows)
