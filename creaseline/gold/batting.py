@@ -13,7 +13,7 @@ from creaseline.functions.labels import band_flag, flag, pair_key
 from creaseline.functions.laws import FIFTY, HUNDRED, is_boundary, striker_out
 from creaseline.functions.measures import earliest
 from creaseline.functions.ratios import batting_average, percent
-from creaseline.gold.common import INNINGS_COLUMNS, across_teams, boundary_counts
+from creaseline.gold.common import INNINGS_COLUMNS, across_teams, boundary_counts, season_totals
 from creaseline.operators.relational import aggregate, named, sums
 from creaseline.operators.tally import Tally, tally
 
@@ -83,10 +83,10 @@ def batter_milestones(innings: DataFrame) -> DataFrame:
 
 def batter_season_stats(innings: DataFrame) -> DataFrame:
     """Season totals per batter and team, beside the batter's milestones for all teams."""
-    seasons = aggregate(
+    seasons = season_totals(
         innings,
-        ["season", "batter", "batting_team"],
-        matches=F.count_distinct("match_id"),
+        "batter",
+        "batting_team",
         **sums("balls_faced", "runs_scored"),
         highest_score_ball=F.max("best_ball"),
         **sums("fours", "sixes", "boundaries"),
@@ -99,7 +99,7 @@ def batter_season_stats(innings: DataFrame) -> DataFrame:
     }
     counts = ["fifties", "hundreds", "ducks"]
     rated = seasons.withColumns(rates)
-    return across_teams(rated, "batter", "batting_team", "highest_score", counts)
+    return across_teams(rated, "batter", "highest_score", counts)
 
 
 def partnership_tally(deliveries: DataFrame) -> Tally:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.labels import band_flag
 from creaseline.functions.ratios import decimal_overs, per_over, per_wicket
-from creaseline.gold.common import INNINGS_COLUMNS, across_teams
+from creaseline.gold.common import INNINGS_COLUMNS, across_teams, season_totals
 from creaseline.operators.relational import aggregate, named, sums
 from creaseline.operators.tally import Tally, tally
 from creaseline.silver.cleaning import DELIVERY_FILLS
@@ -77,13 +77,13 @@ def bowler_milestones(innings: DataFrame) -> DataFrame:
 
 def bowler_season_stats(innings: DataFrame) -> DataFrame:
     """Season totals per bowler and team, beside the bowler's milestones for all teams."""
-    seasons = aggregate(
+    seasons = season_totals(
         innings,
-        ["season", "bowler", "bowling_team"],
-        matches=F.count_distinct("match_id"),
+        "bowler",
+        "bowling_team",
         **sums(*_FIGURES),
         **_milestones(),
     )
     counts = ["five_wicket_hauls", "three_wicket_hauls"]
     rated = seasons.withColumns(_rates())
-    return across_teams(rated, "bowler", "bowling_team", "best_bowling_wickets", counts)
+    return across_teams(rated, "bowler", "best_bowling_wickets", counts)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.operators.relational import named
+from creaseline.operators.relational import aggregate, named
 
 INNINGS_COLUMNS = ("match_id", "season", "inning")
 
@@ -17,17 +17,30 @@ def boundary_counts() -> dict[str, Column]:
     return {"fours": F.sum("is_four"), "sixes": F.sum("is_six")}
 
 
-def across_teams(
-    seasons: DataFrame, player: str, team: str, best: str, counts: Sequence[str]
-) -> DataFrame:
+def _is_known(player: str) -> Column:
+    return F.col("season").isNotNull() & F.col(player).isNotNull()
+
+
+def season_totals(innings: DataFrame, player: str, team: str, **measures: Column) -> DataFrame:
+    """The `matches` and measures per season, player and team, to be finished by `across_teams`.
+
+    A player's innings of a season are brought together once, for the count of matches, the totals
+    and the milestones alike. Those without a season or a player are kept apart by team.
+    """
+    parted = innings.withColumn("_apart", F.when(~_is_known(player), F.col(team)))
+    together = parted.repartition("season", player, "_apart")
+    keys = ["season", player, team, "_apart"]
+    return aggregate(together, keys, matches=F.count_distinct("match_id"), **measures)
+
+
+def across_teams(seasons: DataFrame, player: str, best: str, counts: Sequence[str]) -> DataFrame:
     """Widen per-team milestones to the player's whole season and move them to the end.
 
     A player with two teams gets the same milestones on both rows. Rows without a season or a
     player belong to nobody's season, so theirs are null, and they are not gathered in one window.
     """
-    known = F.col("season").isNotNull() & F.col(player).isNotNull()
-    season = Window.partitionBy("season", player, F.when(~known, F.col(team)))
+    known, season = _is_known(player), Window.partitionBy("season", player, "_apart")
     combined = {best: F.max(best), **{name: F.sum(name) for name in counts}}
     widened = {name: F.when(known, value.over(season)) for name, value in combined.items()}
-    per_team = [name for name in seasons.columns if name not in widened]
+    per_team = [name for name in seasons.columns if name not in {*widened, "_apart"}]
     return seasons.select(*per_team, *named(widened))

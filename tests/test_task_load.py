@@ -108,6 +108,15 @@ def test_balls_are_sorted_without_the_columns_that_follow_from_others(played):
     assert rows_of(innings, "runs_scored", "fours", "got_out") == {(120, 0, 0): 10}
 
 
+@pytest.mark.parametrize("name", ["batter_season_stats", "bowler_season_stats"])
+def test_a_season_table_shuffles_the_innings_once(played, fixtures, name):
+    table = GOLD_TABLES[name]
+    innings = table.tally(clean_deliveries(played)).by(clean_matches(fixtures), "season")
+    seasons = table.derive(materialize(innings))
+    assert rows_through(seasons, "Exchange") == [10]
+    assert rows_of(seasons, "season", "matches") == {("2020", 10): 1}
+
+
 def shared_tallies(played, fixtures):
     shared, silver = [], (clean_deliveries(played), clean_matches(fixtures))
     gold_frames(*silver, GOLD_TABLES, lambda rows, _: shared.append(rows) or rows)
