@@ -1,6 +1,7 @@
 """Passing values along weighted links, again and again: a sparse matrix times a vector.
 
-Links are numbered, partitioned and cached once, so an iteration shuffles only values per node.
+Links are numbered, listed by sender and cached once, so an iteration joins and shuffles only values
+per node.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from creaseline.operators.relational import aggregate, named, union_all
 
 # A node with more outgoing links than this has them spread over several tasks.
 LINKS_PER_SHARD = 20_000
+# A task sums up to about this many links per receiver before anything is shuffled.
+LINKS_PER_TASK = 5_000_000
 
 
 def numbered(nodes: DataFrame) -> DataFrame:
@@ -23,19 +26,27 @@ def numbered(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns({"id": ids, "shards": shards}).drop("links")
 
 
+def _tasks_for(links: DataFrame) -> int:
+    """As few tasks as keep the cores busy, since each of them sends a sum to most receivers."""
+    count, cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+    waves = count // (cores * LINKS_PER_TASK) + 1
+    # Cached partitions are not coalesced, so a small graph is not given more than it can fill.
+    return min(cores * waves, count // LINKS_PER_SHARD + 1)
+
+
 def lay_out(links: DataFrame, senders: DataFrame, receivers: DataFrame) -> DataFrame:
     """Prepare links (`source`, `target`, `weight`) between numbered nodes for `propagate`."""
     sources = senders.select(named({"source": "node", "sender": "id", "shards": "shards"}))
     targets = receivers.select(named({"target": "node", "id": "id"}))
     shard = F.pmod(F.hash("id"), "shards").alias("shard")
-    # Cached partitions are not coalesced, so a small graph is not given more than it can fill.
-    most = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        Lookup(targets, ["target"])
-        .join(Lookup(sources, ["source"]).join(links, "inner"), "inner")
-        .select("sender", shard, "id", "weight")
-        .repartition(min(most, links.count() // LINKS_PER_SHARD + 1), "sender", "shard")
+    numbers = Lookup(targets, ["target"]).join(
+        Lookup(sources, ["source"]).join(links, "inner"), "inner"
     )
+    shards = numbers.select("sender", shard, "id", "weight")
+    shards = shards.repartition(_tasks_for(links), "sender", "shard")
+    # Two lists of plain numbers are much quicker to read from the cache than one list of pairs.
+    listed = aggregate(shards, ["sender", "shard"], links=F.collect_list(F.struct("id", "weight")))
+    return listed.select("sender", "shard", *named({"ids": "links.id", "weights": "links.weight"}))
 
 
 def propagate(
@@ -45,7 +56,8 @@ def propagate(
     sent = senders.select(F.col("id").alias("sender"), "shards", value.alias("value"))
     copies = sent.selectExpr("sender", "explode(sequence(0, shards - 1)) AS shard", "value")
     delivered = links.join(copies.hint("shuffle_hash"), ["sender", "shard"])
-    amounts = delivered.selectExpr("id", "weight * value AS received")
+    each = delivered.select("weights", "value", F.posexplode("ids").alias("place", "id"))
+    amounts = each.selectExpr("id", "weights[place] * value AS received")
     # A union rather than a join brings the receivers' own columns along in the same shuffle.
     own = {name: F.max(name) for name in receivers.columns if name != "id"}
     return aggregate(union_all([receivers, amounts]), ["id"], **own, received=total("received"))

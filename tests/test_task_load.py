@@ -117,6 +117,18 @@ def test_a_season_table_shuffles_the_innings_once(played, fixtures, name):
     assert rows_of(seasons, "season", "matches") == {("2020", 10): 1}
 
 
+def test_more_shuffle_partitions_do_not_multiply_the_sums_sent_along_links(spark, monkeypatch):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 10 * cores)
+    monkeypatch.setattr(links, "LINKS_PER_SHARD", 20)
+    nodes = session.range(20 * cores).selectExpr("id", "id AS node", "1 AS shards")
+    pairs = nodes.selectExpr("id AS source", "explode(sequence(0L, 9L)) AS target", "id AS weight")
+    heard = links.propagate(links.lay_out(pairs, nodes, nodes), nodes, F.lit(2), nodes)
+    assert max(rows_through(heard, "ShuffledHashJoin")) == 20 * cores
+    assert links.lay_out(pairs, nodes, nodes).rdd.getNumPartitions() == cores
+    assert rows_of(heard.where("id < 10"), "received") == {(2 * sum(range(20 * cores)),): 10}
+
+
 def shared_tallies(played, fixtures):
     shared, silver = [], (clean_deliveries(played), clean_matches(fixtures))
     gold_frames(*silver, GOLD_TABLES, lambda rows, _: shared.append(rows) or rows)
