@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.laws import (
@@ -16,10 +16,11 @@ from creaseline.functions.measures import total, total_if
 from creaseline.functions.parsing import is_present
 from creaseline.functions.ratios import exact_per_over, scorers_overs
 from creaseline.operators.blocked_window import BlockedWindow
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, named, sums
 from creaseline.schemas import INNINGS_KEY, OVER_KEY
 from creaseline.silver.records import balls_to_sum, distinct_balls, placed_balls
-from creaseline.sources.scratch import checkpoint
+from creaseline.sources.scratch import materialize
 
 # The kinds of dismissal behind each figure of a fielding card.
 FIELDING_CREDITS = {
@@ -27,6 +28,8 @@ FIELDING_CREDITS = {
     "stumpings": ("stumped",),
     "run_outs": ("run out",),
 }
+# A placeholder id can put any number of players into one innings. More are numbered in blocks.
+CROWDED_INNINGS = 10_000
 
 
 def _time_at_crease(deliveries: DataFrame) -> DataFrame:
@@ -53,6 +56,18 @@ def _time_at_crease(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _in_batting_order(batters: DataFrame) -> DataFrame:
+    """Add each player's `position` in the innings. `batters` is read several times."""
+    sizes = aggregate(batters, INNINGS_KEY, players=F.count("*"))
+    crowded = Lookup(sizes.where(F.col("players") > CROWDED_INNINGS), INNINGS_KEY)
+    arrivals = Window.partitionBy(*INNINGS_KEY).orderBy("arrival", "player")
+    usual = crowded.join(batters, "left_anti").withColumn("position", F.row_number().over(arrivals))
+    block = F.struct("arrival", F.substring("player", 1, 2))
+    order = BlockedWindow(INNINGS_KEY, ["arrival", "player"], block)
+    in_blocks = order.apply(crowded.join(batters, "left_semi"), position=order.row_number())
+    return usual.unionByName(in_blocks)
+
+
 def batting_cards(deliveries: DataFrame) -> DataFrame:
     """Everyone who came in to bat, in order, with their last recorded dismissal at either end."""
     card = [*INNINGS_KEY, "player"]
@@ -66,13 +81,9 @@ def batting_cards(deliveries: DataFrame) -> DataFrame:
         "how_out": F.when(F.isnull("out"), "not_out").otherwise(F.col("out.dismissal_kind")),
         "dismissed_by": F.when(credited_to_bowler("out.dismissal_kind"), F.col("out.bowler")),
     }
-    # In blocks, because a placeholder id can put any number of players into one innings.
-    block = F.struct("arrival", F.substring("player", 1, 2))
-    order = BlockedWindow(INNINGS_KEY, ["arrival", "player"], block)
-    return (
-        order.apply(checkpoint(_time_at_crease(deliveries)), position=order.row_number())
-        .join(dismissals, card, "left")
-        .select(*card, F.col("position").cast("int"), "runs", "balls_faced", *named(outcome))
+    batters = _in_batting_order(materialize(_time_at_crease(deliveries)))
+    return batters.join(dismissals, card, "left").select(
+        *card, F.col("position").cast("int"), "runs", "balls_faced", *named(outcome)
     )
 
 

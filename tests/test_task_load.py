@@ -129,6 +129,16 @@ def test_more_shuffle_partitions_do_not_multiply_the_sums_sent_along_links(spark
     assert rows_of(heard.where("id < 10"), "received") == {(2 * sum(range(20 * cores)),): 10}
 
 
+def test_only_a_crowded_innings_is_put_in_batting_order_by_blocks(spark, played, monkeypatch):
+    monkeypatch.setattr(cards, "CROWDED_INNINGS", 11, raising=False)
+    crowd = [ball(n, match_id=99, batter=f"p{n}", non_striker=None) for n in range(1, 16)]
+    in_blocks = rows_given(monkeypatch, BlockedWindow, "apply")
+    card = cards.batting_cards(played.unionByName(balls(spark, *crowd)))
+    assert in_blocks == [15]
+    expected = {("a1", 1): 10, ("a2", 2): 10, **{(f"p{n}", n): 1 for n in range(1, 16)}}
+    assert rows_of(card, "player", "position") == expected
+
+
 def shared_tallies(played, fixtures):
     shared, silver = [], (clean_deliveries(played), clean_matches(fixtures))
     gold_frames(*silver, GOLD_TABLES, lambda rows, _: shared.append(rows) or rows)
