@@ -10,7 +10,7 @@ from creaseline.functions import labels, laws, ratios
 from creaseline.functions.measures import earliest, total_if
 from creaseline.functions.parsing import is_present, overs_as_balls, plain_count
 from creaseline.gold import batting, results
-from creaseline.operators.lookup import Lookup
+from creaseline.operators.lookup import KeySet, Lookup
 from creaseline.operators.relational import aggregate, conform, named, sums
 from creaseline.schemas import BALL_KEY, INNINGS_KEY
 from creaseline.silver import cleaning
@@ -160,7 +160,11 @@ def opening_players(spark: SparkSession, data_dir: str) -> DataFrame:
     unplaced = F.isnull("over") | F.isnull("ball")
     order = [unplaced, F.isnull("over"), "over", F.isnull("ball"), "ball"]
     first = earliest(order, ["batter", "non_striker", "bowler"])
-    openings = aggregate(_balls(spark, data_dir), INNINGS_KEY, first=first)
+    # Finding the first sorts the balls, so later overs take part only where there is no first over.
+    balls = _balls(spark, data_dir).withColumn("early", ~unplaced & (F.col("over") <= 1))
+    starts, innings = aggregate(balls, INNINGS_KEY, seen=F.max("early")), F.xxhash64(*INNINGS_KEY)
+    later = KeySet(starts.where("NOT seen"), innings).only(balls.where("NOT early"), innings)
+    openings = aggregate(balls.where("early").unionByName(later), INNINGS_KEY, first=first)
     return openings.select(*INNINGS_KEY, "first.batter", "first.non_striker", "first.bowler")
 
 

@@ -139,6 +139,18 @@ def test_only_a_crowded_innings_is_put_in_batting_order_by_blocks(spark, played,
     assert rows_of(card, "player", "position") == expected
 
 
+def test_openers_are_found_without_sorting_all_balls(spark, tmp_path):
+    others = [
+        ball(8, match_id=None, batter="second"),
+        ball(7, match_id=None, batter="late"),
+        ball(1, None, match_id=None, batter="unplaced"),
+        ball(None, match_id=50, batter="alone"),
+    ]
+    openers = opening_players(spark, write_tables(tmp_path, bronze_deliveries=CHASES + others))
+    assert max(rows_through(openers, "Sort")) == 64
+    assert rows_of(openers, "batter") == {("a1",): 10, ("late",): 1, ("alone",): 1}
+
+
 def shared_tallies(played, fixtures):
     shared, silver = [], (clean_deliveries(played), clean_matches(fixtures))
     gold_frames(*silver, GOLD_TABLES, lambda rows, _: shared.append(rows) or rows)
