@@ -9,6 +9,7 @@ match row get null match columns.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -62,21 +63,36 @@ Breakdown = tuple[Tally, tuple[str, ...]]
 Store = Callable[[DataFrame, str], DataFrame]
 
 
+def _slots(rows: DataFrame) -> dict[str, str]:
+    """A name for each of a tally's own columns, by its type and its place among those like it."""
+    taken, slots = Counter(), {}
+    for name, kind in rows.drop("match_id").dtypes:
+        if kind.isalpha():
+            taken[kind] += 1
+            slots[name] = f"_{kind}_{taken[kind]}"
+    return slots
+
+
 def attach_together(
     breakdowns: Iterable[Breakdown], matches: DataFrame, store: Store
 ) -> dict[Breakdown, DataFrame]:
-    """What `Tally.by` gives for each breakdown, from one join whose result `store` keeps."""
+    """What `Tally.by` gives for each breakdown, from one join whose result `store` keeps.
+
+    The tallies share columns of the same type, so that a row is not shuffled, sorted and stored
+    with a null for every measure of every other tally.
+    """
     parts = list(dict.fromkeys(breakdowns))
 
     def stacked(frames: Iterable[DataFrame]) -> DataFrame:
         return union_all(rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(frames))
 
-    tallies = stacked(part.rows for part, _ in parts)
+    tallies = stacked(part.rows.withColumnsRenamed(_slots(part.rows)) for part, _ in parts)
     records = stacked(_match_records(matches, columns) for _, columns in parts)
     joined = store(tallies.join(records, ["_part", "match_id"], "left"), "_part")
 
     def unstacked(number: int, part: Tally, columns: Sequence[str]) -> DataFrame:
-        own_rows = joined.where(F.col("_part") == number)
+        names = {slot: name for name, slot in _slots(part.rows).items()}
+        own_rows = joined.where(F.col("_part") == number).withColumnsRenamed(names)
         return _weighted(own_rows, part.totals).select(*part.rows.columns, *columns)
 
     return {breakdown: unstacked(n, *breakdown) for n, breakdown in enumerate(parts)}

@@ -155,3 +155,7 @@ def shared_tallies(played, fixtures):
     shared, silver = [], (clean_deliveries(played), clean_matches(fixtures))
     gold_frames(*silver, GOLD_TABLES, lambda rows, _: shared.append(rows) or rows)
     return shared[0]
+
+
+def test_the_stored_tallies_share_their_columns(played, fixtures):
+    assert len(shared_tallies(played, fixtures).columns) <= 20
