@@ -99,21 +99,26 @@ def _likely_slips(careers: DataFrame) -> DataFrame:
     )
 
 
-def _seen_together(deliveries: DataFrame) -> DataFrame:
-    """Pairs of keys, both ways, that batted together or took a wicket together."""
+def _seen_together(deliveries: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The `key` of each of these spellings with every `target` it batted or took a wicket with."""
     roles = {"one": "batter", "other": "non_striker"}, {"one": "bowler", "other": "fielder"}
-    pairs = deliveries.select(each_of(*roles)).dropna().distinct()
-    keyed = pairs.select(name_key("one").alias("one"), name_key("other").alias("other"))
-    both_ways = {"key": "one", "target": "other"}, {"key": "other", "target": "one"}
-    return keyed.select(each_of(*both_ways))
+    pairs = deliveries.select(each_of(*roles)).dropna()
+    both_ways = {"name": "one", "partner": "other"}, {"name": "other", "partner": "one"}
+    wanted = Lookup(spellings.select("name", "key").distinct(), ["name"])
+    if not wanted.is_small:
+        pairs = pairs.distinct()
+    met = wanted.join(pairs.select(each_of(*both_ways)), "inner")
+    # Stored, or a join on `target` would have its patterns run on every ball to drop nulls early.
+    return materialize(met.distinct()).select("key", name_key("partner").alias("target"))
 
 
 def _corrections(careers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The one `target` of each key that is a slip. A target is never itself a slip."""
     fame = aggregate(careers, ["key"], matches=F.sum("matches"))
+    likely = materialize(_likely_slips(careers))
+    partners = _seen_together(deliveries, careers.join(likely, "key", "left_semi"))
     candidates = (
-        _likely_slips(careers)
-        .join(_seen_together(deliveries), ["key", "target"], "left_anti")
+        likely.join(partners, ["key", "target"], "left_anti")
         .join(fame, "key")
         .join(fame.toDF("target", "target_matches"), "target")
         .where(F.col("target_matches") >= TIMES_BETTER_KNOWN * F.col("matches"))

@@ -159,3 +159,10 @@ def shared_tallies(played, fixtures):
 
 def test_the_stored_tallies_share_their_columns(played, fixtures):
     assert len(shared_tallies(played, fixtures).columns) <= 20
+
+
+def test_partners_are_listed_only_for_the_spellings_in_doubt(spark, played):
+    doubted = spark.createDataFrame([("a2", "a2"), ("B 9", "b 9")], "name string, key string")
+    caught = balls(spark, ball(bowler="B 9", fielder="F.G. Hill"))
+    partners = players._seen_together(played.unionByName(caught), doubted)
+    assert rows_of(partners) == {("a2", "a1"): 1, ("b 9", "fg hill"): 1}
