@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.labels import band_flag
+from creaseline.functions.measures import total
 from creaseline.functions.ratios import decimal_overs, per_over, per_wicket
 from creaseline.gold.common import INNINGS_COLUMNS, across_teams, season_totals
 from creaseline.operators.relational import aggregate, named, sums
@@ -34,8 +35,11 @@ def bowling_tally(deliveries: DataFrame) -> Tally:
         "no_balls": F.count_if(extras == "noballs"),
         "dot_runs": F.sum(F.when(no_extras, F.col("total_runs")).otherwise(0)),
     }
-    facts = {"overs_bowled_raw": F.count_distinct("over")}
-    return tally(deliveries, ["inning", "bowling_team", "bowler"], totals, facts)
+    # Overs are counted as bits of 64-bit words. A distinct count would shuffle each over twice.
+    keys, word = ["inning", "bowling_team", "bowler"], F.shiftright("over", 6).alias("word")
+    begun = {"overs": F.bit_count(F.bit_or(F.expr("shiftleft(1L, `over`)")))}
+    words = tally(deliveries, [*keys, word], totals, begun).rows
+    return tally(words, keys, sums(*totals), {"overs_bowled_raw": total("overs")})
 
 
 def _rates() -> dict[str, Column]:

@@ -166,3 +166,11 @@ def test_partners_are_listed_only_for_the_spellings_in_doubt(spark, played):
     caught = balls(spark, ball(bowler="B 9", fielder="F.G. Hill"))
     partners = players._seen_together(played.unionByName(caught), doubted)
     assert rows_of(partners) == {("a2", "a1"): 1, ("b 9", "fg hill"): 1}
+
+
+def test_overs_begun_are_counted_without_shuffling_each_over(spark, played):
+    innings = bowling_tally(clean_deliveries(played)).rows
+    assert max(rows_through(innings, "Exchange")) == 10
+    odd = [ball(over) for over in (None, -64, -1, 0, 0, 63, 64, 2**31 - 1)]
+    innings = bowling_tally(clean_deliveries(balls(spark, *odd, ball(None, bowler="b2")))).rows
+    assert rows_of(innings, "balls_bowled", "overs_bowled_raw") == {(8, 6): 1, (1, 0): 1}
