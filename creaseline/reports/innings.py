@@ -17,6 +17,7 @@ from creaseline.operators.lookup import Lookup
 from creaseline.operators.relational import aggregate, named, sums
 from creaseline.schemas import BALL_KEY, INNINGS_KEY, OVER_KEY
 from creaseline.silver.records import (
+    ball_totals,
     placed_balls,
     scoring_totals,
     unique_matches,
@@ -53,12 +54,15 @@ def chase_states(deliveries: DataFrame, fixtures: DataFrame, *place: str) -> Dat
     """
     terms = {"target": plain_count("target_runs"), "allowance": overs_as_balls("target_overs")}
     chases = fixtures.withColumns(terms).dropna(subset=list(terms))
-    totals = scoring_totals(deliveries.where(F.col("inning") == 2), [*INNINGS_KEY, *place])
+    second = deliveries.where(F.col("inning") == 2)
+    totals = ball_totals(second) if "ball" in place else scoring_totals(second, OVER_KEY)
     remaining = {
         "runs_needed": F.greatest(F.col("target") - F.col("score"), F.lit(0)),
         "balls_left": F.greatest(F.col("allowance") - F.col("balls_gone"), F.lit(0)),
     }
-    return with_running_score(totals.join(chases, "match_id"), *place).withColumns(remaining)
+    # A merge join would hold a sorted copy of the balls beside that of the running score.
+    with_terms = totals.join(chases.hint("shuffle_hash"), "match_id")
+    return with_running_score(with_terms, *place).withColumns(remaining)
 
 
 def chase_progress(deliveries: DataFrame, matches: DataFrame) -> DataFrame:

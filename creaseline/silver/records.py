@@ -107,6 +107,20 @@ def scoring_totals(
     )
 
 
+def ball_totals(deliveries: DataFrame) -> DataFrame:
+    """The `scoring_totals` by ball key. Only overs that repeat a ball are shuffled and grouped."""
+    balls = placed_balls(deliveries)
+    suspects = overs_with_repeats(balls)
+    counted = {
+        "runs": F.col("total_runs"),
+        "wickets": F.col("is_wicket"),
+        "legal_balls": is_legal(),
+    }
+    own = named({name: F.zeroifnull(value.cast("long")) for name, value in counted.items()})
+    alone = suspects.join(balls, "left_anti").select(*BALL_KEY, *own)
+    return alone.unionByName(scoring_totals(suspects.join(balls, "left_semi"), BALL_KEY))
+
+
 def with_running_score(totals: DataFrame, *order: str) -> DataFrame:
     """Add the innings' `score`, `wickets_down` and `balls_gone` to totals per over or per ball.
 

@@ -174,3 +174,11 @@ def test_overs_begun_are_counted_without_shuffling_each_over(spark, played):
     odd = [ball(over) for over in (None, -64, -1, 0, 0, 63, 64, 2**31 - 1)]
     innings = bowling_tally(clean_deliveries(balls(spark, *odd, ball(None, bowler="b2")))).rows
     assert rows_of(innings, "balls_bowled", "overs_bowled_raw") == {(8, 6): 1, (1, 0): 1}
+
+
+def test_a_chase_shuffles_and_sorts_its_balls_once(spark, played, fixtures):
+    again = balls(spark, CHASES[0], {**CHASES[1], "total_runs": 4})
+    progress = chase_progress(played.unionByName(again), fixtures)
+    for name in ("Exchange", "Sort"):
+        assert 1200 <= sum(rows_through(progress, name)) < 1300
+    assert rows_of(progress.where("over = 20 AND ball = 6"), "score") == {(120,): 9, (124,): 1}
