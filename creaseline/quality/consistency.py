@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.functions.labels import holds
 from creaseline.functions.laws import BALLS_PER_OVER, WICKETS_PER_INNINGS, is_legal
 from creaseline.functions.measures import total, total_if
 from creaseline.functions.parsing import number
@@ -38,29 +39,44 @@ def suspect_overs(deliveries: DataFrame) -> DataFrame:
     """Overs with gaps, several bowlers, or other than six legal balls; a last over may be short.
 
     Ball numbers are counted as bits of 64-bit words, so that an over is shuffled as one row
-    rather than as one row per ball and distinct count.
+    rather than as one row per ball and distinct count. Complete overs of one bowler, which are
+    nearly all, are left behind before the bowlers of the others are counted.
     """
     balls = placed_balls(deliveries).where(F.col("ball") >= 1)
     bit = F.expr("shiftleft(1L, ball % 64)")
-    words = aggregate_listing(
+    spells = aggregate(
         balls.withColumn("word", F.expr("ball DIV 64")),
-        OVER_KEY,
+        [*OVER_KEY, "word", "bowler"],
+        last_ball=F.max("ball"),
+        seen=F.bit_or(bit),
+        legal=F.bit_or(F.when(is_legal(), bit)),
+    )
+    innings = Window.partitionBy(*INNINGS_KEY).orderBy(F.desc("over"))
+    context = {
+        "is_last": F.rank().over(innings) == 1,
+        "is_alone": F.count("*").over(innings.rangeBetween(0, 0)) == 1,
+    }
+    is_complete = (F.bit_count("seen") == F.col("last_ball")) & (
+        F.bit_count("legal") == BALLS_PER_OVER
+    )
+    doubtful = spells.withColumns(context).where(~holds(F.col("is_alone") & is_complete))
+    words = aggregate_listing(
+        doubtful,
+        [*OVER_KEY, "is_last"],
         ["word"],
         "bowler",
-        last_ball=F.max("ball"),
-        seen=F.bit_count(F.bit_or(bit)),
-        legal=F.bit_count(F.bit_or(F.when(is_legal(), bit))),
+        last_ball=F.max("last_ball"),
+        seen=F.bit_count(F.bit_or("seen")),
+        legal=F.bit_count(F.bit_or("legal")),
     )
     overs = aggregate(
         words,
-        OVER_KEY,
+        [*OVER_KEY, "is_last"],
         last_ball=F.max("last_ball"),
         missing_balls=F.max("last_ball") - F.sum("seen"),
         legal_balls=total("legal"),
         bowlers=F.count("bowler"),
     )
-    is_last = F.col("over") == F.max("over").over(Window.partitionBy(*INNINGS_KEY))
-    overs = overs.withColumn("is_last", is_last)
     return overs.where(
         (F.col("missing_balls") > 0)
         | (F.col("bowlers") > 1)

@@ -182,3 +182,10 @@ def test_a_chase_shuffles_and_sorts_its_balls_once(spark, played, fixtures):
     for name in ("Exchange", "Sort"):
         assert 1200 <= sum(rows_through(progress, name)) < 1300
     assert rows_of(progress.where("over = 20 AND ball = 6"), "score") == {(120,): 9, (124,): 1}
+
+
+def test_complete_overs_are_one_row_each_and_are_not_grouped_again(spark, played):
+    extra = [{**CHASES[0], "bowler": "b2"}, {**CHASES[6], "ball": 70, "extras_type": "wides"}]
+    suspects = suspect_overs(played.unionByName(balls(spark, *extra)))
+    assert max(rows_through(suspects, "Exchange")) == 202
+    assert rows_of(suspects) == Counter([(0, 2, 1, 6, 0, 6, 2), (0, 2, 2, 70, 63, 6, 1)])
