@@ -88,7 +88,9 @@ def attach_together(
 
     tallies = stacked(part.rows.withColumnsRenamed(_slots(part.rows)) for part, _ in parts)
     records = stacked(_match_records(matches, columns) for _, columns in parts)
-    joined = store(tallies.join(records, ["_part", "match_id"], "left"), "_part")
+    # A match has few records and many sums, so looking them up is quicker than sorting both.
+    hashed = records.hint("shuffle_hash")
+    joined = store(tallies.join(hashed, ["_part", "match_id"], "left"), "_part")
 
     def unstacked(number: int, part: Tally, columns: Sequence[str]) -> DataFrame:
         names = {slot: name for name, slot in _slots(part.rows).items()}

@@ -189,3 +189,7 @@ def test_complete_overs_are_one_row_each_and_are_not_grouped_again(spark, played
     suspects = suspect_overs(played.unionByName(balls(spark, *extra)))
     assert max(rows_through(suspects, "Exchange")) == 202
     assert rows_of(suspects) == Counter([(0, 2, 1, 6, 0, 6, 2), (0, 2, 2, 70, 63, 6, 1)])
+
+
+def test_the_tallies_are_not_sorted_to_meet_their_matches(played, fixtures, without_broadcasts):
+    assert not steps(shared_tallies(played, fixtures), "SortMergeJoin")
