@@ -11,14 +11,14 @@ A key is further taken for a slip of the pen, and joins a better known key, when
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.labels import holds
 from creaseline.functions.parsing import is_present
 from creaseline.functions.text import without_accents
 from creaseline.operators.lookup import Lookup
-from creaseline.operators.relational import aggregate, each_of
+from creaseline.operators.relational import aggregate, each_of, sums
 from creaseline.sources.scratch import materialize
 
 # The columns that name a player, and the column that names that player's team.
@@ -47,11 +47,17 @@ def _careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     mentions = deliveries.select("match_id", each_of(*roles)).where(is_present("name"))
     per_match = aggregate(mentions, ["match_id", "name", "team"], mentions=F.count("*"))
     seasons = aggregate(matches, [F.col("id").alias("match_id")], season=F.min("season"))
-    careers = aggregate(
+    # The least of some texts is found by sorting, so it is taken over seasons and not over matches.
+    per_season = aggregate(
         Lookup(seasons, ["match_id"]).join(per_match, "left"),
-        ["name", "team"],
+        ["name", "team", "season"],
         mentions=F.sum("mentions"),
         matches=F.count("*"),
+    )
+    careers = aggregate(
+        per_season,
+        ["name", "team"],
+        **sums("mentions", "matches"),
         first_season=F.min("season"),
         last_season=F.max("season"),
     )
@@ -87,12 +93,13 @@ def _likely_slips(careers: DataFrame) -> DataFrame:
     )
     shortened = spells.withColumn("form", F.explode(F.array_distinct(forms)))
     evidence = F.struct("matches", "key", "bare", "first_season", "last_season")
-    elected = aggregate(shortened, ["team", "form"], best=F.max(evidence), keys=F.count("*"))
+    # A window spreads the forms over tasks before it sorts them, and they are many times the keys.
+    elected = F.max(evidence).over(Window.partitionBy("team", "form"))
     outside = (F.col("first_season") < F.col("best.first_season")) | (
         F.col("last_season") > F.col("best.last_season")
     )
     return (
-        shortened.join(elected.where(F.col("keys") > 1), ["team", "form"])
+        shortened.withColumn("best", elected)
         .where("key <> best.key")
         .where(_within_one_slip("bare", "best.bare") & ~holds(outside))
         .select("key", F.col("best.key").alias("target"))

@@ -193,3 +193,9 @@ def test_complete_overs_are_one_row_each_and_are_not_grouped_again(spark, played
 
 def test_the_tallies_are_not_sorted_to_meet_their_matches(played, fixtures, without_broadcasts):
     assert not steps(shared_tallies(played, fixtures), "SortMergeJoin")
+
+
+def test_careers_sort_seasons_and_not_matches(played, fixtures):
+    careers = players._careers(played, fixtures)
+    assert max(rows_through(careers, "Sort")) == 3
+    assert rows_of(careers, "matches", "mentions", "first_season") == {(10, 1200, "2020"): 3}
