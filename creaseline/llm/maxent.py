@@ -71,6 +71,7 @@ _COMMONEST = (WIDTH - 1) * WIDTH
 _ENDINGS = WIDTH * WIDTH
 _NEVER = -1e4
 _MIN_TABLE_BITS = 15
+_TOKENS_PER_TABLE_ROW = 8
 _BLOCK_CELLS = 1024 * WIDTH
 _SLICE_BYTES = 2**18
 _TOKENS_AT_ONCE = 2**15
@@ -80,6 +81,7 @@ _GRADIENT = np.dtype([("cell", "<u2"), ("observed", "<f4"), ("expected", "<f4")]
 _TOKEN = [("word", "<i8"), ("before", "<u4", (_REACH,))]
 _EXAMPLE = np.dtype([*_TOKEN, ("part", "<u4")])
 _QUESTION = np.dtype([*_TOKEN, ("row", "<i8"), ("gain_if_known", "<f4")])
+_ANSWER = np.dtype([("row", "<i8"), ("n_known", "<i8"), ("log_counts", "<f8"), ("gain", "<f8")])
 _SHARD = "route long, vocabulary binary, counts binary, weights binary"
 _SUMS = "row long, n_known long, log_counts double, gain double"
 _SCORES = f"doc_id long, n_tokens long, {_SUMS}"
@@ -427,6 +429,19 @@ def _answers(splits: np.ndarray, questions: pa.Table, shard: pa.Table) -> Column
     return _sums(asked["row"][rows[:-1]], network.counts[places], gains, rows)
 
 
+def _replies(splits: np.ndarray, collectors: int, questions: pa.Table, shard: pa.Table) -> Columns:
+    """A shard's answers in parcels, routed so that those of all shards about a row will meet."""
+    answers = records(_ANSWER, **_answers(splits, questions, shard))
+    return pack((mix(answers["row"].astype(np.uint64)) % collectors).astype(np.int64), answers)
+
+
+def _collected(replies: pa.Table) -> Columns:
+    """For each row, the sum of the answers in these parcels."""
+    answers = unpack_all(replies, _ANSWER)
+    same = Groups(answers["row"])
+    return {"row": same.keys, **{n: same.reduce(np.add, answers[n]) for n in _ANSWER.names[1:]}}
+
+
 def _with_answers(found: DataFrame, shards: DataFrame, splits: np.ndarray) -> DataFrame:
     """The whole sums of each text. A shard that is asked much is copied into several lanes."""
     parcels = found.where("route IS NOT NULL").select("route", "parcel")
@@ -436,7 +451,10 @@ def _with_answers(found: DataFrame, shards: DataFrame, splits: np.ndarray) -> Da
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     copies = shards.join(lanes, "route").withColumn("lane", every_lane)
     sides = [side.drop("lanes").groupBy("route", "lane") for side in (asked, copies)]
-    answers = map_cogroups(*sides, partial(_answers, splits), _SUMS)
+    # A text asks many shards, so as plain rows the answers would number texts times shards.
+    collectors = 1 + (parcels.agg(F.sum(F.octet_length("parcel"))).first()[0] or 0) // LANE_BYTES
+    replies = map_cogroups(*sides, partial(_replies, splits, collectors), PARCELS)
+    answers = map_groups(replies.groupBy("route"), _collected, _SUMS)
     parts = found.where("route IS NULL").unionByName(answers, allowMissingColumns=True)
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "gain")]
     return parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *totals)
@@ -542,7 +560,8 @@ def train_maxent(
     part = F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch))
     steps = [*range(steps_per_epoch)] * epochs
     # A task sends a whole table of sums, so it should have much text to sum over.
-    tasks = max(context.defaultParallelism, tokens // steps_per_epoch >> 24)
+    worthwhile = tokens // steps_per_epoch // (_TOKENS_PER_TABLE_ROW * table_rows)
+    tasks = max(min(context.defaultParallelism, worthwhile), tokens // steps_per_epoch >> 24, 1)
     for step in steps:
         network = _step(network, texts.where(part == step).coalesce(tasks), rate, penalty)
     if not rare_count:

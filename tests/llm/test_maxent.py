@@ -186,3 +186,29 @@ def test_words_in_shards_predict_their_own_partners(spark, small_shards):
     matched, swapped = scored.orderBy("doc_id").collect()
     assert matched.base_score == pytest.approx(swapped.base_score)
     assert (matched.score - swapped.score) / 30 > 0.5
+
+
+def test_a_shard_replies_in_parcels_and_not_in_a_row_per_text(spark, small_shards, monkeypatch):
+    replies, cogroups = [], maxent.map_cogroups
+
+    def recorded(*arguments):
+        replies.append(cogroups(*arguments))
+        return replies[-1]
+
+    monkeypatch.setattr(maxent, "LANE_BYTES", 2**30)
+    monkeypatch.setattr(maxent, "map_cogroups", recorded)
+    trained = train_maxent(numbered(spark, TRAINING), epochs=0)
+    assert trained.score(numbered(spark, TRAINING)).where("n_known < n_tokens").count() == 0
+    assert replies[0].count() == trained.shards.count()
+
+
+def test_little_text_is_not_spread_over_tasks_that_each_send_a_table(spark, monkeypatch):
+    tasks = []
+
+    def counted(network, texts, *_):
+        tasks.append(texts.rdd.getNumPartitions())
+        return network
+
+    monkeypatch.setattr(maxent, "_step", counted)
+    train_maxent(numbered(spark, TRAINING).repartition(6), steps_per_epoch=1)
+    assert tasks == [1]
