@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,6 @@ from creaseline.llm.batches import (
     map_partitions,
     map_slices,
     numbers,
-    slices,
 )
 from creaseline.llm.parcels import PARCELS, pack, records, unpack, unpack_all
 from creaseline.llm.word_counts import count_hashes
@@ -71,12 +71,11 @@ _COMMONEST = (WIDTH - 1) * WIDTH
 _ENDINGS = WIDTH * WIDTH
 _NEVER = -1e4
 _MIN_TABLE_BITS = 15
-_TOKENS_PER_TABLE_ROW = 8
 _BLOCK_CELLS = 1024 * WIDTH
-_SLICE_BYTES = 2**18
-_TOKENS_AT_ONCE = 2**15
-_CHOICES_AT_ONCE = 1024
+_TOKENS_AT_ONCE = 2**13
+_CHOICES_AT_ONCE = 2048
 _PAIR_PLACES = np.tile(np.arange(WIDTH // 2), _CHOICES_AT_ONCE)
+_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 _GRADIENT = np.dtype([("cell", "<u2"), ("observed", "<f4"), ("expected", "<f4")])
 _TOKEN = [("word", "<i8"), ("before", "<u4", (_REACH,))]
 _EXAMPLE = np.dtype([*_TOKEN, ("part", "<u4")])
@@ -142,6 +141,39 @@ class _Choices:
     outcomes: np.ndarray
 
 
+class _RowSums:
+    """Sums per row of a table, added to a whole row at a time wherever that is possible.
+
+    Only rows that come again within one call are added cell by cell. They are the common ones,
+    whose many small terms need double precision.
+    """
+
+    def __init__(self, rows: int):
+        self._once, self._again = np.zeros((rows, WIDTH), np.float32), np.zeros((rows, WIDTH))
+        self._last = np.zeros(rows, np.uint16)
+
+    def add(self, rows: np.ndarray, values: np.ndarray) -> None:
+        """Add to rows that may repeat. As complex numbers, two values are added at a time."""
+        starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        if 2 * len(starts) < len(rows):
+            rows = rows[starts]
+            values = np.add.reduceat(values.view(np.complex64), starts).view(np.float32)
+        sums, places = self._once.take(rows, axis=0), np.arange(len(rows), dtype=np.uint16)
+        sums += values
+        # Of several values that are put in one place, the last stays.
+        self._once.view(_ROW).put(rows, sums.view(_ROW))
+        self._last.put(rows, places)
+        lost = np.flatnonzero(self._last.take(rows) != places)
+        pairs = np.repeat(rows[lost] * (WIDTH // 2), WIDTH // 2)
+        pairs += _PAIR_PLACES[: len(pairs)]
+        values = values.take(lost, axis=0).astype(np.float64).view(np.complex128)
+        np.add.at(self._again.view(np.complex128).ravel(), pairs, values.ravel())
+
+    def totals(self) -> np.ndarray:
+        """The sums of all cells, row after row."""
+        return (self._again + self._once).ravel()
+
+
 class _Tree:
     """Classes built from the leaves up. Members are numbered: the words first, then the classes."""
 
@@ -182,7 +214,7 @@ class _Network:
     """Trees of classes with their weights.
 
     `counts` and `leaves` follow the sorted `vocabulary`. `leaves` and `parents` place each word and
-    each class in a cell, class * WIDTH + outcome; a root has -1.
+    each class in a cell, class * WIDTH + outcome; a root has -1. Changed weights need a new network.
     """
 
     vocabulary: np.ndarray
@@ -192,16 +224,26 @@ class _Network:
     biases: np.ndarray
     weights: np.ndarray
 
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.vocabulary)
+
+    @cached_property
+    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The biases and weights as factors of the odds, so that no choice takes exponentials."""
+        return np.exp(self.biases), np.exp(self.weights)
+
     def places(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's place in the vocabulary, or the place after its end."""
-        same = Groups(tokens)
-        places = np.searchsorted(self.vocabulary, same.keys)
-        inside = np.flatnonzero(places < len(self.vocabulary))
-        places[inside[self.vocabulary[places[inside]] != same.keys[inside]]] = len(self.vocabulary)
-        return same.spread(places)
+        places = self._index.get_indexer(tokens)
+        places[places < 0] = len(self.vocabulary)
+        return places
 
     def paths(self, history: np.ndarray, places: np.ndarray) -> Iterator[_Choices]:
-        """The choices between these places in the vocabulary and their root."""
+        """The choices between these places in the vocabulary and their root.
+
+        They come in order of class and context, so that those with the same rows lie together.
+        """
         history = history.view(np.uint64)
         contexts = [[history[distance] for distance in template] for template in TEMPLATES]
         contexts.append([(1 + history[1] % _ENDINGS) * (history[1] != _END)])
@@ -210,26 +252,30 @@ class _Network:
             salt, *factors = odd_constants(len(context) + 1, seed)
             features.append(sum(map(np.multiply, context, factors), salt))
 
-        for start in range(0, len(places), _TOKENS_AT_ONCE):
-            cells = self.leaves[places[start : start + _TOKENS_AT_ONCE]]
-            tokens = start + np.arange(len(cells))
-            while len(tokens):
-                classes = cells // WIDTH
-                keys = [mix(feature[tokens] + classes.view(np.uint64)) for feature in features]
+        alike = history[2], history[1] // _ENDINGS, history[1] % _ENDINGS
+        tokens = np.lexsort([key.astype(np.uint16) for key in alike])
+        features, cells = np.column_stack(features), self.leaves[places[tokens]]
+        while len(tokens):
+            order = stable_order(cells // WIDTH)
+            for start in range(0, len(order), _TOKENS_AT_ONCE):
+                part = order[start : start + _TOKENS_AT_ONCE]
+                chosen, ends = tokens.take(part), cells.take(part)
+                classes = ends // WIDTH
+                keys = [mix(f + classes.view(np.uint64)) for f in features.take(chosen, axis=0).T]
                 rows = [key.view(np.int64) & (len(self.weights) - 1) for key in keys]
-                yield _Choices(tokens, rows, classes, cells - classes * WIDTH)
-                cells = self.parents[classes]
-                below_root = np.flatnonzero(cells >= 0)
-                tokens, cells = tokens[below_root], cells[below_root]
+                yield _Choices(chosen, rows, classes, ends - classes * WIDTH)
+            cells = self.parents[cells // WIDTH]
+            below_root = np.flatnonzero(cells >= 0)
+            tokens, cells = tokens[below_root], cells[below_root]
 
     def softmaxes(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For a thousand choices at a time, the odds of all outcomes and their sums."""
+        """For two thousand choices at a time, the odds of all outcomes and their sums."""
+        priors, factors = self._factors
         for start in range(0, len(choices.tokens), _CHOICES_AT_ONCE):
             part = slice(start, start + _CHOICES_AT_ONCE)
-            odds = self.biases.take(choices.biases[part], axis=0)
+            odds = priors.take(choices.biases[part], axis=0)
             for rows in choices.rows:
-                odds += self.weights.take(rows[part], axis=0)
-            np.exp(odds, out=odds)
+                odds *= factors.take(rows[part], axis=0)
             yield part, odds, np.einsum("ij->i", odds)
 
     def gains(self, history: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -238,21 +284,22 @@ class _Network:
         for choices in self.paths(history, places):
             for part, odds, sums in self.softmaxes(choices):
                 outcomes = choices.outcomes[part]
-                chosen = np.log(odds[np.arange(len(odds)), outcomes] / sums)
-                gain[choices.tokens[part]] += chosen - self.biases[choices.biases[part], outcomes]
+                chosen = np.log(odds.take(np.arange(0, odds.size, WIDTH) + outcomes) / sums)
+                prior = self.biases.take(choices.biases[part] * WIDTH + outcomes)
+                gain[choices.tokens[part]] += chosen - prior
         return gain / np.log(10)
 
     def outcomes(self, levels: Iterable[_Choices]) -> tuple[np.ndarray, np.ndarray]:
         """How often each weight's outcome was observed in these choices, and how often expected."""
-        observed, expected = np.zeros(self.weights.size, np.uint32), np.zeros(self.weights.shape)
+        observed, expected = np.zeros(self.weights.size, np.uint32), _RowSums(len(self.weights))
         for choices in levels:
             for part, odds, sums in self.softmaxes(choices):
-                shares = (odds / sums[:, None]).astype(np.float64)
+                shares = np.einsum("ij,i->ij", odds, 1 / sums)
                 for rows in choices.rows:
-                    _add_rows(expected, rows[part], shares)
+                    expected.add(rows[part], shares)
             for rows in choices.rows:
                 np.add.at(observed, rows * WIDTH + choices.outcomes, np.uint32(1))
-        return observed, expected.ravel()
+        return observed, expected.totals()
 
 
 @dataclass(frozen=True, eq=False)
@@ -339,11 +386,11 @@ class _Top(_Network):
     def scores_and_parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """A row for each text and for each parcel of questions, null in the other's columns."""
         for batch in batches:
-            scores, routes, questions = zip(*map(self.score, slices([batch], _SLICE_BYTES)))
-            parcels = pack(np.concatenate(routes), np.concatenate(questions))
-            for columns in (*scores, parcels):
+            scores, routes, questions = self.score(batch)
+            parcels = pack(routes, questions)
+            for columns in (scores, parcels):
                 nulls = [None] * len(next(iter(columns.values())))
-                yield {**dict.fromkeys([*scores[0], *parcels], nulls), **columns}
+                yield {**dict.fromkeys([*scores, *parcels], nulls), **columns}
 
 
 def _sums(rows: np.ndarray, counts: np.ndarray, gains: np.ndarray, offsets: np.ndarray) -> Columns:
@@ -356,13 +403,6 @@ def _sums(rows: np.ndarray, counts: np.ndarray, gains: np.ndarray, offsets: np.n
     }
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add to rows that may repeat. As complex numbers, two values are added at a time."""
-    pairs = np.repeat(rows * (WIDTH // 2), WIDTH // 2)
-    pairs += _PAIR_PLACES[: len(pairs)]
-    np.add.at(table.view(np.complex128).ravel(), pairs, values.view(np.complex128).ravel())
-
-
 def _descend(
     weights: np.ndarray, observed: np.ndarray, expected: np.ndarray, rate: float, penalty: float
 ) -> None:
@@ -390,7 +430,7 @@ def _updated(weights: np.ndarray, parts: pa.Table, rate: float, penalty: float)
 def _step(network: _Top, texts: DataFrame, rate: float, penalty: float) -> _Top:
     """One update. Tasks compute gradients, and Spark adds and applies them block by block."""
     shared = texts.sparkSession.sparkContext.broadcast(network)
-    parts = map_partitions(texts, lambda rows: shared.value.gradient(rows), PARCELS, _SLICE_BYTES)
+    parts = map_partitions(texts, lambda rows: shared.value.gradient(rows), PARCELS)
     blocks = map_groups(
         parts.groupBy("route"),
         lambda block: _updated(shared.value.weights, block, rate, penalty),
@@ -483,7 +523,7 @@ class MaxEntModel:
         shared, rows = docs.sparkSession.sparkContext.broadcast(self.network), ids_and_texts(docs)
         rows = rows.withColumn("row", F.monotonically_increasing_id())
         if self.shards is None:
-            scored = map_slices(rows, lambda b: shared.value.score(b)[0], _SCORES, _SLICE_BYTES)
+            scored = map_slices(rows, lambda b: shared.value.score(b)[0], _SCORES)
         else:
             schema = f"{_SCORES}, {PARCELS}"
             found = map_partitions(rows, lambda b: shared.value.scores_and_parcels(b), schema)
@@ -559,9 +599,9 @@ def train_maxent(
 
     part = F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch))
     steps = [*range(steps_per_epoch)] * epochs
-    # A task sends a whole table of sums, so it should have much text to sum over.
-    worthwhile = tokens // steps_per_epoch // (_TOKENS_PER_TABLE_ROW * table_rows)
-    tasks = max(min(context.defaultParallelism, worthwhile), tokens // steps_per_epoch >> 24, 1)
+    # A task sends a whole table of sums, so it should have about as many tokens to sum over.
+    worthwhile = 1 + tokens // steps_per_epoch // network.weights.size
+    tasks = max(min(context.defaultParallelism, worthwhile), tokens // steps_per_epoch >> 24)
     for step in steps:
         network = _step(network, texts.where(part == step).coalesce(tasks), rate, penalty)
     if not rare_count:
@@ -577,6 +617,7 @@ def train_maxent(
             chosen = np.flatnonzero(seen["part"] == step)
             levels = shard.paths(_as_history(seen[chosen]), places[chosen])
             _descend(weights, *shard.outcomes(levels), rate, penalty)
+            shard = replace(shard, weights=weights.reshape(-1, WIDTH))
         arrays = {"vocabulary": same.keys, "counts": same.sizes, "weights": weights}
         return {"route": parcels["route"][:1], **{n: [a.tobytes()] for n, a in arrays.items()}}
 

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -212,3 +213,32 @@ def test_little_text_is_not_spread_over_tasks_that_each_send_a_table(spark, monk
     monkeypatch.setattr(maxent, "_step", counted)
     train_maxent(numbered(spark, TRAINING).repartition(6), steps_per_epoch=1)
     assert tasks == [1]
+
+
+def test_exponentials_are_taken_per_weight_and_not_per_token(model, monkeypatch):
+    sizes, exp = [], np.exp
+
+    def counted(values, **options):
+        sizes.append(values.size)
+        return exp(values, **options)
+
+    network = replace(model.network)
+    history = maxent._history(Words(pa.array(TRAINING[:400] * 3)))
+    monkeypatch.setattr(np, "exp", counted)
+    network.gains(history, network.places(history[0]))
+    assert sum(sizes) == network.weights.size + network.biases.size
+
+
+def test_outcomes_equal_those_of_a_plain_softmax(model):
+    network = replace(model.network)
+    levels = list(network.choices(Words(pa.array(TRAINING), lower=True))[1])
+    observed, expected = np.zeros((2, *network.weights.shape))
+    for choices in levels:
+        logits = network.biases[choices.biases].astype(np.float64)
+        odds = np.exp(sum((network.weights[rows] for rows in choices.rows), logits))
+        for rows in choices.rows:
+            np.add.at(observed, (rows, choices.outcomes), 1)
+            np.add.at(expected, rows, odds / odds.sum(axis=1, keepdims=True))
+    seen, due = network.outcomes(levels)
+    assert np.array_equal(seen, observed.ravel())
+    assert np.allclose(due, expected.ravel(), rtol=1e-5, atol=0)
